@@ -14,40 +14,42 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
-def varies(value: Column | str, frame: WindowSpec | None = None) -> Column:
+def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ at all.
 
     A variance cannot tell, because merging partial aggregates leaves rounding dust in it.
     """
-    return _over(F.min(value), frame) < _over(F.max(value), frame)
+    return F.min(value) < F.max(value)
 
 
-def compounded(
-    returns: Column, periods: int | None = None, frame: WindowSpec | None = None
-) -> Column:
+def compounded(returns: Column, periods: int | None = None) -> Column:
     """Aggregate: the total return of the non-null ``returns``.
 
     With ``periods`` it is null unless there are exactly that many. It is a true product rather
     than a sum of logarithms, so returns of -100% and below count like any other.
     """
-    total = _over(F.product(1 + returns), frame) - 1
-    return total if periods is None else F.when(_over(F.count(returns), frame) == periods, total)
+    total = F.product(1 + returns) - 1
+    return total if periods is None else F.when(F.count(returns) == periods, total)
 
 
-def pearson(x: str, y: str, min_pairs: int = 2, frame: WindowSpec | None = None) -> Column:
+def pearson(x: str, y: str, min_pairs: int = 2) -> Column:
     """Aggregate: the correlation over the rows that have both values.
 
     It is null with fewer than ``min_pairs`` such rows or a constant side. The built-in ``corr``
     raises there in ANSI mode, so one flat ticker would stop the job for all others.
     """
     paired_x, paired_y = F.when(F.isnotnull(y), F.col(x)), F.when(F.isnotnull(x), F.col(y))
-    enough = _over(F.count(paired_x), frame) >= min_pairs
-    spread = _over(F.stddev_pop(paired_x), frame) * _over(F.stddev_pop(paired_y), frame)
     return F.when(
-        enough & varies(paired_x, frame) & varies(paired_y, frame),
-        F.try_divide(_over(F.covar_pop(x, y), frame), spread),
+        (F.count(paired_x) >= min_pairs) & varies(paired_x) & varies(paired_y),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y)),
     )
 
 
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
+def rolling_pearson(x: str, y: str, frame: WindowSpec, min_pairs: int = 2) -> Column:
+    """``pearson`` over a window frame of complete pairs.
+
+    A frame is added up in one go, so a constant side has a variance of exactly zero here.
+    """
+    spread = F.stddev_pop(x).over(frame) * F.stddev_pop(y).over(frame)
+    correlation = F.try_divide(F.covar_pop(x, y).over(frame), spread)
+    return F.when(F.count("*").over(frame) >= min_pairs, correlation)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,9 @@ def number_in_runs(
     A run is one partition or one file of a sorted table, so each fits a task, and their counts,
     which are all that is gathered in one place, are as few as the tasks of a stage.
     """
-    sizes = rows.groupBy(run).agg(F.count("*").alias("_size"))
-    offsets, total = [], 0
-    for label, size in sorted(sizes.collect()):
-        offsets.append((label, total))
-        total += size
-    starts = rows.sparkSession.createDataFrame(offsets, sizes.schema).toDF(run, "_offset")
+    sizes = rows.groupBy(run).count().toArrow().sort_by(run)
+    offsets = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    # Spark knows the exact size of a local table, and broadcasts it only if it is small enough.
+    starts = rows.sparkSession.createDataFrame(pa.table({run: sizes[run], "_offset": offsets}))
     in_run = F.row_number().over(Window.partitionBy(run).orderBy(*order))
     return rows.join(starts, run).withColumn(name, F.col("_offset") + in_run).drop("_offset")

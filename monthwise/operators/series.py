@@ -128,12 +128,13 @@ def rolling_momentum(
 ) -> DataFrame:
     """For every month with a return, ``return_<n>m`` as it stood in that month."""
     series = in_time_order(keys, "ym")
-    return monthly.where(F.isnotnull(value)).withColumns(
-        {
-            f"return_{n}m": compounded(F.col(value), n, series.rowsBetween(1 - n, 0))
-            for n in horizons
-        }
-    )
+
+    def trailing(n: int) -> Column:
+        total = F.product(1 + F.col(value)).over(series.rowsBetween(1 - n, 0)) - 1
+        return F.when(F.row_number().over(series) >= n, total)
+
+    returns = monthly.where(F.isnotnull(value))
+    return returns.withColumns({f"return_{n}m": trailing(n) for n in horizons})
 
 
 def head_per_series(rows: DataFrame, keys: Sequence[str], day: str, n: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # thousandth of the rows, and is joined in full without salt.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 10_000
-DELIVERIES_PER_BLOCK = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -22,9 +22,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The most frequent keys, each with the number of ``salts`` that splits it evenly."""
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
     return counted.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS)
 
@@ -35,60 +34,85 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """``many.join(few, on, how)``, with the hot keys of ``many`` split over several tasks.
 
     The rows of a hot key get a salt from their ``spread_by`` columns, and its partners in ``few``
-    are copied once per salt. Other keys are not copied. ``hot`` may give the ``hot_keys`` of some
-    of the join columns where a smaller table than ``many`` tells them.
+    are copied once per salt. Other keys are not copied. ``many`` is read twice, once to count keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
-    hot = F.broadcast(hot_keys(many, on) if hot is None else hot)
-    hot_columns = [name for name in hot.columns if name != "salts"]
+    hot = F.broadcast(hot_keys(many, on, rows_per_salt or ROWS_PER_SALT))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot, hot_columns, "left").withColumn("_salt", salt).drop("salts")
+        return rows.join(hot, list(on), "left").withColumn("_salt", salt).drop("salts")
 
     split = salted(many, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(few, F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame | None:
+    """The keys that, going by a sample, have too many rows for one task; ``None`` if none has."""
+    sampled_rows = min(100, rows_per_task)
+    sample = rows.select(*keys).sample(sampled_rows / rows_per_task, seed=0)
+    found = hot_keys(sample, keys, sampled_rows).select(*keys).toArrow()
+    return rows.sparkSession.createDataFrame(found) if len(found) else None
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], delivery: str, value: str, block_size: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    delivery: str,
+    value: str,
+    crowded: DataFrame | None,
+    block_size: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add each row's ``place``, ``previous`` and ``next`` among its key's rows in delivery order.
 
-    It equals ``row_number``, ``lag`` and ``lead`` of ``struct(delivery, value)``, and needs one row
-    per key and delivery. A key can be in every delivery, so its rows are cut into blocks of
-    delivery numbers. Only each block's count and two outermost rows meet in one place.
+    They are ``row_number``, ``lag`` and ``lead`` of ``struct(delivery, value)``, given one row per
+    key and delivery. A key can be in every delivery, so no calendar bounds this window. The rows of
+    the ``crowded_keys`` are therefore cut into blocks of delivery numbers, and only each block's
+    count and two outermost rows meet in one place. Which keys are cut never affects the result.
     """
-    size = F.lit(block_size or DELIVERIES_PER_BLOCK)
-    blocked = rows.withColumn("_block", F.call_function("div", F.col(delivery), size))
     entry = F.struct(delivery, value)
 
+    def neighbours(*partition: str) -> dict[str, Column]:
+        ordered = Window.partitionBy(*partition).orderBy(delivery)
+        return {
+            "place": F.row_number().over(ordered).cast("long"),
+            "previous": F.lag(entry).over(ordered),
+            "next": F.lead(entry).over(ordered),
+        }
+
+    if crowded is None:
+        return rows.withColumns(neighbours(*keys))
+
+    block = F.call_function("div", F.col(delivery), F.lit(block_size))
+    flagged = rows.join(F.broadcast(crowded.withColumn("_crowded", F.lit(True))), list(keys), "left")
+    blocked = flagged.withColumn("_block", F.when(F.col("_crowded"), block).otherwise(0))
+
     across = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
     seams = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where("_crowded")
+        .groupBy(*keys, "_block")
         .agg(F.count("*").alias("n"), F.min(entry).alias("first"), F.max(entry).alias("last"))
         .select(
             *keys,
             "_block",
-            F.sum("n").over(earlier_blocks).alias("_offset"),
+            (F.sum("n").over(across) - F.col("n")).alias("_offset"),
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
         )
-        .where(F.isnotnull("_before") | F.isnotnull("_after"))
     )
-
-    inside = Window.partitionBy(*keys, "_block").orderBy(delivery)
+    inside = neighbours(*keys, "_block")
     return blocked.join(seams, [*keys, "_block"], "left").select(
         *rows.columns,
-        (F.coalesce("_offset", F.lit(0)) + F.row_number().over(inside)).alias("place"),
-        F.coalesce(F.lag(entry).over(inside), "_before").alias("previous"),
-        F.coalesce(F.lead(entry).over(inside), "_after").alias("next"),
+        (inside["place"] + F.zeroifnull("_offset")).alias("place"),
+        F.coalesce(inside["previous"], "_before").alias("previous"),
+        F.coalesce(inside["next"], "_after").alias("next"),
     )

@@ -24,6 +24,7 @@ from monthwise.plans.dashboard.correlations import jobs_corr, snapshot_figures,
 from monthwise.plans.dashboard.kpis import FUND_FIGURES, MARKET_FIGURES, RATE_FIGURES
 from monthwise.plans.panel import Panel
 from monthwise.schemas import EQUITIES, HEADLINE, SECTORS, SELECTIONS
+from monthwise.scratch import checkpointed
 from monthwise.sources.tables import Source, read_table
 
 WINDOW = ["start_date", "end_date"]
@@ -44,7 +45,7 @@ def window_availability(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     own = (
-        _request_months(panel, selections)
+        _request_months(panel, _requests(panel, selections))
         .groupBy(*REQUEST)
         .agg(
             F.count_if("has_fund").alias("fund_months"),
@@ -82,7 +83,8 @@ def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
     employment = F.col("employment_thousands")
     earlier = in_time_order(REQUEST, "ym").rowsBetween(Window.unboundedPreceding, -1)
     growth = relative_change(employment, F.last(employment, ignorenulls=True).over(earlier))
-    months = _request_months(panel, selections).withColumn("growth", growth)
+    requests = _requests(panel, selections)
+    months = _request_months(panel, requests).withColumn("growth", growth)
     own = (
         with_recency(months, REQUEST, "ym", "monthly_return")
         .groupBy(*REQUEST)
@@ -92,7 +94,7 @@ def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
             jobs_corr(),
         )
     )
-    per_request = _requests(panel, selections).join(own, REQUEST, "left")
+    per_request = requests.join(own, REQUEST, "left")
     return (
         _answer(_answer(selections, per_request, REQUEST), market, WINDOW)
         .where(F.isnotnull("rate_latest") & (F.col("has_fund") | F.col("has_benchmark")))
@@ -114,7 +116,7 @@ def _requests(panel: Panel, selections: DataFrame) -> DataFrame:
     """The distinct requests, with their fund's sector."""
     requests = selections.select(REQUEST).distinct()
     sectors = panel.with_sector_name(selections.select("ticker").distinct())
-    return salted_join(requests, sectors, ["ticker"], spread_by=WINDOW)
+    return checkpointed(salted_join(requests, sectors, ["ticker"], spread_by=WINDOW))
 
 
 def _rows_in_window(requests: DataFrame, rows: DataFrame, key: str, day: Column) -> DataFrame:
@@ -123,9 +125,9 @@ def _rows_in_window(requests: DataFrame, rows: DataFrame, key: str, day: Column)
     return joined.where(day.between(F.col("start_date"), F.col("end_date")))
 
 
-def _request_months(panel: Panel, selections: DataFrame) -> DataFrame:
+def _request_months(panel: Panel, requests: DataFrame) -> DataFrame:
     """Per request and month: ``has_fund``, ``monthly_return`` and ``employment_thousands``."""
-    requests, day = _requests(panel, selections), F.col("period_date")
+    day = F.col("period_date")
     # A window may begin or end in mid-month, so a name's rows are added up per day, not per month.
     sector_days = (
         panel.rows(SECTORS)
@@ -140,7 +142,7 @@ def _request_months(panel: Panel, selections: DataFrame) -> DataFrame:
         ]
     )
     return per_month(
-        rows.repartition(*REQUEST),
+        spread(rows, *REQUEST),
         REQUEST,
         has_fund=F.count("is_fund") > 0,
         monthly_return=F.avg("monthly_return"),
@@ -151,7 +153,8 @@ def _request_months(panel: Panel, selections: DataFrame) -> DataFrame:
 def _market_months(panel: Panel, selections: DataFrame) -> DataFrame:
     """Per window and month: ``unemployment_rate``, ``has_benchmark`` and ``spx_return``."""
     market = union_all([panel.rows(HEADLINE), panel.benchmark_rows()])
-    windows = spread(selections.select(WINDOW).distinct(), *WINDOW)
+    # Spark would drop a repartitioning by the very key order that ``distinct`` has just used.
+    windows = spread(selections.select(WINDOW).distinct(), *reversed(WINDOW))
     # The years of a window turn the range join into an equi-join. Its other side is two series
     # with one row per date, which the calendar bounds.
     years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))

@@ -1,12 +1,12 @@
 """Ingest: reduce one landed feed to a monthly table and hand it on as CSV.
 
 The ``export_*`` functions take a feed as a DataFrame, write ``<out_dir>/<the table's file name>``
-and return an ``Ingested`` report. The ``ingest_*`` jobs run them on the landed tables with the
+and return an ``IngestReport``. The ``ingest_*`` jobs run them on the landed tables with the
 settings of a scheduled run.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,12 +44,18 @@ from monthwise.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
+# Prices leave their last window in order by ticker and date, and need no sort across files.
+HANDOFF_ORDER = {
+    HEADLINE: ("period_date",),
+    SECTORS: ("sector_name", "period_date", "sector_code"),
+    EQUITIES: (),
+}
+
 
 @dataclass(frozen=True)
-class Ingested:
-    """The outcome of an ingest: the ``rows`` as handed on, and what was set aside."""
+class IngestReport:
+    """What an ingest handed on, and what it set aside."""
 
-    rows: DataFrame
     export: CsvExport
     rejected_responses: DataFrame | None = None
     unpriced_rows: int = 0
@@ -61,12 +67,11 @@ def export_headline(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = None,
     strict: bool = False,
-) -> Ingested:
+) -> IngestReport:
     """Hand on the unemployment rate in date order. The end defaults to the current year."""
     with cached(sift_responses(responses, start_year, end_year, is_headline())) as sifted:
         rejected = report_rejections(sifted, out_dir, strict)
-        handed_on = _hand_on(headline_rows(sifted), HEADLINE, out_dir, "period_date")
-    return replace(handed_on, rejected_responses=rejected)
+        return IngestReport(hand_on(headline_rows(sifted), HEADLINE, out_dir), rejected)
 
 
 def export_sectors(
@@ -76,13 +81,11 @@ def export_sectors(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = None,
     strict: bool = False,
-) -> Ingested:
+) -> IngestReport:
     """Hand on sector employment by name and date. The end defaults to the current year."""
     with cached(sift_responses(responses, start_year, end_year, ~is_headline())) as sifted:
         rejected = report_rejections(sifted, out_dir, strict)
-        order = ("sector_name", "period_date", "sector_code")
-        handed_on = _hand_on(sector_rows(sifted, labels), SECTORS, out_dir, *order)
-    return replace(handed_on, rejected_responses=rejected)
+        return IngestReport(hand_on(sector_rows(sifted, labels), SECTORS, out_dir), rejected)
 
 
 def export_equities(
@@ -91,14 +94,15 @@ def export_equities(
     start: date = FIRST_TRADE_DATE,
     run_date: date | None = None,
     tickers: SeriesList = None,
-) -> Ingested:
+) -> IngestReport:
     """Hand on month-end prices and returns. The run date defaults to today."""
-    seen = Observation()
-    unpriced = (F.count("*") - F.count_if(is_priced())).alias("unpriced")
-    selected = select_quotes(quotes, start, run_date, tickers).observe(seen, unpriced)
-    handed_on = _hand_on(equity_rows(month_end_closes(selected)), EQUITIES, out_dir)
-    log.info("%s: %d quotes had no price", EQUITIES.name, seen.get["unpriced"])
-    return replace(handed_on, unpriced_rows=seen.get["unpriced"])
+    selected, seen = select_quotes(quotes, start, run_date, tickers), Observation()
+    counted = selected.observe(seen, (F.count("*") - F.count_if(is_priced())).alias("unpriced"))
+    export = hand_on(equity_rows(month_end_closes(counted)), EQUITIES, out_dir)
+    # If no quote has a price, Spark drops the empty stage from the plan, and its count with it.
+    unpriced = seen.get["unpriced"] if export.n_rows else selected.count()
+    log.info("%s: %d quotes had no price", EQUITIES.name, unpriced)
+    return IngestReport(export, unpriced_rows=unpriced)
 
 
 def ingest_headline(
@@ -116,7 +120,8 @@ def ingest_headline(
     """
     responses = read_table(spark, source, SERIES_RESPONSES)
     out_dir = out_dir or fresh_folder(spark, "handoff")
-    return export_headline(responses, out_dir, start_year, end_year, strict).rows
+    report = export_headline(responses, out_dir, start_year, end_year, strict)
+    return read_back(spark, report.export, HEADLINE)
 
 
 def ingest_sectors(
@@ -132,7 +137,8 @@ def ingest_sectors(
     responses = read_table(spark, source, SERIES_RESPONSES)
     labels = read_table(spark, source, SECTOR_LABELS)
     out_dir = out_dir or fresh_folder(spark, "handoff")
-    return export_sectors(responses, labels, out_dir, start_year, end_year, strict).rows
+    report = export_sectors(responses, labels, out_dir, start_year, end_year, strict)
+    return read_back(spark, report.export, SECTORS)
 
 
 def ingest_equities(
@@ -150,7 +156,8 @@ def ingest_equities(
     """
     quotes = read_table(spark, source, DAILY_PRICES)
     out_dir = out_dir or fresh_folder(spark, "handoff")
-    return export_equities(quotes, out_dir, start, run_date, tickers).rows
+    report = export_equities(quotes, out_dir, start, run_date, tickers)
+    return read_back(spark, report.export, EQUITIES)
 
 
 def ingest_equities_wide(
@@ -167,11 +174,13 @@ def ingest_equities_wide(
     The tickers come from the column names. A panel of a single ``ticker`` has a bare close column.
     """
     quotes = panel_quotes(read_table(spark, source, PRICE_PANELS), ticker)
-    return export_equities(quotes, out_dir or fresh_folder(spark, "handoff"), start, run_date).rows
+    out_dir = out_dir or fresh_folder(spark, "handoff")
+    return read_back(spark, export_equities(quotes, out_dir, start, run_date).export, EQUITIES)
 
 
-def _hand_on(rows: DataFrame, table: MonthlyTable, out_dir: str, *order: str) -> Ingested:
-    export = csv_sink(rows, f"{out_dir}/{table.file_name}", order)
+def hand_on(rows: DataFrame, table: MonthlyTable, out_dir: str) -> CsvExport:
+    """Overwrite a table's hand-off CSV in ``out_dir``, and log the months that it covers."""
+    export = csv_sink(rows, f"{out_dir}/{table.file_name}", HANDOFF_ORDER[table])
     log.info(
         "%s: %d rows from %s to %s written to %s",
         table.name,
@@ -180,5 +189,9 @@ def _hand_on(rows: DataFrame, table: MonthlyTable, out_dir: str, *order: str) ->
         export.last_date,
         export.path,
     )
-    # Ingested text is never null, so an empty cell can only have been empty text.
-    return Ingested(csv_scan(rows.sparkSession, export.path, table).fillna(""), export)
+    return export
+
+
+def read_back(spark: SparkSession, export: CsvExport, table: MonthlyTable) -> DataFrame:
+    """The rows that were handed on. Ingested text is never null, so an empty cell is empty text."""
+    return csv_scan(spark, export.path, table).fillna("")

@@ -13,9 +13,10 @@ from monthwise.defaults import (
 )
 from monthwise.operators.reshape import stack
 from monthwise.plans.etl.batches import feed_batches, report_rejections, sift_responses
+from monthwise.plans.etl.ingest import hand_on, read_back
 from monthwise.plans.etl.loads import STACKED_KEY
 from monthwise.schemas import DAILY_PRICES, SECTOR_LABELS, SERIES_RESPONSES
-from monthwise.scratch import cached
+from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
 from monthwise.sources.warehouse import Warehouse
 
@@ -43,8 +44,32 @@ def nightly_refresh(
     responses, labels, quotes = _read_feeds(spark, source)
     with cached(sift_responses(responses, start_year, end_year)) as sifted:
         report_rejections(sifted, warehouse.root, strict)
-        for table, batch in feed_batches(sifted, labels, quotes, start, run_date).items():
-            warehouse.upsert(table, batch)
+        warehouse.upsert_all(feed_batches(sifted, labels, quotes, start, run_date))
+    return warehouse.read_stacked()
+
+
+def refresh_through_csv(
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse_dir: str | None = None,
+    out_dir: str | None = None,
+    run_date: date | None = PINNED_RUN_DATE,
+) -> DataFrame:
+    """The refresh in two stages: hand on all three tables as CSV, then load those files.
+
+    It ends with the tables of ``nightly_refresh``, and leaves the CSV for other readers.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, seed=source)
+    out_dir = out_dir or fresh_folder(spark, "handoff")
+    responses, labels, quotes = _read_feeds(spark, source)
+    with cached(sift_responses(responses, end_year=LAST_LABOUR_YEAR)) as sifted:
+        report_rejections(sifted, out_dir)
+        handed_on = {
+            table: read_back(spark, hand_on(batch, table, out_dir), table)
+            for table, batch in feed_batches(sifted, labels, quotes, run_date=run_date).items()
+        }
+    warehouse.upsert_all(handed_on)
     return warehouse.read_stacked()
 
 

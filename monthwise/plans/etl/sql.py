@@ -112,6 +112,8 @@ WITH {_INGESTED}
 SELECT * FROM ingested
 UNION ALL SELECT * FROM stored ANTI JOIN ingested USING (table_name, series_key, period_date)"""
 
+REFRESH_THROUGH_CSV = NIGHTLY_REFRESH
+
 REFRESH_CHANGE_SET = f"""
 WITH {_INGESTED},
 fates AS (

@@ -22,9 +22,13 @@ log = logging.getLogger(__name__)
 
 TRAINING_END = date(2020, 1, 1)
 FEATURES = ["growth", *(f"lead_{n}m" for n in MOMENTUM_HORIZONS)]
-# Features are clipped to these quantiles of the training data, as one zero level is a growth of
-# -100% and would outweigh thousands of ordinary months.
-CLIP_QUANTILES = [0.01, 0.99]
+# Features are centred on the training median and clipped to the outer quantiles, as one zero level
+# is a growth of -100% and would outweigh thousands of ordinary months.
+SCALING_QUANTILES = [0.01, 0.5, 0.99]
+# All funds share the same few market episodes, so the fit overrates momentum. It may refine the
+# ranking by jobs growth, with at most this share of growth's weight, but not overturn it.
+MAX_MOMENTUM_SHARE = 1 / 3
+MIN_GROWTH_WEIGHT = 0.01
 
 
 def outperformance_model(
@@ -39,8 +43,8 @@ def outperformance_model(
     is_training = F.col("ym") < F.lit(training_end)
     training, held_out = examples.where(is_training), examples.where(~is_training)
 
-    clips = (F.percentile_approx(name, CLIP_QUANTILES).alias(name) for name in FEATURES)
-    summary = training.agg(F.avg("label").alias("share"), *clips).first()
+    scales = (F.percentile_approx(name, SCALING_QUANTILES).alias(name) for name in FEATURES)
+    summary = training.agg(F.avg("label").alias("share"), *scales).first()
     training_share = 0.5 if summary.share is None else summary.share
     if summary.share is None or summary.share in (0, 1):
         scored = held_out.withColumn("probability", F.lit(training_share))
@@ -86,13 +90,18 @@ def held_out_quality(scored: DataFrame, training_share: float) -> dict[str, floa
 
 
 def _fit_and_score(
-    training: DataFrame, held_out: DataFrame, limits: dict[str, list[float]]
+    training: DataFrame, held_out: DataFrame, quantiles: dict[str, list[float]]
 ) -> DataFrame:
-    clipped = [
-        F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in limits.items()
+    scaled = [
+        (F.least(F.greatest(name, F.lit(low)), F.lit(high)) - median) / ((high - low) or 1.0)
+        for name, (low, median, high) in quantiles.items()
     ]
-    features = array_to_vector(F.array(*clipped)).alias("features")
+    features = array_to_vector(F.array(*scaled)).alias("features")
     model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(training.select("label", features))
-    # As a plain expression, the model scores rows without building a vector for each.
-    log_odds = sum(float(weight) * x for weight, x in zip(model.coefficients, clipped))
-    return held_out.withColumn("probability", 1 / (1 + F.exp(-log_odds - model.intercept)))
+
+    growth_weight, *momentum_weights = model.coefficients.toArray().tolist()
+    growth_weight = max(growth_weight, MIN_GROWTH_WEIGHT)
+    excess = max(1.0, sum(map(abs, momentum_weights)) / (MAX_MOMENTUM_SHARE * growth_weight))
+    weights = [growth_weight, *(weight / excess for weight in momentum_weights)]
+    log_odds = sum(weight * feature for weight, feature in zip(weights, scaled)) + model.intercept
+    return held_out.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

@@ -8,7 +8,7 @@ from monthwise.functions.months import month_key, month_number, shift_months
 from monthwise.functions.parsing import coerce_numeric, period_to_date
 from monthwise.operators.deliveries import greatest_per_key
 from monthwise.operators.series import in_time_order
-from monthwise.operators.skew import with_neighbours
+from monthwise.operators.skew import crowded_keys, with_neighbours
 from monthwise.schemas import SERIES_RESPONSES
 from monthwise.scratch import checkpointed
 from monthwise.sources.responses import (
@@ -75,17 +75,18 @@ def series_vintages(spark: SparkSession, source: Source) -> DataFrame:
     A vintage lasts from the response that brought its value to the next one that changed it.
     """
     month = ["series_id", "period_date"]
-    reported = (
+    reported = checkpointed(
         valid_observations(read_table(spark, source, SERIES_RESPONSES))
         .groupBy(*month, "response_id")
         .agg(F.max("obs_value").alias("obs_value"))
     )
+    crowded = crowded_keys(reported, month)
     changes = (
-        with_neighbours(checkpointed(reported), month, "response_id", "obs_value")
+        with_neighbours(reported, month, "response_id", "obs_value", crowded)
         .where(~F.col("obs_value").eqNullSafe(F.col("previous.obs_value")))
         .select(reported.columns)
     )
-    return with_neighbours(checkpointed(changes), month, "response_id", "obs_value").select(
+    return with_neighbours(changes, month, "response_id", "obs_value", crowded).select(
         *month,
         F.col("place").cast("int").alias("vintage"),
         "obs_value",
@@ -95,6 +96,29 @@ def series_vintages(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revision_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Per series, how far its months have moved from their first release to their current value.
+
+    A ``mean_revision`` far from zero means that first releases are biased, and a large
+    ``mean_abs_revision`` that they are too noisy to act on.
+    """
+    first = F.min_by("obs_value", F.struct("response_id", -F.col("obs_value")))
+    current = F.max_by("obs_value", F.struct("response_id", "obs_value"))
+    return (
+        valid_observations(read_table(spark, source, SERIES_RESPONSES))
+        .groupBy("series_id", "period_date")
+        .agg((current - first).alias("revision"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("n_months"),
+            F.count_if(F.col("revision") != 0).alias("n_revised"),
+            F.avg("revision").alias("mean_revision"),
+            F.avg(F.abs("revision")).alias("mean_abs_revision"),
+            F.max(F.abs("revision")).alias("max_abs_revision"),
+        )
+    )
+
+
 def point_in_time_series(spark: SparkSession, source: Source) -> DataFrame:
     """Each series' latest figure as it was known at each month end, free of later revisions.
 

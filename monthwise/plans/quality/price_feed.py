@@ -4,15 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators.series import per_month
-from monthwise.operators.skew import with_neighbours
+from monthwise.operators.skew import crowded_keys, with_neighbours
 from monthwise.schemas import DAILY_PRICES
-from monthwise.sources.prices import is_priced
+from monthwise.sources.prices import daily_closes, is_priced
 from monthwise.sources.tables import Source, read_table
 
 # 2^14 registers give a standard error of 0.8%, and small counts come out almost exact.
 SKETCH_PRECISION = 14
 
 
+def download_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per download, its rows read, dropped for lack of a price, superseded, and still current.
+
+    A download without current rows no longer affects any result and can go to cold storage.
+    """
+    quotes = read_table(spark, source, DAILY_PRICES)
+    read = quotes.groupBy("download_id").agg(
+        F.count("*").alias("rows_read"), F.count_if(is_priced()).alias("priced")
+    )
+    winners = daily_closes(quotes).groupBy("download_id").agg(F.count("*").alias("winners"))
+    current = F.zeroifnull("winners")
+    return read.join(winners, "download_id", "left").select(
+        "download_id",
+        "rows_read",
+        (F.col("rows_read") - F.col("priced")).alias("rows_unpriced"),
+        (F.col("priced") - current).alias("rows_superseded"),
+        current.alias("rows_current"),
+    )
+
+
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per ticker, how many rows repeat a trade date, and on how many dates the closes disagree.
 
@@ -43,16 +63,12 @@ def price_restatements(spark: SparkSession, source: Source) -> DataFrame:
     0.5 over many days is a two-for-one split; a single changed day is usually an intraday quote.
     """
     day = ["ticker", "trade_date"]
-    closes = (
-        read_table(spark, source, DAILY_PRICES)
-        .where(is_priced() & (F.col("close_price") > 0))
-        .groupBy(*day, "download_id")
-        .agg(F.max("close_price").alias("close_price"))
-    )
+    quotes = read_table(spark, source, DAILY_PRICES).where(is_priced() & (F.col("close_price") > 0))
+    closes = quotes.groupBy(*day, "download_id").agg(F.max("close_price").alias("close_price"))
     new, old = F.col("close_price"), F.col("previous.close_price")
     # One download has one close per ticker and day, so the calendar bounds the exact median.
     return (
-        with_neighbours(closes, day, "download_id", "close_price")
+        with_neighbours(closes, day, "download_id", "close_price", crowded_keys(quotes, day))
         .where(old.isNotNull())
         .groupBy("ticker", "download_id")
         .agg(

@@ -2,6 +2,7 @@
 
 from monthwise.plans.sql import (
     ALL_MONTHS,
+    CLOSES,
     COMMON_WINDOW,
     CSV_LINES,
     OBSERVATIONS,
@@ -189,3 +190,43 @@ known AS (
     LEFT JOIN etf_sectors USING (ticker))
 SELECT known.*, count(employment_thousands) AS shared_months
 FROM known LEFT JOIN prices USING (ticker) LEFT JOIN jobs USING (sector_name, ym) GROUP BY ALL"""
+
+REVISION_SUMMARY = f"""
+WITH {OBSERVATIONS},
+first_releases AS (
+    SELECT series_id, period_date, obs_value AS released FROM valid
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, period_date ORDER BY response_id, obs_value DESC) = 1)
+SELECT series_id, count(*) AS n_months, count(*) FILTER (obs_value <> released) AS n_revised,
+       avg(obs_value - released) AS mean_revision,
+       avg(abs(obs_value - released)) AS mean_abs_revision,
+       max(abs(obs_value - released)) AS max_abs_revision
+FROM current_values JOIN first_releases USING (series_id, period_date) GROUP BY ALL"""
+
+DOWNLOAD_AUDIT = f"""
+WITH {CLOSES}
+SELECT download_id, count(*) AS rows_read,
+       count(*) - count(*) FILTER (isfinite(close_price)) AS rows_unpriced,
+       rows_read - rows_unpriced - coalesce(max(n), 0) AS rows_superseded,
+       coalesce(max(n), 0) AS rows_current
+FROM daily_prices
+LEFT JOIN (SELECT download_id, count(*) AS n FROM closes GROUP BY ALL) USING (download_id)
+GROUP BY download_id"""
+
+SECTOR_NAME_HISTORY = """
+WITH islands AS (
+    SELECT *, row_number() OVER (PARTITION BY sector_code ORDER BY period_date)
+              - row_number() OVER (PARTITION BY sector_code, sector_name ORDER BY period_date) AS island
+    FROM employment_sector)
+SELECT sector_code,
+       (row_number() OVER (PARTITION BY sector_code ORDER BY min(period_date)))::INT AS span,
+       sector_name, min(period_date) AS first_date, max(period_date) AS last_date, count(*) AS n_rows
+FROM islands GROUP BY sector_code, sector_name, island"""
+
+TICKER_SPELLINGS = """
+SELECT ticker, first_value(ticker) OVER (
+           PARTITION BY upper(trim(ticker, ' ^')) ORDER BY count(*) DESC, ticker) AS usual_ticker,
+       count(*) FILTER (in_feed) AS feed_rows, count(*) FILTER (NOT in_feed) AS stored_rows
+FROM (SELECT ticker, true AS in_feed FROM daily_prices
+      UNION ALL SELECT ticker, false FROM equities_monthly)
+GROUP BY ticker QUALIFY ticker <> usual_ticker"""

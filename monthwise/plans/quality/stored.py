@@ -6,9 +6,23 @@ from pyspark.sql import functions as F
 from monthwise.functions.months import month_key, month_number
 from monthwise.operators.align import value_in
 from monthwise.operators.reshape import stack, union_all
-from monthwise.operators.series import head_per_series, month_gaps, period_return, tail_per_series
+from monthwise.operators.series import (
+    head_per_series,
+    in_time_order,
+    month_gaps,
+    period_return,
+    tail_per_series,
+)
 from monthwise.plans.panel import Panel, coverage_bounds
-from monthwise.schemas import EQUITIES, ETF_SECTORS, ETF_UNIVERSE, MonthlyTable
+from monthwise.schemas import (
+    DAILY_PRICES,
+    EQUITIES,
+    ETF_SECTORS,
+    ETF_UNIVERSE,
+    SECTORS,
+    MonthlyTable,
+)
+from monthwise.scratch import checkpointed
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
 
 SERIES = ["table_name", "series_key"]
@@ -138,3 +152,49 @@ def mapping_audit(spark: SparkSession, source: Source) -> DataFrame:
     return panel.sector_timelines(tickers, "employment_thousands").select(
         "ticker", *places, "sector_name", F.size(shared).cast("long").alias("shared_months")
     )
+
+
+def sector_name_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The spans of dates over which each employment series kept one name.
+
+    The dashboard finds sectors by name, so a second span means that a series silently left one
+    sector's figures and joined another's.
+    """
+    series = in_time_order(["sector_code"], "period_date")
+    same_name = F.col("sector_name").eqNullSafe(F.lag("sector_name").over(series))
+    opens_span = (F.row_number().over(series) == 1) | ~same_name
+    return (
+        read_table(spark, source, SECTORS)
+        .withColumn("opens_span", opens_span)
+        .withColumn("span", F.count_if("opens_span").over(series).cast("int"))
+        .groupBy("sector_code", "span", "sector_name")
+        .agg(
+            F.min("period_date").alias("first_date"),
+            F.max("period_date").alias("last_date"),
+            F.count("*").alias("n_rows"),
+        )
+    )
+
+
+def ticker_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """Tickers in the feed or the table that differ from another only in case, padding or a caret.
+
+    Tickers are compared exactly, so each such spelling splits off part of a series' history. The
+    ``usual_ticker`` is the spelling with the most rows.
+    """
+    mentions = union_all(
+        read_table(spark, source, table).select("ticker", F.lit(True).alias(name))
+        for name, table in (("feed_rows", DAILY_PRICES), ("stored_rows", EQUITIES))
+    )
+    spellings = checkpointed(
+        mentions.groupBy("ticker")
+        .agg(*(F.count(name).alias(name) for name in ("feed_rows", "stored_rows")))
+        .withColumn("symbol", F.upper(F.btrim("ticker", F.lit(" ^"))))
+    )
+    rarity = F.struct(-(F.col("feed_rows") + F.col("stored_rows")), "ticker")
+    usual = spellings.groupBy("symbol").agg(F.min_by("ticker", rarity).alias("usual_ticker"))
+    return (
+        spellings.join(usual, "symbol")
+        .where(F.col("ticker") != F.col("usual_ticker"))
+        .select("ticker", "usual_ticker", "feed_rows", "stored_rows")
+    )

@@ -1,8 +1,11 @@
 """Levels and changes of the individual employment series."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthwise.operators.series import calendar_deltas, rebase_index
+from monthwise.functions.months import shift_months
+from monthwise.functions.statistics import relative_change
+from monthwise.operators.series import calendar_deltas, in_time_order, rebase_index
 from monthwise.plans.panel import monthly_employment
 from monthwise.schemas import SECTORS
 from monthwise.sources.tables import Source, read_table
@@ -21,3 +24,26 @@ def employment_deltas(spark: SparkSession, source: Source) -> DataFrame:
     """Every employment series' latest level, and its change on the previous month and year."""
     months = monthly_employment(read_table(spark, source, SECTORS))
     return calendar_deltas(months, ["sector_code"], "employment_thousands")
+
+
+def employment_contractions(spark: SparkSession, source: Source, *, min_months: int = 6) -> DataFrame:
+    """Every spell in which a series lost jobs for at least ``min_months`` calendar months in a row.
+
+    ``peak_month`` is the last month before the losses, and ``change`` the fall from it to the
+    ``trough_month``. A missing month ends a spell.
+    """
+    series = in_time_order(["sector_code"], "ym")
+    level, before = F.col("employment_thousands"), F.lag("employment_thousands").over(series)
+    falls = (level < before) & (F.lag("ym").over(series) == shift_months("ym", -1))
+    return (
+        monthly_employment(read_table(spark, source, SECTORS))
+        .withColumn("is_peak", ~falls.eqNullSafe(True))
+        .withColumn("peak_month", F.max(F.when(F.col("is_peak"), F.col("ym"))).over(series))
+        .groupBy("sector_code", "peak_month")
+        .agg(
+            F.max("ym").alias("trough_month"),
+            (F.count("*") - 1).alias("n_months"),
+            relative_change(F.min(level), F.max(level)).alias("change"),
+        )
+        .where(F.col("n_months") >= min_months)
+    )

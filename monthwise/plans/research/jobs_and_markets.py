@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from monthwise.defaults import MIN_JOBS_PAIRS
 from monthwise.functions.months import month_number, shift_months
-from monthwise.functions.statistics import pearson, share
+from monthwise.functions.statistics import rolling_pearson, share
 from monthwise.operators.align import value_in
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import in_time_order
 from monthwise.plans.dashboard.correlations import jobs_corr
-from monthwise.plans.panel import Panel, monthly_employment, monthly_prices
+from monthwise.plans.panel import Panel, monthly_employment, monthly_prices, monthly_returns
 from monthwise.schemas import EQUITIES, SECTORS
 from monthwise.sources.tables import Source
 
@@ -25,7 +25,7 @@ def rolling_jobs_correlation(
         "ticker",
         "ym",
         F.count("*").over(recent).alias("n_pairs"),
-        pearson("monthly_return", "growth", MIN_JOBS_PAIRS, recent).alias("jobs_corr"),
+        rolling_pearson("monthly_return", "growth", recent, MIN_JOBS_PAIRS).alias("jobs_corr"),
     )
 
 
@@ -82,3 +82,27 @@ def market_and_jobs_breadth(spark: SparkSession, source: Source) -> DataFrame:
             share(F.col("sector_up")).alias("share_sectors_up"),
         )
     )
+
+
+def jobs_rotation_backtest(
+    spark: SparkSession, source: Source, *, publication_lag: int = 2
+) -> DataFrame:
+    """Per month, the mean return of funds whose sector was hiring, against that of all others.
+
+    A month's employment is published early in the next, so the first whole month that can be traded
+    on it is ``publication_lag`` later. A lasting positive ``spread`` means that the signal pays.
+    """
+    panel = Panel(spark, source)
+    hiring = value_in("timeline", month_number("ym") - publication_lag) > 0
+    returns = panel.with_sector_timeline(monthly_returns(panel.rows(EQUITIES)), "growth")
+    return (
+        returns.where(hiring.isNotNull())
+        .groupBy("ym")
+        .agg(
+            F.count_if(hiring).alias("n_hiring"),
+            F.avg(F.when(hiring, F.col("monthly_return"))).alias("hiring_return"),
+            F.count_if(~hiring).alias("n_other"),
+            F.avg(F.when(~hiring, F.col("monthly_return"))).alias("other_return"),
+        )
+        .withColumn("spread", F.col("hiring_return") - F.col("other_return"))
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.months import shift_months
+from monthwise.functions.months import month_number, shift_months
 from monthwise.functions.statistics import compounded, relative_change, share
 from monthwise.operators.align import align_monthly, value_in
 from monthwise.operators.series import (
+    in_time_order,
     latest_value,
     momentum_figures,
     per_month,
@@ -14,7 +15,7 @@ from monthwise.operators.series import (
     top_per_group,
     with_recency,
 )
-from monthwise.plans.panel import Panel, monthly_returns
+from monthwise.plans.panel import Panel, monthly_prices, monthly_returns
 from monthwise.schemas import EQUITIES
 from monthwise.sources.tables import Source, read_table
 
@@ -86,6 +87,33 @@ def annual_returns(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def fund_drawdowns(spark: SparkSession, source: Source) -> DataFrame:
+    """Each fund's deepest fall from an earlier high, beside its sector's employment over that fall.
+
+    Only positive prices count. A fund that never fell has no row.
+    """
+    panel = Panel(spark, source)
+    so_far = in_time_order(["ticker"], "ym")
+    fall = F.struct("drawdown", F.col("ym").alias("trough"), F.col("high.ym").alias("peak"))
+    deepest = (
+        monthly_prices(panel.rows(EQUITIES).where(F.col("adj_close") > 0))
+        .withColumn("high", F.max(F.struct("adj_close", "ym")).over(so_far))
+        .withColumn("drawdown", relative_change(F.col("adj_close"), F.col("high.adj_close")))
+        .where(F.col("drawdown") < 0)
+        .groupBy("ticker")
+        .agg(F.min(fall).alias("fall"))
+    )
+    at_peak, at_trough = (value_in("timeline", month_number(f"fall.{end}")) for end in ("peak", "trough"))
+    return panel.with_sector_timeline(deepest, "employment_thousands").select(
+        "ticker",
+        "sector_name",
+        F.col("fall.peak").alias("peak_month"),
+        F.col("fall.trough").alias("trough_month"),
+        "fall.drawdown",
+        relative_change(at_trough, at_peak).alias("jobs_change"),
+    )
+
+
 def returns_by_rate_regime(
     spark: SparkSession, source: Source, *, steady_band: float = 0.001
 ) -> DataFrame:

@@ -162,3 +162,41 @@ reached (ticker, member) AS (
     UNION SELECT reached.ticker, partner FROM reached JOIN links ON links.ticker = member)
 SELECT ticker, sector_name, min(member) AS group_ticker, count(*) AS group_size
 FROM reached JOIN funds USING (ticker) GROUP BY ALL"""
+
+EMPLOYMENT_CONTRACTIONS = f"""
+WITH {ALL_MONTHS},
+falls AS (
+    SELECT this.*, before.level AS earlier,
+           this.ym - to_months(row_number() OVER (
+               PARTITION BY this.sector_code ORDER BY this.ym)::INT) AS island
+    FROM codes this JOIN codes before
+      ON before.sector_code = this.sector_code AND before.ym = this.ym - INTERVAL 1 MONTH
+    WHERE this.level < before.level)
+SELECT sector_code, (min(ym) - INTERVAL 1 MONTH)::DATE AS peak_month, max(ym) AS trough_month,
+       count(*) AS n_months, arg_max(level, ym) / nullif(arg_min(earlier, ym), 0) - 1 AS change
+FROM falls GROUP BY sector_code, island HAVING n_months >= 6"""
+
+FUND_DRAWDOWNS = f"""
+WITH {ALL_MONTHS},
+deepest AS (
+    SELECT ticker, high.ym AS peak_month, low.ym AS trough_month,
+           low.adj_close / high.adj_close - 1 AS drawdown
+    FROM prices high JOIN prices low USING (ticker)
+    WHERE high.ym < low.ym AND low.adj_close > 0 AND low.adj_close < high.adj_close
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker ORDER BY drawdown, trough_month, peak_month DESC) = 1)
+SELECT ticker, funds.sector_name, peak_month, trough_month, drawdown,
+       b.employment_thousands / nullif(a.employment_thousands, 0) - 1 AS jobs_change
+FROM deepest JOIN funds USING (ticker)
+LEFT JOIN jobs a ON a.sector_name = funds.sector_name AND a.ym = peak_month
+LEFT JOIN jobs b ON b.sector_name = funds.sector_name AND b.ym = trough_month"""
+
+JOBS_ROTATION_BACKTEST = f"""
+WITH {ALL_MONTHS}
+SELECT returns.ym, count(*) FILTER (growth > 0) AS n_hiring,
+       avg(monthly_return) FILTER (growth > 0) AS hiring_return,
+       count(*) FILTER (growth <= 0) AS n_other,
+       avg(monthly_return) FILTER (growth <= 0) AS other_return,
+       hiring_return - other_return AS spread
+FROM funds JOIN returns USING (ticker) JOIN jobs USING (sector_name)
+WHERE jobs.ym = returns.ym - INTERVAL 2 MONTH AND growth IS NOT NULL GROUP BY returns.ym"""

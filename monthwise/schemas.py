@@ -23,11 +23,15 @@ def columns(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. Without a ``schema``, its columns are taken from its files."""
+    """A named table. Without a ``schema``, its columns are taken from its files.
+
+    In a table of ``documents``, each row is a whole response or file that has yet to be parsed.
+    """
 
     name: str
     schema: StructType | None
     keys: tuple[str, ...] = ()
+    documents: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,12 +62,16 @@ DAILY_PRICES = Table(
 )
 PRICE_PANELS = Table("price_panels", None)
 SERIES_RESPONSES = Table(
-    "series_responses", columns(response_id=LONG, fetched_at=TIME, body=TEXT), ("response_id",)
+    "series_responses",
+    columns(response_id=LONG, fetched_at=TIME, body=TEXT),
+    ("response_id",),
+    documents=True,
 )
 CSV_FILES = Table(
     "csv_files",
     columns(file_id=LONG, file_name=TEXT, written_at=TIME, file_text=TEXT),
     ("file_id",),
+    documents=True,
 )
 
 EQUITIES = MonthlyTable(

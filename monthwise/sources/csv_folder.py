@@ -14,6 +14,7 @@ from monthwise.operators.ordering import number_in_runs
 from monthwise.operators.reshape import conform_columns
 from monthwise.schemas import MonthlyTable
 from monthwise.sources.filesystem import exists, list_names
+from monthwise.sources.tables import empty_table
 
 # RFC 4180 quoting, with spaces kept as part of a cell.
 DIALECT = {
@@ -75,7 +76,7 @@ def csv_scan(
     if not exists(spark, path):
         if not optional:
             raise MissingDataError(f"there is no CSV at {path}")
-        return spark.createDataFrame([], table.schema)
+        return empty_table(spark, table)
     # A declared CSV schema binds by position, so the cells are read as text and typed by name.
     cells = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
     named = conform_columns(cells, table.schema.names, {table.measure: table.measure_alias})

@@ -78,8 +78,8 @@ def flatten_series(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
         year.alias("year_text"),
         period.alias("period_text"),
         value.alias("value_text"),
-        period_to_date(year, period).alias("period_date"),
-        coerce_numeric(value).alias("obs_value"),
+        computed_once(period_to_date(year, period)).alias("period_date"),
+        computed_once(coerce_numeric(value)).alias("obs_value"),
     )
 
 

@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable, Table
 
@@ -23,7 +24,19 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     if isinstance(source, Mapping):
         return source[table.name]
     reader = spark.read if table.schema is None else spark.read.schema(table.schema)
-    return reader.parquet(table_path(source, table))
+    rows = reader.parquet(table_path(source, table))
+    # Documents compress so well that few splits can hide much parsing. Only a table too small to
+    # occupy every core is shuffled for that.
+    cores = spark.sparkContext.defaultParallelism
+    if table.documents and rows.rdd.getNumPartitions() * 2 <= cores:
+        return rows.repartition(cores, *table.keys)
+    return rows
+
+
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """A table's columns without any rows, which the optimizer drops from plans."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def read_monthly_tables(spark: SparkSession, source: Source) -> dict[MonthlyTable, DataFrame]:

@@ -13,7 +13,9 @@ snapshot, which keeps reads cheap. A table must have one writer at a time.
 import logging
 import re
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from monthwise.operators.reshape import stack, union_all
 from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, Table
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.filesystem import ensure_folder, exists, list_names
-from monthwise.sources.tables import Source, read_table
+from monthwise.sources.tables import Source, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +81,17 @@ class Warehouse(Mapping[str, DataFrame]):
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
+    def upsert_all(self, batches: Mapping[Table, DataFrame]) -> dict[str, int]:
+        """Upsert several tables side by side, each in its own commit; return the rows per table."""
+        # The threads inherit the caller's job group and scheduler pool.
+        inherit = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor() as threads:
+            running = {
+                table.name: threads.submit(inherit(self.upsert), table, batch)
+                for table, batch in batches.items()
+            }
+        return {name: upserted.result() for name, upserted in running.items()}
+
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that no new reader needs, for the store's own retention rules to expire."""
         live = self._live_commits(table)
@@ -88,7 +101,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def _assemble(self, table: Table, commits: list[str]) -> DataFrame:
         if not commits:
             if self.seed is None or table not in ALL_TABLES:
-                return self.spark.createDataFrame([], table.schema)
+                return empty_table(self.spark, table)
             return read_table(self.spark, self.seed, table)
         reader = self.spark.read.schema(table.schema)
         snapshot, *changes = (reader.parquet(self._path(table, name)) for name in commits)

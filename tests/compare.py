@@ -1,6 +1,9 @@
 """Comparing a job's result with the DuckDB statement of it."""
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -37,3 +40,19 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-10)
     return got == wanted
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No join without a key, no row-by-row Python, and no window over a whole table."""
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) NULLS", plan)
+    assert "windowspecdefinition(specifiedwindowframe" not in plan
