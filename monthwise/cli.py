@@ -1,4 +1,4 @@
-"""The command line: ``monthwise JOB SOURCE [options]``. A job's keyword arguments are its options."""
+"""The command line: ``monthwise JOB SOURCE``, with the job's keyword arguments as options."""
 
 import argparse
 import inspect

@@ -1,6 +1,6 @@
 """Row filters whose predicates reach the scan."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from typing import Literal
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.months import month_key, shift_months
 
 Bounds = Literal["exact", "whole_months", "month_starts"]
-SeriesList = DataFrame | Iterable[str] | None
+SeriesList = DataFrame | Collection[str] | None
 
 
 def within(
@@ -49,5 +49,5 @@ def filter_series(rows: DataFrame, key: str, wanted: SeriesList) -> DataFrame:
     if wanted is None:
         return rows
     if isinstance(wanted, DataFrame):
-        return rows.join(wanted.select(key), key, "left_semi")
+        return rows.join(wanted.select(key), key, "left_semi").select(rows.columns)
     return rows.where(F.col(key).isin([wanted] if isinstance(wanted, str) else list(wanted)))

@@ -61,7 +61,7 @@ def latest_value(day: str, value: str) -> Column:
 def calendar_deltas(
     monthly: DataFrame, keys: Sequence[str], value: str, months: Sequence[int] = DELTA_MONTHS
 ) -> DataFrame:
-    """Per series, ``latest_month``, ``latest_value`` and a ``delta_<n>m`` for each of ``months``."""
+    """Per series, ``latest_month``, ``latest_value`` and one ``delta_<n>m`` per distance."""
     packed = monthly.groupBy(*keys).agg(history_of(value).alias("history"))
     return packed.select(*keys, *deltas_of(F.col("history"), months))
 

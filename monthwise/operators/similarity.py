@@ -23,6 +23,8 @@ from monthwise.scratch import checkpointed
 
 # A tile of two such blocks is 32 MB of correlations.
 BLOCK_SIZE = 2048
+# Best matches are taken a few rows at a time, so their blocks can range up to a larger size.
+MATCH_BLOCKS = (256, 32_768)
 # Correlations that agree to this many decimals are tied; the rest is floating-point noise.
 TIE_DECIMALS = 12
 # Hash buckets aim at this size, given that unrelated funds still share the market.
@@ -61,7 +63,7 @@ def top_matches(
     targets: DataFrame,
     target_key: str,
     n: int,
-    block_size: int = 8 * BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """``(seeker_key, target_key, corr, place)`` for each seeker's ``n`` best targets, exactly.
 
@@ -81,10 +83,12 @@ def top_matches(
         )
 
     seekers, targets = checkpointed(seekers), checkpointed(targets)
-    n_blocks = {
-        axis: max(1, math.ceil(side.count() / block_size))
-        for axis, side in (("row", seekers), ("column", targets))
-    }
+    sizes = {"row": seekers.count(), "column": targets.count()}
+    if block_size is None:
+        # Larger blocks are copied less often, but there should be a tile for every core.
+        cores = seekers.sparkSession.sparkContext.defaultParallelism
+        block_size = int(np.clip(math.isqrt(math.prod(sizes.values()) // cores), *MATCH_BLOCKS))
+    n_blocks = {axis: max(1, math.ceil(size / block_size)) for axis, size in sizes.items()}
 
     def tiled(side: DataFrame, key: str, own: str, other: str):
         placed = side.withColumn(own, _block_of(key, F.lit(n_blocks[own])))
@@ -164,7 +168,9 @@ def spanning_links(
     return _over_tiles(members, [within], key, block_size, links_in_tile, "a string, b string")
 
 
-def band_layout(n_members: int, threshold: float, recall: float, bucket_size: int) -> tuple[int, int]:
+def band_layout(
+    n_members: int, threshold: float, recall: float, bucket_size: int
+) -> tuple[int, int]:
     """How many bands, and how many hyperplanes in each, a search needs."""
 
     def same_side(correlation: float) -> float:
@@ -192,7 +198,7 @@ def _over_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``compare`` on each pair of blocks of each bucket; a block meets itself as one object."""
+    """Call ``compare`` on each pair of a bucket's blocks; a block meets itself as one object."""
     crowded = (
         members.groupBy(*bucket)
         .agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))

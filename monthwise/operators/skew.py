@@ -34,16 +34,19 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    count_in: DataFrame | None = None,
     rows_per_salt: int | None = None,
 ) -> DataFrame:
     """``many.join(few, on, how)``, with the hot keys of ``many`` split over several tasks.
 
     The rows of a hot key get a salt from their ``spread_by`` columns, and its partners in ``few``
-    are copied once per salt. Other keys are not copied. ``many`` is read twice, once to count keys.
+    are copied once per salt. Other keys are not copied. Keys are counted in a pass of their own,
+    over ``many`` or over ``count_in``, a cheaper table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
-    hot = F.broadcast(hot_keys(many, on, rows_per_salt or ROWS_PER_SALT))
+    counted = many if count_in is None else count_in
+    hot = F.broadcast(hot_keys(counted, on, rows_per_salt or ROWS_PER_SALT))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -93,7 +96,8 @@ def with_neighbours(
         return rows.withColumns(neighbours(*keys))
 
     block = F.call_function("div", F.col(delivery), F.lit(block_size))
-    flagged = rows.join(F.broadcast(crowded.withColumn("_crowded", F.lit(True))), list(keys), "left")
+    flags = F.broadcast(crowded.withColumn("_crowded", F.lit(True)))
+    flagged = rows.join(flags, list(keys), "left")
     blocked = flagged.withColumn("_block", F.when(F.col("_crowded"), block).otherwise(0))
 
     across = Window.partitionBy(*keys).orderBy("_block")

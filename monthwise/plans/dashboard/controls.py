@@ -22,7 +22,8 @@ def dashboard_controls(spark: SparkSession, source: Source) -> DataFrame:
     prices = tables[EQUITIES]
     benchmark = resolve_symbol(prices, BENCHMARK_SPELLINGS)
     if benchmark is None:
-        lacking = "prices" if prices.isEmpty() else f"benchmark ({' or '.join(BENCHMARK_SPELLINGS)})"
+        spellings = " or ".join(BENCHMARK_SPELLINGS)
+        lacking = "prices" if prices.isEmpty() else f"benchmark ({spellings})"
         raise MissingDataError(f"{EQUITIES.name} holds no {lacking}")
 
     funds = checkpointed(available_universe(read_table(spark, source, ETF_UNIVERSE), prices))

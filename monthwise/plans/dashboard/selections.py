@@ -54,7 +54,8 @@ def window_availability(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     has_prices = F.col("benchmark_months") + F.col("fund_months") > 0
-    return _answer(_answer(selections, own, REQUEST), market, WINDOW).fillna(0).select(
+    counts = _answer(selections, own, market).fillna(0)
+    return counts.select(
         "selection_id",
         "rate_months",
         "benchmark_months",
@@ -96,7 +97,7 @@ def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
     per_request = requests.join(own, REQUEST, "left")
     return (
-        _answer(_answer(selections, per_request, REQUEST), market, WINDOW)
+        _answer(selections, per_request, market)
         .where(F.isnotnull("rate_latest") & (F.col("has_fund") | F.col("has_benchmark")))
         .select("selection_id", "ticker", "sector_name", *MARKET_FIGURES, *FUND_FIGURES)
     )
@@ -108,7 +109,7 @@ def selection_correlations(spark: SparkSession, source: Source) -> DataFrame:
     requests = selections.select(REQUEST).distinct()
     prices = _rows_in_window(requests, panel.rows(EQUITIES), "ticker", month_key("period_date"))
     figures = three_way_rows(panel, prices).groupBy(*REQUEST).agg(*snapshot_figures())
-    answered = _answer(selections, figures, REQUEST)
+    answered = _answer(selections, figures)
     return answered.select("selection_id", "ticker", "corr_spx_unemp", "corr_etf_unemp")
 
 
@@ -172,5 +173,10 @@ def _market_months(panel: Panel, selections: DataFrame) -> DataFrame:
     )
 
 
-def _answer(selections: DataFrame, figures: DataFrame, on: list[str]) -> DataFrame:
-    return salted_join(selections, figures, on, spread_by=["selection_id"], how="left")
+def _answer(selections: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Every selection with the figures of its request or of its window, where there are any."""
+    answered = selections
+    for table in figures:
+        on = [name for name in REQUEST if name in table.columns]
+        answered = salted_join(answered, table, on, ["selection_id"], "left", count_in=selections)
+    return answered

@@ -42,7 +42,8 @@ chosen_etf AS (
     FROM choices JOIN equities_monthly USING (ticker)
     WHERE period_date BETWEEN start_date AND end_date GROUP BY ALL),
 chosen_jobs AS (
-    SELECT *, level / nullif(lag(level) OVER (PARTITION BY selection_id ORDER BY ym), 0) - 1 AS growth
+    SELECT *, level / nullif(lag(level) OVER (
+                  PARTITION BY selection_id ORDER BY ym), 0) - 1 AS growth
     FROM (SELECT selection_id, {month("period_date")} AS ym, avg(employment_thousands) AS level
           FROM choices JOIN employment_sector USING (sector_name)
           WHERE period_date BETWEEN start_date AND end_date GROUP BY ALL))"""

@@ -179,7 +179,7 @@ def ingest_equities_wide(
 
 
 def hand_on(rows: DataFrame, table: MonthlyTable, out_dir: str) -> CsvExport:
-    """Overwrite a table's hand-off CSV in ``out_dir``, and log the months that it covers."""
+    """Replace a table's hand-off CSV in ``out_dir``, and log the months that it covers."""
     export = csv_sink(rows, f"{out_dir}/{table.file_name}", HANDOFF_ORDER[table])
     log.info(
         "%s: %d rows from %s to %s written to %s",

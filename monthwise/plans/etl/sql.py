@@ -42,7 +42,8 @@ versions AS (
     SELECT *, NULL::BIGINT AS file_id FROM stored
     UNION ALL BY NAME
     SELECT * EXCLUDE (line_no, line_text) FROM lines
-    WHERE measure IS NOT NULL AND file_id IN (SELECT file_id FROM verdicts WHERE outcome = 'loaded')),
+    WHERE measure IS NOT NULL
+      AND file_id IN (SELECT file_id FROM verdicts WHERE outcome = 'loaded')),
 loaded AS (
     SELECT * EXCLUDE (file_id) FROM versions
     QUALIFY row_number() OVER (
@@ -101,7 +102,8 @@ LOAD_ALL_TABLES = f"""
 WITH {_LOADED},
 applied AS (
     SELECT file_id, row_number() OVER (
-               PARTITION BY table_name, series_key, period_date ORDER BY file_id NULLS FIRST) AS turn
+               PARTITION BY table_name, series_key, period_date ORDER BY file_id NULLS FIRST
+           ) AS turn
     FROM versions)
 SELECT file_id, table_name AS target_table, outcome, rows_read, rows_dropped,
        count(*) FILTER (turn = 1) AS rows_inserted, count(*) FILTER (turn > 1) AS rows_updated

@@ -37,7 +37,8 @@ def fund_clusters(
     if not centres:
         return funds.select("ticker", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    distances = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), _distance)
+    all_centres = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    distances = F.transform(all_centres, _distance)
     nearest = let(distances, lambda each: F.array_position(each, F.array_min(each)) - 1)
     assigned = funds.withColumn("cluster_id", computed_once(nearest.cast("int")))
     mean = vector_to_array(Summarizer.mean(array_to_vector("scores")))

@@ -51,7 +51,7 @@ def employment_forecast(
 
 
 def forecast_from(months: DataFrame, origin: date | None) -> DataFrame:
-    """``(sector_code, ym, actual, forecast, naive)`` from ``monthly_employment`` up to ``origin``."""
+    """``(sector_code, ym, actual, forecast, naive)`` from the months up to ``origin``."""
     origin_month = F.lit(origin).cast("date")
     aged = months.withColumn("age", month_number(origin_month) - month_number("ym"))
     level, at_origin = F.col("employment_thousands"), F.col("age") == 0

@@ -37,10 +37,9 @@ def common_jobs_factor(spark: SparkSession, source: Source, *, n_months: int = 6
     )
     component = F.pandas_udf(_first_component, "scores array<double>, explained_share double")
     solved = cross_products.select(component("matrix").alias("component"))
-    month_before = F.lit(panel.period.start).cast("date")
-    return solved.select(
-        F.posexplode_outer("component.scores").alias("index", "factor"), "component.explained_share"
-    ).select(shift_months(month_before, F.col("index") + 1).alias("ym"), "factor", "explained_share")
+    months = solved.select("*", F.posexplode("component.scores").alias("index", "factor"))
+    ym = shift_months(F.lit(panel.period.start).cast("date"), F.col("index") + 1)
+    return months.select(ym.alias("ym"), "factor", "component.explained_share")
 
 
 def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.defaults import MOMENTUM_HORIZONS
@@ -22,13 +22,14 @@ log = logging.getLogger(__name__)
 
 TRAINING_END = date(2020, 1, 1)
 FEATURES = ["growth", *(f"lead_{n}m" for n in MOMENTUM_HORIZONS)]
-# Features are centred on the training median and clipped to the outer quantiles, as one zero level
-# is a growth of -100% and would outweigh thousands of ordinary months.
-SCALING_QUANTILES = [0.01, 0.5, 0.99]
+# Features level off at this many times their typical size, as one zero level is a growth of -100%
+# and would otherwise outweigh thousands of ordinary months.
+SATURATION = 5
 # All funds share the same few market episodes, so the fit overrates momentum. It may refine the
 # ranking by jobs growth, with at most this share of growth's weight, but not overturn it.
 MAX_MOMENTUM_SHARE = 1 / 3
 MIN_GROWTH_WEIGHT = 0.01
+SCORES = {"model_roc_area": "probability", "growth_roc_area": "growth"}
 
 
 def outperformance_model(
@@ -43,13 +44,16 @@ def outperformance_model(
     is_training = F.col("ym") < F.lit(training_end)
     training, held_out = examples.where(is_training), examples.where(~is_training)
 
-    scales = (F.percentile_approx(name, SCALING_QUANTILES).alias(name) for name in FEATURES)
-    summary = training.agg(F.avg("label").alias("share"), *scales).first()
+    # The geometric mean is a typical size that outliers hardly move and that needs no sort.
+    sizes = (F.exp(F.avg(F.log(F.abs(name)))).alias(name) for name in FEATURES)
+    summary = training.agg(F.avg("label").alias("share"), *sizes).first()
     training_share = 0.5 if summary.share is None else summary.share
-    if summary.share is None or summary.share in (0, 1):
-        scored = held_out.withColumn("probability", F.lit(training_share))
+    if summary.share in (None, 0, 1):
+        probability = F.lit(training_share)
     else:
-        scored = _fit_and_score(training, held_out, {name: summary[name] for name in FEATURES})
+        features = [F.tanh(F.col(name) / SATURATION / (summary[name] or 1)) for name in FEATURES]
+        probability = _fitted_probability(training, features)
+    scored = held_out.withColumn("probability", probability)
 
     log.info("outperformance model: %s", held_out_quality(scored, training_share))
     return scored.select("ticker", "ym", (F.col("label") == 1).alias("outperformed"), "probability")
@@ -67,7 +71,8 @@ def outperformance_examples(panel: Panel) -> DataFrame:
         F.zeroifnull(F.avg(fund - market).over(series.rowsBetween(-n, -1))).alias(f"lead_{n}m")
         for n in MOMENTUM_HORIZONS
     )
-    labelled = outcomes.select("ticker", "ym", (fund > market).cast("double").alias("label"), *leads)
+    label = (fund > market).cast("double").alias("label")
+    labelled = outcomes.select("ticker", "ym", label, *leads)
     month_before = labelled.withColumn("ym", shift_months("ym", -1))
     examples = panel.with_sector_figure(month_before, "growth").where(F.isnotnull("growth"))
     return examples.select("ticker", "ym", "label", *FEATURES)
@@ -82,26 +87,24 @@ def held_out_quality(scored: DataFrame, training_share: float) -> dict[str, floa
     ).first()
     if errors.model_squared_error is None:
         return {}
+    # Scores are rounded so that tasks combine them before they are sorted.
+    ranks = scored.select("label", *(F.round(name, 5).alias(name) for name in SCORES.values()))
     areas = {
-        f"{name}_roc_area": BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored)
-        for name, score in (("model", "probability"), ("growth", "growth"))
+        name: BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(ranks)
+        for name, score in SCORES.items()
     }
     return areas | errors.asDict()
 
 
-def _fit_and_score(
-    training: DataFrame, held_out: DataFrame, quantiles: dict[str, list[float]]
-) -> DataFrame:
-    scaled = [
-        (F.least(F.greatest(name, F.lit(low)), F.lit(high)) - median) / ((high - low) or 1.0)
-        for name, (low, median, high) in quantiles.items()
-    ]
-    features = array_to_vector(F.array(*scaled)).alias("features")
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(training.select("label", features))
+def _fitted_probability(training: DataFrame, features: list[Column]) -> Column:
+    means = training.agg(*map(F.avg, features)).first()
+    centred = [feature - mean for feature, mean in zip(features, means)]
+    vectors = training.select("label", array_to_vector(F.array(*centred)).alias("features"))
+    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(vectors)
 
     growth_weight, *momentum_weights = model.coefficients.toArray().tolist()
     growth_weight = max(growth_weight, MIN_GROWTH_WEIGHT)
     excess = max(1.0, sum(map(abs, momentum_weights)) / (MAX_MOMENTUM_SHARE * growth_weight))
     weights = [growth_weight, *(weight / excess for weight in momentum_weights)]
-    log_odds = sum(weight * feature for weight, feature in zip(weights, scaled)) + model.intercept
-    return held_out.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    log_odds = sum(weight * feature for weight, feature in zip(weights, centred)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))

@@ -73,7 +73,8 @@ def chosen_window(
 
 def last_months(spark: SparkSession, source: Source, n: int, *tables: MonthlyTable) -> Period:
     """The ``n`` whole months that end with the earliest last month of ``tables``."""
-    bounds = coverage_bounds({table: read_table(spark, source, table) for table in tables}).collect()
+    stored = {table: read_table(spark, source, table) for table in tables}
+    bounds = coverage_bounds(stored).collect()
     if len(bounds) < len(tables):
         return NO_PERIOD
     last = min(row.last_month for row in bounds)

@@ -46,7 +46,10 @@ def order_check(spark: SparkSession, source: Source) -> DataFrame:
     steps = parsed.select("file_id", F.explode(_date_steps(F.col("lines"))).alias("step"))
     return (
         steps.groupBy("file_id", F.col("step.line.series_key").alias("ticker"))
-        .agg(F.count("*").alias("n_dates"), F.count_if(_descends(F.col("step"))).alias("n_descents"))
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.count_if(_descends(F.col("step"))).alias("n_descents"),
+        )
         .withColumn("in_order", F.col("n_descents") == 0)
     )
 

@@ -56,7 +56,8 @@ month_ends AS (
 SELECT as_of, series_id, period_date AS latest_month, obs_value AS latest_value
 FROM month_ends JOIN valid ON fetched_at::DATE <= as_of
 QUALIFY row_number() OVER (
-    PARTITION BY as_of, series_id ORDER BY period_date DESC, response_id DESC, obs_value DESC) = 1"""
+    PARTITION BY as_of, series_id
+    ORDER BY period_date DESC, response_id DESC, obs_value DESC) = 1"""
 
 DUPLICATE_KEYS = """
 SELECT ticker, count(*) AS n_rows, count(*) - count(DISTINCT trade_date) AS extra_rows,
@@ -80,7 +81,7 @@ FROM compared GROUP BY ticker, download_id HAVING days_changed > 0"""
 
 CSV_FAULTY_LINES = f"""
 WITH {CSV_LINES},
-judged AS (
+vetted AS (
     SELECT file_id, line_no,
            CASE WHEN measure IS NULL THEN 'no_measure'
                 WHEN series_key IS NULL OR period_date IS NULL THEN 'null_key'
@@ -88,7 +89,7 @@ judged AS (
                                           ORDER BY line_no) > 1 THEN 'repeated_key' END AS reason,
            line_text
     FROM lines)
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM vetted WHERE reason IS NOT NULL"""
 
 ORDER_CHECK = f"""
 WITH {CSV_LINES}
@@ -216,11 +217,13 @@ GROUP BY download_id"""
 SECTOR_NAME_HISTORY = """
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY sector_code ORDER BY period_date)
-              - row_number() OVER (PARTITION BY sector_code, sector_name ORDER BY period_date) AS island
+              - row_number() OVER (PARTITION BY sector_code, sector_name ORDER BY period_date)
+              AS island
     FROM employment_sector)
 SELECT sector_code,
        (row_number() OVER (PARTITION BY sector_code ORDER BY min(period_date)))::INT AS span,
-       sector_name, min(period_date) AS first_date, max(period_date) AS last_date, count(*) AS n_rows
+       sector_name, min(period_date) AS first_date, max(period_date) AS last_date,
+       count(*) AS n_rows
 FROM islands GROUP BY sector_code, sector_name, island"""
 
 TICKER_SPELLINGS = """

@@ -12,7 +12,7 @@ from monthwise.sources.tables import Source, read_table
 
 
 def employment_index(spark: SparkSession, source: Source) -> DataFrame:
-    """Every employment series indexed to 100 at its first row, so that sectors of any size compare."""
+    """Every employment series indexed to 100 at its first row, so that all sizes compare."""
     rows = read_table(spark, source, SECTORS)
     indexed = rebase_index(
         rows, ["sector_code"], "period_date", "employment_thousands", "employment_index"
@@ -26,7 +26,9 @@ def employment_deltas(spark: SparkSession, source: Source) -> DataFrame:
     return calendar_deltas(months, ["sector_code"], "employment_thousands")
 
 
-def employment_contractions(spark: SparkSession, source: Source, *, min_months: int = 6) -> DataFrame:
+def employment_contractions(
+    spark: SparkSession, source: Source, *, min_months: int = 6
+) -> DataFrame:
     """Every spell in which a series lost jobs for at least ``min_months`` calendar months in a row.
 
     ``peak_month`` is the last month before the losses, and ``change`` the fall from it to the

@@ -30,10 +30,10 @@ def rolling_jobs_correlation(
 
 
 def lead_lag_correlation(spark: SparkSession, source: Source, *, max_shift: int = 12) -> DataFrame:
-    """Each fund's jobs correlation with growth taken some months later; positive means markets lead.
+    """Each fund's jobs correlation with the growth of some months earlier or later.
 
-    The shifts are lookups in the sector's timeline, made where the fund's months already are, so
-    they add nothing to the shuffle.
+    At a positive shift, the market leads. The shifts are lookups in the sector's timeline, made
+    where the fund's months already are, so they add nothing to the shuffle.
     """
     panel = Panel(spark, source)
     shifts = F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift)))
@@ -49,7 +49,7 @@ def lead_lag_correlation(spark: SparkSession, source: Source, *, max_shift: int
 
 
 def sector_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Per sector and month, the equal-weight return of its funds beside its employment and growth."""
+    """Per sector and month, its funds' equal-weight return beside its employment and growth."""
     panel = Panel(spark, source)
     return (
         panel.with_sector_name(panel.fund_returns())

@@ -49,7 +49,7 @@ def momentum_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def momentum_leaders(spark: SparkSession, source: Source, *, n_leaders: int = 10) -> DataFrame:
-    """The funds with the strongest 12-month momentum each month, and their lead on the benchmark."""
+    """Each month's strongest funds by 12-month momentum, and their lead on the benchmark."""
 
     def yearly(returns: DataFrame) -> DataFrame:
         history = rolling_momentum(returns, ["ticker"], "monthly_return", [12])
@@ -61,17 +61,21 @@ def momentum_leaders(spark: SparkSession, source: Source, *, n_leaders: int = 10
     benchmark = yearly(monthly_returns(panel.benchmark_rows()))
     market = benchmark.select("ym", F.col("return_12m").alias("spx_12m"))
     excess = (F.col("return_12m") - F.col("spx_12m")).alias("excess_12m")
-    return align_monthly(leaders, market, "left").select("ym", "place", "ticker", "return_12m", excess)
+    compared = align_monthly(leaders, market, "left")
+    return compared.select("ym", "place", "ticker", "return_12m", excess)
 
 
 def annual_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """Per fund and year: its return, the benchmark's, and its sector's December-to-December growth."""
+    """Per fund and year: its return, the benchmark's, and its sector's growth to December."""
     panel = Panel(spark, source)
     year = F.year("ym").alias("calendar_year")
     own = (
         monthly_returns(panel.rows(EQUITIES))
         .groupBy("ticker", year)
-        .agg(F.count("*").alias("n_months"), compounded(F.col("monthly_return")).alias("etf_return"))
+        .agg(
+            F.count("*").alias("n_months"),
+            compounded(F.col("monthly_return")).alias("etf_return"),
+        )
     )
     benchmark_years = (
         panel.benchmark_returns()
@@ -103,7 +107,8 @@ def fund_drawdowns(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("ticker")
         .agg(F.min(fall).alias("fall"))
     )
-    at_peak, at_trough = (value_in("timeline", month_number(f"fall.{end}")) for end in ("peak", "trough"))
+    at_peak = value_in("timeline", month_number("fall.peak"))
+    at_trough = value_in("timeline", month_number("fall.trough"))
     return panel.with_sector_timeline(deepest, "employment_thousands").select(
         "ticker",
         "sector_name",
@@ -117,15 +122,15 @@ def fund_drawdowns(spark: SparkSession, source: Source) -> DataFrame:
 def returns_by_rate_regime(
     spark: SparkSession, source: Source, *, steady_band: float = 0.001
 ) -> DataFrame:
-    """Each ticker's returns in months when unemployment was rising, steady or falling on the year."""
+    """Each ticker's returns while unemployment was rising, steady or falling on the year."""
     panel = Panel(spark, source)
     rates = panel.rate_months()
     year_ago = rates.select(
         shift_months("ym", 12).alias("ym"), F.col("unemployment_rate").alias("year_ago")
     )
     change = F.col("unemployment_rate") - F.col("year_ago")
-    regime = F.when(change > steady_band, "rising").when(change < -steady_band, "falling")
-    regimes = align_monthly(rates, year_ago).select("ym", regime.otherwise("steady").alias("regime"))
+    moving = F.when(change > steady_band, "rising").when(change < -steady_band, "falling")
+    regimes = align_monthly(rates, year_ago).withColumn("regime", moving.otherwise("steady"))
     return (
         align_monthly(monthly_returns(panel.rows(EQUITIES)), regimes)
         .groupBy("ticker", "regime")

@@ -57,7 +57,8 @@ EMPLOYMENT_DELTAS = f"WITH {ALL_MONTHS} {deltas('sector_code', 'codes')}"
 LATEST_MOMENTUM = f"""
 WITH {ALL_MONTHS}
 SELECT ticker, latest_date, latest_close, {_MOMENTUM}
-FROM (SELECT ticker, max(period_date) AS latest_date, arg_max(adj_close, period_date) AS latest_close
+FROM (SELECT ticker, max(period_date) AS latest_date,
+             arg_max(adj_close, period_date) AS latest_close
       FROM equities_monthly GROUP BY ALL)
 LEFT JOIN (SELECT ticker, list(monthly_return ORDER BY ym DESC) AS newest_first
            FROM returns GROUP BY ALL) USING (ticker)"""

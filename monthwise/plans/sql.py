@@ -97,7 +97,8 @@ raw_lines AS (
     FROM (SELECT file_id, regexp_split_to_array(file_text, '\\r?\\n') AS list FROM csv_files)),
 split_lines AS (
     SELECT *, [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
-               FOR cell IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,]*),', 1)] AS cells
+               FOR cell IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,]*),', 1)
+              ] AS cells
     FROM raw_lines WHERE line_text <> ''),
 files AS (
     SELECT file_id, coalesce(cells, []) AS header, table_name, series_column,
@@ -151,7 +152,8 @@ common_window AS (
     SELECT max(first_month) AS start_date, min(last_month) AS end_date
     FROM coverage HAVING count(*) = 3 AND start_date <= end_date)"""
 
-IN_WINDOW = "BETWEEN (SELECT start_date FROM common_window) AND (SELECT end_date FROM common_window)"
+IN_WINDOW = """BETWEEN (SELECT start_date FROM common_window)
+                   AND (SELECT end_date FROM common_window)"""
 
 
 def _months(condition: str) -> str:

@@ -13,7 +13,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-DATE, DOUBLE, LONG, TEXT, TIME = DateType(), DoubleType(), LongType(), StringType(), TimestampNTZType()
+DATE = DateType()
+DOUBLE = DoubleType()
+LONG = LongType()
+TEXT = StringType()
+TIME = TimestampNTZType()
 
 
 def columns(**types: DataType) -> StructType:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.errors import StoreError
@@ -42,7 +43,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions of one block. Lost partitions are recomputed."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:

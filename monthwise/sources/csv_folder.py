@@ -1,6 +1,5 @@
 """Monthly tables as headed CSV on a file system, written and read without loss."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,13 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.errors import MissingDataError, StoreError
+from monthwise.errors import MissingDataError
 from monthwise.functions.parsing import coerce
 from monthwise.operators.ordering import number_in_runs
 from monthwise.operators.reshape import conform_columns
 from monthwise.schemas import MonthlyTable
-from monthwise.sources.filesystem import exists, list_names
+from monthwise.sources.filesystem import exists
 from monthwise.sources.tables import empty_table
+from monthwise.sources.versions import all_versions, committed_versions, write_version
 
 # RFC 4180 quoting, with spaces kept as part of a cell.
 DIALECT = {
@@ -31,7 +31,7 @@ PART_FILE = r"part-([0-9]+)-.*c([0-9]+)\.csv"
 
 @dataclass(frozen=True)
 class CsvExport:
-    """What ``csv_sink`` wrote."""
+    """What ``csv_sink`` wrote. ``path`` is the folder of the parts."""
 
     path: str
     n_rows: int
@@ -40,45 +40,37 @@ class CsvExport:
 
 
 def csv_sink(rows: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> CsvExport:
-    """Write rows of a monthly table as a folder of CSV parts, each with a header.
+    """Replace the export at ``path`` with rows of a monthly table, as CSV parts with headers.
 
-    With ``order_by``, the parts in name order hold the rows in that order. An earlier export at
-    ``path`` is overwritten; a path that holds anything else is refused.
+    The parts go into the next of the path's ``versions``, so the earlier export is replaced in one
+    step, once the new one is whole. With ``order_by``, the parts in name order are in that order.
     """
-    foreign = [
-        name
-        for name in list_names(rows.sparkSession, path)
-        if not re.fullmatch(rf"\.?(?:{PART_FILE}|_SUCCESS|_temporary)(?:\.crc)?", name)
-    ]
-    if foreign:
-        raise StoreError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
-
     written = Observation()
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.observe(
+    observed = (rows.orderBy(*order_by) if order_by else rows).observe(
         written,
         F.count("*").alias("n_rows"),
-        F.min("period_date").cast("string").alias("first"),
-        F.max("period_date").cast("string").alias("last"),
-    ).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
-    first, last = (written.get[end] and date.fromisoformat(written.get[end]) for end in ("first", "last"))
-    return CsvExport(path, written.get["n_rows"], first, last)
+        F.min("period_date").alias("first_date"),
+        F.max("period_date").alias("last_date"),
+    )
+    writer = observed.write.format("csv").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    return CsvExport(write_version(rows.sparkSession, writer, path, "export"), **written.get)
 
 
 def csv_scan(
     spark: SparkSession, path: str, table: MonthlyTable, optional: bool = True
 ) -> DataFrame:
-    """A CSV file, or a folder of parts with one header, as the columns of ``table``.
+    """The columns of ``table`` from a CSV file, a folder of parts, or a path's current export.
 
     Columns are found by name and unreadable cells become null. A missing path gives no rows,
     unless it is not ``optional``.
     """
-    if not exists(spark, path):
+    current = next(committed_versions(spark, path), None) if all_versions(spark, path) else path
+    if current is None or not exists(spark, current):
         if not optional:
             raise MissingDataError(f"there is no CSV at {path}")
         return empty_table(spark, table)
     # A declared CSV schema binds by position, so the cells are read as text and typed by name.
-    cells = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    cells = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(current)
     named = conform_columns(cells, table.schema.names, {table.measure: table.measure_alias})
     return named.select(
         *(coerce(F.col(f.name), f.dataType.typeName()).alias(f.name) for f in table.schema)

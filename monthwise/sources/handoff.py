@@ -1,7 +1,7 @@
 """Hand-off CSV files that have landed as rows of ``csv_files``, one whole file per row.
 
 Every file has its own header, which Spark's CSV reader cannot honour across many files. As a file
-is a single cell, it is parsed and judged right where it is read, with array functions and no
+is a single cell, it is parsed and vetted right where it is read, with array functions and no
 shuffle. Its lines come out in the stacked layout, so one pass serves all three tables.
 """
 
@@ -72,7 +72,7 @@ def parse_files(files: DataFrame, fields: Sequence[str] = tuple(STACKED_TYPES))
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def vet_files(files: DataFrame) -> DataFrame:
     """``(file_id, table_name, outcome, rows_read, rows_dropped, rows)`` for every file.
 
     Lines without the table's measure are dropped. A file is then taken or refused whole:

@@ -1,7 +1,6 @@
 """Keyed tables on plain Parquet, with upserts that happen whole or not at all.
 
-Parquet has no transactions, so nothing is ever rewritten in place. Each upsert writes a new
-numbered folder, and Spark's ``_SUCCESS`` marker commits it; readers ignore a folder without one::
+Parquet has no transactions, so nothing is rewritten in place. Each upsert commits a new version::
 
     <root>/equities_monthly/00000001-snapshot/   the whole table
     <root>/equities_monthly/00000002-changes/    only the rows of one upsert
@@ -11,7 +10,6 @@ snapshot, which keeps reads cheap. A table must have one writer at a time.
 """
 
 import logging
-import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,12 +21,12 @@ from monthwise.operators.merge import check_keys, upsert, upserted_rows
 from monthwise.operators.reshape import stack, union_all
 from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, Table
 from monthwise.scratch import cached, fresh_folder
-from monthwise.sources.filesystem import ensure_folder, exists, list_names
+from monthwise.sources.filesystem import ensure_folder
 from monthwise.sources.tables import Source, empty_table, read_table
+from monthwise.sources.versions import all_versions, committed_versions, write_version
 
 log = logging.getLogger(__name__)
 
-COMMIT_FOLDER = re.compile(r"([0-9]{8})-(snapshot|changes)")
 CHANGES_PER_SNAPSHOT = 8
 
 
@@ -94,17 +92,15 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that no new reader needs, for the store's own retention rules to expire."""
-        live = self._live_commits(table)
-        older = [name for name in self._folders(table) if live and name < live[0]]
-        return [self._path(table, name) for name in older]
+        live, written = self._live_commits(table), all_versions(self.spark, self._folder(table))
+        return written[: written.index(live[0])] if live else []
 
     def _assemble(self, table: Table, commits: list[str]) -> DataFrame:
         if not commits:
             if self.seed is None or table not in ALL_TABLES:
                 return empty_table(self.spark, table)
             return read_table(self.spark, self.seed, table)
-        reader = self.spark.read.schema(table.schema)
-        snapshot, *changes = (reader.parquet(self._path(table, name)) for name in commits)
+        snapshot, *changes = map(self.spark.read.schema(table.schema).parquet, commits)
         if not changes:
             return snapshot
         return upsert(snapshot, _newest_rows(changes, table), table.keys)
@@ -112,25 +108,18 @@ class Warehouse(Mapping[str, DataFrame]):
     def _live_commits(self, table: Table) -> list[str]:
         """The newest committed snapshot and the committed changes after it, oldest first."""
         live = []
-        for name in reversed(self._folders(table)):
-            if exists(self.spark, f"{self._path(table, name)}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
+        for path in committed_versions(self.spark, self._folder(table)):
+            live.insert(0, path)
+            if path.endswith("snapshot"):
+                break
         return live
 
     def _commit(self, table: Table, rows: DataFrame, kind: str) -> None:
-        taken = [int(COMMIT_FOLDER.fullmatch(name)[1]) for name in self._folders(table)]
-        path = self._path(table, f"{max(taken, default=0) + 1:08d}-{kind}")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        write_version(self.spark, typed.write.format("parquet"), self._folder(table), kind)
 
-    def _folders(self, table: Table) -> list[str]:
-        names = list_names(self.spark, f"{self.root}/{table.name}")
-        return [name for name in names if COMMIT_FOLDER.fullmatch(name)]
-
-    def _path(self, table: Table, folder: str) -> str:
-        return f"{self.root}/{table.name}/{folder}"
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
 
 def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:

@@ -67,7 +67,7 @@ def stream_month_to_date(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Maintain every ticker's latest close, and its return since its last close of an earlier month."""
+    """Maintain every ticker's latest close, and its return in the running month."""
     warehouse = Warehouse(spark, warehouse_dir)
     latest, base = F.get("recent", 0), F.get("recent", 1)
 

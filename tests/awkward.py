@@ -32,7 +32,8 @@ def write_awkward_tables(folder: Path) -> None:
     tickers = sorted({row[1] for row in equities} - {"GSPC", "UNLISTED"}) + ["NO_PRICES"]
     mapping = {
         **dict.fromkeys(["COPY0", "COPY1", "FLAT", "a "], ODD_NAME),
-        **{"GAPS": "Shared", "YOUNG": "Flat", "A": "shared", "ZERO": "Zero", "STRAY": "Flat", "": ""},
+        **{"GAPS": "Shared", "YOUNG": "Flat", "A": "shared", "ZERO": "Zero"},
+        **{"STRAY": "Flat", "": ""},
     }
     tables = {
         schemas.EQUITIES: equities,
@@ -160,7 +161,7 @@ def _quotes(random: np.random.Generator) -> list[tuple]:
         *((2, "2022-03-01", "ZERO", close) for close in (5.0, 5.0, 6.0)),
         (2, "2022-04-01", "NEVER", NAN),
     ]
-    return [(download, NOON, day, ticker, None, close, None) for download, day, ticker, close in closes]
+    return [(n, NOON, day, ticker, None, close, None) for n, day, ticker, close in closes]
 
 
 def _panels() -> list[tuple]:
@@ -182,12 +183,16 @@ def _responses() -> list[tuple]:
     item = {"year": "2022", "period": "M04", "value": "8"}
     misshapen = [7, None, {"seriesID": "K2", "data": [1, None, "x", item]}, {"data": {}}]
     bodies = [
-        *(body((RATE, [("2022", f"M0{m}", str(4 + n * m % 3)) for m in range(1, 8)])) for n in range(9)),
+        *(
+            body((RATE, [("2022", f"M0{m}", str(4 + n * m % 3)) for m in range(1, 8)]))
+            for n in range(9)
+        ),
         body((RATE, [("2022", "M01", value) for value in bad_values])),
         body(("K1", [(*month, "1") for month in bad_months]), (None, [("2022", "M01", "1")])),
         body(("K1", [("2022", "M01", value) for value in ("100", "100.0", " +1e2 ", "101", ".5")])),
         body(("K1", [("2021", "M01", "0"), ("2021", "M01", "-0"), ("2021", "M12", "7.")])),
-        body(("K9", [("1999", "M12", "1"), ("2100", "M12", "2"), ("2101", "M01", "3")]), ("K3", [])),
+        body(("K9", [("1999", "M12", "1"), ("2100", "M12", "2"), ("2101", "M01", "3")])),
+        body(("K3", [])),
         body(("k1 ", [("2022", "M01", "1")])).replace(", ", ",\n\t") + "\n",
         json.dumps({"Results": {"series": misshapen}, "status": "REQUEST_SUCCEEDED"}),
         '{"status": "REQUEST_SUCCEEDED", "Results": []}',
@@ -209,7 +214,8 @@ def _files() -> list[tuple]:
     texts = {
         schemas.EQUITIES.file_name: [
             f"{prices}\n2018-01-31,A,1,\n\n2030-01-31,N,2,0.5\n2029-01-31,N,-,0.5\n2028-01-31,N\n",
-            'x,monthly_return,"adj_close",ticker,period_date\r\n"a,""b""",NaN," 3 ",N,2030-01-31\r\n\r\n',
+            'x,monthly_return,"adj_close",ticker,period_date\r\n'
+            '"a,""b""",NaN," 3 ",N,2030-01-31\r\n\r\n',
             f"{prices}\n2030-02-28,N,1,\n2030-02-28,N,1,",
             f"{prices}\n2030-02-28,R,,\n2030-02-28,R,1,\n2030-02-28,r ,1,",
             f'{prices}\n2030-02-30,N,1,\n2030-2-28,N,1,\n2030-03-31,"",1,\n2030-01-31,,1,\n,,,',

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "2",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that a result which depends on the zone shows up.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -53,7 +54,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def unmerged_partitions(spark):
-    """Plan as for large tables: several shuffle partitions, and no broadcast that is not asked for."""
+    """Plan as for large tables: several shuffle partitions, and no automatic broadcast."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

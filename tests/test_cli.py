@@ -28,9 +28,9 @@ def test_options_follow_the_jobs_arguments():
 
 
 def test_a_load_is_visible_to_a_later_analysis(spark, awkward_dir, tmp_path):
-    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
-    assert main(["load_headline", awkward_dir, "--warehouse-dir", warehouse]) == 0
-    assert main(["table_overview", awkward_dir, "--warehouse-dir", warehouse, "--output", output]) == 0
+    tables, output = [awkward_dir, "--warehouse-dir", f"{tmp_path}/warehouse"], f"{tmp_path}/output"
+    assert main(["load_headline", *tables]) == 0
+    assert main(["table_overview", *tables, "--output", output]) == 0
     last_months = dict(tuples(spark.read.parquet(output), "table_name", "last_month"))
     assert last_months["unemployment_headline"] == "2030-01-01"
 

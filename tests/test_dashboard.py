@@ -40,10 +40,9 @@ def test_controls_say_what_is_missing(spark, tables, table, condition, message):
 
 def test_tables_that_do_not_overlap_have_no_window(spark, tables):
     source = tables | {HEADLINE.name: frame(spark, HEADLINE, [("1990-01-01", 5.0)])}
-    assert set(tuples(dashboard_controls(spark, source), "window_start", "window_end")) == {
-        (None, None)
-    }
-    assert set(tuples(jobs_return_correlation(spark, source), "n_pairs", "jobs_corr")) == {(0, None)}
+    controls, funds = dashboard_controls(spark, source), jobs_return_correlation(spark, source)
+    assert set(tuples(controls, "window_start", "window_end")) == {(None, None)}
+    assert set(tuples(funds, "n_pairs", "jobs_corr")) == {(0, None)}
     assert kpi_summary(spark, source).collect() == []
 
 
@@ -97,7 +96,6 @@ def test_parameters_are_values_and_unused_ones_are_ignored(spark, awkward_dir):
 def test_the_window_reaches_the_scan_and_prices_are_shuffled_once(
     spark, sample_dir, unmerged_partitions
 ):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(jobs_return_correlation(spark, sample_dir, start=date(2020, 1, 1)))
     assert "GreaterThanOrEqual(period_date,2020-01-01)" in plan
     by_ticker = [line for line in plan.splitlines() if "hashpartitioning(ticker" in line]

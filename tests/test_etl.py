@@ -108,8 +108,8 @@ def test_the_run_date_itself_is_left_out(spark, quotes):
 
 
 def test_filters_reach_the_price_scan(spark, sample_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    pushed = plan_of(daily_price_scan(spark, sample_dir, tickers=["A", "B"])).split("PushedFilters")[1]
+    plan = plan_of(daily_price_scan(spark, sample_dir, tickers=["A", "B"]))
+    pushed = plan.split("PushedFilters")[1]
     assert "In(ticker" in pushed and "LessThan(trade_date" in pushed
     assert "open_price" not in pushed
 
@@ -134,7 +134,7 @@ def test_exports_load_and_missing_files_are_skipped(spark, quotes, tmp_path):
 
 def test_a_load_reports_rejected_files(spark, awkward_dir, tmp_path):
     load_headline(spark, awkward_dir, warehouse_dir=tmp_path)
-    rejected = spark.read.parquet(f"{tmp_path}/reports/rejected_files")
+    rejected = spark.read.parquet(f"{tmp_path}/reports/rejected_files/*")
     assert tuples(rejected, "file_id", "outcome") == [(13, "bad_keys"), (14, "bad_header")]
 
 
@@ -162,7 +162,7 @@ def test_the_profile_also_reports_tickers_and_benchmark_lines(spark, tmp_path):
     profile_equity_files(spark, {CSV_FILES.name: files}, out_dir=tmp_path)
 
     tickers, sample = (
-        spark.read.parquet(f"{tmp_path}/reports/{name}/run=1")
+        spark.read.parquet(f"{tmp_path}/reports/{name}/*")
         for name in ("file_tickers", "benchmark_lines")
     )
     assert tuples(tickers) == [

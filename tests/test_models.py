@@ -132,8 +132,8 @@ def test_significance(spark, folder):
     pairs = run_sql(folder, f"WITH {WINDOW_MONTHS} FROM pairs").to_pandas().groupby("ticker")
     random = np.random.default_rng(11)
     for fund in found.to_pylist():
-        months = pairs.get_group(fund["ticker"])
-        x, y = ((side - side.mean()) / side.std(ddof=0) for side in (months.monthly_return, months.growth))
+        months = pairs.get_group(fund["ticker"])[["monthly_return", "growth"]]
+        x, y = ((months - months.mean()) / months.std(ddof=0)).to_numpy().T
         shuffled = random.permuted(np.tile(y, (10_000, 1)), axis=1) @ x / len(x)
         share = np.mean(np.abs(shuffled) >= abs(fund["jobs_corr"]) - 1e-12)
         assert fund["p_value"] == pytest.approx(share, abs=0.05)
@@ -162,8 +162,8 @@ def test_employment_forecast_beats_repeating_the_last_value(spark, folder):
     rows = found.to_pandas().merge(expected.to_pandas().drop(columns="actual"))
     assert np.isfinite(rows.forecast).all()
     rows = rows[rows.actual > 0]
-    model, naive = ((guess / rows.actual - 1).abs().median() for guess in (rows.forecast, rows.naive))
-    assert model <= 0.9 * naive
+    errors = (rows[["forecast", "naive"]].div(rows.actual, axis=0) - 1).abs().median()
+    assert errors.forecast <= 0.9 * errors.naive
 
 
 def test_employment_forecast_sees_nothing_after_the_origin(spark, tables):
@@ -234,7 +234,8 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, folder):
                     FROM equities_monthly WHERE monthly_return IS NOT NULL GROUP BY ALL"""
     months = {row["ym"]: np.array(row["returns"]) for row in run_sql(folder, statement).to_pylist()}
     found = result_of(approx_return_quantiles, spark, folder).to_pylist()
-    assert {row["ym"]: row["n_returns"] for row in found} == {ym: len(r) for ym, r in months.items()}
+    counts = {ym: len(returns) for ym, returns in months.items()}
+    assert {row["ym"]: row["n_returns"] for row in found} == counts
     for row, (name, quantile) in itertools.product(found, QUANTILES.items()):
         returns = months[row["ym"]]
         assert row[name] in returns

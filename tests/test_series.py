@@ -89,7 +89,8 @@ def test_an_alias_is_used_only_without_the_proper_column(spark):
 
 
 def test_panels_of_many_tickers_and_of_one(spark):
-    many = frame(spark, "id int, `Open_^x` double, `Open_b.c` double, Close_x double", [(1, 2, 3, 4)])
+    shape = "id int, `Open_^x` double, `Open_b.c` double, Close_x double"
+    many = frame(spark, shape, [(1, 2, 3, 4)])
     assert tuples(unpivot_panel(many, ["id"], "open")) == [(1, "B.C", 3), (1, "^X", 2)]
     one = frame(spark, "id int, Close double, Open double", [(1, 2, 3), (2, float("nan"), 3)])
     assert tuples(unpivot_panel(one, ["id"], ticker="aaa")) == [(1, "aaa", 2)]

@@ -1,6 +1,7 @@
 import csv
 import io
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,10 +20,11 @@ from monthwise.sources.responses import series_json_scan, valid_observations
 from tests.builders import body, frame, tuples
 
 CELLS = st.lists(st.text(alphabet='a," é\\', max_size=5), min_size=2, max_size=5)
+QUOTING = st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(CELLS, min_size=30, max_size=30), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(st.lists(CELLS, min_size=30, max_size=30), QUOTING)
 def test_cells_split_as_the_csv_module_joined_them(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
@@ -32,7 +34,9 @@ def test_cells_split_as_the_csv_module_joined_them(spark, records, quoting):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "rates.csv"
-    path.write_bytes(b'remark,value,period_date\r\n"a,b",4.5,2020-01-01\r\n\r\nc,4.1d,2020-02-30\r\n')
+    # Made up for the test, with a deliberately bad number and date.
+    lines = ["remark,value,period_date", '"a,b",4.5,2020-01-01', "", "c,4.1d,2020-02-30"]
+    path.write_text("\r\n".join(lines))
     assert tuples(csv_scan(spark, str(path), HEADLINE)) == [(None, None), ("2020-01-01", 4.5)]
     with pytest.raises(MissingDataError, match="ticker"):
         csv_scan(spark, str(path), EQUITIES)
@@ -54,21 +58,23 @@ def test_a_sorted_export_spans_parts_and_replaces_the_last(
     export = csv_sink(frame(spark, SECTORS, rows[::-1]), str(path), ["sector_code"])
 
     assert (export.n_rows, export.first_date.day, export.last_date.day) == (40, 1, 9)
-    parts = [part.read_text().splitlines() for part in sorted(path.glob("part-*"))]
+    parts = [part.read_text().splitlines() for part in sorted(Path(export.path).glob("part-*"))]
     assert len(parts) > 8
     assert {part[0] for part in parts} == {",".join(SECTORS.schema.names)}
     assert [line.split(",")[1] for part in parts for line in part[1:]] == [row[1] for row in rows]
-    numbered = csv_scan_in_order(spark, str(path), SECTORS)
-    assert tuples(numbered, "row_position", "employment_thousands") == [(n + 1, n) for n in range(40)]
-
-
-def test_an_export_never_overwrites_other_files(spark, tmp_path):
-    precious = tmp_path / "notes.txt"
-    precious.write_text("keep")
-    for path in (tmp_path, precious):
-        with pytest.raises(StoreError):
-            csv_sink(frame(spark, HEADLINE, []), str(path))
-    assert precious.read_text() == "keep"
+    numbered = tuples(csv_scan_in_order(spark, str(path), SECTORS), "row_position", "sector_code")
+    assert numbered == [(n + 1, row[1]) for n, row in enumerate(rows)]
+
+
+def test_a_failed_export_leaves_the_earlier_one_and_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    rates = frame(spark, HEADLINE, [("2020-01-01", 4.5)])
+    csv_sink(rates, str(tmp_path))
+    failing = rates.repartition(2).withColumn("unemployment_rate", F.raise_error("stopped") + 1.0)
+    with pytest.raises(Exception, match="stopped"):
+        csv_sink(failing, str(tmp_path))
+    assert tuples(csv_scan(spark, str(tmp_path), HEADLINE)) == [("2020-01-01", 4.5)]
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_responses_landed_as_files(spark, tmp_path):

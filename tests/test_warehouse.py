@@ -83,7 +83,8 @@ def test_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypatch):
     for version in range(3):
         warehouse.upsert(NOTES, frame(spark, "k long, a long", [(1, version)]))
     assert commits(warehouse)[-1] == "00000004-snapshot"
-    assert [Path(path).name for path in warehouse.superseded_folders(NOTES)] == commits(warehouse)[:3]
+    superseded = [Path(path).name for path in warehouse.superseded_folders(NOTES)]
+    assert superseded == commits(warehouse)[:3]
     assert tuples(warehouse.read(NOTES)) == [(1, 2, "x"), (2, 20, "y")]
 
 
