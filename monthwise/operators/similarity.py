@@ -108,25 +108,16 @@ def correlated_pairs(
     key: str,
     threshold: float,
     recall: float = 0.999,
-    seed: int = 0,
     bucket_size: int = BUCKET_SIZE,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``(low, high, corr)`` for pairs of profiles whose exact correlation reaches ``threshold``.
 
-    Only profiles that fall on the same side of a band of random hyperplanes are compared
-    (Charikar, 2002). Bands get more planes as the table grows, which keeps buckets small, and
-    there are enough bands to find a pair right at the threshold with probability ``recall``.
+    Only profiles that share a hash bucket are compared. A pair right at the threshold is found with
+    probability ``recall``, and a closer one more surely.
     """
     members = checkpointed(members)
-    n_members, length = members.agg(F.count("*"), F.max(F.size("profile"))).first()
-    n_bands, n_planes = band_layout(n_members, threshold, recall, bucket_size)
-    planes = np.random.default_rng(seed).standard_normal((n_bands, length or 1, n_planes))
-
-    @F.pandas_udf("array<long>")
-    def buckets(profile: pd.Series) -> pd.Series:
-        matrix = np.stack(profile)
-        return pd.Series(list(np.column_stack([_sides(matrix, band) for band in planes])))
+    planes = _random_planes(members, threshold, recall, bucket_size)
 
     def new_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
         first, second = as_matrix(left), as_matrix(right)
@@ -134,28 +125,33 @@ def correlated_pairs(
         close = corr >= threshold
         rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
         # A pair belongs to the first band in which it meets, so no repeat is ever shuffled.
-        for band in planes[: left["band"][0].as_py() if len(rows) else 0]:
+        for band in planes[: left["band"][0].as_py()]:
+            if not len(rows):
+                break
             apart = _sides(first, band)[rows] != _sides(second, band)[columns]
             rows, columns = rows[apart], columns[apart]
         ends = {"a": left[key].take(rows), "b": right[key].take(columns)}
         return pa.table(ends | {"corr": corr[rows, columns]})
 
-    hashed = members.select(
-        key, "profile", F.posexplode_outer(buckets("profile")).alias("band", "bucket")
-    )
-    pairs = _over_tiles(
-        hashed, ["band", "bucket"], key, block_size, new_pairs, "a string, b string, corr double"
-    )
+    hashed, schema = _in_buckets(members, planes), "a string, b string, corr double"
+    pairs = _over_tiles(hashed, ["band", "bucket"], key, block_size, new_pairs, schema)
     return pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "corr")
 
 
 def spanning_links(
-    members: DataFrame, key: str, within: str, threshold: float, block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    key: str,
+    within: str,
+    threshold: float,
+    recall: float = 1.0,
+    bucket_size: int = BUCKET_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly what the pairs reaching ``threshold`` connect.
+    """Links ``(a, b)`` that connect just what the pairs reaching ``threshold`` connect.
 
-    Only profiles that agree in ``within`` are compared. A tile emits at most one link per member,
-    so a large group of copies yields no more links than it has rows in tiles.
+    Only profiles that agree in ``within`` are compared, and exact copies only through one of them.
+    A tile emits at most one link per member, however many pairs it holds. With a ``recall`` below
+    1, profiles must also share a hash bucket, which avoids quadratic work.
     """
 
     def links_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -165,13 +161,26 @@ def spanning_links(
         linked = linked[linked < len(left)] if left is right else linked
         return pa.table({"a": names.take(linked), "b": names.take(roots[linked])})
 
-    return _over_tiles(members, [within], key, block_size, links_in_tile, "a string, b string")
+    alike = [within, "profile"]
+    originals = checkpointed(members.groupBy(*alike).agg(F.min(key).alias(key)))
+    copies = salted_join(members, originals.withColumnRenamed(key, "b"), alike, spread_by=[key])
+
+    candidates, bucket = originals, [within]
+    if recall < 1:
+        planes = _random_planes(originals, threshold, recall, bucket_size)
+        candidates, bucket = _in_buckets(originals, planes), [within, "band", "bucket"]
+    links = _over_tiles(candidates, bucket, key, block_size, links_in_tile, "a string, b string")
+    return links.union(copies.select(key, "b")).where(F.col("a") != F.col("b"))
 
 
 def band_layout(
     n_members: int, threshold: float, recall: float, bucket_size: int
 ) -> tuple[int, int]:
-    """How many bands, and how many hyperplanes in each, a search needs."""
+    """How many bands of random hyperplanes a search needs, and how many planes in each.
+
+    A bucket holds the profiles on the same side of all planes of a band (Charikar, 2002). Bands get
+    more planes as the table grows, which keeps buckets small, and more bands make up the recall.
+    """
 
     def same_side(correlation: float) -> float:
         return 1 - math.acos(correlation) / math.pi
@@ -179,8 +188,8 @@ def band_layout(
     thinning = math.log(max(n_members / bucket_size, 1))
     n_planes = min(62, math.ceil(thinning / -math.log(same_side(UNRELATED_CORRELATION))))
     found_in_band = same_side(threshold) ** n_planes
-    if found_in_band == 1:
-        return 1, n_planes
+    if recall >= 1 or found_in_band == 1:
+        return 1, 0
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_band)), n_planes
 
 
@@ -190,6 +199,25 @@ def as_matrix(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.reshape(len(block), -1) if len(block) else np.empty((0, 0))
 
 
+def _random_planes(
+    members: DataFrame, threshold: float, recall: float, bucket_size: int
+) -> np.ndarray:
+    n_members, length = members.agg(F.count("*"), F.max(F.size("profile"))).first()
+    n_bands, n_planes = band_layout(n_members, threshold, recall, bucket_size)
+    return np.random.default_rng(0).standard_normal((n_bands, length or 1, n_planes))
+
+
+def _in_buckets(members: DataFrame, planes: np.ndarray) -> DataFrame:
+    """One row per member and ``band``, with the ``bucket`` that it falls in."""
+
+    @F.pandas_udf("array<long>")
+    def buckets(profile: pd.Series) -> pd.Series:
+        matrix = np.stack(profile)
+        return pd.Series(list(np.column_stack([_sides(matrix, band) for band in planes])))
+
+    return members.select("*", F.posexplode_outer(buckets("profile")).alias("band", "bucket"))
+
+
 def _over_tiles(
     members: DataFrame,
     bucket: Sequence[str],

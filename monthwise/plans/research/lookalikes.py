@@ -64,15 +64,18 @@ def comovement_groups(
     source: Source,
     *,
     threshold: float = NEAR_COPY_CORRELATION,
+    recall: float = 1.0,
     n_months: int = RECENT_MONTHS,
 ) -> DataFrame:
     """Each sector's funds in groups of near copies, linked directly or through a chain.
 
-    A group is named after its lowest ticker, and a fund without a near copy is a group of one.
+    A group is named after its lowest ticker, and a fund without a near copy is a group of one. The
+    groups are exact. For sectors of many millions of funds, a ``recall`` such as 0.9999 is far
+    cheaper, and finds each link with at least that probability.
     """
     eligible = fund_profiles(spark, source, n_months)
     funds = checkpointed(Panel(spark, source).with_sector_name(eligible))
-    links = spanning_links(funds, "ticker", "sector_name", threshold)
+    links = spanning_links(funds, "ticker", "sector_name", threshold, recall)
     followers = connected_components(links, "a", "b").toDF("ticker", "group_ticker")
     sizes = followers.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     grouped = funds.join(followers, "ticker", "left").select(

@@ -16,7 +16,6 @@ from monthwise.functions.parsing import coerce
 from monthwise.operators.reshape import STACKED_TYPES, stacked_names
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable
 
-LINE_END = r"\r?\n"
 # One cell and the comma after it: quoted, with inner quotes doubled, or bare.
 CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 REJECTIONS = ("bad_header", "bad_keys")
@@ -62,7 +61,8 @@ def parse_files(files: DataFrame, fields: Sequence[str] = tuple(STACKED_TYPES))
 
         return F.when((index > 0) & (text != ""), let(split_cells(text), line))
 
-    texts = F.split(F.when(F.isnotnull("layout"), F.col("file_text")).otherwise(""), LINE_END)
+    content = F.when(F.isnotnull("layout"), F.col("file_text")).otherwise("")
+    texts = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     return laid_out.select(
         "file_id",
         "layout.table_name",

@@ -73,9 +73,10 @@ class Warehouse(Mapping[str, DataFrame]):
                 current = self._assemble(table, commits)
                 if 0 < len(commits) <= CHANGES_PER_SNAPSHOT:
                     changes = upserted_rows(current, batch, table.keys)
-                    self._commit(table, changes.hint("rebalance"), "changes")
+                    self._commit(table, _in_files(changes, table), "changes")
                 else:
-                    self._commit(table, upsert(current, batch, table.keys), "snapshot")
+                    merged = upsert(current, _in_files(batch, table), table.keys)
+                    self._commit(table, merged, "snapshot")
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
@@ -122,6 +123,11 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.root}/{table.name}"
 
 
+def _in_files(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows partitioned by key into pieces of a good file size, however few they are."""
+    return rows.hint("rebalance", *table.keys)
+
+
 def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:
     """Each key's row from the last of ``changes`` that has it."""
     if len(changes) == 1:
