@@ -46,7 +46,8 @@ def parameterized_query(
     """
     for table, rows in read_monthly_tables(spark, source).items():
         rows.createOrReplaceTempView(table.name)
-    return spark.sql(statement, args=dict(PRICE_PARAMETERS if parameters is None else parameters))
+    defaults = PRICE_PARAMETERS if statement == PRICE_STATEMENT else {}
+    return spark.sql(statement, args={**defaults, **(parameters or {})})
 
 
 def monthly_equities(

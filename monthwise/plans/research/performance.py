@@ -77,7 +77,8 @@ def annual_returns(spark: SparkSession, source: Source) -> DataFrame:
             compounded(F.col("monthly_return")).alias("etf_return"),
         )
     )
-    benchmark_years = (
+    # One row per calendar year, whatever the size of the table.
+    benchmark_years = F.broadcast(
         panel.benchmark_returns()
         .groupBy(year)
         .agg(compounded(F.col("spx_return")).alias("spx_return"))
@@ -86,7 +87,7 @@ def annual_returns(spark: SparkSession, source: Source) -> DataFrame:
     growth = relative_change(value_in("timeline", december), value_in("timeline", december - 12))
     return (
         panel.with_sector_timeline(own, "employment_thousands")
-        .join(F.broadcast(benchmark_years), "calendar_year", "left")
+        .join(benchmark_years, "calendar_year", "left")
         .select(*own.columns, "spx_return", growth.alias("jobs_growth"))
     )
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Monthly rows are narrow, so even a small partition is worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Stream state grows with the keys ever seen, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

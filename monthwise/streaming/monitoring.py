@@ -1,5 +1,8 @@
 """Archiving and watching the feeds themselves."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,8 @@ def stream_dedupe_prices(
     """Archive each distinct quote once, however often it is downloaded, and return the archive.
 
     A restated close is a new quote. The state is keyed by the whole quote, so even the benchmark's
-    rows spread over all partitions.
+    rows spread over all partitions. A repeat may come at any time, so the state grows with the
+    archive and should be in RocksDB, as it is under ``build_session``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     archive = f"{warehouse.root}/quote_archive"
@@ -37,7 +41,8 @@ def stream_dedupe_prices(
         # State keys are compared as bytes; adding zero makes both signs of zero the same.
         .select("ticker", "trade_date", (F.col("close_price") + 0.0).alias("close_price"))
     )
-    catch_up(warehouse, quote_archive=appended_to(quotes.dropDuplicates(), archive))
+    new_quotes = quotes.mapInArrow(_without_nearby_repeats, quotes.schema).dropDuplicates()
+    catch_up(warehouse, quote_archive=appended_to(new_quotes, archive))
     return spark.read.schema(quotes.schema).parquet(archive)
 
 
@@ -59,3 +64,10 @@ def stream_response_health(
     store = on_each_batch(days, lambda changed: warehouse.upsert(RESPONSE_HEALTH, changed))
     catch_up(warehouse, response_health=store)
     return warehouse.read(RESPONSE_HEALTH)
+
+
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which a stream's ``dropDuplicates`` does not do."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()

@@ -1,10 +1,12 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from monthwise.catalog import JOBS
+from monthwise.errors import MissingDataError
 from tests.compare import assert_same_rows, assert_scalable, run_sql
 
 
@@ -13,28 +15,36 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(f"{package}.sql"), name.upper(), None)
 
 
-STATED = [name for name in JOBS if statement_of(name)]
-UNSTATED = [name for name in JOBS if not statement_of(name)]
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_scalable(result)
-    assert_same_rows(result, run_sql(sample_dir, statement_of(name)))
+@pytest.fixture(scope="module")
+def runs(spark, folder, request):
+    """The selected jobs on one folder. Each spends most of its time planning, so they overlap."""
 
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, statement_of(name)))
+    selected = [item for item in request.session.items if "runs" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(run, name) for name in names}
+    threads.shutdown(cancel_futures=True)
 
 
-# The dashboard's controls refuse empty tables, which has a test of its own.
-@pytest.mark.parametrize("name", [name for name in STATED if name != "dashboard_controls"])
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(empty_dir, statement_of(name)))
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_returns_what_its_statement_says(runs, folder, empty_dir, name):
+    if (name, folder) == ("dashboard_controls", empty_dir):
+        assert isinstance(runs[name].exception(), MissingDataError)
+        return
+    result, rows = runs[name].result()
+    assert_scalable(result)
+    assert_same_rows(rows, run_sql(folder, statement_of(name)))
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_models_and_estimates_give_nothing_for_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
+def test_other_jobs_give_nothing_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
