@@ -12,8 +12,9 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from monthwise.catalog import JOBS
-from monthwise.errors import MonthwiseError
+from monthwise.errors import MonthwiseError, StoreError
 from monthwise.session import build_session
+from monthwise.sources.filesystem import exists
 from monthwise.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options.pop("local"))
     try:
         if "warehouse_dir" in options and "warehouse_dir" not in inspect.signature(job).parameters:
-            source = Warehouse(spark, options.pop("warehouse_dir"), seed=source)
+            folder = options.pop("warehouse_dir")
+            if not exists(spark, folder):
+                raise StoreError(f"there is no warehouse at {folder}")
+            source = Warehouse(spark, folder, seed=source)
         result = job(spark, source, **options)
     except MonthwiseError as error:
         print(f"monthwise: {error}", file=sys.stderr)

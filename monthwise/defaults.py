@@ -27,3 +27,6 @@ DELTA_MONTHS = (1, 12)
 
 # Two points always lie on a line, so a jobs correlation is shown from three months on.
 MIN_JOBS_PAIRS = 3
+
+# In a ranking, figures that agree to this many decimals are tied; the rest is floating-point noise.
+TIE_DECIMALS = 12

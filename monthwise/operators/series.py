@@ -91,9 +91,10 @@ def deltas_of(history: Column, months: Sequence[int] = DELTA_MONTHS) -> list[Col
 
 def with_recency(rows: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """Add ``recency``: 1 for the series' newest non-null value, 2 for the one before, and so on."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(day))
-    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("recency", F.count(value).over(so_far))
+    series = in_time_order(keys, day)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("recency", F.count(value).over(whole) - F.count(value).over(earlier))
 
 
 def trailing_return(value: str, periods: int) -> Column:

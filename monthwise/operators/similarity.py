@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.defaults import TIE_DECIMALS
 from monthwise.functions.binding import let
 from monthwise.functions.statistics import varies
 from monthwise.operators.series import top_per_group
@@ -25,8 +26,6 @@ from monthwise.scratch import checkpointed
 BLOCK_SIZE = 2048
 # Best matches are taken a few rows at a time, so their blocks can range up to a larger size.
 MATCH_BLOCKS = (256, 32_768)
-# Correlations that agree to this many decimals are tied; the rest is floating-point noise.
-TIE_DECIMALS = 12
 # Hash buckets aim at this size, given that unrelated funds still share the market.
 BUCKET_SIZE = 256
 UNRELATED_CORRELATION = 0.5

@@ -16,7 +16,7 @@ from monthwise.plans.etl.batches import feed_batches, report_rejections, sift_re
 from monthwise.plans.etl.ingest import hand_on, read_back
 from monthwise.plans.etl.loads import STACKED_KEY
 from monthwise.schemas import DAILY_PRICES, SECTOR_LABELS, SERIES_RESPONSES
-from monthwise.scratch import cached, fresh_folder
+from monthwise.scratch import cached, checkpointed, fresh_folder
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
 from monthwise.sources.warehouse import Warehouse
 
@@ -84,7 +84,7 @@ def refresh_change_set(
 ) -> DataFrame:
     """Preview the refresh: per series, the rows it would insert, change, confirm or leave alone."""
     responses, labels, quotes = _read_feeds(spark, source)
-    sifted = sift_responses(responses, start_year, end_year)
+    sifted = checkpointed(sift_responses(responses, start_year, end_year))
     values = F.struct("sector_name", "measure", "monthly_return")
     ingested = stack(feed_batches(sifted, labels, quotes, start, run_date))
     stored = stack(read_monthly_tables(spark, source))

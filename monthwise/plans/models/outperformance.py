@@ -28,6 +28,7 @@ SATURATION = 5
 # All funds share the same few market episodes, so the fit overrates momentum. It may refine the
 # ranking by jobs growth, with at most this share of growth's weight, but not overturn it.
 MAX_MOMENTUM_SHARE = 1 / 3
+# Hiring is taken never to be bad news, so a negative fit on a small sample is treated as noise.
 MIN_GROWTH_WEIGHT = 0.01
 SCORES = {"model_roc_area": "probability", "growth_roc_area": "growth"}
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.defaults import TIE_DECIMALS
 from monthwise.functions.months import month_number, shift_months
 from monthwise.functions.statistics import compounded, relative_change, share
 from monthwise.operators.align import align_monthly, value_in
@@ -56,7 +57,7 @@ def momentum_leaders(spark: SparkSession, source: Source, *, n_leaders: int = 10
         return history.where(F.isnotnull("return_12m"))
 
     panel = Panel(spark, source)
-    strongest = [F.desc("return_12m"), "ticker"]
+    strongest = [F.rint(F.col("return_12m") * 10**TIE_DECIMALS).desc(), "ticker"]
     leaders = top_per_group(yearly(panel.fund_returns()), ["ym"], strongest, n_leaders)
     benchmark = yearly(monthly_returns(panel.benchmark_rows()))
     market = benchmark.select("ym", F.col("return_12m").alias("spx_12m"))

@@ -67,7 +67,8 @@ MOMENTUM_HISTORY = f"WITH {_MOMENTUM_HISTORY} SELECT * FROM history"
 
 MOMENTUM_LEADERS = f"""
 WITH {_MOMENTUM_HISTORY}
-SELECT ym, (row_number() OVER (PARTITION BY ym ORDER BY return_12m DESC, ticker))::INT AS place,
+SELECT ym, (row_number() OVER (
+           PARTITION BY ym ORDER BY round(return_12m, 12) DESC, ticker))::INT AS place,
        ticker, return_12m, return_12m - market AS excess_12m
 FROM history JOIN funds USING (ticker)
 LEFT JOIN (SELECT ym, return_12m AS market FROM history JOIN benchmark USING (ticker)) USING (ym)

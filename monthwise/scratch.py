@@ -41,12 +41,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the actions of one block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows cached for the actions of one block. Lost partitions are recomputed.
+
+    Be ``eager`` where the first actions run side by side, or each would compute the rows itself.
+    """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
+    rows.persist()
     try:
-        yield rows.persist()
+        if eager:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()

@@ -10,6 +10,7 @@ snapshot, which keeps reads cheap. A table must have one writer at a time.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,6 +29,8 @@ from monthwise.sources.versions import all_versions, committed_versions, write_v
 log = logging.getLogger(__name__)
 
 CHANGES_PER_SNAPSHOT = 8
+# A small batch is not scattered over as many files as the cluster has shuffle partitions.
+ROWS_PER_FILE = 500_000
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -69,14 +72,7 @@ class Warehouse(Mapping[str, DataFrame]):
         with cached(batch):
             n_rows = check_keys(batch, table.keys)
             if n_rows:
-                commits = self._live_commits(table)
-                current = self._assemble(table, commits)
-                if 0 < len(commits) <= CHANGES_PER_SNAPSHOT:
-                    changes = upserted_rows(current, batch, table.keys)
-                    self._commit(table, _in_files(changes, table), "changes")
-                else:
-                    merged = upsert(current, _in_files(batch, table), table.keys)
-                    self._commit(table, merged, "snapshot")
+                self._apply(table, batch.coalesce(math.ceil(n_rows / ROWS_PER_FILE)))
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
@@ -96,6 +92,14 @@ class Warehouse(Mapping[str, DataFrame]):
         live, written = self._live_commits(table), all_versions(self.spark, self._folder(table))
         return written[: written.index(live[0])] if live else []
 
+    def _apply(self, table: Table, batch: DataFrame) -> None:
+        commits = self._live_commits(table)
+        current = self._assemble(table, commits)
+        if 0 < len(commits) <= CHANGES_PER_SNAPSHOT:
+            self._commit(table, upserted_rows(current, batch, table.keys), "changes")
+        else:
+            self._commit(table, upsert(current, batch, table.keys), "snapshot")
+
     def _assemble(self, table: Table, commits: list[str]) -> DataFrame:
         if not commits:
             if self.seed is None or table not in ALL_TABLES:
@@ -123,11 +127,6 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.root}/{table.name}"
 
 
-def _in_files(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows partitioned by key into pieces of a good file size, however few they are."""
-    return rows.hint("rebalance", *table.keys)
-
-
 def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:
     """Each key's row from the last of ``changes`` that has it."""
     if len(changes) == 1:

@@ -38,3 +38,7 @@ def test_a_load_is_visible_to_a_later_analysis(spark, awkward_dir, tmp_path):
 def test_a_known_failure_is_one_line_and_a_status(empty_dir, capsys):
     assert main(["dashboard_controls", empty_dir]) == 1
     assert "holds no prices" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(awkward_dir, tmp_path):
+    assert main(["table_overview", awkward_dir, "--warehouse-dir", f"{tmp_path}/typo"]) == 1

@@ -1,3 +1,6 @@
+from datetime import date
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +11,11 @@ from monthwise.operators.reshape import conform_columns, unpivot_panel
 from monthwise.operators.series import calendar_deltas, momentum, month_gaps, rebase_index
 from monthwise.plans.etl.batches import equity_rows
 from monthwise.plans.panel import monthly_prices
+from monthwise.plans.research.performance import momentum_leaders
+from monthwise.schemas import EQUITIES, ETF_UNIVERSE
 from monthwise.sources.prices import month_end_closes
 from tests.builders import frame, tuples
+from tests.compare import plan_of
 
 
 @pytest.fixture
@@ -96,3 +102,20 @@ def test_panels_of_many_tickers_and_of_one(spark):
     assert tuples(unpivot_panel(one, ["id"], ticker="aaa")) == [(1, "aaa", 2)]
     with pytest.raises(MissingDataError):
         unpivot_panel(one, ["id"])
+
+
+def test_the_same_returns_in_another_order_are_a_tie(spark):
+    random = np.random.default_rng(2)
+    returns, tickers = random.normal(0, 0.05, 12), list("ABCDEFGH")
+    rows = [
+        (date(2020, month, 28), ticker, 1.0, value)
+        for ticker in tickers
+        for month, value in enumerate(random.permutation(returns), start=1)
+    ]
+    source = {
+        EQUITIES.name: frame(spark, EQUITIES, rows),
+        ETF_UNIVERSE.name: frame(spark, ETF_UNIVERSE, [(ticker, 0) for ticker in tickers]),
+    }
+    leaders = momentum_leaders(spark, source)
+    assert tuples(leaders, "place", "ticker") == list(enumerate(tickers, start=1))
+    assert "WindowGroupLimit" in plan_of(leaders)

@@ -17,10 +17,16 @@ from monthwise.schemas import (
     SECTORS,
     SERIES_RESPONSES,
 )
+from monthwise.sources.warehouse import Warehouse
 from monthwise.streaming import sql
 from monthwise.streaming.latest import LABOUR_DELTAS, MONTH_TO_DATE
 from monthwise.streaming.monitoring import RESPONSE_HEALTH
-from monthwise.streaming.tables import stream_refresh_tables
+from monthwise.streaming.tables import (
+    REJECTED_FILES,
+    REJECTED_RESPONSES,
+    stream_load_files,
+    stream_refresh_tables,
+)
 from tests.builders import NOON, body, land, tuples
 from tests.compare import assert_same_rows, run_sql
 
@@ -84,5 +90,15 @@ def test_a_revised_price_corrects_the_next_return_and_a_late_download_does_not(s
     revised = [("2001-01-31", 55.0, None), ("2001-02-28", 110.0, 1.0)]
     assert deliver(9, ("2001-01-31", 55.0)) == revised
     assert deliver(7, ("2001-01-31", 999.0)) == revised
-    set_aside = spark.read.parquet(f"{warehouse}/reports/streamed_rejected_responses")
+    set_aside = Warehouse(spark, warehouse).read(REJECTED_RESPONSES)
     assert tuples(set_aside, "response_id", "problem") == [(1, "failed")]
+
+
+def test_rejected_files_are_set_aside_and_a_rerun_writes_nothing(spark, awkward_dir, tmp_path):
+    stream_load_files(spark, awkward_dir, warehouse_dir=tmp_path)
+    set_aside = Warehouse(spark, tmp_path).read(REJECTED_FILES)
+    assert [row[0] for row in tuples(set_aside)] == [2, 4, 6, 7, 10, 13, 14]
+
+    commits = sorted(tmp_path.glob("*/*/_SUCCESS"))
+    stream_load_files(spark, awkward_dir, warehouse_dir=tmp_path)
+    assert sorted(tmp_path.glob("*/*/_SUCCESS")) == commits

@@ -8,6 +8,7 @@ from monthwise.errors import BadKeysError, StoreError
 from monthwise.operators.merge import insert_if_absent, upsert
 from monthwise.schemas import EQUITIES, LONG, TEXT, Table, columns
 from monthwise.sources import warehouse as warehouse_module
+from monthwise.sources.database import embedded_database
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import frame, tuples
 
@@ -45,6 +46,14 @@ def test_upsert(spark, warehouse, shape, rows, expected):
         assert tuples(warehouse.read(NOTES)) == expected
 
 
+@pytest.mark.parametrize(("shape", "rows", "expected"), CASES)
+def test_upsert_into_a_relational_database(spark, shape, rows, expected):
+    database = embedded_database(spark)
+    database.replace_table(NOTES.name, frame(spark, NOTES, STORED))
+    assert database.upsert(NOTES.name, frame(spark, shape, rows), NOTES.keys) == len(rows)
+    assert tuples(database.read_table(spark, NOTES.name, split_by="k")) == expected
+
+
 def test_insert_if_absent_leaves_stored_rows_alone(spark):
     batch = frame(spark, NOTES, [(2, 0, "new"), (3, 30, "w")])
     merged = insert_if_absent(frame(spark, NOTES, STORED), batch, ["k"])
