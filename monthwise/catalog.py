@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feeds.daily_price_scan,
         feeds.unpivot_prices,
         feeds.daily_returns,
+        feeds.month_end_quotes,
         patches.refresh_prices_only,
         patches.register_ticker_months,
         exports.sorted_csv_export,
@@ -58,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monthly.parameterized_query,
         monthly.monthly_equities,
         monthly.employment_growth,
+        monthly.latest_values,
         files.profile_equity_files,
         files.csv_faulty_lines,
         files.order_check,

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from monthwise.defaults import TIE_DECIMALS
@@ -89,7 +89,7 @@ def top_matches(
         block_size = int(np.clip(math.isqrt(math.prod(sizes.values()) // cores), *MATCH_BLOCKS))
     n_blocks = {axis: max(1, math.ceil(size / block_size)) for axis, size in sizes.items()}
 
-    def tiled(side: DataFrame, key: str, own: str, other: str):
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
         placed = side.withColumn(own, _block_of(key, F.lit(n_blocks[own])))
         copied = placed.withColumn(other, _every_block(F.lit(n_blocks[other])))
         return spread(copied, "row", "column").groupBy("row", "column")
@@ -245,6 +245,7 @@ def _over_tiles(
             return compare(tile, tile)
         left, right = (tile.filter(pc.equal(tile["block"], side)) for side in (row, column))
         if not (len(left) and len(right)):
+            # Hashing left a block empty. The result has no rows, but still needs its columns.
             return compare(tile[:1], tile[:1])[:0]
         return compare(left, right)
 

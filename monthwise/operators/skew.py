@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # thousandth of the rows, and is joined in full without salt.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 10_000
+# More salts than a cluster has tasks would only multiply the copies.
+MAX_SALTS = 20_000
 ROWS_PER_TASK = 1_000_000
 
 
@@ -25,7 +27,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The most frequent keys, each with the number of ``salts`` that splits it evenly."""
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    return counted.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS)
+    hottest = counted.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS)
+    return hottest.withColumn("salts", F.least("salts", F.lit(MAX_SALTS)))
 
 
 def salted_join(

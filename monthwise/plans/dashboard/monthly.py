@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.defaults import BENCHMARK_SPELLINGS, DEFAULT_FUND
 from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
+from monthwise.operators.reshape import stack
+from monthwise.operators.series import latest_value
 from monthwise.plans.panel import Panel, chosen_window, monthly_prices
 from monthwise.schemas import EQUITIES
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
@@ -76,3 +79,13 @@ def employment_growth(
     """Each sector name's mean employment per month of the window, and its growth within it."""
     months = Panel(spark, source, chosen_window(spark, source, start, end)).sector_months()
     return filter_series(months, "sector_name", sectors)
+
+
+def latest_values(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
+    """The most recent price, rate or employment of every stored series, optionally as of a date."""
+    rows = stack(read_monthly_tables(spark, source))
+    known = rows if as_of is None else rows.where(F.col("period_date") <= as_of)
+    return known.groupBy("table_name", "series_key").agg(
+        F.max("period_date").alias("latest_date"),
+        latest_value("period_date", "measure").alias("latest_value"),
+    )

@@ -6,6 +6,7 @@ from monthwise.plans.sql import (
     BENCHMARK,
     COMMON_WINDOW,
     IN_WINDOW,
+    STORED,
     WINDOW_MONTHS,
     correlation,
     month,
@@ -117,6 +118,11 @@ FROM equities_monthly
 WHERE ticker IN ('^GSPC', 'XLK') AND period_date BETWEEN DATE '2000-01-01' AND DATE '2024-05-01'
 GROUP BY ALL"""
 
+LATEST_VALUES = f"""
+WITH {STORED}
+SELECT table_name, series_key, period_date AS latest_date, measure AS latest_value
+FROM stored QUALIFY period_date = max(period_date) OVER (PARTITION BY table_name, series_key)"""
+
 EMPLOYMENT_GROWTH = f"WITH {WINDOW_MONTHS} SELECT * FROM jobs"
 
 _INDEXED = """

@@ -67,6 +67,12 @@ SELECT ticker, trade_date, close_price, lag(trade_date) OVER days AS previous_da
        close_price / nullif(lag(close_price) OVER days, 0) - 1 AS daily_return
 FROM closes WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)"""
 
+MONTH_END_QUOTES = f"""
+WITH {CLOSES}
+SELECT ticker, last_day(trade_date) AS period_date, trade_date, download_id, close_price,
+       (last_day(trade_date) - trade_date)::INT AS days_early
+FROM closes QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker, period_date)"""
+
 INGEST_HEADLINE = f"WITH {_LABOUR_BATCHES} SELECT * FROM headline_batch"
 
 INGEST_SECTORS = f"WITH {_LABOUR_BATCHES} SELECT * FROM sector_batch"

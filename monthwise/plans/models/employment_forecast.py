@@ -8,7 +8,7 @@ window aggregates, so the whole job is a single shuffle by series.
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.months import month_number, shift_months
@@ -75,7 +75,7 @@ def forecast_from(months: DataFrame, origin: date | None) -> DataFrame:
 
     persistence = F.least(F.greatest("persistence", F.lit(0.0)), F.lit(MAX_PERSISTENCE))
 
-    def with_step(total, ahead):
+    def with_step(total: Column, ahead: Column) -> Column:
         season = F.try_element_at("seasons", F.month(shift_months(origin_month, ahead)))
         fading = F.col("deviation") * persistence**ahead
         return total + F.col("drift") + F.zeroifnull(season) + fading
@@ -94,7 +94,7 @@ def forecast_from(months: DataFrame, origin: date | None) -> DataFrame:
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """One row with the median relative error of the model, and of repeating the origin's value."""
 
-    def median_error(guess: str):
+    def median_error(guess: str) -> Column:
         return F.percentile_approx(F.abs(F.col(guess) / F.col("actual") - 1), 0.5)
 
     return forecasts.where(F.col("actual") > 0).agg(

@@ -51,6 +51,7 @@ def correlation_significance(
         .agg(F.count("*").alias("n_pairs"), jobs_corr(), months.alias("months"))
         .where((F.col("n_pairs") >= MIN_PAIRS) & F.isnotnull("jobs_corr"))
     )
+    # A fund is a few kilobytes but thousands of shuffles, so the funds are spread out anew.
     return spread(tested, "n_pairs", "ticker").select(
         "ticker",
         "n_pairs",

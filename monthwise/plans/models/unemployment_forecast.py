@@ -4,7 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.months import month_number, shift_months
@@ -44,7 +44,7 @@ def unemployment_forecast(
         "n_backtests long, backtest_error double, naive_error double",
     )
 
-    def rate(value):
+    def rate(value: Column) -> Column:
         return F.when(value < 0, 0.0).when(value > 100, 100.0).otherwise(value)
 
     return fits.select(
@@ -63,7 +63,7 @@ def unemployment_forecast(
 def labour_market_signals(panel: Panel) -> DataFrame:
     """Per month with a rate: the mean growth and breadth of all sectors, and the mean return."""
 
-    def clipped_mean(name: str, limit: float):
+    def clipped_mean(name: str, limit: float) -> Column:
         return F.avg(F.when(F.abs(name) > limit, F.sign(name) * limit).otherwise(F.col(name)))
 
     employment = monthly_employment(panel.rows(SECTORS))
@@ -80,7 +80,7 @@ def labour_market_signals(panel: Panel) -> DataFrame:
 
 
 def _with_predictors(signals: DataFrame) -> DataFrame:
-    def trailing_mean(name: str, n_months: int):
+    def trailing_mean(name: str, n_months: int) -> Column:
         return F.avg(name).over(in_time_order(["horizon"], "month").rangeBetween(1 - n_months, 0))
 
     rate = F.col("unemployment_rate")

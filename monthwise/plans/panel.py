@@ -156,8 +156,9 @@ class Panel:
         return monthly_rate(self.rows(HEADLINE))
 
     def sector_months(self) -> DataFrame:
-        """The ``monthly_sector_jobs``."""
-        return monthly_sector_jobs(self.rows(SECTORS))
+        """The ``monthly_sector_jobs``; where funds were chosen, only those of their sectors."""
+        months = monthly_sector_jobs(self.rows(SECTORS))
+        return filter_series(months, "sector_name", self._chosen_sectors)
 
     def benchmark_rows(self) -> DataFrame:
         """The benchmark's stored rows."""
@@ -217,3 +218,13 @@ class Panel:
         if self._funds is None:
             return read_table(self._spark, self._source, ETF_UNIVERSE).select("ticker")
         return filter_series(self._all_prices, "ticker", self._funds).select("ticker").distinct()
+
+    @cached_property
+    def _chosen_sectors(self) -> SeriesList:
+        if self._funds is None:
+            return None
+        names = self.with_sector_name(self._listed).select("sector_name").distinct()
+        if isinstance(self._funds, DataFrame):
+            return names
+        # There are no more names than the caller listed funds, and as a list they reach the scan.
+        return [row.sector_name for row in names.collect()]

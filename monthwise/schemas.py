@@ -81,7 +81,7 @@ CSV_FILES = Table(
 EQUITIES = MonthlyTable(
     "equities_monthly",
     columns(period_date=DATE, ticker=TEXT, adj_close=DOUBLE, monthly_return=DOUBLE),
-    ("period_date", "ticker"),
+    ("ticker", "period_date"),
     series="ticker",
     measure="adj_close",
     file_name="equities_monthly.csv",
@@ -98,7 +98,7 @@ HEADLINE = MonthlyTable(
 SECTORS = MonthlyTable(
     "employment_sector",
     columns(period_date=DATE, sector_code=TEXT, sector_name=TEXT, employment_thousands=DOUBLE),
-    ("period_date", "sector_code"),
+    ("sector_code", "period_date"),
     series="sector_code",
     measure="employment_thousands",
     file_name="bls_ces_supersectors.csv",

@@ -40,6 +40,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a Parquet table in the shared folder, read through ``spark``.
+
+    Unlike a checkpoint, it has a known size, and readers skip the columns that they do not need.
+    """
+    path = fresh_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep rows cached for the actions of one block. Lost partitions are recomputed.

@@ -24,8 +24,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-# A cell may hold a line break, so one task reads one whole file. This keeps files that small.
+# An exported cell may hold a line break, so a task reads a whole part. This keeps parts that small.
 ROWS_PER_FILE = 2_000_000
+EXPORT = "export"
 PART_FILE = r"part-([0-9]+)-.*c([0-9]+)\.csv"
 
 
@@ -53,7 +54,7 @@ def csv_sink(rows: DataFrame, path: str, order_by: Sequence[Column | str] = ())
         F.max("period_date").alias("last_date"),
     )
     writer = observed.write.format("csv").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    return CsvExport(write_version(rows.sparkSession, writer, path, "export"), **written.get)
+    return CsvExport(write_version(rows.sparkSession, writer, path, EXPORT), **written.get)
 
 
 def csv_scan(
@@ -69,8 +70,10 @@ def csv_scan(
         if not optional:
             raise MissingDataError(f"there is no CSV at {path}")
         return empty_table(spark, table)
+    # Another writer's file can be of any size, so it is split at line ends rather than read whole.
+    is_own_export = current.endswith(f"-{EXPORT}")
     # A declared CSV schema binds by position, so the cells are read as text and typed by name.
-    cells = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(current)
+    cells = spark.read.options(**DIALECT, multiLine=is_own_export, enforceSchema=False).csv(current)
     named = conform_columns(cells, table.schema.names, {table.measure: table.measure_alias})
     return named.select(
         *(coerce(F.col(f.name), f.dataType.typeName()).alias(f.name) for f in table.schema)

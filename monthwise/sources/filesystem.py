@@ -1,5 +1,6 @@
 """Folder listings through Hadoop, so that any path that Spark can read works here too."""
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -32,6 +33,6 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         raise StoreError(f"cannot create the folder {path}")
 
 
-def _open(spark: SparkSession, path: str):
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

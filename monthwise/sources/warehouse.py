@@ -10,7 +10,6 @@ snapshot, which keeps reads cheap. A table must have one writer at a time.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,8 +28,6 @@ from monthwise.sources.versions import all_versions, committed_versions, write_v
 log = logging.getLogger(__name__)
 
 CHANGES_PER_SNAPSHOT = 8
-# A small batch is not scattered over as many files as the cluster has shuffle partitions.
-ROWS_PER_FILE = 500_000
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -72,7 +69,7 @@ class Warehouse(Mapping[str, DataFrame]):
         with cached(batch):
             n_rows = check_keys(batch, table.keys)
             if n_rows:
-                self._apply(table, batch.coalesce(math.ceil(n_rows / ROWS_PER_FILE)))
+                self._apply(table, _laid_out(batch, table))
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
@@ -127,6 +124,11 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.root}/{table.name}"
 
 
+def _laid_out(batch: DataFrame, table: Table) -> DataFrame:
+    """A batch in pieces of a good file size, each in key order so that readers can skip series."""
+    return batch.hint("rebalance", *table.keys).sortWithinPartitions(*table.keys)
+
+
 def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:
     """Each key's row from the last of ``changes`` that has it."""
     if len(changes) == 1:

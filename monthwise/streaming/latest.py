@@ -29,7 +29,7 @@ from monthwise.sources.prices import is_priced
 from monthwise.sources.responses import valid_observations
 from monthwise.sources.tables import stream_table
 from monthwise.sources.warehouse import Warehouse
-from monthwise.streaming.runner import catch_up, on_each_batch
+from monthwise.streaming.runner import catch_up, on_new_rows
 
 QUOTE = columns(trade_date=DATE, download_id=LONG, close_price=DOUBLE)
 MONTH_TO_DATE = Table(
@@ -82,7 +82,7 @@ def stream_month_to_date(
         warehouse.upsert(MONTH_TO_DATE, touched.withColumns(figures))
 
     quotes = stream_table(spark, source, DAILY_PRICES, files_per_batch).where(is_priced())
-    catch_up(warehouse, month_to_date=on_each_batch(quotes, update))
+    catch_up(warehouse, month_to_date=on_new_rows(quotes, update))
     return warehouse.read(MONTH_TO_DATE).drop("recent")
 
 
@@ -103,7 +103,7 @@ def stream_labour_deltas(
         warehouse.upsert(LABOUR_DELTAS, touched.select("*", *deltas_of(history)))
 
     responses = stream_table(spark, source, SERIES_RESPONSES, files_per_batch)
-    catch_up(warehouse, labour_deltas=on_each_batch(valid_observations(responses), update))
+    catch_up(warehouse, labour_deltas=on_new_rows(valid_observations(responses), update))
     return warehouse.read(LABOUR_DELTAS).drop("recent")
 
 

@@ -11,7 +11,7 @@ from monthwise.sources.prices import is_priced
 from monthwise.sources.responses import classify_responses
 from monthwise.sources.tables import stream_table
 from monthwise.sources.warehouse import Warehouse
-from monthwise.streaming.runner import appended_to, catch_up, on_each_batch
+from monthwise.streaming.runner import appended_to, catch_up, on_changed_keys
 
 RESPONSE_HEALTH = Table(
     "response_health",
@@ -61,7 +61,7 @@ def stream_response_health(
         .agg(F.count("*").alias("n_responses"), F.count("problem").alias("n_failed"))
         .withColumn("failed_share", F.col("n_failed") / F.col("n_responses"))
     )
-    store = on_each_batch(days, lambda changed: warehouse.upsert(RESPONSE_HEALTH, changed))
+    store = on_changed_keys(days, lambda changed: warehouse.upsert(RESPONSE_HEALTH, changed))
     catch_up(warehouse, response_health=store)
     return warehouse.read(RESPONSE_HEALTH)
 

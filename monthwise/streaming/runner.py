@@ -5,16 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from monthwise.scratch import staged
 from monthwise.sources.warehouse import Warehouse
 
 
-def on_each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Pass each batch's new or changed rows to ``apply``, which must be safe to repeat."""
+def on_new_rows(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Pass each batch of a stateless stream to ``apply``, which must be safe to repeat."""
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         apply(batch)
 
-    return stream.writeStream.outputMode("update").foreachBatch(process)
+    return stream.writeStream.foreachBatch(process)
+
+
+def on_changed_keys(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Pass the keys that each batch changes in an aggregated stream to ``apply``.
+
+    They are staged first. Every action on the batch itself would update the state store again.
+    """
+    spark = stream.sparkSession
+    return on_new_rows(stream, lambda batch: apply(staged(spark, batch))).outputMode("update")
 
 
 def appended_to(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from monthwise.plans.dashboard.controls import dashboard_controls
 from monthwise.plans.dashboard.correlations import correlation_snapshot, jobs_return_correlation
 from monthwise.plans.dashboard.kpis import FUND_FIGURES, MARKET_FIGURES, kpi_summary, tile_texts
 from monthwise.plans.dashboard.monthly import parameterized_query
-from monthwise.schemas import ALL_TABLES, EQUITIES, ETF_UNIVERSE, HEADLINE
+from monthwise.schemas import ALL_TABLES, EQUITIES, ETF_UNIVERSE, HEADLINE, SECTORS
 from monthwise.sources.tables import read_table
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows, plan_of, run_sql
@@ -100,3 +100,10 @@ def test_the_window_reaches_the_scan_and_prices_are_shuffled_once(
     assert "GreaterThanOrEqual(period_date,2020-01-01)" in plan
     by_ticker = [line for line in plan.splitlines() if "hashpartitioning(ticker" in line]
     assert by_ticker and not any("ym" in line for line in by_ticker)
+
+
+@pytest.mark.parametrize("job", [kpi_summary, correlation_snapshot])
+def test_one_chosen_fund_narrows_every_large_scan(spark, awkward_dir, job):
+    scans = plan_of(job(spark, awkward_dir, funds=["GAPS"])).splitlines()
+    for table, pushed in ((EQUITIES, "EqualTo(ticker,"), (SECTORS, "EqualTo(sector_name,Shared)")):
+        assert all(pushed in scan for scan in scans if f"{table.name}.parquet" in scan)
