@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.binding import let
 from monthwise.functions.months import month_number
+from monthwise.functions.statistics import relative_change
 
 
 def align_monthly(rows: DataFrame, single_series: DataFrame, how: str = "inner") -> DataFrame:
@@ -18,17 +19,22 @@ def align_monthly(rows: DataFrame, single_series: DataFrame, how: str = "inner")
     return rows.join(F.broadcast(single_series), "ym", how)
 
 
-def pack_timeline(monthly: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def pack_timeline(
+    monthly: DataFrame, keys: Sequence[str], value: str, name: str, as_changes: bool = False
+) -> DataFrame:
     """One row per series, holding a slot for every month from its first to its last.
 
     Joined on a series key alone, a timeline lets each row of the other side look up any month in
-    constant time with ``value_in``, and leaves that side partitioned as it was.
+    constant time with ``value_in``, and leaves that side partitioned as it was. With
+    ``as_changes``, the slots hold each month's ``period_return``, at no cost of a window.
     """
 
     def timeline(entries: Column) -> Column:
         def after_its_gap(entry: Column, index: Column) -> Column:
-            absent = F.coalesce(entry["month"] - F.get(entries, index - 1)["month"] - 1, F.lit(0))
-            return F.array_append(F.array_repeat(F.lit(None).cast("double"), absent), entry[value])
+            before = F.get(entries, index - 1)
+            n_absent = F.coalesce(entry["month"] - before["month"] - 1, F.lit(0))
+            slot = relative_change(entry[value], before[value]) if as_changes else entry[value]
+            return F.concat(F.array_repeat(F.lit(None).cast("double"), n_absent), F.array(slot))
 
         return F.struct(
             entries[0]["month"].alias("first_month"),

@@ -7,8 +7,8 @@ need no further shuffle.
 
 from collections.abc import Mapping
 from datetime import date
-from functools import cached_property
-from typing import NamedTuple
+from functools import cache, cached_property, partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from monthwise.functions.months import month_key, month_number, months_after
 from monthwise.operators.align import pack_timeline, value_in
 from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
 from monthwise.operators.lookups import available_universe, map_ticker_to_sector, resolve_symbol
-from monthwise.operators.reshape import stack
+from monthwise.operators.reshape import union_all
 from monthwise.operators.series import per_month, period_return
 from monthwise.operators.skew import salted_join
 from monthwise.schemas import EQUITIES, ETF_SECTORS, ETF_UNIVERSE, HEADLINE, SECTORS, MonthlyTable
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
 
+SectorFigure = Literal["employment_thousands", "growth"]
+
 
 class Period(NamedTuple):
     """An inclusive range of dates, which is empty if an end is ``None``."""
@@ -38,13 +40,13 @@ NO_PERIOD = Period(None, None)
 
 def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame]) -> DataFrame:
     """``(table_name, first_month, last_month)`` for each of the tables that has rows."""
-    return (
-        stack(tables)
-        .groupBy("table_name")
-        .agg(
-            month_key(F.min("period_date")).alias("first_month"),
-            month_key(F.max("period_date")).alias("last_month"),
-        )
+    dates = union_all(
+        rows.select(F.lit(table.name).alias("table_name"), "period_date")
+        for table, rows in tables.items()
+    )
+    return dates.groupBy("table_name").agg(
+        month_key(F.min("period_date")).alias("first_month"),
+        month_key(F.max("period_date")).alias("last_month"),
     )
 
 
@@ -137,18 +139,19 @@ class Panel:
         benchmark: str | None = None,
         funds: SeriesList = None,
     ):
-        self._spark, self._source, self.period = spark, source, period
-        self._benchmark, self._funds = benchmark, funds
+        self.period, self._benchmark, self._funds = period, benchmark, funds
+        # Opening a table lists its files, so each is opened once.
+        self._read = cache(partial(read_table, spark, source))
 
     @cached_property
     def benchmark(self) -> str:
         """The benchmark's ticker."""
         *preferred, fallback = BENCHMARK_SPELLINGS
-        return self._benchmark or resolve_symbol(self._all_prices, preferred) or fallback
+        return self._benchmark or resolve_symbol(self._read(EQUITIES), preferred) or fallback
 
     def rows(self, table: MonthlyTable) -> DataFrame:
         """A table's stored rows in the period."""
-        stored = read_table(self._spark, self._source, table)
+        stored = self._read(table)
         return stored if self.period is None else filter_period(stored, *self.period)
 
     def rate_months(self) -> DataFrame:
@@ -171,7 +174,7 @@ class Panel:
 
     def funds(self) -> DataFrame:
         """The ``ticker`` of every fund that has a stored price, in the period or not."""
-        return available_universe(self._listed, self._all_prices)
+        return available_universe(self._listed, self._read(EQUITIES))
 
     def of_funds(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``ticker`` is a fund."""
@@ -183,23 +186,29 @@ class Panel:
 
     def with_sector_name(self, rows: DataFrame) -> DataFrame:
         """Add the ``sector_name`` of each row's ticker."""
-        return map_ticker_to_sector(rows, read_table(self._spark, self._source, ETF_SECTORS))
+        return map_ticker_to_sector(rows, self._read(ETF_SECTORS))
 
-    def sector_timelines(self, tickers: DataFrame, figure: str) -> DataFrame:
+    def sector_timelines(self, tickers: DataFrame, figure: SectorFigure) -> DataFrame:
         """One row per ticker, with ``sector_name`` and a packed ``timeline`` of a sector figure.
 
         The default sector can hold a large share of the tickers, so the join is salted.
         """
-        timelines = pack_timeline(self.sector_months(), ["sector_name"], figure, "timeline")
+        timelines = pack_timeline(
+            self.sector_months(),
+            ["sector_name"],
+            "employment_thousands",
+            "timeline",
+            as_changes=figure == "growth",
+        )
         mapped = self.with_sector_name(tickers)
         return salted_join(mapped, timelines, ["sector_name"], spread_by=["ticker"], how="left")
 
-    def with_sector_timeline(self, rows: DataFrame, figure: str) -> DataFrame:
+    def with_sector_timeline(self, rows: DataFrame, figure: SectorFigure) -> DataFrame:
         """The funds' rows, each with its fund's row of ``sector_timelines``."""
         narrowed = rows if self._funds is None else self.of_funds(rows)
         return narrowed.join(self.sector_timelines(self._listed, figure), "ticker")
 
-    def with_sector_figure(self, monthly: DataFrame, figure: str) -> DataFrame:
+    def with_sector_figure(self, monthly: DataFrame, figure: SectorFigure) -> DataFrame:
         """The funds' rows, with their ``sector_name`` and its figure for the same month, if any."""
         rows = self.with_sector_timeline(monthly, figure)
         return rows.withColumn(figure, value_in("timeline", month_number("ym"))).drop("timeline")
@@ -209,15 +218,12 @@ class Panel:
         returns = monthly_returns(self.rows(EQUITIES))
         return self.with_sector_figure(returns, "growth").where(F.isnotnull("growth"))
 
-    @cached_property
-    def _all_prices(self) -> DataFrame:
-        return read_table(self._spark, self._source, EQUITIES)
-
     @cached_property
     def _listed(self) -> DataFrame:
         if self._funds is None:
-            return read_table(self._spark, self._source, ETF_UNIVERSE).select("ticker")
-        return filter_series(self._all_prices, "ticker", self._funds).select("ticker").distinct()
+            return self._read(ETF_UNIVERSE).select("ticker")
+        chosen = filter_series(self._read(EQUITIES), "ticker", self._funds)
+        return chosen.select("ticker").distinct()
 
     @cached_property
     def _chosen_sectors(self) -> SeriesList:
