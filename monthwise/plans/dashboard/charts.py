@@ -25,7 +25,10 @@ def rate_vs_benchmark(
     end: date | None = None,
     benchmark: str | None = None,
 ) -> DataFrame:
-    """The monthly unemployment rate beside the benchmark, indexed to 100."""
+    """The monthly unemployment rate beside the benchmark, indexed to 100.
+
+    The index starts at the benchmark's first month in the window. Only months with both have a row.
+    """
     panel = Panel(spark, source, chosen_window(spark, source, start, end), benchmark)
     chart = align_monthly(_indexed(panel.benchmark_rows(), "spx_indexed"), panel.rate_months())
     return chart.select("ym", "unemployment_rate", "spx_indexed")
@@ -39,7 +42,10 @@ def sector_vs_etf(
     end: date | None = None,
     funds: SeriesList = None,
 ) -> DataFrame:
-    """Every fund, indexed to 100, beside the employment of its sector."""
+    """Every fund, indexed to 100, beside the employment of its sector.
+
+    The index starts at the fund's first month in the window. Only months with both have a row.
+    """
     panel = Panel(spark, source, chosen_window(spark, source, start, end), funds=funds)
     indexed = _indexed(panel.rows(EQUITIES), "etf_indexed")
     return (

@@ -54,7 +54,11 @@ def correlation_snapshot(
     benchmark: str | None = None,
     funds: SeriesList = None,
 ) -> DataFrame:
-    """For every fund, how its returns and the benchmark's correlate with the unemployment rate."""
+    """For every fund, how its returns and the benchmark's correlate with the unemployment rate.
+
+    Both figures are taken over the months that the fund shares with benchmark and rate, so that
+    they can be compared. Each needs two pairs, and is null if a side is constant.
+    """
     window = chosen_window(spark, source, start, end, "month_starts")
     return _snapshot(Panel(spark, source, window, benchmark, funds)).drop("n_rows")
 
@@ -62,7 +66,10 @@ def correlation_snapshot(
 def feeds_to_snapshot(
     spark: SparkSession, source: Source, *, run_date: date | None = PINNED_RUN_DATE
 ) -> DataFrame:
-    """The correlation snapshot over all months of the raw feeds, without any stored table."""
+    """The correlation snapshot over all months of the raw feeds, without any stored table.
+
+    It shows what the feeds alone say, unaffected by anything that earlier loads left behind.
+    """
     quotes = select_quotes(read_table(spark, source, DAILY_PRICES), run_date=run_date)
     responses = read_table(spark, source, SERIES_RESPONSES)
     sifted = sift_responses(responses, end_year=LAST_LABOUR_YEAR, wanted=is_headline())
@@ -78,7 +85,10 @@ def feeds_to_snapshot(
 def align_three_way(
     spark: SparkSession, source: Source, *, benchmark: str | None = None, funds: SeriesList = None
 ) -> DataFrame:
-    """The panel of fund return, benchmark return and unemployment rate, over all history."""
+    """The panel of fund return, benchmark return and unemployment rate, over all history.
+
+    These are the rows behind the correlation snapshot, for analyses of one's own.
+    """
     panel = Panel(spark, source, benchmark=benchmark, funds=funds)
     return three_way_rows(panel, panel.of_funds(panel.rows(EQUITIES))).select(
         "ticker", "etf_date", "spx_date", "ym", "etf_return", "spx_return", "unemployment_rate"
@@ -93,7 +103,11 @@ def jobs_return_correlation(
     end: date | None = None,
     funds: SeriesList = None,
 ) -> DataFrame:
-    """For every fund, how its monthly return correlates with its sector's employment growth."""
+    """For every fund, how its monthly return correlates with its sector's employment growth.
+
+    ``n_pairs`` counts the months of the window that have both. A fund with fewer than three, as
+    when its sector has no data, keeps its row with a null correlation.
+    """
     panel = Panel(spark, source, chosen_window(spark, source, start, end), funds=funds)
     figures = panel.jobs_pairs().groupBy("ticker").agg(F.count("*").alias("n_pairs"), jobs_corr())
     every_fund = panel.with_sector_name(panel.funds())

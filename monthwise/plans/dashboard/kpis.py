@@ -57,7 +57,10 @@ def kpi_labels(
     benchmark: str | None = None,
     funds: SeriesList = None,
 ) -> DataFrame:
-    """Every fund's key figures as the headline and detail texts of the three tiles."""
+    """Every fund's key figures as the headline and detail texts of the three tiles.
+
+    A missing figure shows as a dash, and a momentum tile has details only from twelve returns on.
+    """
     summary = kpi_summary(spark, source, start=start, end=end, benchmark=benchmark, funds=funds)
     return summary.select("ticker", tile_texts())
 

@@ -62,7 +62,10 @@ def monthly_equities(
     tickers: SeriesList = None,
     bounds: Bounds = "whole_months",
 ) -> DataFrame:
-    """Each ticker's greatest price and mean return per month of a period."""
+    """Each ticker's greatest price and mean return per month of a period.
+
+    By default the period is widened to whole months, so that its last month keeps its prices.
+    """
     rows = filter_period(read_table(spark, source, EQUITIES), start, end, bounds)
     months = monthly_prices(filter_series(rows, "ticker", tickers))
     return months.select("ym", "ticker", "adj_close", "monthly_return")
@@ -76,7 +79,10 @@ def employment_growth(
     end: date | None = None,
     sectors: SeriesList = None,
 ) -> DataFrame:
-    """Each sector name's mean employment per month of the window, and its growth within it."""
+    """Each sector name's mean employment per month of the window, and its growth within it.
+
+    Growth is the change from the name's previous month with data, so the first month has none.
+    """
     months = Panel(spark, source, chosen_window(spark, source, start, end)).sector_months()
     return filter_series(months, "sector_name", sectors)
 

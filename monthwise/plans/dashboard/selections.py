@@ -32,7 +32,11 @@ REQUEST = ["ticker", *WINDOW]
 
 
 def window_availability(spark: SparkSession, source: Source) -> DataFrame:
-    """Per selection, the months that each input and chart has, so empty ones can be withheld."""
+    """Per selection, the months that each input and chart has, so empty ones can be withheld.
+
+    A chart's months are those that both of its series have. ``show_kpis`` tells whether
+    ``selection_kpis`` has a row for the selection.
+    """
     panel, selections = Panel(spark, source), read_table(spark, source, SELECTIONS)
     has_rate, has_sector = F.isnotnull("unemployment_rate"), F.isnotnull("employment_thousands")
     market = (
@@ -68,7 +72,10 @@ def window_availability(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """The key figures of ``kpi_summary`` for each selection's own fund and window."""
+    """The key figures of ``kpi_summary`` for each selection's own fund and window.
+
+    A window may begin or end in mid-month, and only the rows dated inside it count.
+    """
     panel, selections = Panel(spark, source), read_table(spark, source, SELECTIONS)
     market = (
         with_recency(_market_months(panel, selections), WINDOW, "ym", "spx_return")
@@ -104,7 +111,10 @@ def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def selection_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """The two figures of ``correlation_snapshot`` for each selection's own fund and window."""
+    """The two figures of ``correlation_snapshot`` for each selection's own fund and window.
+
+    A month counts if its first day is in the window. Every selection has a row, if only of nulls.
+    """
     panel, selections = Panel(spark, source), read_table(spark, source, SELECTIONS)
     requests = selections.select(REQUEST).distinct()
     prices = _rows_in_window(requests, panel.rows(EQUITIES), "ticker", month_key("period_date"))

@@ -133,7 +133,11 @@ def ingest_sectors(
     end_year: int | None = LAST_LABOUR_YEAR,
     strict: bool = False,
 ) -> DataFrame:
-    """Turn the landed responses into labelled monthly sector employment, and hand it on as CSV."""
+    """Turn the landed responses into labelled monthly sector employment, and hand it on as CSV.
+
+    Every series but the headline rate counts, and one without a label is named after its code.
+    Responses that cannot be used are reported and skipped, or stop a ``strict`` run.
+    """
     responses = read_table(spark, source, SERIES_RESPONSES)
     labels = read_table(spark, source, SECTOR_LABELS)
     out_dir = out_dir or fresh_folder(spark, "handoff")

@@ -12,7 +12,10 @@ from monthwise.sources.warehouse import Warehouse
 def refresh_prices_only(
     spark: SparkSession, source: Source, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert month-end prices from the feed, keep the stored returns, and return the table."""
+    """Upsert month-end prices from the feed, keep the stored returns, and return the table.
+
+    New months get no return. ``stored_return_audit`` finds the returns that then no longer fit.
+    """
     closes = month_end_closes(read_table(spark, source, DAILY_PRICES))
     batch = closes.select("period_date", "ticker", F.col("close_price").alias("adj_close"))
     return _patched(Warehouse(spark, warehouse_dir, seed=source), batch)
@@ -21,7 +24,10 @@ def refresh_prices_only(
 def register_ticker_months(
     spark: SparkSession, source: Source, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Add an empty row for each ticker month of the feed that is not stored; return the table."""
+    """Add an empty row for each ticker month of the feed that is not stored; return the table.
+
+    Unpriced quotes count too, so the new rows show which months were delivered but never loaded.
+    """
     quotes = read_table(spark, source, DAILY_PRICES)
     batch = quotes.select(F.last_day("trade_date").alias("period_date"), "ticker").distinct()
     return _patched(Warehouse(spark, warehouse_dir, seed=source), batch)

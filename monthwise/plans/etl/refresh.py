@@ -82,7 +82,11 @@ def refresh_change_set(
     start: date = FIRST_TRADE_DATE,
     run_date: date | None = PINNED_RUN_DATE,
 ) -> DataFrame:
-    """Preview the refresh: per series, the rows it would insert, change, confirm or leave alone."""
+    """Preview the refresh: per series, the rows it would insert, change, confirm or leave alone.
+
+    Nothing is written. A series with many changed rows has been restated, and one with only
+    untouched rows has dropped out of the feed.
+    """
     responses, labels, quotes = _read_feeds(spark, source)
     sifted = checkpointed(sift_responses(responses, start_year, end_year))
     values = F.struct("sector_name", "measure", "monthly_return")

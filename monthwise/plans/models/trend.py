@@ -16,7 +16,11 @@ MONTHLY_SMOOTHING = 129_600.0
 def employment_trend(
     spark: SparkSession, source: Source, *, smoothing: float = MONTHLY_SMOOTHING
 ) -> DataFrame:
-    """Each series' long-run trend beside its monthly level. Months count as consecutive."""
+    """Each series' long-run trend beside its monthly level. Months count as consecutive.
+
+    The trend minimises the squared distance from the levels plus ``smoothing`` times its own
+    squared second differences.
+    """
 
     @F.pandas_udf("array<double>")
     def trend(levels: pd.Series) -> pd.Series:

@@ -20,7 +20,11 @@ SAMPLE_LINES = 8
 
 
 def csv_faulty_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Every line that a load would drop or whose key is unusable, with its place and the reason."""
+    """Every line that a load would drop or whose key is unusable, with its place and the reason.
+
+    A line with ``no_measure`` is merely dropped, while a ``null_key`` or ``repeated_key`` gets its
+    whole file rejected. ``line_no`` is the number that an editor shows.
+    """
     files = files_for(read_table(spark, source, CSV_FILES), MONTHLY_TABLES)
     parsed = parse_files(files, ["line_no", "line_text", "series_key", "period_date", "measure"])
 
@@ -41,7 +45,10 @@ def csv_faulty_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Per price file and ticker, whether dates never decrease in the order of the lines."""
+    """Per price file and ticker, whether dates never decrease in the order of the lines.
+
+    The lines are checked as they were written, as a sorted copy could never show a fault.
+    """
     parsed = _price_files(spark, source, "line_no", "series_key", "period_date")
     steps = parsed.select("file_id", F.explode(_date_steps(F.col("lines"))).alias("step"))
     return (

@@ -24,7 +24,11 @@ OBSERVATION_FAULTS = ("no_series", "bad_period", "bad_value")
 
 
 def response_status(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
-    """The responses that are unreadable or did not succeed; ``strict`` raises if there is one."""
+    """The responses that are unreadable or did not succeed; ``strict`` raises if there is one.
+
+    ``problem`` is ``unreadable`` for anything but one whole JSON object, ``no_status``, or
+    ``failed``, in which case ``status_text`` has the service's own word for it.
+    """
     rejected = rejected_responses(classify_responses(read_table(spark, source, SERIES_RESPONSES)))
     if strict:
         require_success(rejected)

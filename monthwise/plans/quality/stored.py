@@ -43,7 +43,10 @@ def table_shape(table: MonthlyTable, rows: DataFrame) -> DataFrame:
 
 
 def table_overview(spark: SparkSession, source: Source) -> DataFrame:
-    """The shape and coverage of each monthly table, and the window that all three share."""
+    """The shape and coverage of each monthly table, and the window that all three share.
+
+    That window is the dashboard's default. It is null if a table is empty or they do not overlap.
+    """
     tables = read_monthly_tables(spark, source)
     shapes = union_all(table_shape(table, rows) for table, rows in tables.items())
     start, end = F.max("first_month"), F.min("last_month")
@@ -57,7 +60,10 @@ def table_overview(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Each stored series' first and last date, its size, and how far it lags behind its table."""
+    """Each stored series' first and last date, its size, and how far it lags behind its table.
+
+    A series that is ``months_behind`` has ended or is no longer being delivered.
+    """
     tables = read_monthly_tables(spark, source)
     per_series = (
         stack(tables)
@@ -96,7 +102,10 @@ def series_head_and_tail(
 
 
 def null_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Missing returns per ticker and overall. Only a ticker's first return should be missing."""
+    """Missing returns per ticker and overall. Only a ticker's first return should be missing.
+
+    ``as_expected`` says whether that is so; in the row with scope ``all``, for every ticker.
+    """
     missing = F.isnull("monthly_return")
     last_missing = F.max(F.when(missing, F.col("period_date")))
     per_ticker = (
@@ -120,7 +129,11 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
 def stored_return_audit(
     spark: SparkSession, source: Source, *, tolerance: float = 0.0001
 ) -> DataFrame:
-    """Stored returns that no longer fit the stored prices, as after a partial load or a split."""
+    """Stored returns that no longer fit the stored prices, as after a partial load or a split.
+
+    A return is ``missing`` or ``unexpected`` if only one of the stored and the recomputed value
+    exists, and ``differs`` if they are further apart than ``tolerance``.
+    """
     prices = read_table(spark, source, EQUITIES)
     audited = period_return(prices, ["ticker"], "period_date", "adj_close", "expected_return")
     stored, expected = F.col("monthly_return"), F.col("expected_return")

@@ -21,7 +21,10 @@ def employment_index(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def employment_deltas(spark: SparkSession, source: Source) -> DataFrame:
-    """Every employment series' latest level, and its change on the previous month and year."""
+    """Every employment series' latest level, and its change on the previous month and year.
+
+    The changes are in thousands of jobs, and null unless exactly that earlier month is stored.
+    """
     months = monthly_employment(read_table(spark, source, SECTORS))
     return calendar_deltas(months, ["sector_code"], "employment_thousands")
 

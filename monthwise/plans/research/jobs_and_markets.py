@@ -18,7 +18,10 @@ from monthwise.sources.tables import Source
 def rolling_jobs_correlation(
     spark: SparkSession, source: Source, *, n_months: int = 36
 ) -> DataFrame:
-    """Each fund's jobs correlation over the ``n_months`` calendar months ending with each month."""
+    """Each fund's jobs correlation over the ``n_months`` calendar months ending with each month.
+
+    It shows whether the link between a fund and its sector is lasting or comes and goes.
+    """
     pairs = Panel(spark, source).jobs_pairs().withColumn("month", month_number("ym"))
     recent = in_time_order(["ticker"], "month").rangeBetween(1 - n_months, 0)
     return pairs.select(
@@ -49,7 +52,10 @@ def lead_lag_correlation(spark: SparkSession, source: Source, *, max_shift: int
 
 
 def sector_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Per sector and month, its funds' equal-weight return beside its employment and growth."""
+    """Per sector and month, its funds' equal-weight return beside its employment and growth.
+
+    A month has a row if one of the sector's funds has a return, whether or not it has employment.
+    """
     panel = Panel(spark, source)
     return (
         panel.with_sector_name(panel.fund_returns())
@@ -60,7 +66,11 @@ def sector_breakdown(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def market_and_jobs_breadth(spark: SparkSession, source: Source) -> DataFrame:
-    """Per month, the share of funds that rose against the share of employment series that grew."""
+    """Per month, the share of funds that rose against the share of employment series that grew.
+
+    Every fund and series has one vote, whatever its size. A series votes only if it also has the
+    calendar month before.
+    """
     panel = Panel(spark, source)
     funds = panel.fund_returns().select("ym", (F.col("monthly_return") > 0).alias("fund_up"))
 

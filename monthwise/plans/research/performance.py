@@ -24,7 +24,10 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def latest_momentum(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ticker's latest price, and its last 1, 3 and 12 monthly returns compounded."""
+    """Every ticker's latest price, and its last 1, 3 and 12 monthly returns compounded.
+
+    Months without a return are skipped, and a horizon is null until there are that many returns.
+    """
     months = per_month(
         read_table(spark, source, EQUITIES).repartition("ticker"),
         ["ticker"],
@@ -44,13 +47,19 @@ def latest_momentum(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def momentum_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Every ticker's 1, 3 and 12-month momentum as it stood in each month of its history."""
+    """Every ticker's 1, 3 and 12-month momentum as it stood in each month of its history.
+
+    A row uses nothing after its month, so the table can feed a backtest.
+    """
     returns = monthly_returns(read_table(spark, source, EQUITIES))
     return rolling_momentum(returns, ["ticker"], "monthly_return").drop("monthly_return")
 
 
 def momentum_leaders(spark: SparkSession, source: Source, *, n_leaders: int = 10) -> DataFrame:
-    """Each month's strongest funds by 12-month momentum, and their lead on the benchmark."""
+    """Each month's strongest funds by 12-month momentum, and their lead on the benchmark.
+
+    Ties go to the lower ticker. ``excess_12m`` is null in months without a benchmark figure.
+    """
 
     def yearly(returns: DataFrame) -> DataFrame:
         history = rolling_momentum(returns, ["ticker"], "monthly_return", [12])
@@ -67,7 +76,11 @@ def momentum_leaders(spark: SparkSession, source: Source, *, n_leaders: int = 10
 
 
 def annual_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """Per fund and year: its return, the benchmark's, and its sector's growth to December."""
+    """Per fund and year: its return, the benchmark's, and its sector's growth to December.
+
+    Each return compounds all of that ticker's months in the year, so check ``n_months`` before
+    comparing a fund's first or last year with the benchmark.
+    """
     panel = Panel(spark, source)
     year = F.year("ym").alias("calendar_year")
     own = (
@@ -124,7 +137,10 @@ def fund_drawdowns(spark: SparkSession, source: Source) -> DataFrame:
 def returns_by_rate_regime(
     spark: SparkSession, source: Source, *, steady_band: float = 0.001
 ) -> DataFrame:
-    """Each ticker's returns while unemployment was rising, steady or falling on the year."""
+    """Each ticker's returns while unemployment was rising, steady or falling on the year.
+
+    A month is steady if its rate is within ``steady_band`` points of the rate twelve months before.
+    """
     panel = Panel(spark, source)
     rates = panel.rate_months()
     year_ago = rates.select(
@@ -148,7 +164,10 @@ def returns_by_rate_regime(
 def approx_return_quantiles(
     spark: SparkSession, source: Source, *, rank_error: float = 0.001
 ) -> DataFrame:
-    """The spread of returns across all tickers in each month, from mergeable quantile sketches."""
+    """The spread of returns across all tickers in each month, from mergeable quantile sketches.
+
+    Each percentile is an actual return whose rank is off by at most the share ``rank_error``.
+    """
     returns = read_table(spark, source, EQUITIES).where(F.isnotnull("monthly_return"))
     sketch = F.percentile_approx("monthly_return", list(QUANTILES.values()), int(1 / rank_error))
     months = per_month(returns, [], n_returns=F.count("*"), quantiles=sketch)

@@ -67,7 +67,10 @@ def stream_month_to_date(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Maintain every ticker's latest close, and its return in the running month."""
+    """Maintain every ticker's latest close, and its return in the running month.
+
+    The return is taken from ``base_date``, the ticker's last priced day of any earlier month.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     latest, base = F.get("recent", 0), F.get("recent", 1)
 
@@ -93,7 +96,10 @@ def stream_labour_deltas(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Maintain every labour series' latest value, and its change on the month and on the year."""
+    """Maintain every labour series' latest value, and its change on the month and on the year.
+
+    A late revision of an earlier month corrects the change that is taken from it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     history = F.map_from_arrays("recent.period_date", "recent.obs_value")
 

@@ -53,7 +53,10 @@ def stream_response_health(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Maintain daily counts of responses and failures, by the day that each was fetched."""
+    """Maintain daily counts of responses and failures, by the day that each was fetched.
+
+    A response that lands late updates its own day, however long ago that was.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     days = (
         classify_responses(stream_table(spark, source, SERIES_RESPONSES, files_per_batch))

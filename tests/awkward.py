@@ -177,6 +177,7 @@ def _panels() -> list[tuple]:
 
 
 def _responses() -> list[tuple]:
+    """Made-up bodies, many of them deliberately cut off or malformed."""
     good = body((RATE, [("2022", "M01", "99")]))
     bad_values = ["-", "NaN", "inf", "1e999", "4.1d", "1,204.5", "٤", "", None, "0x1p3", "5\n", "."]
     bad_months = [("2022", "M13"), ("2022", "M1"), ("2022", "m03"), ("22", "M01"), (None, None)]
@@ -209,6 +210,7 @@ def _responses() -> list[tuple]:
 
 
 def _files() -> list[tuple]:
+    """Made-up files, with deliberately bad headers, keys and numbers."""
     prices = "period_date,ticker,adj_close,monthly_return"
     jobs = "period_date,sector_code,sector_name,employment_thousands"
     texts = {

@@ -90,6 +90,7 @@ def test_parameters_are_values_and_unused_ones_are_ignored(spark, awkward_dir):
         return parameterized_query(spark, awkward_dir, statement=statement, parameters=parameters)
 
     assert tuples(count("A")) == [(1,)]
+    # An injection attempt, made up for the test.
     assert tuples(count("A' OR '1' = '1")) == [(0,)]
 
 

@@ -21,6 +21,7 @@ def test_decimal_text_is_a_number(spark):
 
 
 def test_other_text_is_not(spark):
+    # Deliberately corrupted values, made up for the test.
     texts = ["", "-", ".", "NaN", "inf", "1e999", "4.1d", "2f"]
     texts += ["1,204.5", "٤", "0x1p3", "4\n", None]
     assert applied(spark, coerce_numeric, "string", texts) == [None] * len(texts)
