@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable, Table
+from monthwise.sources.filesystem import exists
 
 # A folder in which each table is a file or subfolder ``<name>.parquet``, or DataFrames by table
 # name, for tables that live in a catalog, a database or a warehouse.
@@ -19,6 +20,13 @@ def table_path(folder: str | os.PathLike, table: Table) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
+    """Whether the source holds the table, with or without rows."""
+    if isinstance(source, Mapping):
+        return table.name in source
+    return exists(spark, table_path(source, table))
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """A table by its declared schema, which spares a pass over the file footers."""
     if isinstance(source, Mapping):

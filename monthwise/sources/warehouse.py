@@ -22,7 +22,7 @@ from monthwise.operators.reshape import stack, union_all
 from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, Table
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.filesystem import ensure_folder
-from monthwise.sources.tables import Source, empty_table, read_table
+from monthwise.sources.tables import Source, empty_table, has_table, read_table
 from monthwise.sources.versions import all_versions, committed_versions, write_version
 
 log = logging.getLogger(__name__)
@@ -33,14 +33,14 @@ CHANGES_PER_SNAPSHOT = 8
 class Warehouse(Mapping[str, DataFrame]):
     """The tables under ``root``. Opening it checks that the folder can be reached.
 
-    A table without commits starts as it is in ``seed``, which is never written to. A warehouse
-    maps table names to their current rows, so it can be the ``source`` of any job.
+    A table without commits starts as it is in ``seed``, which is never written to, or else empty. A
+    warehouse maps table names to their current rows, so it can be the ``source`` of any job.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, seed: Source | None = None):
         self.spark = spark
         self.root = fresh_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
-        self.seed = seed
+        self.seed = {} if seed is None else seed
         ensure_folder(spark, self.root)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -99,14 +99,22 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _assemble(self, table: Table, commits: list[str]) -> DataFrame:
         if not commits:
-            if self.seed is None or table not in ALL_TABLES:
-                return empty_table(self.spark, table)
-            return read_table(self.spark, self.seed, table)
+            return self._seeded(table)
         snapshot, *changes = map(self.spark.read.schema(table.schema).parquet, commits)
         if not changes:
             return snapshot
         return upsert(snapshot, _newest_rows(changes, table), table.keys)
 
+    def _seeded(self, table: Table) -> DataFrame:
+        """A table before its first commit. Feeds and lists must exist; others may start empty."""
+        if table in MONTHLY_TABLES:
+            in_seed = has_table(self.spark, self.seed, table)
+        else:
+            in_seed = table in ALL_TABLES
+        if not in_seed:
+            return empty_table(self.spark, table)
+        return read_table(self.spark, self.seed, table)
+
     def _live_commits(self, table: Table) -> list[str]:
         """The newest committed snapshot and the committed changes after it, oldest first."""
         live = []

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from monthwise.errors import FailedResponsesError
+from monthwise.plans.dashboard.charts import sector_vs_etf
 from monthwise.plans.etl import sql
 from monthwise.plans.etl.feeds import daily_price_scan, series_flatten
 from monthwise.plans.etl.ingest import (
@@ -27,6 +28,8 @@ from monthwise.schemas import (
     SECTORS,
     SERIES_RESPONSES,
 )
+from monthwise.sources.responses import series_json_scan
+from monthwise.sources.standard_lists import standard_lists
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import NOON, body, frame, tuples
 from tests.compare import assert_same_rows, plan_of, run_sql
@@ -155,6 +158,27 @@ def test_a_rerun_after_a_stop_ends_with_the_same_tables(
     assert_same_rows(Warehouse(spark, tmp_path).read_stacked(), run_sql(awkward_dir, statement))
 
 
+def test_a_first_run_from_loose_files_to_the_dashboard(spark, tmp_path):
+    landing, warehouse = tmp_path / "responses", tmp_path / "warehouse"
+    landing.mkdir()
+    for number, (series, value) in enumerate([("LNS14000000", "4"), ("CES5000000001", "2800")]):
+        months = [("2020", period, value) for period in ("M01", "M02")]
+        (landing / f"{number}.json").write_text(body((series, months)))
+    closes = [
+        (1, NOON, day, ticker, None, 10.0, None)
+        for day in ("2020-01-31", "2020-02-28")
+        for ticker in ("^GSPC", "XLK", "XLU")
+    ]
+    feeds = {
+        SERIES_RESPONSES.name: series_json_scan(spark, str(landing)),
+        DAILY_PRICES.name: frame(spark, DAILY_PRICES, closes),
+        **standard_lists(spark),
+    }
+    assert nightly_refresh(spark, feeds, warehouse_dir=warehouse).count() == 10
+    chart = sector_vs_etf(spark, Warehouse(spark, warehouse, seed=feeds))
+    assert tuples(chart) == [("2020-01-01", "XLK", "Information", 2800, 100)]
+
+
 def test_the_profile_also_reports_tickers_and_benchmark_lines(spark, tmp_path):
     lines = [f"2020-{month:02d}-01,^GSPC,{month}," for month in range(12, 0, -1)] + ["x,AAA,1,0.5"]
     text = "\n".join([",".join(EQUITIES.schema.names), *lines])
