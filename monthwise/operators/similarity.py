@@ -6,10 +6,9 @@ blocks together in a *tile*. A task multiplies the two and emits only the few pa
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -18,17 +17,18 @@ from pyspark.sql import functions as F
 from monthwise.defaults import TIE_DECIMALS
 from monthwise.functions.binding import let
 from monthwise.functions.statistics import varies
+from monthwise.operators.hyperplanes import Bands
 from monthwise.operators.series import top_per_group
 from monthwise.operators.skew import salted_join, spread
 from monthwise.scratch import checkpointed
 
-# A tile of two such blocks is 32 MB of correlations.
-BLOCK_SIZE = 2048
-# Best matches are taken a few rows at a time, so their blocks can range up to a larger size.
-MATCH_BLOCKS = (256, 32_768)
-# Hash buckets aim at this size, given that unrelated funds still share the market.
-BUCKET_SIZE = 256
-UNRELATED_CORRELATION = 0.5
+# Larger blocks are copied less often. What a task must hold for a tile sets each limit: the pairs
+# themselves, a flag for every pair, or only a few rows of correlations at a time.
+MIN_BLOCK = 256
+MAX_PAIR_BLOCK = 2048
+MAX_LINK_BLOCK = 8192
+MAX_MATCH_BLOCK = 32_768
+ROWS_PER_PRODUCT = 256
 
 
 def profiles(monthly: DataFrame, key: str, value: str, n_months: int) -> DataFrame:
@@ -83,10 +83,7 @@ def top_matches(
 
     seekers, targets = checkpointed(seekers), checkpointed(targets)
     sizes = {"row": seekers.count(), "column": targets.count()}
-    if block_size is None:
-        # Larger blocks are copied less often, but there should be a tile for every core.
-        cores = seekers.sparkSession.sparkContext.defaultParallelism
-        block_size = int(np.clip(math.isqrt(math.prod(sizes.values()) // cores), *MATCH_BLOCKS))
+    block_size = block_size or _block_size(seekers, math.prod(sizes.values()), MAX_MATCH_BLOCK)
     n_blocks = {axis: max(1, math.ceil(size / block_size)) for axis, size in sizes.items()}
 
     def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
@@ -107,8 +104,8 @@ def correlated_pairs(
     key: str,
     threshold: float,
     recall: float = 0.999,
-    bucket_size: int = BUCKET_SIZE,
-    block_size: int = BLOCK_SIZE,
+    bucket_size: int | None = None,
+    block_size: int = MAX_PAIR_BLOCK,
 ) -> DataFrame:
     """``(low, high, corr)`` for pairs of profiles whose exact correlation reaches ``threshold``.
 
@@ -116,7 +113,7 @@ def correlated_pairs(
     probability ``recall``, and a closer one more surely.
     """
     members = checkpointed(members)
-    planes = _random_planes(members, threshold, recall, bucket_size)
+    bands = Bands.for_search(members, threshold, recall, bucket_size)
 
     def new_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
         first, second = as_matrix(left), as_matrix(right)
@@ -124,15 +121,15 @@ def correlated_pairs(
         close = corr >= threshold
         rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
         # A pair belongs to the first band in which it meets, so no repeat is ever shuffled.
-        for band in planes[: left["band"][0].as_py()]:
+        for band in range(left["band"][0].as_py()):
             if not len(rows):
                 break
-            apart = _sides(first, band)[rows] != _sides(second, band)[columns]
+            apart = bands.buckets(first, band)[rows] != bands.buckets(second, band)[columns]
             rows, columns = rows[apart], columns[apart]
         ends = {"a": left[key].take(rows), "b": right[key].take(columns)}
         return pa.table(ends | {"corr": corr[rows, columns]})
 
-    hashed, schema = _in_buckets(members, planes), "a string, b string, corr double"
+    hashed, schema = bands.place(members), "a string, b string, corr double"
     pairs = _over_tiles(hashed, ["band", "bucket"], key, block_size, new_pairs, schema)
     return pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "corr")
 
@@ -143,8 +140,8 @@ def spanning_links(
     within: str,
     threshold: float,
     recall: float = 1.0,
-    bucket_size: int = BUCKET_SIZE,
-    block_size: int = BLOCK_SIZE,
+    bucket_size: int | None = None,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect just what the pairs reaching ``threshold`` connect.
 
@@ -155,7 +152,8 @@ def spanning_links(
 
     def links_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         names = pa.chunked_array(left[key].chunks + right[key].chunks, left[key].type)
-        roots = _roots(as_matrix(left) @ as_matrix(right).T >= threshold)
+        stripes = _product_stripes(as_matrix(left), as_matrix(right))
+        roots = _roots(np.vstack([corr >= threshold for _, corr in stripes]))
         linked = np.flatnonzero(roots >= 0)
         linked = linked[linked < len(left)] if left is right else linked
         return pa.table({"a": names.take(linked), "b": names.take(roots[linked])})
@@ -164,59 +162,21 @@ def spanning_links(
     originals = checkpointed(members.groupBy(*alike).agg(F.min(key).alias(key)))
     copies = salted_join(members, originals.withColumnRenamed(key, "b"), alike, spread_by=[key])
 
+    block_size = block_size or _block_size(originals, originals.count() ** 2 // 2, MAX_LINK_BLOCK)
     candidates, bucket = originals, [within]
     if recall < 1:
-        planes = _random_planes(originals, threshold, recall, bucket_size)
-        candidates, bucket = _in_buckets(originals, planes), [within, "band", "bucket"]
+        bands = Bands.for_search(originals, threshold, recall, bucket_size)
+        candidates, bucket = bands.place(originals), [within, "band", "bucket"]
     links = _over_tiles(candidates, bucket, key, block_size, links_in_tile, "a string, b string")
     return links.union(copies.select(key, "b")).where(F.col("a") != F.col("b"))
 
 
-def band_layout(
-    n_members: int, threshold: float, recall: float, bucket_size: int
-) -> tuple[int, int]:
-    """How many bands of random hyperplanes a search needs, and how many planes in each.
-
-    A bucket holds the profiles on the same side of all planes of a band (Charikar, 2002). Bands get
-    more planes as the table grows, which keeps buckets small, and more bands make up the recall.
-    """
-
-    def same_side(correlation: float) -> float:
-        return 1 - math.acos(correlation) / math.pi
-
-    thinning = math.log(max(n_members / bucket_size, 1))
-    n_planes = min(62, math.ceil(thinning / -math.log(same_side(UNRELATED_CORRELATION))))
-    found_in_band = same_side(threshold) ** n_planes
-    if recall >= 1 or found_in_band == 1:
-        return 1, 0
-    return math.ceil(math.log(1 - recall) / math.log(1 - found_in_band)), n_planes
-
-
 def as_matrix(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``profile`` column as a matrix with one row per profile."""
     values = pc.list_flatten(block["profile"]).to_numpy(zero_copy_only=False)
     return values.reshape(len(block), -1) if len(block) else np.empty((0, 0))
 
 
-def _random_planes(
-    members: DataFrame, threshold: float, recall: float, bucket_size: int
-) -> np.ndarray:
-    n_members, length = members.agg(F.count("*"), F.max(F.size("profile"))).first()
-    n_bands, n_planes = band_layout(n_members, threshold, recall, bucket_size)
-    return np.random.default_rng(0).standard_normal((n_bands, length or 1, n_planes))
-
-
-def _in_buckets(members: DataFrame, planes: np.ndarray) -> DataFrame:
-    """One row per member and ``band``, with the ``bucket`` that it falls in."""
-
-    @F.pandas_udf("array<long>")
-    def buckets(profile: pd.Series) -> pd.Series:
-        matrix = np.stack(profile)
-        return pd.Series(list(np.column_stack([_sides(matrix, band) for band in planes])))
-
-    return members.select("*", F.posexplode_outer(buckets("profile")).alias("band", "bucket"))
-
-
 def _over_tiles(
     members: DataFrame,
     bucket: Sequence[str],
@@ -253,6 +213,12 @@ def _over_tiles(
     return spread(tiles, *tile_key).groupBy(*tile_key).applyInArrow(in_tile, schema)
 
 
+def _block_size(members: DataFrame, n_pairs: int, largest: int) -> int:
+    """The largest allowed block that still leaves a tile for every core."""
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_BLOCK, min(largest, math.isqrt(n_pairs // cores)))
+
+
 def _block_of(key: str, n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64(key), n_blocks).cast("int")
 
@@ -261,17 +227,18 @@ def _every_block(n_blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
-def _sides(matrix: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """For each row, the side of every hyperplane that it lies on, as the bits of one number."""
-    return (matrix @ planes > 0) @ (1 << np.arange(planes.shape[1], dtype=np.int64))
+def _product_stripes(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``left @ right.T`` a few rows at a time, each stripe with the index of its first row."""
+    for start in range(0, len(left) if len(right) else 0, ROWS_PER_PRODUCT):
+        yield start, left[start : start + ROWS_PER_PRODUCT] @ right.T
 
 
-def _largest_per_row(left: np.ndarray, right: np.ndarray, n: int, step: int = 256):
+def _largest_per_row(left: np.ndarray, right: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     """Rows, columns and values of the ``n`` largest entries in each row of ``left @ right.T``."""
     n = min(n, len(right))
     columns, values = np.empty((len(left), n), dtype=np.int64), np.empty((len(left), n))
-    for start in range(0, len(left) if n else 0, step):
-        corr = np.round(left[start : start + step] @ right.T, TIE_DECIMALS)
+    for start, stripe in _product_stripes(left, right):
+        corr = stripe.round(TIE_DECIMALS)
         rows = np.arange(len(corr))
         for place in range(n):
             best = corr.argmax(axis=1)
