@@ -42,7 +42,8 @@ def pack_timeline(
         )
 
     entries = F.sort_array(F.collect_list(F.struct(month_number("ym").alias("month"), value)))
-    return monthly.groupBy(*keys).agg(let(entries, timeline).alias(name))
+    # Plain rows shuffle far more cheaply than the one-month lists that each map task would build.
+    return monthly.repartition(*keys).groupBy(*keys).agg(let(entries, timeline).alias(name))
 
 
 def value_in(timeline: str, month: Column) -> Column:

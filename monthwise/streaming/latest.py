@@ -123,6 +123,7 @@ def newest_months(
     day = entry[0]
     arrived = (
         greatest_per_key(arrivals, [key, month_key(day).alias("ym")], entry)
+        .repartition(key)
         .groupBy(key)
         .agg(F.collect_list(F.struct(*entry)).alias("arrived"))
     )
