@@ -33,6 +33,12 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         raise StoreError(f"cannot create the folder {path}")
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it names the same place on every machine."""
+    filesystem, location = _open(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
