@@ -53,7 +53,10 @@ class PatternIndex:
         self.list_of_slot[slots[order][heads]] = np.arange(1, len(heads) + 1)
 
     def search(self, text: np.ndarray) -> Matches:
-        """The best alignment in each band that holds one within its pattern's budget."""
+        """The best alignment in each band that holds one within its pattern's budget.
+
+        ``text`` must end in ``reach`` times ``NO_CHARACTER``, which is also read before its start.
+        """
         found = [np.zeros((4, 0), np.int64)]
         for patterns, diagonals in self._regions(text):
             for at in range(0, len(patterns), REGIONS_AT_ONCE):
@@ -100,7 +103,7 @@ class PatternIndex:
         origins, cells = diagonals - margin, np.repeat(lanes, len(patterns), axis=1)
         found, row = [np.zeros((4, 0), np.int64)], 0
         while len(patterns):
-            seen = text.take(origins + row + lanes, mode="clip")
+            seen = text.take(origins + row + lanes, mode="wrap")
             stepped = cells + (seen != self.points[self.starts[patterns] + row]) * np.int32(width)
             np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
             cells = np.minimum.accumulate(stepped - lanes * width, axis=0) + lanes * width
