@@ -22,7 +22,7 @@ from monthwise.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score 0.5 or more. Each is judged by itself, a null text as an empty one."""
+    """Drop the rows that score 0.5 or more, each judged by itself. A null text is an empty one."""
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -57,7 +57,9 @@ def _written_order(docs: DataFrame) -> Column | None:
     """A label that sorts as the rows were written, since Spark reads files in order of size."""
     file_number = F.regexp_extract(F.input_file_name(), r"part-([0-9]+)[^/]*$", 1)
     label = F.format_string(
-        "%s-%015d-%08d", F.lpad(file_number, 8, "0"), F.input_file_block_start(), F.spark_partition_id()
+        "%s-%015d-%08d", F.lpad(
+            file_number, 8, "0"
+        ), F.input_file_block_start(), F.spark_partition_id()
     )
     try:
         docs.select(label)

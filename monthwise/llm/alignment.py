@@ -33,7 +33,9 @@ class PatternIndex:
     Each budget must leave its pattern at least one q-gram by the lemma.
     """
 
-    def __init__(self, points: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int) -> None:
+    def __init__(
+        self, points: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int
+    ) -> None:
         self.points, self.lengths, self.budgets, self.q = points, lengths, budgets, q
         self.starts = offsets_of(lengths)[:-1]
         self.needed = lengths + 1 - q * (budgets + 1)

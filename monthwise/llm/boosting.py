@@ -64,7 +64,9 @@ def predict(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     def value(tree: Tree) -> np.ndarray | float:
         if not isinstance(tree, Split):
             return tree
-        return np.where(features[:, tree.feature] <= tree.threshold, value(tree.low), value(tree.high))
+        return np.where(
+            features[:, tree.feature] <= tree.threshold, value(tree.low), value(tree.high)
+        )
 
     return sum(map(value, trees), np.zeros(len(features)))
 

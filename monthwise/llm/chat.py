@@ -1,4 +1,4 @@
-"""Chat formatting that teaches a model every side of a dialogue. Only DataFrame functions are used."""
+"""Chat formatting that teaches a model every side of a dialogue, in DataFrame functions alone."""
 
 from dataclasses import dataclass
 from operator import add

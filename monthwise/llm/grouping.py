@@ -35,7 +35,9 @@ def linked_groups(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> D
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Links from each document to the lowest that it reaches within the block."""
-    ids, ends = np.unique([links["left"].to_numpy(), links["right"].to_numpy()], return_inverse=True)
+    ids, ends = np.unique(
+        [links["left"].to_numpy(), links["right"].to_numpy()], return_inverse=True
+    )
     ends, parent = ends.reshape(2, -1), np.arange(len(ids))
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))

@@ -98,7 +98,9 @@ class JaccardJoin:
 
         Its size is quadratic in a group of near copies. ``groups`` has no such cost.
         """
-        return self._verified(self._candidates(self._postings().withColumn("group", F.col("doc_id"))))
+        return self._verified(
+            self._candidates(self._postings().withColumn("group", F.col("doc_id")))
+        )
 
     def survivors(self) -> DataFrame:
         """The rows of the documents that have the lowest id of their group, with all columns."""
@@ -110,11 +112,13 @@ class JaccardJoin:
         """The tokens that can be a set's first match, each with the ``rest`` of the set from it."""
         basic = F.slice("prefix", 1, (F.size("prefix") - F.col("matches") + 1).cast("int"))
         last_rest = _ceil_times(F.col("size"), self.threshold)
-        rows = self.sets.select("doc_id", "size", F.posexplode(F.reverse(basic)).alias("at", "token"))
+        rows = self.sets.select(
+            "doc_id", "size", F.posexplode(F.reverse(basic)).alias("at", "token")
+        )
         return rows.select("doc_id", "token", "size", (last_rest + F.col("at")).alias("rest"))
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
-        """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap`` tokens."""
+        """Whether two sets of ``sizes`` tokens together link if they share ``overlap`` tokens."""
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
 
     def _may_link(self, other: Column) -> Column:
@@ -186,7 +190,9 @@ def _copy_classes(sets: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     joined = salted_join(sets, lowest, ["fingerprint"], spread_by=["doc_id"], how="left")
-    return settled(joined.select("doc_id", "size", F.coalesce("lowest", "doc_id").alias("class_id")))
+    return settled(
+        joined.select("doc_id", "size", F.coalesce("lowest", "doc_id").alias("class_id"))
+    )
 
 
 def _ceil_times(size: Column, share: Fraction) -> Column:

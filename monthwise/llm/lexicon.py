@@ -75,14 +75,20 @@ class LexiconAutomaton:
         while pending:
             node = pending.pop()
             children = self.children[node].values()
-            pending += [child for child in children if self._offer(reached, child, reached[node] + 1)]
+            pending += [
+                child for child in children if self._offer(reached, child, reached[node] + 1)
+            ]
         stems |= {self.stems[node] for node in reached if node in self.stems and not reached[node]}
         key = (frozenset(reached.items()), stems)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
             self.moves.append({})
-            near = {self.terms[node]: edits for node, edits in reached.items() if node in self.terms}
-            within = {term: edits for term, edits in near.items() if edits <= self.allowed_edits[term]}
+            near = {
+                self.terms[node]: edits for node, edits in reached.items() if node in self.terms
+            }
+            within = {
+                term: edits for term, edits in near.items() if edits <= self.allowed_edits[term]
+            }
             self.accepted.append(within | dict.fromkeys(stems, 0))
         return self.numbers[key]

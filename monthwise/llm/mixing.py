@@ -37,7 +37,9 @@ def named_schedule(
 ) -> Schedule:
     """Give each named source its own schedule, and ``others`` to the rest."""
     return lambda source, _: reduce(
-        lambda rest, name: F.when(source.eqNullSafe(name), _weights(schedules[name])).otherwise(rest),
+        lambda rest, name: F.when(
+            source.eqNullSafe(name), _weights(schedules[name])
+        ).otherwise(rest),
         schedules,
         _weights(others),
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import lists, offsets_of, owners_of, ranges, run_starts, sliced
+from monthwise.llm.batches import lists, owners_of, ranges, run_starts, sliced
 from monthwise.llm.files import (
     attempt_name,
     commit_manifest,
@@ -202,7 +202,9 @@ def _pack(held: list[tuple[list, np.ndarray, np.ndarray]], length: int, pad_id:
     rows, columns = best_fit_decreasing(sizes, length)
 
     ids = np.full((rows.max() + 1, length), pad_id, tokens.dtype)
-    for row, column, piece in zip(rows, columns, np.split(tokens, np.cumsum(sizes)[:-1]), strict=True):
+    for row, column, piece in zip(
+        rows, columns, np.split(tokens, np.cumsum(sizes)[:-1]), strict=True
+    ):
         ids[row, column : column + len(piece)] = piece
     resets = np.zeros((len(ids), length + 1), bool)
     resets[rows, columns] = resets[rows, columns + sizes] = True

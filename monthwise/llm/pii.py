@@ -83,7 +83,7 @@ def _outermost(ordered: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """The text is split into characters once, as each ``substring`` would read it from the start."""
+    """The text is split into characters once, as ``substring`` reads it from the start."""
 
     def rewrite(parts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -90,7 +90,9 @@ GENERATORS = (
     ),
     Generator("host", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])", ":"),
     Generator("birthdate", r"(?<![\w./-])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![\w/-])"),
-    Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|A[KS]IA)[\w+/-]{16,}+", "[0-9]|A[KS]IA"),
+    Generator(
+        "secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|A[KS]IA)[\w+/-]{16,}+", "[0-9]|A[KS]IA"
+    ),
     Generator("password", r"""(?<=[=:] ?["']?)[^\s"',;=:]{6,}+""", "[=:]"),
 )
 KINDS = tuple(generator.kind for generator in GENERATORS)
@@ -130,7 +132,10 @@ def candidate_spans(text: Column) -> Column:
 
     def described(span: Column) -> Column:
         features = F.when(span.rank >= len(CERTAIN_KINDS), _features(span))
-        return F.struct(*(span[name].alias(name) for name in ("start", "end", "rank")), features.alias("features"))
+        return F.struct(
+            *(span[name].alias(name) for name in ("start", "end", "rank")),
+            features.alias("features"),
+        )
 
     return F.transform(let(text, proposals), described)
 
@@ -144,7 +149,9 @@ def _propose(text: Column, rank: int) -> Column:
         strides = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
         spans = F.transform(
             running(strides, add),
-            lambda end, at: _span(rank, F.get(values, at), end, F.get(gaps, at), F.get(gaps, at + 1)),
+            lambda end, at: _span(
+                rank, F.get(values, at), end, F.get(gaps, at), F.get(gaps, at + 1)
+            ),
         )
         return F.array_compact(spans)
 

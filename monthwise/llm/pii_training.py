@@ -25,27 +25,52 @@ DIGESTS = "|".join("%" * length for length in (16, 18, 24, 32, 40, 64))
 # Recipes for made-up examples: whether the value is personal, what may lead up to it, its forms
 # and what may follow it. Choices are separated by bars.
 RECIPES = (
-    (True, "|write to |mail |contact: ", "~~~~ [at] ~~~~~ [dot] org|~~.~~~(at)~~~~.net|~~~# @ ~~~.com", ""),
+    (
+        True,
+        "|write to |mail |contact: ",
+        "~~~~ [at] ~~~~~ [dot] org|~~.~~~(at)~~~~.net|~~~# @ ~~~.com",
+        "",
+    ),
     (True, "||call |phone: |tel. |reach me on ", PHONES, ""),
     (True, "call |phone: |mobile |fax ", "##########|### ### ####", ""),
     (True, "|SSN |ssn: ", "###-##-####", ""),
     (True, "SSN |social security number ", "#########|### ## ####", ""),
     (True, "card |visa |pay with |account: ", CARDS, ""),
     (True, "|IBAN |wire to ", "DE## #### #### #### #### ##|GB##^^^^##############", ""),
-    (True, "|host |client ip ", "2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%|2001:db8::%%%%:%%|%%:%%:%%:%%:%%:%%", ""),
+    (
+        True,
+        "|host |client ip ",
+        "2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%|2001:db8::%%%%:%%|%%:%%:%%:%%:%%:%%",
+        "",
+    ),
     (True, "born |born on |date of birth: |DOB ", DATES, ""),
     (True, "||key |export ID=", f"AKIA{'^' * 16}|ghp_{'&' * 35}#|sk-#{'&' * 31}", ""),
     (True, 'token = "|api_key=|secret: |Bearer |password=', f"{DIGESTS}|{'&' * 23}#", ""),
     (True, "password=|password: |pwd = '|passphrase: ", "&&&&&&&&|~~~~~~##!|~~~~~~~~~~", ""),
-    (False, "order |invoice no. |tracking |serial: |ticket #|ISBN ", f"{PHONES}|{CARDS}|###-##-####", ""),
-    (False, "||about |total: |$", "########|#########|##########|### ### ###", "| units| bytes| USD| people"),
+    (
+        False,
+        "order |invoice no. |tracking |serial: |ticket #|ISBN ",
+        f"{PHONES}|{CARDS}|###-##-####",
+        "",
+    ),
+    (
+        False,
+        "||about |total: |$",
+        "########|#########|##########|### ### ###",
+        "| units| bytes| USD| people",
+    ),
     (False, "|number |count: ", "################|#### #### #### ####|##############", ""),
     (False, "|years |values ", "19## 19## 20## 20##|## #### ####|### ## ####|###.######", ""),
     (False, "|on |published |updated: |version ", f"{DATES}|20##-0#-2#|#.#.##", ""),
     (False, "|at |time: |took ", "1#:3#:4#|#:0#:1#", ""),
     (False, "|commit |checksum: |sha256=|revision ", DIGESTS, ""),
     (False, "|see |file ", "~~~~~_~~~~~~_####_~~~|~~~/~~~~~/v#/~~~~~~~|~~~~~~~~-~~~~~-20##", ""),
-    (False, 'note: |colour=|name = "|http:|as follows: ', "~~~~~~~~|~~~~~~##|//~~~~~~.org/~~~|&&&&&&&", ""),
+    (
+        False,
+        'note: |colour=|name = "|http:|as follows: ',
+        "~~~~~~~~|~~~~~~##|//~~~~~~.org/~~~|&&&&&&&",
+        "",
+    ),
     (False, "|sold ", "## @ #.##", ""),
 )
 FILLERS = "|and so |It was then that |Wir sehen, |como se dice |Thanks again.\n"
@@ -105,7 +130,7 @@ def fit_pii_model(
     n_trees: int = 30,
     depth: int = 5,
 ) -> PiiModel:
-    """Learn from ``(text, spans)``, where ``spans`` lists the ``start`` and ``end`` of personal data.
+    """Learn from ``(text, spans)``, with the ``start`` and ``end`` of each personal value.
 
     A candidate is right if it is exactly such a span. One that lies inside such a span teaches
     nothing, as the whole span hides it. At most ``max_candidates``, picked by hash, are collected.

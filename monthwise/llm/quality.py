@@ -1,4 +1,4 @@
-"""Quality filtering: fixed rules, and a conditional random field that tells content from boilerplate.
+"""Quality filtering: fixed rules, and a conditional random field that finds boilerplate.
 
 Lines are split at line feeds, and only those with a word take part. Words are runs of characters
 other than ASCII white space. Lines and words are compared by 64-bit hashes within their own text.

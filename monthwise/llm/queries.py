@@ -28,15 +28,17 @@ FOLDS = 5
 
 
 def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's passages of 50 or more words that recur, and its text without later copies."""
+    """Each document's recurring passages of 50 or more words, and its text without later copies."""
     return remove_repeats(read_table(spark, source, DOCUMENTS))
 
 
 def personal_data(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of what is certain."""
+    """Each document's personal data as ``kind:start:end``; certain spans also as a digest."""
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
@@ -113,7 +115,9 @@ def chat_perspectives(spark: SparkSession, source: Source) -> DataFrame:
     return rotate_perspectives(read_table(spark, source, CONVERSATIONS))
 
 
-def warc_round_trip(spark: SparkSession, source: Source, *, out_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, source: Source, *, out_dir: str | None = None
+) -> DataFrame:
     """Archive all pages, read the archives back in byte ranges, and index what they hold."""
     archives = write_warc(read_table(spark, source, PAGES), out_dir or fresh_folder(spark, "warc"))
     return index_pages(read_warc(archives))

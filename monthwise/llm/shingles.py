@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Texts, Words, lists, offsets_of, run_starts, sliced, text_slices
+from monthwise.llm.batches import Texts, Words, lists, run_starts, sliced, text_slices
 from monthwise.llm.tables import settled
 
 TOKEN_BYTES = 6
@@ -57,7 +57,7 @@ def frequency_of(ranked: np.ndarray) -> np.ndarray:
 
 
 class Census:
-    """A pass over ``(doc_id, text)`` that finds ``sets``: each one's ``size`` and ``fingerprint``."""
+    """A pass over ``(doc_id, text)`` that finds ``sets``, with ``size`` and ``fingerprint``."""
 
     def __init__(self, docs: DataFrame, width: int) -> None:
         self.docs, self.width = docs, width
@@ -171,7 +171,9 @@ def _pack(
 
 
 def _unpack(parcels: pa.Table, token_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    doc_ids, lengths = (pc.list_flatten(parcels[name]).to_numpy() for name in ("doc_ids", "lengths"))
+    doc_ids, lengths = (
+        pc.list_flatten(parcels[name]).to_numpy() for name in ("doc_ids", "lengths")
+    )
     packed = np.frombuffer(b"".join(parcels["tokens"].to_pylist()), np.uint8)
     cells = np.zeros((len(packed) // token_bytes, 8), np.uint8)
     cells[:, :token_bytes] = packed.reshape(-1, token_bytes)

@@ -57,7 +57,9 @@ class ToxicityModel:
     ``innocent`` words are never read as misspellings. ``toxicity_training`` learns all of these.
     """
 
-    terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT))
+    terms: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT)
+    )
     misspellings: Mapping[str, float] = field(default_factory=dict)
     innocent: frozenset[str] = frozenset()
     coefficients: tuple[float, float, float] = (-4.0, 2.0, 3.0)
@@ -136,7 +138,11 @@ def _judge(texts: pa.Array, model: ToxicityModel, automaton: LexiconAutomaton) -
 
 
 def _context_factors(
-    words: Words, hits: np.ndarray, addresses: np.ndarray, reports: np.ndarray, window: ContextWindow
+    words: Words,
+    hits: np.ndarray,
+    addresses: np.ndarray,
+    reports: np.ndarray,
+    window: ContextWindow,
 ) -> np.ndarray:
     owners = words.owners[hits]
     low = np.maximum(hits - window.words, words.firsts[owners])

@@ -89,7 +89,11 @@ def _candidate_terms(counts: DataFrame, usual_share: float, max_terms: int) -> l
         counts.select(F.explode(F.array(*prefixes)).alias("word"), toxic, clean)
         .dropna()
         .groupBy("word")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("n"))
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.sum(clean).alias("clean"),
+            F.count_if(toxic > 0).alias("n"),
+        )
         .where(F.col("n") >= MIN_WORDS_PER_STEM)
         .drop("n")
     )
@@ -106,7 +110,9 @@ def _explaining_terms(examples: DataFrame, candidates: Sequence[str]) -> dict[st
     A word that merely stands near real insults gets no credit for those documents, and fades.
     """
     found = examples.mapInArrow(
-        lambda batches: _terms_present(batches, candidates), "doc_id long, label int, terms array<long>"
+        lambda batches: _terms_present(
+            batches, candidates
+        ), "doc_id long, label int, terms array<long>"
     )
     rows = found.toArrow().sort_by("doc_id")
     present = rows["terms"].combine_chunks()
@@ -136,7 +142,9 @@ def _terms_present(
         hits = np.flatnonzero(n_terms[codes])
         each = n_terms[codes[hits]]
         owners, terms = _distinct_pairs(
-            np.repeat(words.owners[hits], each), terms[ranges(offsets_of(n_terms)[codes[hits]], each)]
+            np.repeat(words.owners[hits], each), terms[
+                ranges(offsets_of(n_terms)[codes[hits]], each)
+            ]
         )
         per_document = lists(np.bincount(owners, minlength=len(batch)), terms)
         yield batch.select(["doc_id", "label"]).append_column("terms", per_document)
@@ -154,7 +162,9 @@ def _weigh_matches(
             yield batch.filter(pa.array(matched, pa.bool_()))
 
     matched = counts.mapInArrow(matching, counts.schema)
-    commonest = matched.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(50 * max_terms)
+    commonest = matched.orderBy(
+        F.desc(F.col("toxic") + F.col("clean")), "word"
+    ).limit(50 * max_terms)
     automaton, innocent = model.automaton(), set(start.innocent)
     seen = defaultdict(lambda: np.zeros(2))
     for word, toxic, clean in commonest.collect():

@@ -1,4 +1,4 @@
-"""Published tokenizers behind one interface. Their files travel to the executors inside the tasks."""
+"""Published tokenizers behind one interface. Their files travel to executors inside the tasks."""
 
 import base64
 import os

@@ -25,7 +25,9 @@ from monthwise.llm.warc_format import Archive, Member, encode_member
 from monthwise.operators.skew import salted_join, spread
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 BATCH_BYTES = 8 << 20
 ROWS_AT_ONCE = 256
 RECORDS = pa.schema(
