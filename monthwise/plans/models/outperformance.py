@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -25,11 +26,12 @@ FEATURES = ["growth", *(f"lead_{n}m" for n in MOMENTUM_HORIZONS)]
 # Features level off at this many times their typical size, as one zero level is a growth of -100%
 # and would otherwise outweigh thousands of ordinary months.
 SATURATION = 5
-# All funds share the same few market episodes, so the fit overrates momentum. It may refine the
-# ranking by jobs growth, with at most this share of growth's weight, but not overturn it.
-MAX_MOMENTUM_SHARE = 1 / 3
-# Hiring is taken never to be bad news, so a negative fit on a small sample is treated as noise.
-MIN_GROWTH_WEIGHT = 0.01
+# The inputs and the ridge penalty of each model that is tried, simplest first.
+CANDIDATES = ((FEATURES[:1], 1e-4), (FEATURES, 1.0), (FEATURES, 1e-4))
+VALIDATION_SHARE = 1 / 3
+# A richer model must lead by this many standard errors. They are taken across months, as all funds
+# share the same few market episodes.
+REQUIRED_LEAD = 2
 SCORES = {"model_roc_area": "probability", "growth_roc_area": "growth"}
 
 
@@ -38,24 +40,18 @@ def outperformance_model(
 ) -> DataFrame:
     """For each fund and month from ``training_end`` on, its chance of beating the benchmark next.
 
-    A logistic regression learns from the earlier months only. Its held-out quality is logged beside
-    two baselines: ranking by jobs growth alone, and always predicting the training share.
+    A logistic regression learns from the earlier months only. The last third of those chooses among
+    the ``CANDIDATES``, and the winner is refitted on all of them. Its held-out quality is logged
+    beside two baselines: ranking by jobs growth alone, and always predicting the training share.
     """
     examples = checkpointed(outperformance_examples(Panel(spark, source)))
     is_training = F.col("ym") < F.lit(training_end)
     training, held_out = examples.where(is_training), examples.where(~is_training)
 
-    # The geometric mean is a typical size that outliers hardly move and that needs no sort.
-    sizes = (F.exp(F.avg(F.log(F.abs(name)))).alias(name) for name in FEATURES)
-    summary = training.agg(F.avg("label").alias("share"), *sizes).first()
-    training_share = 0.5 if summary.share is None else summary.share
-    if summary.share in (None, 0, 1):
-        probability = F.lit(training_share)
-    else:
-        features = [F.tanh(F.col(name) / SATURATION / (summary[name] or 1)) for name in FEATURES]
-        probability = _fitted_probability(training, features)
+    probability = _fitted_probability(training, *_validated_choice(training))
     scored = held_out.withColumn("probability", probability)
 
+    (training_share,) = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
     log.info("outperformance model: %s", held_out_quality(scored, training_share))
     return scored.select("ticker", "ym", (F.col("label") == 1).alias("outperformed"), "probability")
 
@@ -97,15 +93,34 @@ def held_out_quality(scored: DataFrame, training_share: float) -> dict[str, floa
     return areas | errors.asDict()
 
 
-def _fitted_probability(training: DataFrame, features: list[Column]) -> Column:
-    means = training.agg(*map(F.avg, features)).first()
-    centred = [feature - mean for feature, mean in zip(features, means)]
-    vectors = training.select("label", array_to_vector(F.array(*centred)).alias("features"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(vectors)
+def _validated_choice(training: DataFrame) -> tuple[list[str], float]:
+    """The candidate that, fitted on the early training months, best predicts the later ones."""
+    months = sorted(row.ym for row in training.select("ym").distinct().collect())
+    n_validation = int(len(months) * VALIDATION_SHARE)
+    if n_validation < 2:
+        return CANDIDATES[0]
+    is_early = F.col("ym") < F.lit(months[-n_validation])
+    fits = (_fitted_probability(training.where(is_early), *candidate) for candidate in CANDIDATES)
+    squared_errors = F.array(*(F.avg((fit - F.col("label")) ** 2) for fit in fits))
+    monthly = training.where(~is_early).groupBy("ym").agg(squared_errors)
+    errors, best = np.array([own for _, own in sorted(monthly.collect())]), 0
+    for other in range(1, len(CANDIDATES)):
+        lead = errors[:, best] - errors[:, other]
+        if lead.mean() > REQUIRED_LEAD * lead.std(ddof=1) / np.sqrt(n_validation):
+            best = other
+    return CANDIDATES[best]
+
+
+def _fitted_probability(training: DataFrame, names: list[str], penalty: float) -> Column:
+    # The geometric mean is a typical size that outliers hardly move and that needs no sort.
+    sizes = (F.exp(F.avg(F.log(F.abs(name)))).alias(name) for name in names)
+    summary = training.agg(F.avg("label").alias("share"), *sizes).first()
+    if summary.share in (None, 0, 1):
+        return F.lit(0.5 if summary.share is None else summary.share)
 
-    growth_weight, *momentum_weights = model.coefficients.toArray().tolist()
-    growth_weight = max(growth_weight, MIN_GROWTH_WEIGHT)
-    excess = max(1.0, sum(map(abs, momentum_weights)) / (MAX_MOMENTUM_SHARE * growth_weight))
-    weights = [growth_weight, *(weight / excess for weight in momentum_weights)]
-    log_odds = sum(weight * feature for weight, feature in zip(weights, centred)) + model.intercept
+    features = [F.tanh(F.col(name) / SATURATION / (summary[name] or 1)) for name in names]
+    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=penalty, tol=1e-5).fit(vectors)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(weight * feature for weight, feature in zip(weights, features)) + model.intercept
     return 1 / (1 + F.exp(-log_odds))
