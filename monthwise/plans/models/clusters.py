@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from monthwise.errors import MonthwiseError
 from monthwise.functions.binding import computed_once, let
+from monthwise.functions.statistics import share
 from monthwise.plans.research.lookalikes import RECENT_MONTHS, fund_profiles
 from monthwise.scratch import checkpointed
 from monthwise.sources.tables import Source
 
 MAX_ITERATIONS = 300
 MAX_RESTARTS = 10
+# A split is a fixed point if at most this share of the funds is nearer, by more than the tolerance,
+# to another cluster's mean.
+MAX_MISPLACED_SHARE = 0.01
+DISTANCE_TOLERANCE = 1e-6
 
 
 def fund_clusters(
@@ -29,37 +34,43 @@ def fund_clusters(
 ) -> DataFrame:
     """Each fund's k-means cluster over its standardised returns, and its distance to the mean.
 
-    There are fewer than ``n_clusters`` only if there are fewer distinct return patterns.
+    There are fewer than ``n_clusters`` only if there are fewer distinct return patterns. The split
+    is checked to be a fixed point, and an error is raised if no start leads to one.
     """
     standardised = F.transform("profile", lambda x: x * math.sqrt(n_months - 1)).alias("scores")
     funds = checkpointed(fund_profiles(spark, source, n_months).select("ticker", standardised))
-    centres = _centres(funds, n_clusters, seed)
-    if not centres:
+    k = min(n_clusters, funds.select(F.xxhash64("scores")).distinct().count())
+    if k == 0:
         return funds.select("ticker", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    all_centres = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    distances = F.transform(all_centres, _distance)
-    nearest = let(distances, lambda each: F.array_position(each, F.array_min(each)) - 1)
-    assigned = funds.withColumn("cluster_id", computed_once(nearest.cast("int")))
-    mean = vector_to_array(Summarizer.mean(array_to_vector("scores")))
-    one_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
-    return assigned.join(one_per_cluster, "cluster_id").select(
-        "ticker", "cluster_id", _distance(F.col("mean")).alias("distance")
+    for restart in range(MAX_RESTARTS):
+        distances = _distances(_centres(funds, k, seed, restart))
+        nearest = let(distances, lambda each: F.array_position(each, F.array_min(each)) - 1)
+        assigned = funds.withColumn("cluster_id", computed_once(nearest.cast("int")))
+        mean = vector_to_array(Summarizer.mean(array_to_vector("scores")))
+        means = [own for _, own in sorted(assigned.groupBy("cluster_id").agg(mean).collect())]
+        measured = assigned.withColumn("distances", computed_once(_distances(means)))
+        distance = F.get("distances", "cluster_id")
+        misplaced = share(distance > F.array_min("distances") + DISTANCE_TOLERANCE)
+        if len(means) == k and measured.agg(misplaced).first()[0] <= MAX_MISPLACED_SHARE:
+            return measured.select("ticker", "cluster_id", distance.alias("distance"))
+    raise MonthwiseError(
+        f"k-means reached no fixed point with {k} clusters in {MAX_RESTARTS} starts"
     )
 
 
-def _centres(funds: DataFrame, n_clusters: int, seed: int) -> list[list[float]]:
-    """Converged centres, starting over from other seeds if a cluster ends up empty."""
-    k = min(n_clusters, funds.select(F.xxhash64("scores")).distinct().count())
-    if k < 2:
-        return [fund.scores for fund in funds.take(k)]
+def _centres(funds: DataFrame, k: int, seed: int, restart: int) -> list[list[float]]:
+    """The centres of one start. Each later start has another seed and twice the iterations."""
+    if k == 1:
+        return [funds.first().scores]
     vectors = funds.select(array_to_vector("scores").alias("features"))
-    for restart in range(MAX_RESTARTS):
-        kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=1e-9, initSteps=2 + restart)
-        model = kmeans.setSeed(seed + restart).fit(vectors)
-        if all(model.summary.clusterSizes):
-            return [centre.tolist() for centre in model.clusterCenters()]
-    raise MonthwiseError(f"k-means found no {k} non-empty clusters in {MAX_RESTARTS} attempts")
+    kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS << restart, tol=1e-9, initSteps=2 + restart)
+    model = kmeans.setSeed(seed + restart).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), _distance)
 
 
 def _distance(centre: Column) -> Column:

@@ -8,7 +8,7 @@ window aggregates, so the whole job is a single shuffle by series.
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.functions.months import month_number, shift_months
@@ -24,23 +24,30 @@ HORIZON = 12
 MIN_HISTORY = 36
 # A month's weight in the drift halves with every ten years of age.
 DRIFT_HALF_LIFE = 120
-# A seasonal effect is shrunk as if this many more years had shown none.
+# A seasonal effect is shrunk at most as if this many more years had shown none.
 SEASONAL_PRIOR_YEARS = 3
-# A larger monthly step is a break in the series rather than growth, and is not learned from.
-MAX_LOG_STEP = 0.25
-MAX_PERSISTENCE = 0.9
+# A step this many typical deviations from its season's median is more likely a break in the series
+# than growth. From there on, its weight falls with the square of the distance.
+OUTLIER_DEVIATIONS = 6
+ROUNDING_NOISE = 1e-9
 
 
 def employment_forecast(
-    spark: SparkSession, source: Source, *, held_out_months: int = HORIZON
+    spark: SparkSession,
+    source: Source,
+    *,
+    held_out_months: int = HORIZON,
+    max_persistence: float = 0.9,
 ) -> DataFrame:
     """Forecast each series twelve months on, from an origin ``held_out_months`` before the end.
 
-    ``actual`` is what happened, where known. With no months held out, it forecasts the future.
+    ``actual`` is what happened, where known. With no months held out, it forecasts the future. The
+    share of a deviation that lasts into the next month is held between 0 and ``max_persistence``,
+    because a forecast with a share of 1 or more would run away.
     """
     origin = last_months(spark, source, held_out_months + 1, SECTORS).start
     months = monthly_employment(read_table(spark, source, SECTORS))
-    forecasts = checkpointed(forecast_from(months, origin))
+    forecasts = checkpointed(forecast_from(months, origin, max_persistence))
     errors = forecast_errors(forecasts).first()
     log.info(
         "employment forecast: median error %s, against %s for repeating the last value",
@@ -50,7 +57,7 @@ def employment_forecast(
     return forecasts.drop("naive")
 
 
-def forecast_from(months: DataFrame, origin: date | None) -> DataFrame:
+def forecast_from(months: DataFrame, origin: date | None, max_persistence: float) -> DataFrame:
     """``(sector_code, ym, actual, forecast, naive)`` from the months up to ``origin``."""
     origin_month = F.lit(origin).cast("date")
     aged = months.withColumn("age", month_number(origin_month) - month_number("ym"))
@@ -73,7 +80,7 @@ def forecast_from(months: DataFrame, origin: date | None) -> DataFrame:
         .where(F.isnotnull("naive") & (F.col("n_known") >= MIN_HISTORY))
     )
 
-    persistence = F.least(F.greatest("persistence", F.lit(0.0)), F.lit(MAX_PERSISTENCE))
+    persistence = F.least(F.greatest("persistence", F.lit(0.0)), F.lit(max_persistence))
 
     def with_step(total: Column, ahead: Column) -> Column:
         season = F.try_element_at("seasons", F.month(shift_months(origin_month, ahead)))
@@ -105,24 +112,34 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def _decomposed(aged: DataFrame) -> DataFrame:
     """Split each month's log growth up to the origin into drift, seasonal effect and deviation."""
     in_order = in_time_order(["sector_code"], "ym")
-    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    series = Window.partitionBy("sector_code")
     same_season = Window.partitionBy("sector_code", F.month("ym"))
 
-    log_level = F.log("employment_thousands")
-    step = log_level - F.lag(log_level).over(in_order)
-    learnable = (
-        (F.col("age") >= 0)
-        & (F.lag("age").over(in_order) == F.col("age") + 1)
-        & (F.abs(step) <= MAX_LOG_STEP)
-    )
-    weight = F.when(F.isnotnull("step"), F.pow(0.5, F.col("age") / DRIFT_HALF_LIFE))
-    drift = F.try_divide(F.sum(weight * F.col("step")).over(series), F.sum(weight).over(series))
-    excess = F.col("step") - F.col("drift")
-    n_years = F.count(excess).over(same_season) + SEASONAL_PRIOR_YEARS
+    def mean(value: Column, over: WindowSpec, emphasis: Column | float = 1.0) -> Column:
+        weight = F.col("weight") * emphasis
+        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    log_level, step, distance = F.log("employment_thousands"), F.col("step"), F.col("distance")
+    learnable = (F.col("age") >= 0) & (F.lag("age").over(in_order) == F.col("age") + 1)
+    usual = OUTLIER_DEVIATIONS * F.median(distance).over(series) + ROUNDING_NOISE
+    excess, effect = step - F.col("drift"), F.col("effect")
+    # Strong effects are shrunk only by the share of their variance that noise alone would give.
+    noise = mean((excess - effect) ** 2, series) / F.greatest(F.col("n_years") - 1, F.lit(1))
+    least_share = F.col("n_years") / (F.col("n_years") + SEASONAL_PRIOR_YEARS)
+    real_share = F.greatest(1 - F.try_divide(noise, mean(effect**2, series)), least_share)
     return (
-        aged.withColumn("step", F.when(learnable, step))
-        .withColumn("drift", drift)
-        .withColumn("seasonal", F.sum(excess).over(same_season) / n_years)
-        .withColumn("deviation", excess - F.col("seasonal"))
+        aged.withColumn("step", F.when(learnable, log_level - F.lag(log_level).over(in_order)))
+        .withColumn("distance", F.abs(step - F.median(step).over(same_season)))
+        .withColumn("usual", usual)
+        .withColumn("weight", _outlier_weight(distance, F.col("usual")))
+        .withColumn("drift", mean(step, series, F.pow(0.5, F.col("age") / DRIFT_HALF_LIFE)))
+        .withColumn("effect", mean(excess, same_season))
+        .withColumn("n_years", F.count(step).over(same_season))
+        .withColumn("seasonal", effect * real_share)
+        .withColumn("deviation", (excess - F.col("seasonal")) * F.col("weight"))
         .withColumn("previous_deviation", F.lag("deviation").over(in_order))
     )
+
+
+def _outlier_weight(distance: Column, usual: Column) -> Column:
+    return F.when(distance <= usual, 1.0).otherwise(F.try_divide(usual, distance) ** 2)

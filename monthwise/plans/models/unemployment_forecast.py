@@ -18,29 +18,36 @@ from monthwise.sources.tables import Source
 PREDICTORS = ["rate_gap_3m", "rate_gap_12m", "jobs_growth_3m", "jobs_breadth_3m", "market_6m"]
 RIDGE_PENALTY = 10.0
 MIN_TRAINING_MONTHS = 36
-BACKTEST_MONTHS = 120
 INTERVAL = 0.8
-# Single series can jump by any amount, so they are clipped before they are averaged.
-MAX_JOBS_GROWTH, MAX_RETURN = 0.05, 0.5
 
 
 def unemployment_forecast(
-    spark: SparkSession, source: Source, *, n_months: int = 12, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    n_months: int = 12,
+    as_of: date | None = None,
+    max_jobs_growth: float = 0.05,
+    max_return: float = 0.5,
 ) -> DataFrame:
     """The rate for each of the next months, with an 80% band and the model's track record.
 
     Each horizon has its own ridge regression of the rate's coming change on ``PREDICTORS``. It is
-    refitted at each of the last ten years' months on what was known then; ``backtest_error`` is the
-    mean absolute error of those forecasts, and ``naive_error`` that of expecting no change. Data
-    after ``as_of`` is ignored.
+    refitted at every earlier month that had three years to learn from, on what was known then;
+    ``backtest_error`` is the mean absolute error of those forecasts, and ``naive_error`` that of
+    expecting no change. With under three years in all, ``method`` is ``no_change``, not ``ridge``.
+
+    Data after ``as_of`` is ignored. A single series can jump by any amount, so its monthly change
+    enters the mean as at most ``max_jobs_growth`` or ``max_return``; infinity turns that off.
     """
     panel = Panel(spark, source, as_of and Period("0001-01-01", as_of))
     horizons = F.explode(F.sequence(F.lit(1), F.lit(n_months)))
-    examples = _with_predictors(labour_market_signals(panel).withColumn("horizon", horizons))
+    signals = labour_market_signals(panel, max_jobs_growth, max_return)
+    examples = _with_predictors(signals.withColumn("horizon", horizons))
     # A horizon's group is one row per calendar month, whatever the size of the tables.
     fits = examples.groupBy("horizon").applyInPandas(
         _walk_forward,
-        "origin date, horizon int, forecast double, margin double, "
+        "origin date, horizon int, method string, forecast double, margin double, "
         "n_backtests long, backtest_error double, naive_error double",
     )
 
@@ -51,6 +58,7 @@ def unemployment_forecast(
         "origin",
         shift_months("origin", F.col("horizon")).alias("ym"),
         "horizon",
+        "method",
         rate(F.col("forecast")).alias("forecast"),
         rate(F.col("forecast") - F.col("margin")).alias("low"),
         rate(F.col("forecast") + F.col("margin")).alias("high"),
@@ -60,7 +68,7 @@ def unemployment_forecast(
     )
 
 
-def labour_market_signals(panel: Panel) -> DataFrame:
+def labour_market_signals(panel: Panel, max_jobs_growth: float, max_return: float) -> DataFrame:
     """Per month with a rate: the mean growth and breadth of all sectors, and the mean return."""
 
     def clipped_mean(name: str, limit: float) -> Column:
@@ -71,11 +79,11 @@ def labour_market_signals(panel: Panel) -> DataFrame:
         period_return(employment, ["sector_code"], "ym", "employment_thousands", "growth")
         .groupBy("ym")
         .agg(
-            clipped_mean("growth", MAX_JOBS_GROWTH).alias("jobs_growth"),
+            clipped_mean("growth", max_jobs_growth).alias("jobs_growth"),
             share(F.col("growth") > 0).alias("jobs_breadth"),
         )
     )
-    market = per_month(panel.rows(EQUITIES), [], market=clipped_mean("monthly_return", MAX_RETURN))
+    market = per_month(panel.rows(EQUITIES), [], market=clipped_mean("monthly_return", max_return))
     return align_monthly(align_monthly(panel.rate_months(), jobs, "left"), market, "left")
 
 
@@ -102,19 +110,20 @@ def _walk_forward(examples: pd.DataFrame) -> pd.DataFrame:
     predictors = examples[PREDICTORS].ffill().fillna(0.0).to_numpy()
     change = rate.reindex(months + horizon).to_numpy() - rate.to_numpy()
     settled = ~np.isnan(change)
+    n_known = np.searchsorted(months[settled] + horizon, months, side="right")
+    can_fit = n_known >= MIN_TRAINING_MONTHS
 
     def predicted_change(at: int) -> float:
-        known = settled & (months + horizon <= months[at])
-        if known.sum() < MIN_TRAINING_MONTHS:
-            return 0.0
+        known = np.flatnonzero(settled)[: n_known[at]]
         return _ridge_prediction(predictors[known], change[known], predictors[at])
 
-    tested = np.flatnonzero(settled)[-BACKTEST_MONTHS:]
+    tested = np.flatnonzero(settled & can_fit)
     errors = pd.Series([abs(predicted_change(at) - change[at]) for at in tested], dtype=float)
     result = {
         "origin": examples.ym.iloc[-1],
         "horizon": horizon,
-        "forecast": rate.iloc[-1] + predicted_change(-1),
+        "method": "ridge" if can_fit[-1] else "no_change",
+        "forecast": rate.iloc[-1] + (predicted_change(-1) if can_fit[-1] else 0.0),
         "margin": errors.quantile(INTERVAL),
         "n_backtests": len(tested),
         "backtest_error": errors.mean(),

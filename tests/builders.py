@@ -1,7 +1,7 @@
 """Small tables for tests. All tickers, series, names and figures in the tests are made up."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from monthwise.schemas import Table
+from monthwise.schemas import ALL_TABLES, Table
 
 NOON = datetime(2024, 7, 1, 12)
 
@@ -34,6 +34,14 @@ def frame(spark: SparkSession, shape: Table | str, rows: Iterable[Sequence]) ->
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def source_of(
+    spark: SparkSession, tables: Mapping[Table, Iterable[Sequence]]
+) -> dict[str, DataFrame]:
+    """A job's source with the given rows, in which every other declared table is empty."""
+    declared = (table for table in ALL_TABLES if table.schema)
+    return {table.name: frame(spark, table, tables.get(table, [])) for table in declared}
+
+
 def land(folder: Path, table: Table, rows: Iterable[Sequence] | pa.Table) -> None:
     """Add one more file to a table's folder."""
     target = folder / f"{table.name}.parquet"
