@@ -2,7 +2,7 @@
 
 Profiles on the same side of every random hyperplane of a *band* get the same bucket (Charikar,
 2002). Bands get more planes as the table grows, which keeps buckets small, and more bands make up
-the recall.
+the recall. Buckets depend on the table alone, never on the cluster.
 """
 
 import math
@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shuffling a profile costs as much as a few thousand dot products, so buckets below the upper size
-# pay only while they are needed to occupy every core.
-BUCKET_SIZES = (256, 4096)
+# Shuffling a profile costs as much as a thousand dot products, so smaller buckets do not pay.
+BUCKET_SIZE = 1024
+# The fewest and the most planes in a band. A band's pattern is one signed 64-bit integer.
+PLANES = (8, 62)
 # Unrelated funds still share the market, and so fall on the same side more often than not.
 UNRELATED_CORRELATION = 0.5
 
@@ -33,8 +34,7 @@ class Bands:
     ) -> "Bands":
         """Bands in which two members correlated at ``threshold`` meet with chance ``recall``."""
         n_members, length = members.agg(F.count("*"), F.max(F.size("profile"))).first()
-        per_core = n_members // members.sparkSession.sparkContext.defaultParallelism
-        bucket_size = bucket_size or int(np.clip(per_core, *BUCKET_SIZES))
+        bucket_size = bucket_size or BUCKET_SIZE
         n_bands, n_planes = band_layout(n_members, threshold, recall, bucket_size)
         planes = np.random.default_rng(0).standard_normal((n_bands, length or 1, n_planes))
         # Most patterns are rare. Folding them spares a Python call for each, and loses no pair.
@@ -67,8 +67,9 @@ def band_layout(
         return 1 - math.acos(correlation) / math.pi
 
     thinning = math.log(max(n_members / bucket_size, 1))
-    n_planes = min(62, math.ceil(thinning / -math.log(same_side(UNRELATED_CORRELATION))))
+    needed = math.ceil(thinning / -math.log(same_side(UNRELATED_CORRELATION)))
+    n_planes = int(np.clip(needed, *PLANES)) if recall < 1 else 0
     found_in_band = same_side(threshold) ** n_planes
-    if recall >= 1 or found_in_band == 1:
-        return 1, 0
+    if found_in_band == 1:
+        return 1, n_planes
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_band)), n_planes

@@ -3,6 +3,7 @@
 A series over a fixed run of months becomes a *profile*: a centred vector of length one, so that a
 correlation is a dot product. Spark cuts the profiles into blocks of bounded size and brings two
 blocks together in a *tile*. A task multiplies the two and emits only the few pairs that matter.
+The exact searches cut their blocks from ``Cells``, and send a profile only to those within reach.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from monthwise.defaults import TIE_DECIMALS
 from monthwise.functions.binding import let
 from monthwise.functions.statistics import varies
+from monthwise.operators.cells import Cells
 from monthwise.operators.hyperplanes import Bands
 from monthwise.operators.series import top_per_group
 from monthwise.operators.skew import salted_join, spread
@@ -66,8 +68,9 @@ def top_matches(
 ) -> DataFrame:
     """``(seeker_key, target_key, corr, place)`` for each seeker's ``n`` best targets, exactly.
 
-    Every tile emits ``n`` rows per seeker, and the best of those are kept. Ties go to the lower
-    target key.
+    A seeker first meets the targets of its own cell, and then those of each cell that could still
+    match its ``n``-th best. Every tile emits ``n`` rows per seeker, and the best of those are kept.
+    Ties go to the lower target key.
     """
 
     def best_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -82,21 +85,42 @@ def top_matches(
         )
 
     seekers, targets = checkpointed(seekers), checkpointed(targets)
-    sizes = {"row": seekers.count(), "column": targets.count()}
-    block_size = block_size or _block_size(seekers, math.prod(sizes.values()), MAX_MATCH_BLOCK)
-    n_blocks = {axis: max(1, math.ceil(size / block_size)) for axis, size in sizes.items()}
-
-    def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = side.withColumn(own, _block_of(key, F.lit(n_blocks[own])))
-        copied = placed.withColumn(other, _every_block(F.lit(n_blocks[other])))
-        return spread(copied, "row", "column").groupBy("row", "column")
-
-    shortlist = (
-        tiled(seekers, seeker_key, "row", "column")
-        .cogroup(tiled(targets, target_key, "column", "row"))
-        .applyInArrow(best_in_tile, f"{seeker_key} string, {target_key} string, corr double")
+    n_seekers, n_targets = seekers.count(), targets.count()
+    block_size = block_size or _block_size(seekers, n_seekers * n_targets, MAX_MATCH_BLOCK)
+    cells = Cells.around(targets, math.ceil(n_targets / block_size))
+    own_cell = cells.in_reach(F.lit(1.0))[0]
+    targets = checkpointed(targets.withColumn("cell", own_cell))
+    schema = f"{seeker_key} string, {target_key} string, corr double"
+
+    def shortlist(visitors: DataFrame) -> DataFrame:
+        visitors = checkpointed(visitors.select(seeker_key, "profile", "cell"))
+        grid = _block_counts(visitors, ["cell"], block_size, "n_row").join(
+            _block_counts(targets, ["cell"], block_size, "n_column"), "cell"
+        )
+
+        def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+            copies = (
+                salted_join(side, grid, ["cell"], spread_by=[key])
+                .withColumn(own, _block_of(key, F.col(f"n_{own}")))
+                .withColumn(other, _every_block(F.col(f"n_{other}")))
+                .select(key, "profile", F.concat_ws(" ", "cell", "row", "column").alias("tile"))
+            )
+            return spread(copies, "tile").groupBy("tile")
+
+        left = tiled(visitors, seeker_key, "row", "column")
+        right = tiled(targets, target_key, "column", "row")
+        return left.cogroup(right).applyInArrow(best_in_tile, schema)
+
+    def best(matches: DataFrame) -> DataFrame:
+        return top_per_group(matches, [seeker_key], [F.desc("corr"), target_key], n)
+
+    at_home = checkpointed(best(shortlist(seekers.withColumn("cell", own_cell))))
+    to_match = at_home.where(F.col("place") == n).select(seeker_key, "corr")
+    in_reach = cells.in_reach(F.coalesce("corr", F.lit(-1.0)))
+    visits = seekers.join(to_match, seeker_key, "left").select(
+        seeker_key, "profile", F.posexplode_outer(in_reach).alias("visit", "cell")
     )
-    return top_per_group(shortlist, [seeker_key], [F.desc("corr"), target_key], n)
+    return best(at_home.drop("place").unionByName(shortlist(visits.where(F.col("visit") > 0))))
 
 
 def correlated_pairs(
@@ -129,8 +153,9 @@ def correlated_pairs(
         ends = {"a": left[key].take(rows), "b": right[key].take(columns)}
         return pa.table(ends | {"corr": corr[rows, columns]})
 
-    hashed, schema = bands.place(members), "a string, b string, corr double"
-    pairs = _over_tiles(hashed, ["band", "bucket"], key, block_size, new_pairs, schema)
+    bucket = ["band", "bucket"]
+    copies = _to_every_block(bands.place(members), bucket, key, block_size)
+    pairs = _over_tiles(copies, bucket, new_pairs, "a string, b string, corr double")
     return pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "corr")
 
 
@@ -163,11 +188,14 @@ def spanning_links(
     copies = salted_join(members, originals.withColumnRenamed(key, "b"), alike, spread_by=[key])
 
     block_size = block_size or _block_size(originals, originals.count() ** 2 // 2, MAX_LINK_BLOCK)
-    candidates, bucket = originals, [within]
     if recall < 1:
         bands = Bands.for_search(originals, threshold, recall, bucket_size)
-        candidates, bucket = bands.place(originals), [within, "band", "bucket"]
-    links = _over_tiles(candidates, bucket, key, block_size, links_in_tile, "a string, b string")
+        bucket = [within, "band", "bucket"]
+        placed = _to_every_block(bands.place(originals), bucket, key, block_size)
+    else:
+        bucket = [within]
+        placed = to_blocks_in_reach(originals, within, key, block_size, threshold)
+    links = _over_tiles(placed, bucket, links_in_tile, "a string, b string")
     return links.union(copies.select(key, "b")).where(F.col("a") != F.col("b"))
 
 
@@ -177,35 +205,70 @@ def as_matrix(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.reshape(len(block), -1) if len(block) else np.empty((0, 0))
 
 
-def _over_tiles(
-    members: DataFrame,
-    bucket: Sequence[str],
-    key: str,
-    block_size: int,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+def to_blocks_in_reach(
+    members: DataFrame, within: str, key: str, block_size: int, threshold: float
 ) -> DataFrame:
-    """Call ``compare`` on each pair of a bucket's blocks; a block meets itself as one object."""
-    crowded = (
-        members.groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
+    """Each member with its own ``block``, once per ``partner`` block that may hold a match."""
+    counts = checkpointed(_block_counts(members, [within], block_size, "n_cells"))
+    cells = Cells.around(members, counts.agg(F.max("n_cells")).first()[0] or 1)
+    placed = checkpointed(
+        salted_join(members, counts, [within], spread_by=[key])
+        .withColumn("cells", cells.in_reach(F.lit(float(threshold)), F.col("n_cells")))
+        .withColumn("cell", F.col("cells")[0])
+    )
+    # A crowded cell is cut into several blocks. There are too few cells for this map to grow.
+    parts = _block_counts(placed, [within, "cell"], block_size, "n").groupBy(within)
+    layout = parts.agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("parts"))
+
+    def n_parts(cell: str) -> Column:
+        return F.try_element_at("parts", F.col(cell))
+
+    def block(cell: str, part: Column) -> Column:
+        return F.shiftleft(F.col(cell).cast("long"), 32) + part
+
+    return (
+        salted_join(placed, layout, [within], spread_by=[key])
+        .withColumn("block", block("cell", _block_of(key, n_parts("cell"))))
+        .withColumn("other_cell", F.explode("cells"))
+        .withColumn("part", _every_block(n_parts("other_cell")))
+        .select(*members.columns, "block", block("other_cell", F.col("part")).alias("partner"))
     )
+
+
+def _to_every_block(
+    members: DataFrame, bucket: Sequence[str], key: str, block_size: int
+) -> DataFrame:
+    """Each member with its own ``block``, once per ``partner`` block of its bucket."""
+    crowded = _block_counts(members, bucket, block_size, "n_blocks").where(F.col("n_blocks") > 1)
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiles = (
+    return (
         salted_join(members, crowded, bucket, spread_by=[key], how="left")
         .withColumn("block", _block_of(key, n_blocks))
         .withColumn("partner", _every_block(n_blocks))
-        .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
     )
 
+
+def _block_counts(members: DataFrame, keys: Sequence[str], block_size: int, name: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).cast("int").alias(name))
+
+
+def _over_tiles(
+    copies: DataFrame,
+    bucket: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compare`` on each block and its partner; a block meets itself as one object."""
+    ends = ("block", "partner")
+    tiles = copies.withColumns({"row": F.least(*ends), "column": F.greatest(*ends)})
+
     def in_tile(tile: pa.Table) -> pa.Table:
         row, column = tile["row"][0], tile["column"][0]
         if row == column:
             return compare(tile, tile)
         left, right = (tile.filter(pc.equal(tile["block"], side)) for side in (row, column))
         if not (len(left) and len(right)):
-            # Hashing left a block empty. The result has no rows, but still needs its columns.
+            # One block sent nothing. The result has no rows, but still needs its columns.
             return compare(tile[:1], tile[:1])[:0]
         return compare(left, right)
 
