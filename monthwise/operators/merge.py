@@ -1,6 +1,8 @@
 """Upserts as pure functions of a target and a batch. ``Warehouse`` stores their results."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +51,18 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     return target.unionByName(batch.join(target, list(keys), "left_anti"), allowMissingColumns=True)
 
 
-def upserted_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the rows of ``upsert`` that have a key of the batch, in the target's full width."""
+def changed_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the rows that ``upsert`` would add or alter, in the target's full width.
+
+    A null equals a null, so a batch that was applied before changes nothing.
+    """
     updated = _updated_columns(target, batch, keys)
-    if set(batch.columns) != set(target.columns):
-        batch = batch.join(target.drop(*updated), list(keys), "left")
-    return batch.select(target.columns)
+    stored = F.col("_stored")
+    paired = batch.join(target.select(*keys, F.struct("*").alias("_stored")), list(keys), "left")
+    differences = (~F.col(name).eqNullSafe(stored[name]) for name in updated)
+    return paired.where(reduce(or_, differences, stored.isNull())).select(
+        *(name if name in batch.columns else stored[name].alias(name) for name in target.columns)
+    )
 
 
 def _updated_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -23,6 +23,7 @@ from monthwise.operators.series import per_month, period_return
 from monthwise.operators.skew import salted_join
 from monthwise.schemas import EQUITIES, ETF_SECTORS, ETF_UNIVERSE, HEADLINE, SECTORS, MonthlyTable
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
+from monthwise.sources.warehouse import Warehouse
 
 SectorFigure = Literal["employment_thousands", "growth"]
 
@@ -34,6 +35,12 @@ class Period(NamedTuple):
     end: date | str | None
     bounds: Bounds = "exact"
 
+    def years(self) -> range:
+        """The calendar years that it touches."""
+        if self.start is None or self.end is None:
+            return range(0)
+        return range(int(str(self.start)[:4]), int(str(self.end)[:4]) + 1)
+
 
 NO_PERIOD = Period(None, None)
 
@@ -141,7 +148,9 @@ class Panel:
     ):
         self.period, self._benchmark, self._funds = period, benchmark, funds
         # Opening a table lists its files, so each is opened once.
-        self._read = cache(partial(read_table, spark, source))
+        self._read = self._read_period = cache(partial(read_table, spark, source))
+        if isinstance(source, Warehouse) and period is not None:
+            self._read_period = cache(partial(source.read, years=period.years()))
 
     @cached_property
     def benchmark(self) -> str:
@@ -151,8 +160,9 @@ class Panel:
 
     def rows(self, table: MonthlyTable) -> DataFrame:
         """A table's stored rows in the period."""
-        stored = self._read(table)
-        return stored if self.period is None else filter_period(stored, *self.period)
+        if self.period is None:
+            return self._read(table)
+        return filter_period(self._read_period(table), *self.period)
 
     def rate_months(self) -> DataFrame:
         """The ``monthly_rate``."""

@@ -2,11 +2,12 @@
 
 Parquet has no transactions, so nothing is rewritten in place. Each upsert commits a new version::
 
-    <root>/equities_monthly/00000001-snapshot/   the whole table
-    <root>/equities_monthly/00000002-changes/    only the rows of one upsert
+    <root>/equities_monthly/00000001-snapshot/year=2024/   the whole table, by year and series
+    <root>/equities_monthly/00000002-changes/year=2024/    only the rows that one upsert changed
 
-A small batch therefore costs a small write. After a few of them, the next upsert writes a fresh
-snapshot, which keeps reads cheap. A table must have one writer at a time.
+Loading all history again therefore writes only what was revised, and nothing if nothing was. After
+a few changes, the next upsert writes a fresh snapshot, which keeps reads cheap. A table must have
+one writer at a time.
 """
 
 import logging
@@ -14,12 +15,12 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.operators.merge import check_keys, upsert, upserted_rows
+from monthwise.operators.merge import changed_rows, check_keys, upsert
 from monthwise.operators.reshape import stack, union_all
-from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, Table
+from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, MonthlyTable, Table
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.filesystem import ensure_folder
 from monthwise.sources.tables import Source, empty_table, has_table, read_table
@@ -52,9 +53,13 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(ALL_TABLES)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now. Later upserts do not change the frame."""
-        return self._assemble(table, self._live_commits(table))
+    def read(self, table: Table, years: range | None = None) -> DataFrame:
+        """The table as of now. Later upserts do not change the frame.
+
+        With ``years``, only those are read of a monthly table, and no file of another is opened.
+        """
+        rows = self._assemble(table, self._live_commits(table), years)
+        return rows if years is None else rows.where(in_range(F.year("period_date"), years))
 
     def read_stacked(self) -> DataFrame:
         """The three monthly tables as of now, in one layout."""
@@ -63,13 +68,13 @@ class Warehouse(Mapping[str, DataFrame]):
     def upsert(self, table: Table, batch: DataFrame) -> int:
         """Commit a batch of all or some columns, and return its number of rows.
 
-        Null or repeated keys raise ``BadKeysError`` before anything is written, and an empty
-        batch commits nothing.
+        Null or repeated keys raise ``BadKeysError`` before anything is written, and a batch that
+        changes no row commits nothing.
         """
         with cached(batch):
             n_rows = check_keys(batch, table.keys)
             if n_rows:
-                self._apply(table, _laid_out(batch, table))
+                self._apply(table, batch)
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
@@ -92,18 +97,31 @@ class Warehouse(Mapping[str, DataFrame]):
     def _apply(self, table: Table, batch: DataFrame) -> None:
         commits = self._live_commits(table)
         current = self._assemble(table, commits)
-        if 0 < len(commits) <= CHANGES_PER_SNAPSHOT:
-            self._commit(table, upserted_rows(current, batch, table.keys), "changes")
-        else:
+        if not commits:
             self._commit(table, upsert(current, batch, table.keys), "snapshot")
+            return
+        with cached(changed_rows(current, batch, table.keys)) as changed:
+            if not changed.count():
+                return
+            if len(commits) <= CHANGES_PER_SNAPSHOT:
+                self._commit(table, changed, "changes")
+            else:
+                self._commit(table, upsert(current, changed, table.keys), "snapshot")
+
+    def _assemble(self, table: Table, commits: list[str], years: range | None = None) -> DataFrame:
+        def scan(path: str) -> DataFrame:
+            if not _has_year_folders(table):
+                return self.spark.read.schema(table.schema).parquet(path)
+            rows = self.spark.read.schema(f"{table.schema.toDDL()}, year int").parquet(path)
+            return (rows if years is None else rows.where(in_range(rows.year, years))).drop("year")
 
-    def _assemble(self, table: Table, commits: list[str]) -> DataFrame:
         if not commits:
             return self._seeded(table)
-        snapshot, *changes = map(self.spark.read.schema(table.schema).parquet, commits)
+        snapshot, *changes = map(scan, commits)
         if not changes:
             return snapshot
-        return upsert(snapshot, _newest_rows(changes, table), table.keys)
+        untouched = snapshot.join(union_all(changes), list(table.keys), "left_anti")
+        return untouched.select(snapshot.columns).unionByName(_newest_rows(changes, table))
 
     def _seeded(self, table: Table) -> DataFrame:
         """A table before its first commit. Feeds and lists must exist; others may start empty."""
@@ -126,15 +144,25 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _commit(self, table: Table, rows: DataFrame, kind: str) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
-        write_version(self.spark, typed.write.format("parquet"), self._folder(table), kind)
+        if _has_year_folders(table):
+            dated = typed.withColumn("year", F.year("period_date"))
+            ranged = dated.repartitionByRange("year", table.series)
+            writer = ranged.sortWithinPartitions("year", *table.keys).write.partitionBy("year")
+        else:
+            writer = typed.hint("rebalance", *table.keys).sortWithinPartitions(*table.keys).write
+        write_version(self.spark, writer.format("parquet"), self._folder(table), kind)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
 
-def _laid_out(batch: DataFrame, table: Table) -> DataFrame:
-    """A batch in pieces of a good file size, each in key order so that readers can skip series."""
-    return batch.hint("rebalance", *table.keys).sortWithinPartitions(*table.keys)
+def in_range(year: Column, years: range) -> Column:
+    """Whether a year is one of some consecutive ``years``."""
+    return (year >= years.start) & (year < years.stop)
+
+
+def _has_year_folders(table: Table) -> bool:
+    return isinstance(table, MonthlyTable) and table.series is not None
 
 
 def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:

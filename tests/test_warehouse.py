@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from monthwise.errors import BadKeysError, StoreError
 from monthwise.operators.merge import insert_if_absent, upsert
+from monthwise.plans.panel import Panel, Period
 from monthwise.schemas import EQUITIES, LONG, TEXT, Table, columns
 from monthwise.sources import warehouse as warehouse_module
 from monthwise.sources.database import embedded_database
@@ -87,6 +88,29 @@ def test_a_small_batch_writes_only_its_own_rows(spark, warehouse):
     assert tuples(before) == STORED
 
 
+def test_only_rows_that_differ_are_committed_and_nulls_are_equal(spark, warehouse):
+    batch = frame(spark, NOTES, [*STORED, (3, None, None)])
+    for _ in range(2):
+        assert warehouse.upsert(NOTES, batch) == 3
+    assert commits(warehouse) == ["00000001-snapshot", "00000002-changes"]
+    assert tuples(
+        spark.read.parquet(f"{warehouse.root}/notes/00000002-changes")
+    ) == [(3, None, None)]
+
+
+def test_a_read_of_some_dates_opens_only_their_years(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for close in (1.0, 2.0):
+        rows = [(f"{year}-06-30", "AAA", close, None) for year in (2019, 2020, 2021)]
+        warehouse.upsert(EQUITIES, frame(spark, EQUITIES, rows))
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "year=2020"]
+    assert len(others) == 4
+    for file in others:
+        file.write_text("deliberately corrupted, so that opening it would fail")
+    in_2020 = Panel(spark, warehouse, Period("2020-01-01", "2020-12-31")).rows(EQUITIES)
+    assert tuples(in_2020) == [("2020-06-30", "AAA", 2.0, None)]
+
+
 def test_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "CHANGES_PER_SNAPSHOT", 2)
     for version in range(3):
