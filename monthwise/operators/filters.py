@@ -1,6 +1,6 @@
 """Row filters whose predicates reach the scan."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Literal
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.months import month_key, shift_months
+from monthwise.operators.skew import salted_join
 
 Bounds = Literal["exact", "whole_months", "month_starts"]
 SeriesList = DataFrame | Collection[str] | None
@@ -44,10 +45,18 @@ def filter_period(
     return rows.where(within(day, start, end, bounds))
 
 
-def filter_series(rows: DataFrame, key: str, wanted: SeriesList) -> DataFrame:
-    """The rows of the ``wanted`` series: a list, a table with the column ``key``, or all."""
+def filter_series(
+    rows: DataFrame, key: str, wanted: SeriesList, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of the ``wanted`` series: a list, a table with the column ``key``, or all.
+
+    In a raw feed no calendar bounds a series, so name columns to ``spread_by``.
+    """
     if wanted is None:
         return rows
+    if isinstance(wanted, DataFrame) and spread_by:
+        kept = salted_join(rows, wanted.select(key), [key], spread_by, "left_semi")
+        return kept.select(rows.columns)
     if isinstance(wanted, DataFrame):
         return rows.join(wanted.select(key), key, "left_semi").select(rows.columns)
     return rows.where(F.col(key).isin([wanted] if isinstance(wanted, str) else list(wanted)))

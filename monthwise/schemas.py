@@ -1,8 +1,9 @@
 """Declared shapes of the landed feeds, the three monthly tables and the lists beside them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 DATE = DateType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampNTZType()
@@ -71,6 +73,7 @@ SERIES_RESPONSES = Table(
     ("response_id",),
     documents=True,
 )
+SERIES_ARCHIVE = replace(SERIES_RESPONSES, name="series_archive")
 CSV_FILES = Table(
     "csv_files",
     columns(file_id=LONG, file_name=TEXT, written_at=TIME, file_text=TEXT),
@@ -120,6 +123,7 @@ ALL_TABLES = (
     DAILY_PRICES,
     PRICE_PANELS,
     SERIES_RESPONSES,
+    SERIES_ARCHIVE,
     CSV_FILES,
     *MONTHLY_TABLES,
     SECTOR_LABELS,

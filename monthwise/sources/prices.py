@@ -1,5 +1,6 @@
 """Daily price downloads."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,19 @@ from monthwise.operators.deliveries import latest_delivery, resample_month_end
 from monthwise.operators.filters import SeriesList, filter_series
 from monthwise.operators.reshape import unpivot_panel
 
+log = logging.getLogger(__name__)
+
 
 def is_priced() -> Column:
     """Whether a quote has a usable close. Zero and negative closes are usable."""
     return is_finite(F.col("close_price"))
 
 
+def before_run_date(run_date: date | str | None) -> Column:
+    """Whether a quote's day has ended by ``run_date``, which defaults to today."""
+    return F.col("trade_date") < F.lit(run_date or date.today()).cast("date")
+
+
 def select_quotes(
     quotes: DataFrame,
     start: date | str = FIRST_TRADE_DATE,
@@ -24,9 +32,19 @@ def select_quotes(
     tickers: SeriesList = None,
 ) -> DataFrame:
     """The quotes from ``start`` up to, not including, ``run_date``, which defaults to today."""
-    day = F.col("trade_date")
-    first, beyond = F.lit(start).cast("date"), F.lit(run_date or date.today()).cast("date")
-    return filter_series(quotes.where((day >= first) & (day < beyond)), "ticker", tickers)
+    begun = F.col("trade_date") >= F.lit(start).cast("date")
+    dated = quotes.where(begun & before_run_date(run_date))
+    return filter_series(dated, "ticker", tickers, spread_by=["download_id", "trade_date"])
+
+
+def quotes_not_due(
+    quotes: DataFrame, run_date: date | str | None = None, tickers: SeriesList = None
+) -> int:
+    """How many quotes a run leaves to a later one. Parquet skips the row groups of earlier days."""
+    later = quotes.where(~before_run_date(run_date))
+    n_quotes = filter_series(later, "ticker", tickers, ["download_id", "trade_date"]).count()
+    log.info("%d quotes are dated on or after the run date, and were left out", n_quotes)
+    return n_quotes
 
 
 def panel_quotes(panel: DataFrame, ticker: str | None = None) -> DataFrame:

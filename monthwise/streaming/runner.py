@@ -1,13 +1,18 @@
 """Running streams until they have caught up with the landed files."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthwise.scratch import staged
+from monthwise.scratch import cached
 from monthwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 
 def on_new_rows(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Pass each batch of a stateless stream to ``apply``, which must be safe to repeat."""
@@ -21,10 +26,14 @@ def on_new_rows(stream: DataFrame, apply: Callable[[DataFrame], object]) -> Data
 def on_changed_keys(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Pass the keys that each batch changes in an aggregated stream to ``apply``.
 
-    They are staged first. Every action on the batch itself would update the state store again.
+    They are cached first. Every action on the batch itself would update the state store again.
     """
-    spark = stream.sparkSession
-    return on_new_rows(stream, lambda batch: apply(staged(spark, batch))).outputMode("update")
+
+    def process(batch: DataFrame) -> None:
+        with cached(batch, eager=True):
+            apply(batch)
+
+    return on_new_rows(stream, process).outputMode("update")
 
 
 def appended_to(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -34,6 +43,11 @@ def appended_to(stream: DataFrame, path: str) -> DataStreamWriter:
 
 def catch_up(warehouse: Warehouse, **writers: DataStreamWriter) -> None:
     """Run the named streams side by side until all landed input is processed."""
+    if "HDFSBacked" in warehouse.spark.conf.get(STATE_STORE_SETTING):
+        log.warning(
+            "stream state grows with every key and is on the heap: set %s to RocksDB",
+            STATE_STORE_SETTING,
+        )
     running = []
     try:
         for name, writer in writers.items():

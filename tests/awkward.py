@@ -46,6 +46,7 @@ def write_awkward_tables(folder: Path) -> None:
         schemas.DAILY_PRICES: _quotes(random),
         schemas.PRICE_PANELS: arrow_table(PANEL, _panels()),
         schemas.SERIES_RESPONSES: _responses(),
+        schemas.SERIES_ARCHIVE: [],
         schemas.CSV_FILES: _files(),
     }
     for table, rows in tables.items():

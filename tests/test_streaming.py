@@ -1,5 +1,6 @@
 """Streams end as their statements say, whatever the order, the batches and the stops."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from monthwise.catalog import JOBS
+from monthwise.plans.etl.refresh import nightly_refresh
 from monthwise.schemas import (
     CSV_FILES,
     DAILY_PRICES,
@@ -21,6 +23,7 @@ from monthwise.sources.warehouse import Warehouse
 from monthwise.streaming import sql
 from monthwise.streaming.latest import LABOUR_DELTAS, MONTH_TO_DATE
 from monthwise.streaming.monitoring import RESPONSE_HEALTH
+from monthwise.streaming.runner import STATE_STORE_SETTING, catch_up
 from monthwise.streaming.tables import (
     REJECTED_FILES,
     REJECTED_RESPONSES,
@@ -94,6 +97,41 @@ def test_a_revised_price_corrects_the_next_return_and_a_late_download_does_not(s
     assert tuples(set_aside, "response_id", "problem") == [(1, "failed")]
 
 
+def test_held_quotes_are_applied_when_the_run_date_passes_them(spark, tmp_path, stop_once_at):
+    landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
+
+    def deliver(download, closes):
+        land(
+            landing,
+            DAILY_PRICES,
+            [(download, NOON, day, "AAA", None, closes[day], None) for day in closes],
+        )
+
+    def run(run_date):
+        tables = stream_refresh_tables(spark, landing, warehouse_dir=warehouse, run_date=run_date)
+        assert_same_rows(tables, nightly_refresh(spark, landing, run_date=run_date))
+        return [close for _, close in tuples(tables, "period_date", "measure")]
+
+    for table in (SECTOR_LABELS, SERIES_RESPONSES):
+        land(landing, table, [])
+    deliver(5, {"2025-06-16": 10.0, "2025-06-30": 20.0, "2025-07-31": 30.0})
+    assert run(date(2025, 6, 17)) == [10]
+    stop_once_at(EQUITIES)
+    with pytest.raises(InterruptedError):
+        run(date(2025, 9, 1))
+    assert run(date(2025, 9, 1)) == [20, 30]
+    deliver(4, {"2025-06-27": 99.0, "2025-07-31": 99.0})
+    assert run(date(2025, 9, 2)) == [20, 30]
+
+
+def test_state_on_the_heap_is_warned_of(spark, caplog):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_SETTING)
+    for own in (spark, session):
+        catch_up(Warehouse(own))
+    assert caplog.text.count("on the heap") == 1
+
+
 def test_rejected_files_are_set_aside_and_a_rerun_writes_nothing(spark, awkward_dir, tmp_path):
     stream_load_files(spark, awkward_dir, warehouse_dir=tmp_path)
     set_aside = Warehouse(spark, tmp_path).read(REJECTED_FILES)
