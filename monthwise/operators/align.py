@@ -49,3 +49,10 @@ def pack_timeline(
 def value_in(timeline: str, month: Column) -> Column:
     """A packed timeline's value for a ``month_number``; null if it has none."""
     return F.get(F.col(timeline)["slots"], month - F.col(timeline)["first_month"])
+
+
+def last_value_by(timeline: str, month: Column) -> Column:
+    """A packed timeline's latest value up to a ``month_number``; null if it has none by then."""
+    n_slots = F.greatest(month - F.col(timeline)["first_month"] + 1, F.lit(0))
+    so_far = F.array_compact(F.slice(F.col(timeline)["slots"], 1, n_slots))
+    return F.coalesce(value_in(timeline, month), F.try_element_at(so_far, F.lit(-1)))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.operators.deliveries import latest_delivery
 from monthwise.operators.series import per_month
 from monthwise.operators.skew import crowded_keys, with_neighbours
 from monthwise.schemas import DAILY_PRICES
-from monthwise.sources.prices import daily_closes, is_priced
+from monthwise.sources.prices import is_priced
 from monthwise.sources.tables import Source, read_table
 
 # 2^14 registers give a standard error of 0.8%, and small counts come out almost exact.
@@ -14,21 +15,30 @@ SKETCH_PRECISION = 14
 
 
 def download_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Per download, its rows read, dropped for lack of a price, superseded, and still current.
+    """Per download, its rows read, unpriced, superseded, repeated and still current.
 
-    A download without current rows no longer affects any result and can go to cold storage.
+    A row is superseded if a later download prices its ticker and day. Of a download's own rows for
+    a day that it still holds, one is current and the rest are repeated. A download without current
+    rows no longer affects any result and can go to cold storage.
     """
     quotes = read_table(spark, source, DAILY_PRICES)
     read = quotes.groupBy("download_id").agg(
         F.count("*").alias("rows_read"), F.count_if(is_priced()).alias("priced")
     )
-    winners = daily_closes(quotes).groupBy("download_id").agg(F.count("*").alias("winners"))
-    current = F.zeroifnull("winners")
+    day = ["ticker", "trade_date"]
+    copies = quotes.where(is_priced()).groupBy(*day, "download_id").count()
+    winners = (
+        latest_delivery(copies, day, "download_id", "count")
+        .groupBy("download_id")
+        .agg(F.count("*").alias("days_held"), F.sum("count").alias("rows_held"))
+    )
+    current, held = F.zeroifnull("days_held"), F.zeroifnull("rows_held")
     return read.join(winners, "download_id", "left").select(
         "download_id",
         "rows_read",
         (F.col("rows_read") - F.col("priced")).alias("rows_unpriced"),
-        (F.col("priced") - current).alias("rows_superseded"),
+        (F.col("priced") - held).alias("rows_superseded"),
+        (held - current).alias("rows_repeated"),
         current.alias("rows_current"),
     )
 

@@ -2,7 +2,6 @@
 
 from monthwise.plans.sql import (
     ALL_MONTHS,
-    CLOSES,
     COMMON_WINDOW,
     CSV_LINES,
     OBSERVATIONS,
@@ -204,15 +203,18 @@ SELECT series_id, count(*) AS n_months, count(*) FILTER (obs_value <> released)
        max(abs(obs_value - released)) AS max_abs_revision
 FROM current_values JOIN first_releases USING (series_id, period_date) GROUP BY ALL"""
 
-DOWNLOAD_AUDIT = f"""
-WITH {CLOSES}
-SELECT download_id, count(*) AS rows_read,
-       count(*) - count(*) FILTER (isfinite(close_price)) AS rows_unpriced,
-       rows_read - rows_unpriced - coalesce(max(n), 0) AS rows_superseded,
-       coalesce(max(n), 0) AS rows_current
-FROM daily_prices
-LEFT JOIN (SELECT download_id, count(*) AS n FROM closes GROUP BY ALL) USING (download_id)
-GROUP BY download_id"""
+DOWNLOAD_AUDIT = """
+WITH quotes AS (
+    SELECT *, coalesce(isfinite(close_price), false) AS priced,
+           max(download_id) FILTER (priced) OVER (PARTITION BY ticker, trade_date) AS latest
+    FROM daily_prices)
+SELECT download_id, count(*) AS rows_read, count(*) FILTER (NOT priced) AS rows_unpriced,
+       count(*) FILTER (priced AND download_id < latest) AS rows_superseded,
+       rows_read - rows_unpriced - rows_superseded
+           - count(DISTINCT (ticker, trade_date)) FILTER (priced AND download_id = latest)
+           AS rows_repeated,
+       rows_read - rows_unpriced - rows_superseded - rows_repeated AS rows_current
+FROM quotes GROUP BY download_id"""
 
 SECTOR_NAME_HISTORY = """
 WITH islands AS (

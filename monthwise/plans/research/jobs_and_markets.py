@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from monthwise.defaults import MIN_JOBS_PAIRS
 from monthwise.functions.months import month_number, shift_months
 from monthwise.functions.statistics import rolling_pearson, share
-from monthwise.operators.align import value_in
+from monthwise.operators.align import last_value_by, value_in
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import in_time_order
 from monthwise.plans.dashboard.correlations import jobs_corr
@@ -100,19 +100,25 @@ def jobs_rotation_backtest(
     """Per month, the mean return of funds whose sector was hiring, against that of all others.
 
     A month's employment is published early in the next, so the first whole month that can be traded
-    on it is ``publication_lag`` later. A lasting positive ``spread`` means that the signal pays.
+    on it is ``publication_lag`` later. The signal is the last growth known by then, however old.
+    ``n_no_signal`` counts the funds without one. A lasting positive ``spread`` means that it pays.
+
+    The stored figures have since been revised, so the test knows more than a trader could have.
+    ``release_day_reaction`` works on the figures as they were first published.
     """
     panel = Panel(spark, source)
-    hiring = value_in("timeline", month_number("ym") - publication_lag) > 0
+    known = last_value_by("timeline", month_number("ym") - publication_lag)
     returns = panel.with_sector_timeline(monthly_returns(panel.rows(EQUITIES)), "growth")
+    hiring = F.col("hiring")
     return (
-        returns.where(hiring.isNotNull())
+        returns.withColumn("hiring", known > 0)
         .groupBy("ym")
         .agg(
             F.count_if(hiring).alias("n_hiring"),
             F.avg(F.when(hiring, F.col("monthly_return"))).alias("hiring_return"),
             F.count_if(~hiring).alias("n_other"),
             F.avg(F.when(~hiring, F.col("monthly_return"))).alias("other_return"),
+            F.count_if(hiring.isNull()).alias("n_no_signal"),
         )
         .withColumn("spread", F.col("hiring_return") - F.col("other_return"))
     )

@@ -199,6 +199,8 @@ SELECT returns.ym, count(*) FILTER (growth > 0) AS n_hiring,
        avg(monthly_return) FILTER (growth > 0) AS hiring_return,
        count(*) FILTER (growth <= 0) AS n_other,
        avg(monthly_return) FILTER (growth <= 0) AS other_return,
-       hiring_return - other_return AS spread
-FROM funds JOIN returns USING (ticker) JOIN jobs USING (sector_name)
-WHERE jobs.ym = returns.ym - INTERVAL 2 MONTH AND growth IS NOT NULL GROUP BY returns.ym"""
+       count(*) FILTER (growth IS NULL) AS n_no_signal, hiring_return - other_return AS spread
+FROM funds JOIN returns USING (ticker)
+ASOF LEFT JOIN (FROM jobs WHERE growth IS NOT NULL) known
+    ON known.sector_name = funds.sector_name AND returns.ym - INTERVAL 2 MONTH >= known.ym
+GROUP BY returns.ym"""

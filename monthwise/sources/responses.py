@@ -1,10 +1,12 @@
 """Answers of the labour statistics service: JSON bodies that nest observations in series."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from monthwise.defaults import FIRST_LABOUR_YEAR
 from monthwise.errors import FailedResponsesError
@@ -23,6 +25,7 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def series_json_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -131,20 +134,23 @@ def _whole_object(text: Column, schema: str) -> Column:
     """The text as a struct if it is exactly one JSON object that fits ``schema``, else null.
 
     On its own, ``from_json`` returns the fields before a cut and ignores whatever follows the
-    first value. Inside an envelope, both faults keep the parser from reaching the closing mark.
+    first value. So the text is listed before a seal, and must be the only other entry. The list
+    and the seal have a name that no body can know, so a body that ends the list loses the seal.
     """
+    own = StructType.fromDDL(schema)
+    sealed = StructType([*own, StructField(_SEAL, BooleanType())])
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{schema}>, closed boolean, malformed string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        StructType().add(_SEAL, ArrayType(sealed)).add("malformed", "string"),
         STRICT_JSON,
     )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["content"]) == 1),
-            F.get(parsed["content"], 0),
-        ),
-    )
+
+    def content(parsed: Column) -> Column:
+        first, second = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        is_whole = parsed["malformed"].isNull() & first.isNotNull() & second[_SEAL]
+        return F.when(is_whole, F.struct(*(first[name].alias(name) for name in own.names)))
+
+    return let(envelope, content)
 
 
 def _level_by_level(body: Column) -> Column:
