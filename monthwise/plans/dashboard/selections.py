@@ -2,25 +2,28 @@
 
 Many viewers choose alike, so figures are computed once per distinct *request* (fund and window),
 and those of the rate and the benchmark once per distinct window. The default fund, the default
-sector and the default window are all hot keys, so every join on them is salted.
+sector and the default window are all hot keys, so every join on them is salted. A request receives
+its fund's and its sector's history as two arrays, and finds its figures inside its own row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.defaults import MIN_JOBS_PAIRS, MOMENTUM_HORIZONS
+from monthwise.functions.binding import computed_once
+from monthwise.functions.histories import changes, compounded_last, months_within, pearson_by_key
 from monthwise.functions.months import month_key
-from monthwise.functions.statistics import relative_change
+from monthwise.operators.filters import filter_series
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import (
     deltas_of,
     history_of,
-    in_time_order,
     momentum_figures,
     per_month,
     with_recency,
 )
 from monthwise.operators.skew import salted_join, spread
-from monthwise.plans.dashboard.correlations import jobs_corr, snapshot_figures, three_way_rows
+from monthwise.plans.dashboard.correlations import snapshot_figures, three_way_rows
 from monthwise.plans.dashboard.kpis import FUND_FIGURES, MARKET_FIGURES, RATE_FIGURES
 from monthwise.plans.panel import Panel
 from monthwise.schemas import EQUITIES, HEADLINE, SECTORS, SELECTIONS
@@ -38,7 +41,7 @@ def window_availability(spark: SparkSession, source: Source) -> DataFrame:
     ``selection_kpis`` has a row for the selection.
     """
     panel, selections = Panel(spark, source), read_table(spark, source, SELECTIONS)
-    has_rate, has_sector = F.isnotnull("unemployment_rate"), F.isnotnull("employment_thousands")
+    has_rate = F.isnotnull("unemployment_rate")
     market = (
         _market_months(panel, selections)
         .groupBy(*WINDOW)
@@ -48,14 +51,11 @@ def window_availability(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(has_rate & F.col("has_benchmark")).alias("rate_chart_months"),
         )
     )
-    own = (
-        _request_months(panel, _requests(panel, selections))
-        .groupBy(*REQUEST)
-        .agg(
-            F.count_if("has_fund").alias("fund_months"),
-            F.count_if(has_sector).alias("sector_months"),
-            F.count_if(has_sector & F.col("has_fund")).alias("sector_chart_months"),
-        )
+    own = _request_months(panel, selections).select(
+        *REQUEST,
+        F.size("fund").cast("long").alias("fund_months"),
+        F.size("sector").cast("long").alias("sector_months"),
+        F.size(F.array_intersect("fund.ym", "sector.ym")).cast("long").alias("sector_chart_months"),
     )
     has_prices = F.col("benchmark_months") + F.col("fund_months") > 0
     counts = _answer(selections, own, market).fillna(0)
@@ -88,21 +88,15 @@ def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
         .select("*", *deltas_of(F.col("rates")))
         .withColumnsRenamed(RATE_FIGURES)
     )
-    employment = F.col("employment_thousands")
-    earlier = in_time_order(REQUEST, "ym").rowsBetween(Window.unboundedPreceding, -1)
-    growth = relative_change(employment, F.last(employment, ignorenulls=True).over(earlier))
-    requests = _requests(panel, selections)
-    months = _request_months(panel, requests).withColumn("growth", growth)
-    own = (
-        with_recency(months, REQUEST, "ym", "monthly_return")
-        .groupBy(*REQUEST)
-        .agg(
-            F.bool_or("has_fund").alias("has_fund"),
-            *momentum_figures("monthly_return", "etf"),
-            jobs_corr(),
-        )
+    returns = F.col("fund.mean")
+    growth = changes(F.col("sector"))
+    per_request = _request_months(panel, selections).select(
+        *REQUEST,
+        "sector_name",
+        (F.size("fund") > 0).alias("has_fund"),
+        *(compounded_last(returns, n).alias(f"etf_{n}m") for n in MOMENTUM_HORIZONS),
+        pearson_by_key(F.map_from_entries("fund"), growth, MIN_JOBS_PAIRS).alias("jobs_corr"),
     )
-    per_request = requests.join(own, REQUEST, "left")
     return (
         _answer(selections, per_request, market)
         .where(F.isnotnull("rate_latest") & (F.col("has_fund") | F.col("has_benchmark")))
@@ -123,41 +117,34 @@ def selection_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return answered.select("selection_id", "ticker", "corr_spx_unemp", "corr_etf_unemp")
 
 
-def _requests(panel: Panel, selections: DataFrame) -> DataFrame:
-    """The distinct requests, with their fund's sector."""
-    requests = selections.select(REQUEST).distinct()
-    sectors = panel.with_sector_name(selections.select("ticker").distinct())
-    return checkpointed(salted_join(requests, sectors, ["ticker"], spread_by=WINDOW))
-
-
 def _rows_in_window(requests: DataFrame, rows: DataFrame, key: str, day: Column) -> DataFrame:
     """Each request with the rows of its series that lie in its window."""
     joined = salted_join(requests, rows, [key], spread_by=REQUEST)
     return joined.where(day.between(F.col("start_date"), F.col("end_date")))
 
 
-def _request_months(panel: Panel, requests: DataFrame) -> DataFrame:
-    """Per request and month: ``has_fund``, ``monthly_return`` and ``employment_thousands``."""
-    day = F.col("period_date")
-    # A window may begin or end in mid-month, so a name's rows are added up per day, not per month.
-    sector_days = (
-        panel.rows(SECTORS)
-        .groupBy("sector_name", "period_date")
-        .agg(F.sum("employment_thousands").alias("total"), F.count("*").alias("n_codes"))
+def _request_months(panel: Panel, selections: DataFrame) -> DataFrame:
+    """Each distinct request, with the ``months_within`` it of its ``fund`` and its ``sector``."""
+    tickers = checkpointed(panel.with_sector_name(selections.select("ticker").distinct()))
+    prices = filter_series(panel.rows(EQUITIES), "ticker", tickers).repartition("ticker")
+    # A window may begin or end in mid-month, so rows are added up per day, not per month.
+    funds = _packed_days(prices, "ticker", "monthly_return", "fund")
+    sectors = _packed_days(panel.rows(SECTORS), "sector_name", "employment_thousands", "sector")
+    with_sector = salted_join(tickers, sectors, ["sector_name"], ["ticker"], "left")
+    histories = with_sector.join(funds, "ticker", "left")
+    requests = salted_join(selections.select(REQUEST).distinct(), histories, ["ticker"], WINDOW)
+    for name in ("fund", "sector"):
+        months = months_within(F.col(name), *map(F.col, WINDOW))
+        requests = requests.withColumn(name, computed_once(months))
+    return requests
+
+
+def _packed_days(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    days = rows.groupBy(key, F.col("period_date").alias("day")).agg(
+        F.zeroifnull(F.sum(value)).alias("total"), F.count(value).alias("n")
     )
-    prices = panel.rows(EQUITIES).drop("adj_close").withColumn("is_fund", F.lit(True))
-    rows = union_all(
-        [
-            _rows_in_window(requests, prices, "ticker", day),
-            _rows_in_window(requests, sector_days, "sector_name", day),
-        ]
-    )
-    return per_month(
-        spread(rows, *REQUEST),
-        REQUEST,
-        has_fund=F.count("is_fund") > 0,
-        monthly_return=F.avg("monthly_return"),
-        employment_thousands=F.sum("total") / F.sum("n_codes"),
+    return days.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("day", "total", "n"))).alias(name)
     )
 
 

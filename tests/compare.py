@@ -49,6 +49,17 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(collected: DataFrame) -> list[int]:
+    """The rows that each shuffle wrote, for a frame collected without adaptive execution."""
+    pending, counts = [collected._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join without a key, no row-by-row Python, and no window over a whole table."""
     plan = plan_of(rows)

@@ -1,6 +1,6 @@
 """Arguments and failure modes of the dashboard jobs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,10 +10,11 @@ from monthwise.plans.dashboard.controls import dashboard_controls
 from monthwise.plans.dashboard.correlations import correlation_snapshot, jobs_return_correlation
 from monthwise.plans.dashboard.kpis import FUND_FIGURES, MARKET_FIGURES, kpi_summary, tile_texts
 from monthwise.plans.dashboard.monthly import parameterized_query
-from monthwise.schemas import ALL_TABLES, EQUITIES, ETF_UNIVERSE, HEADLINE, SECTORS
+from monthwise.plans.dashboard.selections import selection_kpis, window_availability
+from monthwise.schemas import ALL_TABLES, EQUITIES, ETF_UNIVERSE, HEADLINE, SECTORS, SELECTIONS
 from monthwise.sources.tables import read_table
 from tests.builders import frame, tuples
-from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql, shuffled_rows
 
 
 @pytest.fixture
@@ -108,3 +109,16 @@ def test_one_chosen_fund_narrows_every_large_scan(spark, awkward_dir, job):
     scans = plan_of(job(spark, awkward_dir, funds=["GAPS"])).splitlines()
     for table, pushed in ((EQUITIES, "EqualTo(ticker,"), (SECTORS, "EqualTo(sector_name,Shared)")):
         assert all(pushed in scan for scan in scans if f"{table.name}.parquet" in scan)
+
+
+@pytest.mark.parametrize("job", [selection_kpis, window_availability])
+def test_no_shuffle_carries_a_row_per_request_and_month(spark, awkward_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    requests = [
+        (n, "COPY0", date(2010, 1, 1) + timedelta(n), date(2030, 1, 1)) for n in range(2000)
+    ]
+    source = {table.name: read_table(session, awkward_dir, table) for table in ALL_TABLES}
+    answers = job(session, source | {SELECTIONS.name: frame(session, SELECTIONS, requests)})
+    assert len(answers.collect()) == max(shuffled_rows(answers)) == len(requests)
