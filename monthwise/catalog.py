@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from monthwise.plans.dashboard import charts, controls, correlations, kpis, monthly, selections
-from monthwise.plans.etl import exports, feeds, ingest, loads, patches, refresh
+from monthwise.plans.etl import exports, feeds, ingest, loads, patches, refresh, splicing
 from monthwise.plans.models import (
     clusters,
     employment_forecast,
@@ -16,8 +16,8 @@ from monthwise.plans.models import (
     trend,
     unemployment_forecast,
 )
-from monthwise.plans.quality import files, labour_feed, price_feed, stored
-from monthwise.plans.research import employment, jobs_and_markets, lookalikes, performance
+from monthwise.plans.quality import files, folders, labour_feed, price_feed, stored
+from monthwise.plans.research import employment, jobs_and_markets, lookalikes, performance, releases
 from monthwise.streaming import latest, monitoring, tables
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -32,7 +32,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.load_sectors,
         loads.load_all_tables,
         loads.load_csv_folder,
+        loads.load_to_database,
         refresh.nightly_refresh,
+        refresh.refresh_watchlist,
         refresh.refresh_change_set,
         refresh.refresh_through_csv,
         feeds.series_flatten,
@@ -40,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feeds.unpivot_prices,
         feeds.daily_returns,
         feeds.month_end_quotes,
+        splicing.spliced_price_history,
         patches.refresh_prices_only,
         patches.register_ticker_months,
         exports.sorted_csv_export,
@@ -63,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         files.profile_equity_files,
         files.csv_faulty_lines,
         files.order_check,
+        folders.profile_csv_folder,
         labour_feed.response_status,
         labour_feed.observation_audit,
         labour_feed.series_vintages,
@@ -96,6 +100,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         jobs_and_markets.sector_breakdown,
         jobs_and_markets.market_and_jobs_breadth,
         jobs_and_markets.jobs_rotation_backtest,
+        releases.release_day_reaction,
         lookalikes.best_matching_sectors,
         lookalikes.approx_similar_funds,
         lookalikes.comovement_groups,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from monthwise.defaults import (
     FIRST_LABOUR_YEAR,
     FIRST_TRADE_DATE,
+    HEADLINE_SERIES,
     LAST_LABOUR_YEAR,
     PINNED_RUN_DATE,
 )
@@ -39,7 +40,13 @@ from monthwise.schemas import (
 )
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.csv_folder import CsvExport, csv_scan, csv_sink
-from monthwise.sources.prices import is_priced, month_end_closes, panel_quotes, select_quotes
+from monthwise.sources.prices import (
+    is_priced,
+    month_end_closes,
+    panel_quotes,
+    quotes_not_due,
+    select_quotes,
+)
 from monthwise.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -59,6 +66,7 @@ class IngestReport:
     export: CsvExport
     rejected_responses: DataFrame | None = None
     unpriced_rows: int = 0
+    rows_not_due: int = 0
 
 
 def export_headline(
@@ -67,11 +75,12 @@ def export_headline(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = None,
     strict: bool = False,
+    series_id: str = HEADLINE_SERIES,
 ) -> IngestReport:
     """Hand on the unemployment rate in date order. The end defaults to the current year."""
-    with cached(sift_responses(responses, start_year, end_year, is_headline())) as sifted:
+    with cached(sift_responses(responses, start_year, end_year, is_headline(series_id))) as sifted:
         rejected = report_rejections(sifted, out_dir, strict)
-        return IngestReport(hand_on(headline_rows(sifted), HEADLINE, out_dir), rejected)
+        return IngestReport(hand_on(headline_rows(sifted, series_id), HEADLINE, out_dir), rejected)
 
 
 def export_sectors(
@@ -81,11 +90,13 @@ def export_sectors(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = None,
     strict: bool = False,
+    series: SeriesList = None,
 ) -> IngestReport:
     """Hand on sector employment by name and date. The end defaults to the current year."""
     with cached(sift_responses(responses, start_year, end_year, ~is_headline())) as sifted:
         rejected = report_rejections(sifted, out_dir, strict)
-        return IngestReport(hand_on(sector_rows(sifted, labels), SECTORS, out_dir), rejected)
+        rows = sector_rows(sifted, labels, series)
+        return IngestReport(hand_on(rows, SECTORS, out_dir), rejected)
 
 
 def export_equities(
@@ -102,7 +113,8 @@ def export_equities(
     # If no quote has a price, Spark drops the empty stage from the plan, and its count with it.
     unpriced = seen.get["unpriced"] if export.n_rows else selected.count()
     log.info("%s: %d quotes had no price", EQUITIES.name, unpriced)
-    return IngestReport(export, unpriced_rows=unpriced)
+    not_due = quotes_not_due(quotes, run_date, tickers)
+    return IngestReport(export, unpriced_rows=unpriced, rows_not_due=not_due)
 
 
 def ingest_headline(
@@ -113,6 +125,7 @@ def ingest_headline(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = LAST_LABOUR_YEAR,
     strict: bool = False,
+    series_id: str = HEADLINE_SERIES,
 ) -> DataFrame:
     """Turn the landed responses into the monthly unemployment rate, and hand it on as CSV.
 
@@ -120,7 +133,7 @@ def ingest_headline(
     """
     responses = read_table(spark, source, SERIES_RESPONSES)
     out_dir = out_dir or fresh_folder(spark, "handoff")
-    report = export_headline(responses, out_dir, start_year, end_year, strict)
+    report = export_headline(responses, out_dir, start_year, end_year, strict, series_id)
     return read_back(spark, report.export, HEADLINE)
 
 
@@ -132,16 +145,17 @@ def ingest_sectors(
     start_year: int = FIRST_LABOUR_YEAR,
     end_year: int | None = LAST_LABOUR_YEAR,
     strict: bool = False,
+    series: SeriesList = None,
 ) -> DataFrame:
     """Turn the landed responses into labelled monthly sector employment, and hand it on as CSV.
 
-    Every series but the headline rate counts, and one without a label is named after its code.
-    Responses that cannot be used are reported and skipped, or stop a ``strict`` run.
+    Unless ``series`` are chosen, every one but the headline rate counts. One without a label is
+    named after its code. Unusable responses are reported and skipped, or stop a ``strict`` run.
     """
     responses = read_table(spark, source, SERIES_RESPONSES)
     labels = read_table(spark, source, SECTOR_LABELS)
     out_dir = out_dir or fresh_folder(spark, "handoff")
-    report = export_sectors(responses, labels, out_dir, start_year, end_year, strict)
+    report = export_sectors(responses, labels, out_dir, start_year, end_year, strict, series)
     return read_back(spark, report.export, SECTORS)
 
 

@@ -8,20 +8,36 @@ from pyspark.sql import functions as F
 from monthwise.defaults import (
     FIRST_LABOUR_YEAR,
     FIRST_TRADE_DATE,
+    HEADLINE_SERIES,
     LAST_LABOUR_YEAR,
     PINNED_RUN_DATE,
 )
-from monthwise.operators.reshape import stack
+from monthwise.operators.filters import SeriesList
+from monthwise.operators.reshape import stack, union_all, unstack
 from monthwise.plans.etl.batches import feed_batches, report_rejections, sift_responses
+from monthwise.plans.etl.feeds import listed_tickers
 from monthwise.plans.etl.ingest import hand_on, read_back
-from monthwise.plans.etl.loads import STACKED_KEY
-from monthwise.schemas import DAILY_PRICES, SECTOR_LABELS, SERIES_RESPONSES
-from monthwise.scratch import cached, checkpointed, fresh_folder
+from monthwise.plans.etl.loads import ROW_COUNTS, STACKED_KEY
+from monthwise.schemas import (
+    DAILY_PRICES,
+    EQUITIES,
+    HEADLINE,
+    SECTOR_LABELS,
+    SECTORS,
+    SERIES_RESPONSES,
+    MonthlyTable,
+)
+from monthwise.scratch import cached, checkpointed, fresh_folder, staged
+from monthwise.sources.database import Database
+from monthwise.sources.prices import quotes_not_due
+from monthwise.sources.reports import report_counts
+from monthwise.sources.stores import open_store
 from monthwise.sources.tables import Source, read_monthly_tables, read_table
 from monthwise.sources.warehouse import Warehouse
 
 # A return is a quotient, so it may differ in its last digits although no price has changed.
 RETURN_TOLERANCE = 1e-9
+SERIES_KEY = ["table_name", "series_key"]
 
 
 def nightly_refresh(
@@ -34,18 +50,63 @@ def nightly_refresh(
     start: date = FIRST_TRADE_DATE,
     run_date: date | None = PINNED_RUN_DATE,
     strict: bool = False,
+    headline_series: str = HEADLINE_SERIES,
+    series: SeriesList = None,
+    tickers: SeriesList = None,
+    database: Database | str | None = None,
 ) -> DataFrame:
-    """Upsert everything that the feeds hold, and return the three resulting tables stacked.
+    """Upsert what the feeds hold, for all or the chosen series, and return the tables stacked.
 
-    Any month can be revised, so all history is ingested on every run. Each table commits on its
-    own, and a rerun, whether after a stop or by hand, ends with the same tables.
+    Any month can be revised, so all history is ingested on every run, but only rows that differ are
+    written. Each table commits on its own, in the warehouse or in a ``database``, and a rerun ends
+    with the same tables. The ``row_counts`` report has the rows upserted per table, and the quotes
+    left out for being dated on or after the run date.
     """
-    warehouse = Warehouse(spark, warehouse_dir, seed=source)
+    store = open_store(spark, warehouse_dir, source, database)
     responses, labels, quotes = _read_feeds(spark, source)
     with cached(sift_responses(responses, start_year, end_year)) as sifted:
-        report_rejections(sifted, warehouse.root, strict)
-        warehouse.upsert_all(feed_batches(sifted, labels, quotes, start, run_date))
-    return warehouse.read_stacked()
+        report_rejections(sifted, store.root, strict)
+        choice = (headline_series, series, tickers)
+        upserted = store.upsert_all(feed_batches(sifted, labels, quotes, start, run_date, *choice))
+    _report_run(store, upserted, quotes_not_due(quotes, run_date, tickers))
+    return store.read_stacked()
+
+
+def refresh_watchlist(
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse_dir: str | None = None,
+    headline_series: str = HEADLINE_SERIES,
+    series: SeriesList = None,
+    tickers: SeriesList = None,
+    run_date: date | None = PINNED_RUN_DATE,
+) -> DataFrame:
+    """Refresh only the chosen series and tickers, and tell what became of each known one.
+
+    By default these are the labelled series, the listed funds and the benchmark. A chosen series is
+    ``refreshed``, or ``missing`` from the feed. Any other is ``ignored`` if it was delivered, and
+    else ``untouched``. The other columns describe its rows after the refresh.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, seed=source)
+    responses, labels, quotes = _read_feeds(spark, source)
+    wanted = {
+        HEADLINE: [headline_series],
+        SECTORS: labels if series is None else series,
+        EQUITIES: listed_tickers(spark, source) if tickers is None else tickers,
+    }
+    chosen = union_all(_listed(spark, table, names) for table, names in wanted.items())
+    is_rate = F.col("table_name") == HEADLINE.name
+    rate_name = {"series_key": F.when(is_rate, headline_series).otherwise(F.col("series_key"))}
+
+    with cached(sift_responses(responses, end_year=LAST_LABOUR_YEAR)) as sifted:
+        report_rejections(sifted, warehouse.root)
+        batches = feed_batches(sifted, labels, quotes, FIRST_TRADE_DATE, run_date, headline_series)
+        delivered = staged(spark, stack(batches).withColumns(rate_name))
+    taken = delivered.join(chosen, SERIES_KEY, "left_semi")
+    upserted = warehouse.upsert_all({table: unstack(taken, table) for table in wanted})
+    _report_run(warehouse, upserted, quotes_not_due(quotes, run_date, wanted[EQUITIES]))
+    return _watchlist_outcomes(chosen, delivered, warehouse.read_stacked().withColumns(rate_name))
 
 
 def refresh_through_csv(
@@ -69,7 +130,7 @@ def refresh_through_csv(
             table: read_back(spark, hand_on(batch, table, out_dir), table)
             for table, batch in feed_batches(sifted, labels, quotes, run_date=run_date).items()
         }
-    warehouse.upsert_all(handed_on)
+    _report_run(warehouse, warehouse.upsert_all(handed_on), quotes_not_due(quotes, run_date))
     return warehouse.read_stacked()
 
 
@@ -110,6 +171,38 @@ def _read_feeds(spark: SparkSession, source: Source) -> list[DataFrame]:
     return [read_table(spark, source, table) for table in tables]
 
 
+def _report_run(store: Warehouse, upserted: dict[str, int], not_due: int) -> None:
+    report_counts(store.spark, store.root, ROW_COUNTS, upserted | {"quotes_not_due": not_due})
+
+
+def _listed(spark: SparkSession, table: MonthlyTable, names: SeriesList) -> DataFrame:
+    if isinstance(names, DataFrame):
+        keys = names.select(table.series)
+    else:
+        literal = F.lit([names] if isinstance(names, str) else list(names)).cast("array<string>")
+        keys = spark.range(1).select(F.explode(literal))
+    return keys.toDF("series_key").withColumn("table_name", F.lit(table.name))
+
+
+def _watchlist_outcomes(chosen: DataFrame, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    origins = {"chosen": chosen, "delivered": delivered.select(SERIES_KEY), "stored": stored}
+    rows = union_all(own.withColumn("origin", F.lit(name)) for name, own in origins.items())
+    n_chosen, n_delivered, n_stored = (F.count_if(F.col("origin") == name) for name in origins)
+    outcome = (
+        F.when((n_chosen > 0) & (n_delivered > 0), "refreshed")
+        .when(n_chosen > 0, "missing")
+        .when(n_delivered > 0, "ignored")
+        .otherwise("untouched")
+    )
+    return rows.groupBy(SERIES_KEY).agg(
+        outcome.alias("outcome"),
+        F.when(n_chosen > 0, n_delivered).otherwise(0).alias("rows_upserted"),
+        n_stored.alias("rows_stored"),
+        F.max("period_date").alias("latest_date"),
+        F.max_by("measure", "period_date").alias("latest_measure"),
+    )
+
+
 def _same_values(new: Column, old: Column) -> Column:
     def equal(name: str) -> Column:
         return new[name].eqNullSafe(old[name])

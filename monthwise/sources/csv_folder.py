@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.errors import MissingDataError
+from monthwise.functions.binding import computed_once
 from monthwise.functions.parsing import coerce
 from monthwise.operators.ordering import number_in_runs
 from monthwise.operators.reshape import conform_columns
+from monthwise.operators.skew import salted_join
 from monthwise.schemas import MonthlyTable
+from monthwise.scratch import staged
 from monthwise.sources.filesystem import exists
+from monthwise.sources.handoff import split_cells
 from monthwise.sources.tables import empty_table
 from monthwise.sources.versions import all_versions, committed_versions, write_version
 
@@ -65,8 +69,8 @@ def csv_scan(
     Columns are found by name and unreadable cells become null. A missing path gives no rows,
     unless it is not ``optional``.
     """
-    current = next(committed_versions(spark, path), None) if all_versions(spark, path) else path
-    if current is None or not exists(spark, current):
+    current = _current(spark, path)
+    if current is None:
         if not optional:
             raise MissingDataError(f"there is no CSV at {path}")
         return empty_table(spark, table)
@@ -89,3 +93,43 @@ def csv_scan_in_order(spark: SparkSession, path: str, table: MonthlyTable) -> Da
     )
     numbered = number_in_runs(rows, "_part", ["_line"], "row_position")
     return numbered.select("row_position", *table.schema.names)
+
+
+def csv_lines(spark: SparkSession, path: str, table: MonthlyTable) -> DataFrame:
+    """Every data line at a path, with its ``file``, that file's ``header`` and its ``place``.
+
+    Unlike in ``csv_scan``, each file may have its own columns, and those that it lacks are null.
+    Places sort by file name and then by line. Large files are split, so no cell may span lines.
+    """
+    current = _current(spark, path)
+    if current is None:
+        raise MissingDataError(f"there is no CSV at {path}")
+    file = F.col("_metadata.file_name").alias("file")
+    line = F.monotonically_increasing_id().alias("line")
+    texts = spark.read.text(current, lineSep="\n").select(
+        file,
+        F.struct(file, "_metadata.file_block_start", line).alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    )
+    # Line numbers depend on how a scan is split. Writing them fixes them for both readers.
+    texts = staged(spark, texts)
+    headers = texts.groupBy("file").agg(
+        F.min("place").alias("top"), split_cells(F.min_by("text", "place")).alias("header")
+    )
+    lines = (
+        salted_join(texts, staged(spark, headers), ["file"], spread_by=["place"])
+        .where((F.col("place") > F.col("top")) & (F.col("text") != ""))
+        .withColumn("cells", computed_once(split_cells(F.col("text"))))
+    )
+
+    def cell(name: str) -> Column:
+        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+
+    typed = (coerce(cell(f.name), f.dataType.typeName()).alias(f.name) for f in table.schema)
+    return lines.select("file", "header", "place", *typed)
+
+
+def _current(spark: SparkSession, path: str) -> str | None:
+    """The newest export at a path, or the path itself if it holds none; ``None`` if missing."""
+    current = next(committed_versions(spark, path), None) if all_versions(spark, path) else path
+    return current if current is not None and exists(spark, current) else None

@@ -40,7 +40,10 @@ FUND_SECTORS = {
 
 
 def standard_lists(spark: SparkSession) -> dict[str, DataFrame]:
-    """The three list tables by name, ready to be merged into a job's ``source``."""
+    """The three list tables by name, ready to be merged into a job's ``source``.
+
+    ``XLU`` maps to ``Utilities``, which no listed series is named, so it gets no jobs comparison.
+    """
     rows = {
         SECTOR_LABELS: list(SECTOR_NAMES.items()),
         ETF_UNIVERSE: [(ticker, position) for position, ticker in enumerate(FUND_SECTORS, start=1)],

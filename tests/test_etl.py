@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from monthwise.errors import FailedResponsesError
+from monthwise.errors import FailedResponsesError, StoreError
 from monthwise.plans.dashboard.charts import sector_vs_etf
 from monthwise.plans.etl import sql
 from monthwise.plans.etl.feeds import daily_price_scan, series_flatten
@@ -14,10 +14,13 @@ from monthwise.plans.etl.ingest import (
     export_headline,
     export_sectors,
     ingest_equities_wide,
+    ingest_headline,
+    ingest_sectors,
 )
-from monthwise.plans.etl.loads import load_all_tables, load_csv_folder, load_headline
+from monthwise.plans.etl.loads import load_all_tables, load_csv_folder, load_equities, load_headline
 from monthwise.plans.etl.refresh import nightly_refresh
 from monthwise.plans.quality.files import profile_equity_files
+from monthwise.plans.quality.folders import profile_csv_folder
 from monthwise.plans.quality.labour_feed import response_status
 from monthwise.schemas import (
     CSV_FILES,
@@ -28,10 +31,11 @@ from monthwise.schemas import (
     SECTORS,
     SERIES_RESPONSES,
 )
+from monthwise.sources.database import embedded_database
 from monthwise.sources.responses import series_json_scan
 from monthwise.sources.standard_lists import standard_lists
 from monthwise.sources.warehouse import Warehouse
-from tests.builders import NOON, body, frame, tuples
+from tests.builders import NOON, body, frame, source_of, tuples
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 THIS_YEAR = date.today().year
@@ -194,3 +198,107 @@ def test_the_profile_also_reports_tickers_and_benchmark_lines(spark, tmp_path):
         (1, "^GSPC", "2020-01-01", "2020-12-01", 12, 12),
     ]
     assert tuples(sample, "line_no", "adj_close") == [(n + 2, 12 - n) for n in range(8)]
+
+
+def test_a_body_cannot_close_its_own_envelope(spark):
+    good = '{"status":"REQUEST_SUCCEEDED"}'
+    # Deliberately corrupted bodies.
+    endings = [
+        '],"x":[',
+        '],"x":[1',
+        '],"closed":true}',
+        "]}",
+        f",{good}",
+        f'],"content":[{good}',
+        "",
+    ]
+    rows = [(n, NOON, good + ending) for n, ending in enumerate(endings)]
+    found = response_status(spark, source_of(spark, {SERIES_RESPONSES: rows}))
+    assert tuples(found, "response_id", "problem") == [(n, "unreadable") for n in range(6)]
+
+
+def test_a_second_night_commits_only_what_was_revised(spark, responses, tmp_path):
+    def refresh(closes):
+        quotes = [(n, NOON, day, "AAA", None, close, None) for n, (day, close) in enumerate(closes)]
+        source = source_of(spark, {DAILY_PRICES: quotes}) | {SERIES_RESPONSES.name: responses}
+        nightly_refresh(spark, source, warehouse_dir=tmp_path, run_date=date(2020, 5, 1))
+        return {marker.parent for marker in tmp_path.glob("*/*/_SUCCESS")}
+
+    closes = [(f"2020-0{month}-15", 10.0) for month in range(1, 6)]
+    first_night = refresh(closes)
+    assert tuples(spark.read.parquet(f"{tmp_path}/reports/row_counts/*")) == [
+        ("employment_sector", 3),
+        ("equities_monthly", 4),
+        ("quotes_not_due", 1),
+        ("unemployment_headline", 3),
+    ]
+    assert refresh(closes) == first_night
+    (revision,) = refresh([*closes, ("2020-02-15", 20.0)]) - first_night
+    assert tuples(
+        spark.read.parquet(str(revision)), "period_date", "adj_close", "monthly_return"
+    ) == [
+        ("2020-02-29", 20, 1),
+        ("2020-03-31", 10, -0.5),
+    ]
+
+
+def test_only_chosen_series_and_tickers_are_ingested(spark, responses, quotes, tmp_path):
+    source = source_of(spark, {}) | {SERIES_RESPONSES.name: responses, DAILY_PRICES.name: quotes}
+    assert tuples(ingest_headline(spark, source, series_id="A9")) == [("2020-01-01", 7)]
+    assert tuples(ingest_sectors(spark, source, series=["A9"])) == [("2020-01-01", "A9", "A9", 7)]
+    report = export_equities(quotes, tmp_path, tickers=frame(spark, "ticker string", [("BBB",)]))
+    assert (report.export.n_rows, report.rows_not_due) == (1, 1)
+
+    choice = {"headline_series": "A9", "series": ["K1"], "tickers": ["BBB"], "run_date": None}
+    stored = nightly_refresh(spark, source, **choice)
+    assert tuples(stored, "measure") == [(1,), (7,), (100,), (101.5,)]
+
+
+def test_loads_into_a_database_keep_its_rows_and_tell_padded_keys_apart(spark):
+    def source(stored, *lines):
+        text = "\n".join([",".join(EQUITIES.schema.names), *lines])
+        return source_of(
+            spark, {EQUITIES: stored, CSV_FILES: [(1, EQUITIES.file_name, NOON, text)]}
+        )
+
+    database, day = embedded_database(spark), "2020-01-31"
+    first = source([(day, "A", 1.0, 0.5), (day, "B", 1.0, 0.5)], f"{day},A ,2,", f"{day},a,3,")
+    account = load_all_tables(spark, first, database=database)
+    assert tuples(account, "rows_inserted", "rows_updated") == [(2, 0)]
+    assert tuples(load_equities(spark, source([], f"{day},A,4,"), database=database)) == [
+        (day, "A", 4, None),
+        (day, "A ", 2, None),
+        (day, "B", 1, 0.5),
+        (day, "a", 3, None),
+    ]
+    with pytest.raises(StoreError):
+        load_equities(spark, first, database="jdbc:derby:memory:absent")
+
+
+def test_a_folder_of_unlike_files_is_profiled_as_one_sequence(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    months = "".join(f"2020-{month:02d}-01,^GSPC,0.1\r\n" for month in range(1, 11))
+    (folder / "1.csv").write_text(
+        f"period_date,ticker,monthly_return\r\n{months}2020-02-01,A,\n\n,,"
+    )
+    (folder / "2.csv").write_text(
+        'ticker,period_date\n"A",2020-01-01\n^GSPC,2020-10-01\n^GSPC,x\n,'
+    )
+    (folder / "3.csv").write_text("")
+    assert tuples(profile_csv_folder(spark, folder, out_dir=tmp_path)) == [
+        (None, 2, 2, 0, None, None, 1, 2, True),
+        ("A", 2, 2, 2, "2020-01-01", "2020-02-01", 0, 2, False),
+        ("^GSPC", 2, 12, 11, "2020-01-01", "2020-10-01", 1, 2, True),
+    ]
+    shape, sample = (
+        spark.read.parquet(f"{tmp_path}/reports/{name}/*") for name in ("shape", "benchmark_lines")
+    )
+    assert tuples(shape) == [(16, ["period_date", "ticker", "monthly_return"])]
+    assert tuples(sample, "period_date") == [(f"2020-0{month}-01",) for month in range(1, 9)]
+
+
+def test_an_export_can_be_profiled(spark, quotes, tmp_path):
+    export_equities(quotes, tmp_path, tickers=["AAA"])
+    found = profile_csv_folder(spark, tmp_path / EQUITIES.file_name)
+    assert tuples(found) == [("AAA", 1, 2, 2, "2020-01-31", "2020-02-29", 0, 1, True)]
