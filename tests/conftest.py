@@ -8,6 +8,7 @@ from monthwise.session import build_session
 from monthwise.sources.warehouse import Warehouse
 from tests.awkward import PANEL, write_awkward_tables
 from tests.builders import arrow_table, land
+from tests.compare import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +59,25 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Check the plan of all that is written or checkpointed, which a result no longer shows."""
+    kind = type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def checked(step):
+        def run(rows):
+            assert_scalable(rows)
+            return step(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(checked(write)))
+        patch.setattr(kind, "checkpoint", checked(checkpoint))
+        yield
+
+
 @pytest.fixture
 def unmerged_partitions(spark):
     """Plan as for large tables: several shuffle partitions, and no automatic broadcast."""

@@ -21,7 +21,7 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, folder, request):
+def runs(spark, folder, request, checked_writes):
     """The selected jobs on one folder. Each spends most of its time planning, so they overlap."""
 
     def run(name):
