@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
 
@@ -17,11 +17,13 @@ from monthwise.session import build_session
 from monthwise.sources.filesystem import exists
 from monthwise.sources.warehouse import Warehouse
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, and show its result or write it as Parquet. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    job, source, output = JOBS[options.pop("job")], options.pop("source"), options.pop("output")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, source, output = jobs[options.pop("job")], options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("monthwise").setLevel(logging.INFO)
 
@@ -43,11 +45,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="monthwise")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
