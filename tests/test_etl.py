@@ -234,9 +234,8 @@ def test_a_second_night_commits_only_what_was_revised(spark, responses, tmp_path
     ]
     assert refresh(closes) == first_night
     (revision,) = refresh([*closes, ("2020-02-15", 20.0)]) - first_night
-    assert tuples(
-        spark.read.parquet(str(revision)), "period_date", "adj_close", "monthly_return"
-    ) == [
+    committed = spark.read.parquet(str(revision))
+    assert tuples(committed, "period_date", "adj_close", "monthly_return") == [
         ("2020-02-29", 20, 1),
         ("2020-03-31", 10, -0.5),
     ]

@@ -91,19 +91,14 @@ def test_only_first_publications_with_matching_returns_count(spark):
 
 def test_the_backtest_carries_the_last_known_growth_over_a_gap(spark):
     levels = {"Up": {1: 100, 2: 110, 6: 1}, "Down": {1: 100, 2: 90}}
+    returns = {"U": 0.3, "D": 0.1, "N": 9}
     tables = {
         schemas.SECTORS: [
             (date(2020, month, 1), name, name, level)
             for name, own in levels.items()
             for month, level in own.items()
         ],
-        schemas.EQUITIES: [
-            ("2020-07-31", ticker, 1, change) for ticker, change in {
-                "U": 0.3,
-                "D": 0.1,
-                "N": 9,
-            }.items()
-        ],
+        schemas.EQUITIES: [("2020-07-31", ticker, 1, returns[ticker]) for ticker in returns],
         schemas.ETF_UNIVERSE: [("U", 1), ("D", 2), ("N", 3)],
         schemas.ETF_SECTORS: [("U", "Up"), ("D", "Down")],
     }

@@ -93,9 +93,8 @@ def test_only_rows_that_differ_are_committed_and_nulls_are_equal(spark, warehous
     for _ in range(2):
         assert warehouse.upsert(NOTES, batch) == 3
     assert commits(warehouse) == ["00000001-snapshot", "00000002-changes"]
-    assert tuples(
-        spark.read.parquet(f"{warehouse.root}/notes/00000002-changes")
-    ) == [(3, None, None)]
+    committed = spark.read.parquet(f"{warehouse.root}/notes/00000002-changes")
+    assert tuples(committed) == [(3, None, None)]
 
 
 def test_a_read_of_some_dates_opens_only_their_years(spark, tmp_path):
