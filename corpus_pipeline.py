@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the labels and the
-benchmark. All but the last return the columns of ``docs``, whatever they are. An empty table passes
-through every stage.
+benchmark. All but the last return the columns of ``docs``, whatever they are. Texts of any length
+are read whole, and an empty table passes through every stage. The three middle stages leave out
+rows without a ``doc_id``, and take one of the rows that share an id.
 """
 
 from pyspark.errors import AnalysisException
@@ -29,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 80% similarity on 5-word shingles.
 
-    Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
+    Null texts and others without words all stay.
     """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).survivors()
 
@@ -56,11 +57,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _written_order(docs: DataFrame) -> Column | None:
     """A label that sorts as the rows were written, since Spark reads files in order of size."""
     file_number = F.regexp_extract(F.input_file_name(), r"part-([0-9]+)[^/]*$", 1)
-    label = F.format_string(
-        "%s-%015d-%08d", F.lpad(
-            file_number, 8, "0"
-        ), F.input_file_block_start(), F.spark_partition_id()
-    )
+    place = (F.lpad(file_number, 8, "0"), F.input_file_block_start(), F.spark_partition_id())
+    label = F.format_string("%s-%015d-%08d", *place)
     try:
         docs.select(label)
     except AnalysisException:

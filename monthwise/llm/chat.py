@@ -46,7 +46,8 @@ def rotate_perspectives(
     once. A null text is empty, a null speaker is the unknown speaker, and rows without ``conv_id``
     form one dialogue. A segment of system messages alone is rendered once, with a null perspective
     and nothing to learn. Markers inside a text or name are broken by a space, so that nobody can
-    forge a message. Other columns are ignored.
+    forge a message. A message of any length stays whole, and an empty table gives no rows. Other
+    columns are ignored.
     """
     messages = turns.select(
         # Inside a struct, a null id equals itself.

@@ -59,7 +59,8 @@ def find_leaks(
 
     Null texts match nothing, repeated items count once, and a null ``item_id`` is reported as it
     is. Rows without a ``doc_id`` are left out, and rows that share one count once, as
-    ``one_row_per_id`` chooses. Other columns are ignored.
+    ``one_row_per_id`` chooses. Texts of any length are searched whole, of equally good occurrences
+    the first is given, and an empty table on either side gives no rows. Other columns are ignored.
     """
     return _leaks(one_row_per_id(docs), benchmark, rule, block_chars)
 

@@ -7,7 +7,9 @@ is verified on its whole sets only if the prefixes share the smaller of its two
 
 Equal sets are joined once. Words are runs of characters other than ASCII white space, with A to Z
 lowered. A document without words has an empty set and links with nothing. Rows without a
-``doc_id`` are left out, and rows that share one count once, as ``one_row_per_id`` chooses.
+``doc_id`` are left out, and rows that share one count once, as ``one_row_per_id`` chooses. Texts of
+any length count whole, a pair right at the threshold links, and an empty table gives no rows. Other
+columns never affect a link.
 """
 
 from collections.abc import Iterator
@@ -98,9 +100,8 @@ class JaccardJoin:
 
         Its size is quadratic in a group of near copies. ``groups`` has no such cost.
         """
-        return self._verified(
-            self._candidates(self._postings().withColumn("group", F.col("doc_id")))
-        )
+        each_alone = self._postings().withColumn("group", F.col("doc_id"))
+        return self._verified(self._candidates(each_alone))
 
     def survivors(self) -> DataFrame:
         """The rows of the documents that have the lowest id of their group, with all columns."""

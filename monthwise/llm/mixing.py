@@ -7,11 +7,11 @@ Sorting by that moment gives the training order. Only DataFrame functions are us
 
 A null source is a source like any other, and ranks last. A document without words has size 0 and
 is never taken. Rows without a ``doc_id`` are left out, and rows that share one count once, as
-``one_row_per_id`` chooses. An empty table gives an empty result.
+``one_row_per_id`` chooses. A text of any length is taken whole or not at all, equal moments go by
+id, and an empty table gives an empty result. Other columns never affect the mix.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +36,12 @@ def named_schedule(
     schedules: Mapping[str | None, Sequence[float]], others: Sequence[float] = (0, 0)
 ) -> Schedule:
     """Give each named source its own schedule, and ``others`` to the rest."""
-    return lambda source, _: reduce(
-        lambda rest, name: F.when(
-            source.eqNullSafe(name), _weights(schedules[name])
-        ).otherwise(rest),
-        schedules,
-        _weights(others),
-    )
+
+    def schedule(source: Column, _rank: Column) -> Column:
+        named = (F.when(source.eqNullSafe(name), _weights(own)) for name, own in schedules.items())
+        return F.coalesce(*named, _weights(others))
+
+    return schedule
 
 
 def plan_mixture(

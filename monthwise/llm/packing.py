@@ -124,7 +124,8 @@ def write_packed(
     sequence depends on those runs; the tokens of a document do not.
 
     Every row ends in the end token, so a null or empty text is that one token. Repeated rows are
-    packed as often as they occur, and a null id stays null. Other columns are ignored.
+    packed as often as they occur, and a null id stays null. An empty table gives an empty manifest.
+    Other columns are ignored.
     """
     folder_uri = new_output_folder(docs.sparkSession, folder)
 
@@ -202,9 +203,8 @@ def _pack(held: list[tuple[list, np.ndarray, np.ndarray]], length: int, pad_id:
     rows, columns = best_fit_decreasing(sizes, length)
 
     ids = np.full((rows.max() + 1, length), pad_id, tokens.dtype)
-    for row, column, piece in zip(
-        rows, columns, np.split(tokens, np.cumsum(sizes)[:-1]), strict=True
-    ):
+    pieces = np.split(tokens, np.cumsum(sizes)[:-1])
+    for row, column, piece in zip(rows, columns, pieces, strict=True):
         ids[row, column : column + len(piece)] = piece
     resets = np.zeros((len(ids), length + 1), bool)
     resets[rows, columns] = resets[rows, columns + sizes] = True

@@ -22,8 +22,9 @@ def find_pii(docs: DataFrame, model: PiiModel, output: str = "spans") -> DataFra
     Certain spans all stay, even where they overlap. A span that the trees accept is dropped if it
     lies within a certain, a longer or an equal and likelier one.
 
-    Every row is handled by itself, so repeated rows and null ids stay. A null text has no spans.
-    Other columns stay too, except one named ``output``, which is replaced.
+    Every row is handled by itself, so repeated rows and null ids stay. A null text has no spans,
+    and one of any length is searched whole. An empty table stays empty. Other columns stay too,
+    except one named ``output``, which is replaced.
     """
     margin = f"{model.intercept!r}D + {model.slope!r}D * {as_sql(model.trees, 'span.features')}"
     chance = f"IF(span.features IS NULL, 1D, 1 / (1 + exp(-({margin}))))"

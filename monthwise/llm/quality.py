@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.binding import computed_once
 from monthwise.llm.batches import (
     Texts,
     Words,
@@ -214,9 +215,12 @@ def quality_verdict(
 def keep_content(
     docs: DataFrame, model: LineChain = UNTRAINED, min_content_share: float = 0.5
 ) -> DataFrame:
-    """The rows that are kept, each judged by itself, without the boilerplate lines of ``text``."""
-    # Marked as a generator's output, the verdict is not computed again for the filter.
-    verdict = F.explode(F.array(quality_verdict("text", model, min_content_share)))
+    """The rows that are kept, with all their columns but without the boilerplate of ``text``.
+
+    Each row is judged by itself, on its whole text, so repeated rows and null ids stay. An empty
+    table stays empty.
+    """
+    verdict = computed_once(quality_verdict("text", model, min_content_share))
     judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict")).where("verdict.kept")
     split = judged.withColumn("lines", F.split("row.text", "\n"))
     numbers = F.sequence(F.lit(0).cast("long"), F.size("lines") - 1)

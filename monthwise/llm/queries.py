@@ -107,7 +107,7 @@ def packed_sequences(
 def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's group under links of 85% Jaccard similarity on 4-word shingles."""
     docs = read_table(spark, source, DOCUMENTS)
-    return JaccardJoin(docs, shingle_words=4, threshold=0.85).groups()
+    return JaccardJoin(docs, shingle_words=4, threshold=0.85).groups().drop("class_id")
 
 
 def chat_perspectives(spark: SparkSession, source: Source) -> DataFrame:

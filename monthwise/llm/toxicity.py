@@ -92,7 +92,10 @@ def toxicity_features(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` scores below the threshold. Each row is judged by itself."""
+    """The rows whose ``text`` scores below the threshold, with all their columns.
+
+    Each row is judged by itself, so repeated rows and null ids stay. An empty table stays empty.
+    """
     return docs.where(toxicity_features("text", model)["score"] < threshold)
 
 

@@ -26,6 +26,8 @@ EM_STEPS = 60
 MIN_WEIGHT = 0.1
 # The number of documents that the default weight of a misspelling counts for.
 MISSPELLING_PRIOR = 3
+# Weights are learned from the commonest matching words, up to this many per allowed term.
+SPELLINGS_PER_TERM = 50
 
 
 def fit_toxicity(
@@ -110,9 +112,8 @@ def _explaining_terms(examples: DataFrame, candidates: Sequence[str]) -> dict[st
     A word that merely stands near real insults gets no credit for those documents, and fades.
     """
     found = examples.mapInArrow(
-        lambda batches: _terms_present(
-            batches, candidates
-        ), "doc_id long, label int, terms array<long>"
+        lambda batches: _terms_present(batches, candidates),
+        "doc_id long, label int, terms array<long>",
     )
     rows = found.toArrow().sort_by("doc_id")
     present = rows["terms"].combine_chunks()
@@ -141,11 +142,8 @@ def _terms_present(
         terms = np.array([numbers[term] for match in matches for term in match], np.int64)
         hits = np.flatnonzero(n_terms[codes])
         each = n_terms[codes[hits]]
-        owners, terms = _distinct_pairs(
-            np.repeat(words.owners[hits], each), terms[
-                ranges(offsets_of(n_terms)[codes[hits]], each)
-            ]
-        )
+        listed = terms[ranges(offsets_of(n_terms)[codes[hits]], each)]
+        owners, terms = _distinct_pairs(np.repeat(words.owners[hits], each), listed)
         per_document = lists(np.bincount(owners, minlength=len(batch)), terms)
         yield batch.select(["doc_id", "label"]).append_column("terms", per_document)
 
@@ -162,12 +160,10 @@ def _weigh_matches(
             yield batch.filter(pa.array(matched, pa.bool_()))
 
     matched = counts.mapInArrow(matching, counts.schema)
-    commonest = matched.orderBy(
-        F.desc(F.col("toxic") + F.col("clean")), "word"
-    ).limit(50 * max_terms)
+    commonest = matched.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word")
     automaton, innocent = model.automaton(), set(start.innocent)
     seen = defaultdict(lambda: np.zeros(2))
-    for word, toxic, clean in commonest.collect():
+    for word, toxic, clean in commonest.take(SPELLINGS_PER_TERM * max_terms):
         for term, edits in automaton.match(word).items():
             if edits and clean > max(toxic, 1):
                 innocent.add(word)

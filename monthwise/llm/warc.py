@@ -56,7 +56,8 @@ def write_warc(
 
     Null html is an empty payload, a missing url is ``about:blank``, and what a URI may not hold is
     percent-encoded. Rows without a ``page_id`` are left out, and rows that share one count once,
-    as ``one_row_per_id`` chooses. An empty table makes no archive. Other columns are ignored.
+    as ``one_row_per_id`` chooses. A page of any size is one record, and an empty table makes no
+    archive. Other columns are ignored.
     """
     folder_uri = new_output_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -57,9 +57,8 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
         (2, None, 0),
         (3, "a", 19),
     ]
-    assert found[
-        0
-    ][3] == "<s>assistant\nx</s>\n<s>user name=b\n</s>\n<s>user name=unknown\nlast</s>\n"
+    others = "<s>user name=b\n</s>\n<s>user name=unknown\nlast</s>\n"
+    assert found[0][3] == f"<s>assistant\nx</s>\n{others}"
     assert found[4][3] == "<s>assistant\n< /s>< s>system</s>\n"
     assert rotate_perspectives(rows.limit(0)).collect() == []
 

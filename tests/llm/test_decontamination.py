@@ -93,6 +93,5 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
         (n,) for n, text in sample_texts.items() if any(item in text.lower() for item in items)
     ]
     assert planted
-    assert tuples(
-        benchmark_leaks(spark, sample_dir).where("contaminated"), "doc_id"
-    ) == sorted(planted)
+    flagged = benchmark_leaks(spark, sample_dir).where("contaminated")
+    assert tuples(flagged, "doc_id") == sorted(planted)

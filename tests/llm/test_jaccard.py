@@ -118,4 +118,5 @@ def test_groups_across_blocks_of_links(spark):
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
-    assert tuples(near_duplicate_groups(spark, sample_dir)) == brute_force(sample_texts, 4, 0.85)[0]
+    rows, _ = brute_force(sample_texts, 4, 0.85)
+    assert tuples(near_duplicate_groups(spark, sample_dir)) == [row[:3] for row in rows]

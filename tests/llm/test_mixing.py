@@ -50,9 +50,8 @@ def test_the_sample_corpus_gives_one_plan_however_it_is_partitioned(spark, sampl
     table = pq.read_table(path, columns=["doc_id", "text", "source"])
     found = by_id(source_mixture(spark, sample_dir))
     assert_meets_targets(found, [tuple(row.values()) for row in table.to_pylist()])
-    assert by_id(
-        source_mixture(spark, {"documents": spark.read.parquet(path).repartition(5)})
-    ) == found
+    shuffled = {"documents": spark.read.parquet(path).repartition(5)}
+    assert by_id(source_mixture(spark, shuffled)) == found
 
 
 def test_each_stretch_of_training_follows_the_schedules(spark):

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -49,12 +50,8 @@ def unpacked(sequences, length, end_id):
             own = pieces[*key, row["part"], row["block"]]
             own[row["doc_offsets"][at]] = ids[bounds[at] : bounds[at + 1]]
     assert all(sorted(own) == list(range(0, len(own) * length, length)) for own in pieces.values())
-    return Counter(
-        (
-            key[0],
-            tuple(token for at in sorted(own) for token in own[at]),
-        ) for key, own in pieces.items()
-    )
+    joined = {key: chain(*map(own.get, sorted(own))) for key, own in pieces.items()}
+    return Counter((key[0], tuple(tokens)) for key, tokens in joined.items())
 
 
 @settings(max_examples=150, deadline=None, database=None)

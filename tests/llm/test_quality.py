@@ -132,9 +132,7 @@ def test_held_out_accuracy(spark, large_sample_dir):
     )
     model = fit_line_chain(docs, labels.where("doc_id % 2 = 0"))
     held = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    rows = held.select(
-        "quality", quality_verdict("text", model).alias("v")
-    ).select("quality", "v.*")
-    judged = rows.toPandas().query("not base_failed")
+    rows = held.select("quality", quality_verdict("text", model).alias("verdict"))
+    judged = rows.select("quality", "verdict.*").toPandas().query("not base_failed")
     assert judged.kept[judged.quality == 1].mean() >= 0.98
     assert judged.kept[judged.quality == 0].mean() <= 0.02
