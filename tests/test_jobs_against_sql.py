@@ -7,8 +7,17 @@ import pytest
 
 from monthwise.catalog import JOBS
 from monthwise.errors import MissingDataError
+from tests.builders import tuples
 from tests.compare import assert_same_rows, assert_scalable, run_sql
 
+# The rate and the benchmark are on the watchlist whatever the tables hold.
+ALWAYS_LISTED = {
+    "refresh_watchlist": [
+        ("equities_monthly", "^GSPC", "missing", 0, 0, None, None),
+        ("unemployment_headline", "LNS14000000", "missing", 0, 0, None, None),
+    ]
+}
+
 
 def statement_of(name: str) -> str | None:
     package = JOBS[name].__module__.rpartition(".")[0]
@@ -47,4 +56,4 @@ def test_job_returns_what_its_statement_says(runs, folder, empty_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
 def test_other_jobs_give_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    assert tuples(JOBS[name](spark, empty_dir)) == ALWAYS_LISTED.get(name, [])
