@@ -12,15 +12,14 @@ any length count whole, a pair right at the threshold links, and an empty table
 columns never affect a link.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
+from operator import add
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.binding import let
+from monthwise.llm.expressions import running
 from monthwise.llm.grouping import linked_groups
 from monthwise.llm.shingles import TOKENS_PER_SHARD, Census, frequency_of
 from monthwise.llm.tables import one_row_per_id, settled
@@ -55,12 +54,8 @@ class JaccardJoin:
         wanted = self.members.where(is_class).select(
             "doc_id", "size", _ceil_times(F.col("size"), share).alias("min_shared")
         )
-        self.sets = settled(
-            census.shared_tokens(wanted, tokens_per_shard).mapInArrow(
-                lambda batches: _choose_prefixes(batches, share, max_matches),
-                "doc_id long, size long, tokens array<long>, matches long, prefix array<long>",
-            )
-        )
+        shared = census.shared_tokens(wanted, tokens_per_shard)
+        self.sets = settled(_with_prefixes(shared, share, max_matches))
 
     def groups(self) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` and ``class_id``.
@@ -111,7 +106,7 @@ class JaccardJoin:
 
     def _postings(self) -> DataFrame:
         """The tokens that can be a set's first match, each with the ``rest`` of the set from it."""
-        basic = F.slice("prefix", 1, (F.size("prefix") - F.col("matches") + 1).cast("int"))
+        basic = F.slice("prefix", 1, F.size("prefix") - F.col("matches") + 1)
         last_rest = _ceil_times(F.col("size"), self.threshold)
         rows = self.sets.select(
             "doc_id", "size", F.posexplode(F.reverse(basic)).alias("at", "token")
@@ -201,28 +196,28 @@ def _ceil_times(size: Column, share: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(share.denominator))
 
 
-def cheapest_matches(frequencies: np.ndarray, basic: int, size: int) -> int:
+def cheapest_matches(frequencies: Column, basic: Column, size: Column) -> Column:
     """The k with the lowest estimated cost, given the frequencies of a set's rarest tokens.
 
     The first ``basic`` of them are the prefix for one match. A prefix meets as many postings as
     other documents hold its tokens. At most a k-th as many candidates can match k times, and each
     of those costs a pass over the set of ``size`` tokens.
     """
-    postings = np.cumsum(frequencies - 1)[basic - 1 :]
-    matches = np.arange(1, len(postings) + 1)
-    return int(matches[np.argmin(postings + size * postings / matches)])
-
-
-def _choose_prefixes(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, max_matches: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        matches, prefixes = [], []
-        for size, cell in zip(batch["size"].to_pylist(), batch["tokens"], strict=True):
-            tokens = cell.values.to_numpy()
-            basic = len(tokens) - ceil(threshold * size) + 1
-            frequencies = frequency_of(tokens[: basic + max_matches - 1])
-            matches.append(cheapest_matches(frequencies, basic, size))
-            prefixes.append(tokens[: basic + matches[-1] - 1])
-        chosen = batch.append_column("matches", pa.array(matches, pa.int64()))
-        yield chosen.append_column("prefix", pa.array(prefixes, pa.list_(pa.int64())))
+
+    def cheapest(others: Column) -> Column:
+        always = F.aggregate(F.slice(others, 1, basic), F.lit(0.0), lambda total, n: total + n)
+        steps = F.concat(F.array(always), F.slice(others, basic + 1, size))
+        postings = running(steps, add, "double")
+        costs = F.transform(postings, lambda met, at: met + size * met / (at + 1))
+        return let(costs, lambda each: F.array_position(each, F.array_min(each)))
+
+    return let(F.transform(frequencies, lambda frequency: frequency - 1), cheapest).cast("int")
+
+
+def _with_prefixes(sets: DataFrame, threshold: Fraction, max_matches: int) -> DataFrame:
+    """Add each set's k as ``matches``, and the part of its ``prefix`` that other sets can share."""
+    size = F.col("size")
+    basic = (F.size("tokens") - _ceil_times(size, threshold) + 1).cast("int")
+    frequencies = F.transform(F.slice("tokens", 1, basic + max_matches - 1), frequency_of)
+    chosen = sets.withColumn("matches", cheapest_matches(frequencies, basic, size.cast("int")))
+    return chosen.withColumn("prefix", F.slice("tokens", 1, basic + F.col("matches") - 1))

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Texts, Words, lists, run_starts, sliced, text_slices
+from monthwise.llm.batches import Texts, Words, lists, run_starts, sliced, strings, text_slices
 from monthwise.llm.tables import settled
 
 TOKEN_BYTES = 6
@@ -25,6 +25,7 @@ TOKEN_BITS = 8 * TOKEN_BYTES
 TEXTS_AT_ONCE = 1 << (63 - TOKEN_BITS)
 BATCH_BYTES = 8 << 20
 TOKENS_PER_SHARD = 2_000_000
+RANKS_PER_DOUBLING = 4
 # A token in this many documents of one batch may be common enough to overfill a shard. Only the
 # commonest are broadcast and salted. Each of the others is counted in full by its own shard.
 HOT_IN_BATCH = 16
@@ -51,9 +52,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sizes), np.concatenate(tokens)
 
 
-def frequency_of(ranked: np.ndarray) -> np.ndarray:
-    """About how many documents hold each of the tokens that ``Census.shared_tokens`` lists."""
-    return np.exp2((ranked >> TOKEN_BITS) / 4)
+def frequency_of(ranked: Column) -> Column:
+    """About how many documents hold one of the tokens that ``Census.shared_tokens`` lists."""
+    return F.pow(2, F.shiftright(ranked, TOKEN_BITS) / RANKS_PER_DOUBLING)
 
 
 class Census:
@@ -131,7 +132,7 @@ def _rank_tokens(parcels: pa.Table, hot: pa.Table, shards: int) -> pa.Table:
     distinct, which, frequency = np.unique(tokens, return_inverse=True, return_counts=True)
     known = hot["frequency"].take(pc.index_in(distinct, hot["token"]))
     frequency = pc.coalesce(known, pa.array(frequency)).to_numpy()
-    rank = (4 * np.log2(frequency)).astype(np.uint8)[which]
+    rank = (RANKS_PER_DOUBLING * np.log2(frequency)).astype(np.uint8)[which]
     shared = np.flatnonzero(rank)
     ranked = rank[shared].astype(np.int64) << TOKEN_BITS | tokens[shared]
     return pa.table(_pack(doc_ids[shared] % shards, doc_ids[shared], ranked, TOKEN_BYTES + 1))
@@ -158,14 +159,14 @@ def _pack(
     cells = tokens[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :token_bytes]
     runs = np.flatnonzero(run_starts(shard, doc_ids))
     heads = np.flatnonzero(run_starts(shard[runs]))
-    packed = [part.tobytes() for part in np.split(cells, runs[heads])[1:]]
+    packed = strings(cells.ravel(), np.append(runs[heads], len(shard)) * token_bytes)
     n_runs = np.diff(heads, append=len(runs))
     return pa.record_batch(
         {
             "shard": shard[runs[heads]],
             "doc_ids": lists(n_runs, doc_ids[runs]),
             "lengths": lists(n_runs, np.diff(runs, append=len(shard)).astype(np.int32)),
-            "tokens": pa.array(packed, pa.binary()),
+            "tokens": packed.view(pa.binary()),
         }
     )
 

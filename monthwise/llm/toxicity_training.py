@@ -15,7 +15,7 @@ from monthwise.llm.logistic import fit_logistic
 from monthwise.llm.tables import labelled_sample, settled
 from monthwise.llm.toxicity import ToxicityModel, design_matrix, plain_words, toxicity_features
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 STEM_LENGTHS = range(4, 9)
 MIN_WORDS_PER_STEM = 4
 # A candidate must be this many times likelier in toxic documents than words are in general.

@@ -5,8 +5,8 @@ import string
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.llm.grouping import linked_groups
 from monthwise.llm.jaccard import JaccardJoin, cheapest_matches
@@ -105,10 +105,10 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, mon
     assert sum(compared) == 2999
 
 
-def test_a_prefix_grows_until_its_next_token_is_too_common():
-    assert cheapest_matches(np.array([5, 5, 5, 5, 5, 5]), basic=3, size=100) == 4
-    assert cheapest_matches(np.array([5, 5, 5, 5, 900, 900]), basic=3, size=100) == 2
-    assert cheapest_matches(np.array([2, 2, 2, 900]), basic=3, size=100) == 1
+def test_a_prefix_grows_until_its_next_token_is_too_common(spark):
+    frequencies = ([5, 5, 5, 5, 5, 5], [5, 5, 5, 5, 900, 900], [2, 2, 2, 900])
+    chosen = (cheapest_matches(F.lit(own), basic=F.lit(3), size=F.lit(100)) for own in frequencies)
+    assert spark.range(1).select(*chosen).first() == (4, 2, 1)
 
 
 def test_groups_across_blocks_of_links(spark):
