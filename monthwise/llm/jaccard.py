@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.binding import let
 from monthwise.llm.expressions import running
 from monthwise.llm.grouping import linked_groups
-from monthwise.llm.shingles import TOKENS_PER_SHARD, Census, frequency_of
+from monthwise.llm.shingles import BITMAP_LANES, TOKENS_PER_SHARD, Census, frequency_of
 from monthwise.llm.tables import one_row_per_id, settled
 from monthwise.operators.skew import salted_join
 
@@ -57,13 +57,16 @@ class JaccardJoin:
         shared = census.shared_tokens(wanted, tokens_per_shard)
         self.sets = settled(_with_prefixes(shared, share, max_matches))
 
-    def groups(self) -> DataFrame:
+    def groups(self, crowd: int = 2000) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` and ``class_id``.
 
         They are the size of its set, the lowest id that links lead to, and the lowest id with the
         same set. Pairs already known to be connected are never formed. Each document is first
         tried against one leader, and then only documents outside a leader's group look for more
-        partners, so a huge group of near copies costs about one comparison per member.
+        partners, so a huge group of close copies costs about one comparison per member.
+
+        One link is enough to join a group. Where over ``crowd`` prefixes hold a token, partners are
+        therefore sought in ever larger samples first, and at last among all documents.
         """
         postings = self._postings()
         leader = F.struct((F.col("rest") / F.col("size")).alias("lead"), "doc_id", "size", "rest")
@@ -76,12 +79,13 @@ class JaccardJoin:
             .groupBy(F.col("doc_id").alias("left"))
             .agg(F.max(F.struct("n", "to.doc_id"))["doc_id"].alias("right"))
         )
-        early = linked_groups(self._verified(first_tries))
+        found = linked_groups(self._verified(first_tries))
 
-        grouped = postings.select("doc_id", "token", "size", "rest").join(early, "doc_id", "left")
-        grouped = settled(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-        late = self._verified(self._candidates(grouped))
-        found = linked_groups(early.toDF("left", "right").union(late.select("left", "right")))
+        for stride in _strides(postings.agg(F.max("n")).first()[0] or 0, crowd):
+            grouped = postings.drop("to", "n").join(found, "doc_id", "left")
+            grouped = settled(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+            links = self._verified(self._candidates(grouped, stride)).select("left", "right")
+            found = linked_groups(links.union(found))
         roots = found.withColumnRenamed("doc_id", "class_id")
         return salted_join(self.members, roots, ["class_id"], ["doc_id"], "left").select(
             "doc_id",
@@ -121,11 +125,13 @@ class JaccardJoin:
         """Whether enough of two sets is left if this token is the first that they share."""
         return self._reaches(F.least("rest", other.rest), F.col("size") + other["size"])
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """Pairs from different groups that a shared token may link.
+    def _candidates(self, postings: DataFrame, stride: int = 1) -> DataFrame:
+        """Pairs from different groups that a shared token may link, for one partner in ``stride``.
 
         A token's largest group does not probe, as the others find it. Whether a pair may link
         depends only on sizes and positions, so that is settled once per cell of such postings.
+        The bitmap filter of Sandes, Teodoro and Melo (2020) then runs inside the join, so that the
+        many pairs of a large group that fall just short never become rows.
         """
         group_sizes = postings.groupBy("token", "group").count()
         largest = (
@@ -133,20 +139,23 @@ class JaccardJoin:
             .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
             .where(F.col("n_groups") > 1)
         )
-        mixed = settled(salted_join(postings, largest, ["token"], spread_by=["doc_id"]))
+        sketches = self.sets.select("doc_id", F.size("tokens").alias("n_shared"), "bitmap")
+        contested = salted_join(postings, largest, ["token"], spread_by=["doc_id"])
+        mixed = settled(contested.join(sketches, "doc_id"))
         probes = mixed.where(F.col("group") != F.col("largest.group"))
-        index = mixed.select(
+        index = mixed.where(F.xxhash64("doc_id", F.lit(stride)) % stride == 0).select(
             "token",
             F.struct("size", "rest").alias("cell"),
-            F.struct("doc_id", "group").alias("other"),
+            F.struct("doc_id", "group", "n_shared", "bitmap").alias("other"),
         )
         cells = index.select("token", "cell").distinct()
         reached = salted_join(probes, cells, ["token"], spread_by=["doc_id"])
         reached = reached.where(self._may_link(F.col("cell")))
-        pairs = salted_join(index, reached, ["token", "cell"], spread_by=["other"])
-        ends = ("doc_id", "other.doc_id")
+        pairs = salted_join(index, reached, ["token", "cell"], spread_by=["other.doc_id"])
+        ends, sizes = ("doc_id", "other.doc_id"), F.col("size") + F.col("cell.size")
         return (
             pairs.where(F.col("group") != F.col("other.group"))
+            .where(self._reaches(_overlap_bound(F.col("other")), sizes))
             .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
             .distinct()
         )
@@ -177,6 +186,20 @@ class JaccardJoin:
         return joined
 
 
+def _strides(most_postings: int, crowd: int) -> list[int]:
+    """Falling powers of 16 down to 1, from the first that thins every token to a ``crowd``."""
+    strides = [1]
+    while most_postings > strides[0] * crowd:
+        strides.insert(0, 16 * strides[0])
+    return strides
+
+
+def _overlap_bound(other: Column) -> Column:
+    """The most tokens that a row's set can share with another, going by their bitmaps."""
+    flipped = (F.col("bitmap")[lane].bitwiseXOR(other.bitmap[lane]) for lane in range(BITMAP_LANES))
+    return (F.col("n_shared") + other.n_shared - sum(map(F.bit_count, flipped))) / 2
+
+
 def _copy_classes(sets: DataFrame) -> DataFrame:
     """``(doc_id, size, class_id)``, where the class is the lowest id with the same, filled set."""
     lowest = (

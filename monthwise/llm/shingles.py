@@ -16,7 +16,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Texts, Words, lists, run_starts, sliced, strings, text_slices
+from monthwise.llm.batches import (
+    Texts,
+    Words,
+    lists,
+    owners_of,
+    run_starts,
+    sliced,
+    strings,
+    text_slices,
+)
 from monthwise.llm.tables import settled
 
 TOKEN_BYTES = 6
@@ -30,6 +39,9 @@ RANKS_PER_DOUBLING = 4
 # commonest are broadcast and salted. Each of the others is counted in full by its own shard.
 HOT_IN_BATCH = 16
 MAX_HOT_TOKENS = 500_000
+# A set's bitmap is this many 64-bit lanes, in which each of its shared tokens flips one bit.
+BITMAP_LANES = 8
+SETS = "doc_id long, size long, tokens array<long>, bitmap array<long>"
 PARCELS = "shard long, doc_ids array<long>, lengths array<int>, tokens binary"
 
 
@@ -77,6 +89,7 @@ class Census:
 
         A document with fewer than ``min_shared`` of them is left out. Each token carries the rank
         of its frequency in all documents above its own bits, and they are sorted, rarest first.
+        Two such lists differ in at least as many tokens as their ``bitmap`` does in bits.
         """
         total = self.sets.agg(F.sum("size")).first()[0] or 0
         shards, width, hot = _prime_from(total // tokens_per_shard), self.width, self._hot_tokens()
@@ -85,11 +98,7 @@ class Census:
             lambda parcels: _rank_tokens(parcels, hot, shards), PARCELS
         )
         homes = wanted.withColumn("shard", F.pmod("doc_id", F.lit(shards))).groupBy("shard")
-        return (
-            returned.groupBy("shard")
-            .cogroup(homes)
-            .applyInArrow(_gather, "doc_id long, size long, tokens array<long>")
-        )
+        return returned.groupBy("shard").cogroup(homes).applyInArrow(_gather, SETS)
 
     def _hot_tokens(self) -> pa.Table:
         totals = self._common.groupBy("token").agg(F.sum("size").alias("frequency"))
@@ -146,7 +155,15 @@ def _gather(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
     kept = np.append(enough, False)[owners]
     tokens = tokens[kept][np.lexsort((tokens[kept], owners[kept]))]
     found = wanted.select(["doc_id", "size"]).filter(enough)
-    return found.append_column("tokens", lists(n_shared[enough], tokens))
+    listed = found.append_column("tokens", lists(n_shared[enough], tokens))
+    return listed.append_column("bitmap", _bitmaps(n_shared[enough], tokens))
+
+
+def _bitmaps(sizes: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
+    lanes = np.zeros(len(sizes) * BITMAP_LANES, np.int64)
+    lane = owners_of(sizes) * BITMAP_LANES + (tokens >> 6) % BITMAP_LANES
+    np.bitwise_xor.at(lanes, lane, 1 << (tokens & 63))
+    return lists(np.full(len(sizes), BITMAP_LANES), lanes)
 
 
 def _pack(

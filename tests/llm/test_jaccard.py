@@ -57,13 +57,14 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "max_matches"), [(4, 0.85, 16), (5, 0.8, 1), (1, 0.5, 100)]
+    ("width", "threshold", "max_matches", "crowd"),
+    [(4, 0.85, 16, 2000), (5, 0.8, 1, 4), (1, 0.5, 100, 2000)],
 )
-def test_groups_and_links_are_exact(spark, width, threshold, max_matches):
+def test_groups_and_links_are_exact(spark, width, threshold, max_matches, crowd):
     texts = families(width)
     rows, links = brute_force(dict(enumerate(texts)), width, threshold)
     join = JaccardJoin(documents(spark, texts), width, threshold, max_matches, tokens_per_shard=900)
-    assert tuples(join.groups()) == rows
+    assert tuples(join.groups(crowd)) == rows
     classes = {row[3] for row in rows}
     assert tuples(join.links(), "left", "right") == [link for link in links if set(link) <= classes]
 
