@@ -41,10 +41,10 @@ from monthwise.schemas import (
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.csv_folder import CsvExport, csv_scan, csv_sink
 from monthwise.sources.prices import (
+    before_run_date,
     is_priced,
     month_end_closes,
     panel_quotes,
-    quotes_not_due,
     select_quotes,
 )
 from monthwise.sources.tables import Source, read_table
@@ -107,14 +107,18 @@ def export_equities(
     tickers: SeriesList = None,
 ) -> IngestReport:
     """Hand on month-end prices and returns. The run date defaults to today."""
-    selected, seen = select_quotes(quotes, start, run_date, tickers), Observation()
-    counted = selected.observe(seen, (F.count("*") - F.count_if(is_priced())).alias("unpriced"))
-    export = hand_on(equity_rows(month_end_closes(counted)), EQUITIES, out_dir)
-    # If no quote has a price, Spark drops the empty stage from the plan, and its count with it.
-    unpriced = seen.get["unpriced"] if export.n_rows else selected.count()
-    log.info("%s: %d quotes had no price", EQUITIES.name, unpriced)
-    not_due = quotes_not_due(quotes, run_date, tickers)
-    return IngestReport(export, unpriced_rows=unpriced, rows_not_due=not_due)
+    selected, is_due = select_quotes(quotes, start, date.max, tickers), before_run_date(run_date)
+    counts = (
+        (F.count_if(is_due) - F.count_if(is_due & is_priced())).alias("unpriced_rows"),
+        F.count_if(~is_due).alias("rows_not_due"),
+    )
+    seen = Observation()
+    due = selected.observe(seen, *counts).where(is_due)
+    export = hand_on(equity_rows(month_end_closes(due)), EQUITIES, out_dir)
+    # If no quote has a price, Spark drops the empty stage from the plan, and its counts with it.
+    left_out = seen.get if export.n_rows else selected.agg(*counts).first().asDict()
+    log.info("%s: quotes left out: %s", EQUITIES.name, left_out)
+    return IngestReport(export, **left_out)
 
 
 def ingest_headline(
