@@ -4,7 +4,7 @@ Every window of ``min_words`` words picks the short phrase in it with the lowest
 minimiser, or seed. Equal windows pick the same seed, so only the suffixes that start at seeds are
 kept, about one in twenty. Spark sorts them. Comparing neighbours tells how far suffixes agree to
 the right, and the matches are then extended to the left, one word at a time. Overlapping windows
-join into passages of any length. Words are compared as text, and no repeat is missed.
+join into passages of any length. No repeat is missed.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.batches import (
     Texts,
     Words,
+    bounded_runs,
     covered,
     lists,
     marked_runs,
@@ -26,6 +27,7 @@ from monthwise.llm.batches import (
     owners_of,
     ranges,
     run_starts,
+    scramble,
     sliced,
     structs,
 )
@@ -64,11 +66,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 500) -> Da
     the repeated ranges of word numbers, end exclusive. A removed word takes the white space after
     it along.
 
-    A seed found at more than ``crowd`` places is replaced by its whole windows, which combine
-    before they are shuffled. That bounds what one task compares, and never changes the result.
+    A seed found at more than ``crowd`` places is replaced by hashes of its whole windows, which
+    combine before they are shuffled. That bounds what one task compares, with the same result.
 
     A null text stays null. Rows without a ``doc_id`` are left out, and rows that share one count
-    once, as ``one_row_per_id`` chooses. Other columns are ignored.
+    once, as ``one_row_per_id`` chooses. Texts of any length are searched whole, and an empty table
+    gives no rows. Other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -134,24 +137,22 @@ def _minimisers(batch: pa.RecordBatch, geometry: _Geometry) -> pa.RecordBatch:
 
 
 def _sparse_suffixes(docs: DataFrame, seeds: DataFrame, geometry: _Geometry) -> DataFrame:
-    """The words from each seed on, and those ``before`` it, as far as its windows go."""
+    """The words from each seed on, and those ``before`` it, as far as its windows go.
+
+    A crowded seed instead has a row for each window, with a ``digest`` and no words.
+    """
     suffixes = docs.join(seeds, "doc_id").mapInArrow(
         lambda batches: (part for batch in sliced(batches) for part in _cut_out(batch, geometry)),
-        "doc_id long, start int, seed long, before string, suffix string",
+        "doc_id long, start int, seed long, digest long, before string, suffix string",
     )
-    return settled(suffixes.withColumn("digest", F.xxhash64("before", "suffix")))
+    digest = F.coalesce("digest", F.xxhash64("before", "suffix"))
+    return settled(suffixes.withColumn("digest", digest))
 
 
 def _cut_out(batch: pa.RecordBatch, geometry: _Geometry) -> Iterator[pa.RecordBatch]:
     words = Words(Texts(batch["text"]))
     owners, (seed, start, lead, windows, crowded) = _unnest(batch["seeds"])
-    copies = np.where(crowded, windows, 1)
-    start = ranges(start, copies)
-    owners, seed, lead, windows, crowded = (
-        np.repeat(column, copies) for column in (owners, seed, lead, windows, crowded)
-    )
     first = words.firsts[owners] + start
-    lead[crowded], windows[crowded] = 0, 1
 
     # With one space after every word, suffixes that begin with the same words sort together.
     bounds = offsets_of(words.ends - words.starts + 1)
@@ -166,20 +167,24 @@ def _cut_out(batch: pa.RecordBatch, geometry: _Geometry) -> Iterator[pa.RecordBa
         return pa.array([data[piece] for piece in pieces], pa.binary()).view(pa.string())
 
     middle, end = first + lead, first + windows + (geometry.words - 1)
-    for at in range(0, len(first), SUFFIXES_AT_ONCE):
-        rows = slice(at, at + SUFFIXES_AT_ONCE)
-        suffix, whole = between(middle[rows], end[rows]), crowded[rows]
-        texts = Texts(suffix.filter(whole))
-        seed[rows][whole] = texts.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners[rows]),
-                "start": start[rows].astype(np.int32),
-                "seed": seed[rows],
-                "before": between(first[rows], middle[rows]),
-                "suffix": suffix,
-            }
-        )
+    hashes = words.hashes()
+    weights = scramble(np.arange(1, geometry.words + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def records(rows: np.ndarray, shifts: np.ndarray | int, *content: pa.Array) -> pa.RecordBatch:
+        place = [batch["doc_id"].take(owners[rows]), (start[rows] + shifts).astype(np.int32)]
+        names = ["doc_id", "start", "seed", "digest", "before", "suffix"]
+        return pa.record_batch([*place, seed[rows], *content], names)
+
+    for part in bounded_runs(np.where(crowded, windows, 1), SUFFIXES_AT_ONCE):
+        rows = part.start + np.flatnonzero(~crowded[part])
+        texts = between(first[rows], middle[rows]), between(middle[rows], end[rows])
+        yield records(rows, 0, pa.nulls(len(rows), pa.int64()), *texts)
+
+        rows = part.start + np.flatnonzero(crowded[part])
+        rows, shifts = np.repeat(rows, windows[rows]), ranges(0, windows[rows])
+        digests = hashes[(first[rows] + shifts)[:, None] + np.arange(geometry.words)] @ weights
+        no_text = pa.nulls(len(rows), pa.string())
+        yield records(rows, shifts, pa.array(digests.view(np.int64)), no_text, no_text)
 
 
 def _matches(suffixes: DataFrame, geometry: _Geometry) -> DataFrame:
@@ -187,19 +192,18 @@ def _matches(suffixes: DataFrame, geometry: _Geometry) -> DataFrame:
 
     ``repeated`` marks windows that occur twice, and ``preceded`` those that occur before ``first``.
     """
-    distinct = suffixes.groupBy(*IDENTITY).agg(
-        F.min(F.struct("doc_id", "start")).alias("first"),
-        F.count("*").alias("n_places"),
-        F.any_value("before").alias("before"),
-        F.any_value("suffix").alias("suffix"),
-    )
+    places = [F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n_places")]
+    words = (F.any_value(name).alias(name) for name in ("before", "suffix"))
+    distinct = suffixes.where(F.isnotnull("suffix")).groupBy(*IDENTITY).agg(*places, *words)
     suffix_array = distinct.repartition("seed").sortWithinPartitions("seed", "suffix")
     matched = suffix_array.mapInArrow(
         lambda batches: (_extend(batch, geometry) for batch in _whole_seeds(batches)),
         "seed long, digest long, first struct<doc_id: long, start: int>, repeated long, "
         "preceded long",
     )
-    return settled(matched.where(F.col("repeated") != 0))
+    windows = suffixes.where(F.isnull("suffix")).groupBy(*IDENTITY).agg(*places)
+    counted = windows.select(*IDENTITY, "first", (F.col("n_places") > 1).cast("long"), F.lit(0))
+    return settled(matched.union(counted).where(F.col("repeated") != 0))
 
 
 def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
