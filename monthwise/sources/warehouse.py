@@ -113,7 +113,10 @@ class Warehouse(Mapping[str, DataFrame]):
             if not _has_year_folders(table):
                 return self.spark.read.schema(table.schema).parquet(path)
             rows = self.spark.read.schema(f"{table.schema.toDDL()}, year int").parquet(path)
-            return (rows if years is None else rows.where(in_range(rows.year, years))).drop("year")
+            if years is not None:
+                # A commit that was written without year folders has no year, and is read whole.
+                rows = rows.where(in_range(rows.year, years) | rows.year.isNull())
+            return rows.drop("year")
 
         if not commits:
             return self._seeded(table)

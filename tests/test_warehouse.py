@@ -110,6 +110,12 @@ def test_a_read_of_some_dates_opens_only_their_years(spark, tmp_path):
     assert tuples(in_2020) == [("2020-06-30", "AAA", 2.0, None)]
 
 
+def test_a_snapshot_without_year_folders_is_still_read(spark, tmp_path):
+    rows = [(f"{year}-06-30", "AAA", 1.0, None) for year in (2019, 2020)]
+    frame(spark, EQUITIES, rows).write.parquet(f"{tmp_path}/{EQUITIES.name}/00000001-snapshot")
+    assert tuples(Warehouse(spark, tmp_path).read(EQUITIES, range(2020, 2021))) == rows[1:]
+
+
 def test_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "CHANGES_PER_SNAPSHOT", 2)
     for version in range(3):
