@@ -71,7 +71,9 @@ def mix_sources(
     docs = one_row_per_id(docs)
     plan = _plan(docs, schedule, budget_share, max_epochs)
     taken = plan.where(F.col("taken") > 0).select("doc_id", "positions")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    # The plan grows with the corpus but is narrow, and hashing it spares a sort of all texts.
+    rows = whole.join(taken.hint("shuffle_hash"), "doc_id")
     copies = rows.select("doc_id", "row", F.explode("positions").alias("position"))
     row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
     return copies.orderBy("position", "doc_id").select(row.alias("row")).select("row.*")
