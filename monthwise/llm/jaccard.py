@@ -97,7 +97,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every ``(left, right, similarity)`` between different sets, named by their ``class_id``.
 
-        Its size is quadratic in a group of near copies. ``groups`` has no such cost.
+        Its size is quadratic in a group of near copies. ``groups`` needs only a few of them.
         """
         each_alone = self._postings().withColumn("group", F.col("doc_id"))
         return self._verified(self._candidates(each_alone))
