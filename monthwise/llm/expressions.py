@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.binding import let
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -15,6 +16,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, n_words: Column) -> Column:
+    """The text up to the end of its first ``n_words`` words; null if it has fewer."""
+    # Possessive repeats need no stack, however many words they pass.
+    return F.regexp_substr(text, F.format_string(f"^(?:{SPACE}*+{WORD}+){{%d}}+", n_words))
+
+
 def running(
     values: Column, combine: Callable[[Column, Column], Column], element: str = "long"
 ) -> Column:

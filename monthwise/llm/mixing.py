@@ -7,8 +7,8 @@ Sorting by that moment gives the training order. Only DataFrame functions are us
 
 A null source is a source like any other, and ranks last. A document without words has size 0 and
 is never taken. Rows without a ``doc_id`` are left out, and rows that share one count once, as
-``one_row_per_id`` chooses. A text of any length is taken whole or not at all, equal moments go by
-id, and an empty table gives an empty result. Other columns never affect the mix.
+``one_row_per_id`` chooses. A text of any length counts whole, equal moments go by id, and an empty
+table gives an empty result. Other columns never affect the mix.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import running, word_count
+from monthwise.llm.expressions import first_words, running, word_count
 from monthwise.llm.tables import one_row_per_id, settled, with_total_before
 from monthwise.operators.skew import salted_join
 
@@ -45,16 +45,23 @@ def named_schedule(
 
 
 def plan_mixture(
-    docs: DataFrame, schedule: Schedule, budget_share: float = 1.0, max_epochs: int = 3
+    docs: DataFrame,
+    schedule: Schedule,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    cut_last: bool = False,
 ) -> DataFrame:
     """Per document: ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     The sources share ``budget_share`` times all words by weight. A target stops at ``max_epochs``
     times its source's size, and the excess is shared out again. Documents are taken whole, so a
-    source misses its target by at most half a document. ``positions`` holds the moment, from 0 to
-    1, of each copy taken. The result depends on neither the order nor the partitioning of rows.
+    source misses its target by at most half a document. That is much for a small source with long
+    documents; with ``cut_last``, its last copy ends at the target, which is then met to the word.
+
+    ``positions`` holds the moment, from 0 to 1, of each copy taken. The result depends on neither
+    the order nor the partitioning of rows.
     """
-    return _plan(one_row_per_id(docs), schedule, budget_share, max_epochs)
+    return _plan(one_row_per_id(docs), schedule, budget_share, max_epochs, cut_last)
 
 
 def mix_sources(
@@ -63,19 +70,27 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     position: str | None = None,
+    cut_last: bool = False,
 ) -> DataFrame:
     """The rows of ``docs``, once per copy that ``plan_mixture`` takes, range-sorted for training.
 
-    Name a ``position`` column to keep each copy's moment; it replaces a column of that name.
+    Name a ``position`` column to keep each copy's moment; it replaces a column of that name. Of a
+    copy that ``cut_last`` shortens, only the ``text`` changes.
     """
     docs = one_row_per_id(docs)
-    plan = _plan(docs, schedule, budget_share, max_epochs)
-    taken = plan.where(F.col("taken") > 0).select("doc_id", "positions")
+    plan = _plan(docs, schedule, budget_share, max_epochs, cut_last)
+    taken = plan.where(F.col("taken") > 0).select("doc_id", "size", "taken", "positions")
     whole = docs.select("doc_id", F.struct("*").alias("row"))
     # The plan grows with the corpus but is narrow, and hashing it spares a sort of all texts.
     rows = whole.join(taken.hint("shuffle_hash"), "doc_id")
-    copies = rows.select("doc_id", "row", F.explode("positions").alias("position"))
-    row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
+    copies = rows.select("*", F.posexplode("positions").alias("copy", "position"))
+    row = F.col("row")
+    if cut_last:
+        text, n_words = F.col("row.text"), F.col("taken") - F.col("copy") * F.col("size")
+        shortened = F.when(n_words < F.col("size"), first_words(text, n_words))
+        row = row.withField("text", shortened.otherwise(text))
+    if position:
+        row = row.withField(position, F.col("position"))
     return copies.orderBy("position", "doc_id").select(row.alias("row")).select("row.*")
 
 
@@ -85,7 +100,9 @@ def _weights(schedule: Sequence[float]) -> Column:
     return F.array(*(F.lit(float(weight)) for weight in schedule))
 
 
-def _plan(docs: DataFrame, schedule: Schedule, budget_share: float, max_epochs: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, schedule: Schedule, budget_share: float, max_epochs: int, cut_last: bool
+) -> DataFrame:
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     sizes = settled(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
@@ -102,24 +119,32 @@ def _plan(docs: DataFrame, schedule: Schedule, budget_share: float, max_epochs:
         spread_by=["doc_id"],
         count_in=sizes.withColumns(key),
     )
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("ahead") + F.col("size") / 2,
-    )
-    wanted = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    areas = F.transform(wanted, lambda middle: middle / F.col("target") * F.col("weight"))
-    plan = joined.withColumn("positions", F.transform(areas, _moment_of_area)).select(
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    offered = F.transform(epochs, lambda epoch: _copy(epoch, cut_last))
+    areas = F.transform("copies", lambda copy: copy.middle / F.col("target") * F.col("weight"))
+    plan = joined.withColumn("copies", F.filter(offered, lambda copy: copy.words > 0)).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.size("positions") * F.col("size")).alias("taken"),
+        F.aggregate("copies", F.lit(0).cast("long"), lambda n, copy: n + copy.words).alias("taken"),
         "source",
-        "positions",
+        F.transform(areas, _moment_of_area).alias("positions"),
     )
     return settled(plan)
 
 
+def _copy(epoch: Column, cut_last: bool) -> Column:
+    """The ``words`` that one epoch takes of a document, and their ``middle`` in its queue."""
+    size, target = F.col("size"), F.col("target")
+    start = epoch * F.col("source_size") + F.col("ahead")
+    if cut_last:
+        words = F.least(size, F.round(target).cast("long") - start)
+    else:
+        words = F.when(start + size / 2 < target, size).otherwise(0)
+    return F.struct(words.alias("words"), (start + words / 2).alias("middle"))
+
+
 def _source_targets(
     sizes: DataFrame, schedule: Schedule, budget_share: float, max_epochs: int
 ) -> DataFrame:

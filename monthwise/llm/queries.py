@@ -84,8 +84,11 @@ def quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of each document the curriculum takes and when, sorted by its first use."""
-    plan = plan_mixture(read_table(spark, source, DOCUMENTS), CURRICULUM)
+    """How much of each document the curriculum takes and when, sorted by its first use.
+
+    Every source meets its target to the word, as its last copy is cut there.
+    """
+    plan = plan_mixture(read_table(spark, source, DOCUMENTS), CURRICULUM, cut_last=True)
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 

@@ -13,12 +13,14 @@ from tests.llm.corpora import assert_clashes_survive, by_id, with_clashes, words
 SHAPE = "doc_id long, text string, source string"
 
 
-def assert_meets_targets(found, docs):
-    sizes, largest, taken = Counter(), Counter(), Counter()
+def assert_meets_targets(found, docs, cut_last=False):
+    sizes, largest, taken, n_cut = Counter(), Counter(), Counter(), Counter()
     for doc_id, text, source in docs:
         size = len(words_of(text))
         assert found[doc_id].size == size
-        assert found[doc_id].taken in (0, size, 2 * size, 3 * size)
+        assert 0 <= found[doc_id].taken <= 3 * size
+        n_cut[source] += found[doc_id].taken not in (0, size, 2 * size, 3 * size)
+        assert n_cut[source] <= (1 if cut_last else 0)
         sizes[source] += size
         taken[source] += found[doc_id].taken
         largest[source] = max(largest[source], size)
@@ -34,22 +36,25 @@ def assert_meets_targets(found, docs):
     for doc_id, _, source in docs:
         assert found[doc_id].source_size == sizes[source]
         assert found[doc_id].target == pytest.approx(targets[source])
-        assert abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6
+        step = 1 if cut_last else largest[source]
+        assert abs(taken[source] - targets[source]) <= step / 2 + 1e-6
 
 
-def test_caps_cascade_and_odd_sources_take_their_turn(spark, unmerged_partitions):
+@pytest.mark.parametrize("cut_last", [False, True])
+def test_caps_cascade_and_odd_sources_take_their_turn(spark, unmerged_partitions, cut_last):
     counts = {"B": 1, "a": 300, "": 9, "é": 40, "😀": 30, "￮": 2, None: 25}
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [(n, "w\t" * (n % 7 + 1), source) for n, source in enumerate(sources)]
     docs += [(-1, None, "a"), (-2, " ", "wordless"), (-3, "w " * 900, "a")]
-    assert_meets_targets(by_id(plan_mixture(frame(spark, SHAPE, docs), CURRICULUM)), docs)
+    plan = plan_mixture(frame(spark, SHAPE, docs), CURRICULUM, cut_last=cut_last)
+    assert_meets_targets(by_id(plan), docs, cut_last)
 
 
 def test_the_sample_corpus_gives_one_plan_however_it_is_partitioned(spark, sample_dir):
     path = f"{sample_dir}/documents.parquet"
     table = pq.read_table(path, columns=["doc_id", "text", "source"])
     found = by_id(source_mixture(spark, sample_dir))
-    assert_meets_targets(found, [tuple(row.values()) for row in table.to_pylist()])
+    assert_meets_targets(found, [tuple(row.values()) for row in table.to_pylist()], cut_last=True)
     shuffled = {"documents": spark.read.parquet(path).repartition(5)}
     assert by_id(source_mixture(spark, shuffled)) == found
 
@@ -72,6 +77,14 @@ def test_mixed_rows_keep_their_columns_and_stop_at_the_epoch_limit(spark):
     assert_clashes_survive(mixed)
 
 
+def test_only_the_last_copy_of_a_source_is_cut(spark):
+    short, long_text = " é\t" * 30_000, "b\n" * 70_000
+    docs = with_clashes(frame(spark, SHAPE, [(1, short, "a"), (2, long_text, "b")]))
+    mixed = mix_sources(docs, cyclic_schedule((1, 1)), cut_last=True)
+    assert [row.text for row in mixed.collect()] == [short, long_text[:99_999], short[:59_999]]
+    assert_clashes_survive(mixed)
+
+
 def test_tables_without_words_or_rows(spark):
     docs = frame(spark, SHAPE, [(1, None, "a"), (2, "", None)])
     assert tuples(plan_mixture(docs, CURRICULUM), "target", "taken") == [(0.0, 0), (0.0, 0)]
