@@ -45,8 +45,9 @@ class PatternIndex:
         self.reach = int(lengths.max()) + (4 << self.cell_bits)
 
         n_grams = lengths - q + 1
-        self.slot_bits = int(np.clip(int(n_grams.sum()).bit_length() + 5, 10, 24))
-        slots = self._slots(points)[ranges(self.starts, n_grams)]
+        hashes = self._hashes(points)[ranges(self.starts, n_grams)]
+        self.slot_bits = int(np.clip(len(np.unique(hashes)).bit_length() + 5, 10, 24))
+        slots = self._slots(hashes)
         order = np.argsort(slots)
         self.patterns, self.offsets = owners_of(n_grams)[order], ranges(0, n_grams)[order]
         heads = np.flatnonzero(run_starts(slots[order]))
@@ -66,18 +67,21 @@ class PatternIndex:
                 found.append(self._align(text, patterns[some], diagonals[some]))
         return Matches(*np.concatenate(found, axis=1))
 
-    def _slots(self, points: np.ndarray) -> np.ndarray:
+    def _hashes(self, points: np.ndarray) -> np.ndarray:
         """A hash of each q-gram. Collisions only add hits, which the alignment then refutes."""
         n_grams = max(len(points) - self.q + 1, 0)
         hashes = np.zeros(n_grams, np.uint32)
         for step in range(self.q):
             hashes += points[step : step + n_grams]
             hashes *= np.uint32(0x9E3779B1)
+        return hashes
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint32(32 - self.slot_bits)
 
     def _regions(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pattern and the lowest diagonal of each band that has enough hits."""
-        hit_lists = self.list_of_slot.take(self._slots(text))
+        hit_lists = self.list_of_slot.take(self._slots(self._hashes(text)))
         places = np.flatnonzero(hit_lists)
         places = places[text[places] != NO_CHARACTER]
         first_hit = self.list_starts[hit_lists[places]]

@@ -2,7 +2,8 @@
 
 Case is ignored, and every run of characters other than letters and digits counts as one space.
 Items are cut into equal passages, and a document is contaminated if any stretch of it is within
-a passage's edit budget. The corpus is only scanned: once per block of the benchmark.
+a passage's edit budget. Overlapping excerpts are sought as well, which finds a quotation that
+begins and ends inside passages. The corpus is only scanned: once per block of the benchmark.
 """
 
 from collections.abc import Iterator
@@ -33,14 +34,20 @@ class MatchRule:
     An item is cut into as many equal passages as leaves each ``passage_chars`` characters. An item
     under ``min_chars`` is no evidence of a leak, and is not looked for. A passage may have
     ``error_rate`` of its characters edited, but never so many that no ``q`` in a row need survive.
+
+    An excerpt of ``passage_chars`` starts at every ``stride`` characters of an item, with the same
+    allowance. By default, any 80 characters that are quoted exactly are therefore found.
     """
 
     passage_chars: int = 80
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 8
+    stride: int = 16
 
     def __post_init__(self) -> None:
+        if self.stride < 1:
+            raise ValueError("stride must be positive")
         if not 1 <= self.q <= min(self.min_chars, self.passage_chars) or self.error_rate < 0:
             raise ValueError("q must fit the shortest passage, and error_rate must not be negative")
 
@@ -54,7 +61,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and passage in it, for the occurrence with the fewest ``edits``.
 
-    ``start`` and ``end`` are its code points in the original text, end exclusive. The benchmark,
+    ``start`` and ``end`` are its code points in the original text, end exclusive. Where a passage
+    does not occur whole, an excerpt with its middle in the passage stands for it. The benchmark,
     ``(item_id, text)``, is broadcast in blocks of about ``block_chars`` characters.
 
     Null texts match nothing, repeated items count once, and a null ``item_id`` is reported as it
@@ -131,10 +139,10 @@ class _Folded:
         self.points = points[self.kept]
 
 
-def _passages(
+def _patterns(
     items: pa.Table, rule: MatchRule, folding: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """The code points of all passages, their lengths, and each one's item and number."""
+    """The code points of all passages and excerpts, their lengths, and the passage of each."""
     points = _Folded(items["text"].combine_chunks(), folding, 1).points
     ends = np.flatnonzero(points == NO_CHARACTER)
     starts = np.append(0, ends + 1)[:-1]
@@ -142,15 +150,32 @@ def _passages(
     lengths[lengths < rule.min_chars] = 0
     n_parts = np.maximum(lengths // rule.passage_chars, lengths > 0)
     item, part = owners_of(n_parts), ranges(0, n_parts)
-    names = {"item_id": items["item_id"].combine_chunks().take(item), "passage": part}
     part_lengths = (lengths[item] + part) // n_parts[item]
-    return points[ranges(starts, lengths)], part_lengths, pa.record_batch(names)
+    part_starts = offsets_of(part_lengths)[:-1]
+
+    firsts = np.append(part_starts, _excerpt_starts(lengths, rule))
+    sizes = np.append(part_lengths, np.full(len(firsts) - len(part), rule.passage_chars))
+    home = np.searchsorted(part_starts, firsts + sizes // 2, "right") - 1
+    names = {
+        "item_id": items["item_id"].combine_chunks().take(item[home]),
+        "passage": part[home],
+        "home": home,
+    }
+    return points[ranges(starts, lengths)][ranges(firsts, sizes)], sizes, pa.record_batch(names)
+
+
+def _excerpt_starts(lengths: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """Where excerpts start in consecutive items of these lengths. An item's last ends with it."""
+    last = np.maximum(lengths - rule.passage_chars, 0)
+    n_excerpts = -(-last // rule.stride) + (last > 0)
+    item = owners_of(n_excerpts)
+    return offsets_of(lengths)[item] + np.minimum(ranges(0, n_excerpts) * rule.stride, last[item])
 
 
 def _scan(
     batches: Iterator[pa.RecordBatch], items: pa.Table, rule: MatchRule, folding: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    points, lengths, names = _passages(items, rule, folding)
+    points, lengths, names = _patterns(items, rule, folding)
     if not len(lengths):
         return
     index = PatternIndex(points, lengths, rule.budgets(lengths), rule.q)
@@ -167,8 +192,9 @@ def _best_matches(
     raw_place = np.flatnonzero(folded.kept)
     # An alignment may run into a gap at either end, but its middle lies in its own text.
     owner = np.searchsorted(folded.raw_starts, raw_place[(start + end) // 2], "right") - 1
-    order = np.lexsort((start, edits, pattern, owner))
-    best = order[run_starts(owner[order], pattern[order])]
+    home = names["home"].to_numpy()[pattern]
+    order = np.lexsort((start, edits, pattern != home, home, owner))
+    best = order[run_starts(owner[order], home[order])]
     text_start, next_text = folded.raw_starts[owner[best]], folded.raw_starts[owner[best] + 1]
     raw_start = np.maximum(raw_place[np.maximum(start[best], 0)], text_start)
     raw_end = np.minimum(raw_place[end[best] - 1] + 1, next_text - index.reach)

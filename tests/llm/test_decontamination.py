@@ -72,6 +72,16 @@ def test_edited_reformatted_and_partial_leaks(spark, block_chars):
     assert {leak.item_id for leak in found[3].leaks} == {2}
 
 
+def test_a_quotation_is_found_wherever_it_starts_in_its_item(spark):
+    item, lead = prose(1, 45), prose(2, 5)
+    starts = range(len(item) - 79)
+    texts = [f"{lead} {item[at : at + size]} {lead}" for size in (80, 55) for at in starts]
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, [(1, item)])).collect()
+    assert {leak.doc_id for leak in leaks} == set(starts)
+    assert len({(leak.doc_id, leak.passage) for leak in leaks}) == len(leaks)
+    assert all(abs(leak.start - len(lead)) <= 16 for leak in leaks)
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose(1, 14)
     rows = [(1, item), (1, item), (None, item), (2, None), (2, None), (3, "fine")]
