@@ -45,7 +45,8 @@ class JaccardJoin:
             raise ValueError("threshold must lie in (0, 1], and the counts must be positive")
         self.threshold = share = Fraction(threshold).limit_denominator(1_000_000)
         self.docs = one_row_per_id(docs)
-        census = Census(self.docs.select(F.col("doc_id").cast("long"), "text"), shingle_words)
+        texts = self.docs.select(F.col("doc_id").cast("long"), "text")
+        census = Census(texts, shingle_words, tokens_per_shard)
         self.members = _copy_classes(census.sets)
 
         # A token that no other document has comes first in its set, and matches nothing. Most
@@ -54,7 +55,7 @@ class JaccardJoin:
         wanted = self.members.where(is_class).select(
             "doc_id", "size", _ceil_times(F.col("size"), share).alias("min_shared")
         )
-        shared = census.shared_tokens(wanted, tokens_per_shard)
+        shared = census.shared_tokens(wanted)
         self.sets = settled(_with_prefixes(shared, share, max_matches))
 
     def groups(self, crowd: int = 2000) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.batches import (
     Texts,
     Words,
+    chain,
     lists,
     owners_of,
     run_starts,
@@ -35,10 +36,12 @@ TEXTS_AT_ONCE = 1 << (63 - TOKEN_BITS)
 BATCH_BYTES = 8 << 20
 TOKENS_PER_SHARD = 2_000_000
 RANKS_PER_DOUBLING = 4
-# A token in this many documents of one batch may be common enough to overfill a shard. Only the
-# commonest are broadcast and salted. Each of the others is counted in full by its own shard.
-HOT_IN_BATCH = 16
+# A token is hot if it would take this share of a shard by itself. Only the commonest are broadcast
+# and salted. Each of the others is counted in full by its own shard.
+HOT_SHARE = 1 / 128
 MAX_HOT_TOKENS = 500_000
+# Hot tokens are found by drawing occurrences, at a rate that draws each about this often or more.
+DRAWS_PER_HOT_TOKEN = 16
 # A set's bitmap is this many 64-bit lanes, in which each of its shared tokens flips one bit.
 BITMAP_LANES = 8
 SETS = "doc_id long, size long, tokens array<long>, bitmap array<long>"
@@ -70,52 +73,67 @@ def frequency_of(ranked: Column) -> Column:
 
 
 class Census:
-    """A pass over ``(doc_id, text)`` that finds ``sets``, with ``size`` and ``fingerprint``."""
+    """A pass over ``(doc_id, text)`` that finds ``sets``, with ``size`` and ``fingerprint``.
 
-    def __init__(self, docs: DataFrame, width: int) -> None:
+    It also finds the ``hot`` tokens, however thinly they are spread over the input. Which tokens
+    those are decides only where work is done, never a result.
+    """
+
+    def __init__(self, docs: DataFrame, width: int, tokens_per_shard: int) -> None:
         self.docs, self.width = docs, width
-        # The same pass reports tokens that are common in their batch, in rows without a document.
+        hot_from = max(int(tokens_per_shard * HOT_SHARE), 2)
+        one_in = max(hot_from // DRAWS_PER_HOT_TOKEN, 1)
+        # The drawn tokens come in rows without a document.
         rows = settled(
             docs.mapInArrow(
-                lambda batches: _census_rows(batches, width),
+                lambda batches: _census_rows(batches, width, one_in),
                 "doc_id long, fingerprint binary, token long, size long",
             )
         )
         self.sets = rows.where(F.col("doc_id").isNotNull()).drop("token")
-        self._common = rows.where(F.col("doc_id").isNull())
+        total = self.sets.agg(F.sum("size")).first()[0] or 0
+        self.shards = _prime_from(total // tokens_per_shard)
+        self.hot = (
+            rows.where(F.col("doc_id").isNull())
+            .groupBy("token")
+            .agg((F.sum("size") * one_in).alias("frequency"))
+            .where(F.col("frequency") >= hot_from)
+            .orderBy(F.desc("frequency"), "token")
+            .limit(MAX_HOT_TOKENS)
+            .toArrow()
+        )
+
+    def parcels(self) -> DataFrame:
+        """The tokens of all documents, addressed to the shards that count them."""
+        width, hot, shards = self.width, self.hot, self.shards
+        return self.docs.mapInArrow(lambda rows: _send(rows, width, hot, shards), PARCELS)
 
-    def shared_tokens(self, wanted: DataFrame, tokens_per_shard: int) -> DataFrame:
+    def shared_tokens(self, wanted: DataFrame) -> DataFrame:
         """Add to ``(doc_id, size, min_shared)`` the ``tokens`` that some other document has too.
 
         A document with fewer than ``min_shared`` of them is left out. Each token carries the rank
         of its frequency in all documents above its own bits, and they are sorted, rarest first.
         Two such lists differ in at least as many tokens as their ``bitmap`` does in bits.
         """
-        total = self.sets.agg(F.sum("size")).first()[0] or 0
-        shards, width, hot = _prime_from(total // tokens_per_shard), self.width, self._hot_tokens()
-        sent = self.docs.mapInArrow(lambda rows: _send(rows, width, hot, shards), PARCELS)
-        returned = sent.groupBy("shard").applyInArrow(
-            lambda parcels: _rank_tokens(parcels, hot, shards), PARCELS
-        )
+        hot, shards, sent = self.hot, self.shards, self.parcels().groupBy("shard")
+        returned = sent.applyInArrow(lambda parcels: _rank_tokens(parcels, hot, shards), PARCELS)
         homes = wanted.withColumn("shard", F.pmod("doc_id", F.lit(shards))).groupBy("shard")
         return returned.groupBy("shard").cogroup(homes).applyInArrow(_gather, SETS)
 
-    def _hot_tokens(self) -> pa.Table:
-        totals = self._common.groupBy("token").agg(F.sum("size").alias("frequency"))
-        return totals.orderBy(F.desc("frequency"), "token").limit(MAX_HOT_TOKENS).toArrow()
 
-
-def _census_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census_rows(
+    batches: Iterator[pa.RecordBatch], width: int, one_in: int
+) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "fingerprint", "token", "size"]
     for batch in sliced(batches, BATCH_BYTES):
         sizes, tokens = shingle_sets(batch["text"], width)
         prints = [xxhash.xxh3_128_digest(own) for own in np.split(tokens, np.cumsum(sizes)[:-1])]
         no_token = pa.nulls(len(batch), pa.int64())
         yield pa.record_batch([batch["doc_id"], prints, no_token, sizes], names)
-        distinct, counts = np.unique(tokens, return_counts=True)
-        hot = np.flatnonzero(counts >= HOT_IN_BATCH)
-        no_document = [pa.nulls(len(hot), kind) for kind in (pa.int64(), pa.binary())]
-        yield pa.record_batch([*no_document, distinct[hot], counts[hot]], names)
+        draws = chain(tokens.view(np.uint64), np.repeat(batch["doc_id"].to_numpy(), sizes))
+        drawn, counts = np.unique(tokens[draws % np.uint64(one_in) == 0], return_counts=True)
+        no_document = [pa.nulls(len(drawn), kind) for kind in (pa.int64(), pa.binary())]
+        yield pa.record_batch([*no_document, drawn, counts], names)
 
 
 def _prime_from(least: int) -> int:

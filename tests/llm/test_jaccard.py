@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.grouping import linked_groups
 from monthwise.llm.jaccard import JaccardJoin, cheapest_matches
 from monthwise.llm.queries import near_duplicate_groups
+from monthwise.llm.shingles import Census
 from tests.builders import frame, tuples
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes, words_of
 
@@ -106,6 +107,18 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, mon
     assert sum(compared) == 2999
 
 
+@pytest.mark.parametrize(("n_docs", "tokens_per_shard"), [(720, 40), (90_000, 8192)])
+def test_a_word_in_a_third_of_all_documents_overfills_no_shard(spark, n_docs, tokens_per_shard):
+    docs = spark.range(n_docs, numPartitions=24).selectExpr(
+        "id AS doc_id", "concat('own', id, IF(id % 3 = 0, ' common', '')) AS text"
+    )
+    parcels = Census(docs, 1, tokens_per_shard).parcels()
+    loads = parcels.select("shard", F.explode("lengths").alias("n")).groupBy("shard").sum("n")
+    sizes = [size for _, size in loads.collect()]
+    assert sum(sizes) == n_docs + n_docs // 3
+    assert max(sizes) <= 2 * tokens_per_shard
+
+
 def test_a_prefix_grows_until_its_next_token_is_too_common(spark):
     frequencies = ([5, 5, 5, 5, 5, 5], [5, 5, 5, 5, 900, 900], [2, 2, 2, 900])
     chosen = (cheapest_matches(F.lit(own), basic=F.lit(3), size=F.lit(100)) for own in frequencies)
