@@ -86,17 +86,22 @@ class PatternIndex:
         places = places[text[places] != NO_CHARACTER]
         first_hit = self.list_starts[hit_lists[places]]
         n_hits = self.list_starts[hit_lists[places] + 1] - first_hit
+        # Each pattern has its own run of cells, ending in an empty one. Narrow numbers sort faster.
+        n_cells = ((len(text) + self.reach) >> self.cell_bits) + 2
+        narrow = np.int32 if n_cells * len(self.lengths) < 1 << 31 else np.int64
+        shifts = (self.patterns * n_cells << self.cell_bits) + self.reach - self.offsets
         for part in bounded_runs(n_hits, HITS_AT_ONCE):
             # Each part reads on to the end of the bands that begin in it.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
             hits = ranges(first_hit[part], n_hits[part])
-            diagonals = np.repeat(places[part], n_hits[part]) - self.offsets[hits] + self.reach
-            cells = np.sort(self.patterns[hits] << 40 | diagonals >> self.cell_bits)
-            heads = np.flatnonzero(run_starts(cells))
-            cells, in_cell = cells[heads], np.diff(heads, append=len(cells))
-            in_band = in_cell + np.append(in_cell[1:] * (np.diff(cells) == 1), 0)
-            cells = cells[in_band >= self.needed[cells >> 40]]
-            yield cells >> 40, ((cells & (1 << 40) - 1) << self.cell_bits) - self.reach
+            diagonals = np.repeat(places[part], n_hits[part]) + shifts.take(hits)
+            cells = np.sort((diagonals >> self.cell_bits).astype(narrow))
+            ahead = cells[self.needed.min() - 1 :]
+            dense = np.unique(cells[np.flatnonzero(ahead - cells[: len(ahead)] <= 1)])
+            in_band = np.searchsorted(cells, dense + 2) - np.searchsorted(cells, dense)
+            patterns, lowest = np.divmod(dense.astype(np.int64), n_cells)
+            enough = in_band >= self.needed[patterns]
+            yield patterns[enough], (lowest[enough] << self.cell_bits) - self.reach
 
     def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distances with free ends in the text, a pattern row at a time for all regions.
@@ -108,12 +113,15 @@ class PatternIndex:
         lanes = np.arange(width, dtype=np.int32)[:, None]
         origins, cells = diagonals - margin, np.repeat(lanes, len(patterns), axis=1)
         found, row = [np.zeros((4, 0), np.int64)], 0
+        seen = text.take(origins + lanes, mode="wrap")
         while len(patterns):
-            seen = text.take(origins + row + lanes, mode="wrap")
             stepped = cells + (seen != self.points[self.starts[patterns] + row]) * np.int32(width)
             np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - lanes * width, axis=0) + lanes * width
-            row += 1
+            # Skips of 1, 2, 4 and so on add up to every run of insertions that a budget allows.
+            for skip in (1 << power for power in range(margin.bit_length())):
+                np.minimum(stepped[skip:], stepped[:-skip] + skip * width, out=stepped[skip:])
+            seen = np.vstack([seen[1:], text.take(origins + row + width, mode="wrap")])
+            cells, row = stepped, row + 1
 
             edits, first_lane = np.divmod(cells.min(axis=0), width)
             within = edits <= self.budgets[patterns]
@@ -122,5 +130,7 @@ class PatternIndex:
                 ends = origins + row + cells.argmin(axis=0)
                 found.append(np.stack([patterns, origins + first_lane, ends, edits])[:, done])
             going = within & ~done
-            patterns, origins, cells = patterns[going], origins[going], cells[:, going]
+            if not going.all():
+                patterns, origins = patterns[going], origins[going]
+                cells, seen = cells.compress(going, axis=1), seen.compress(going, axis=1)
         return np.concatenate(found, axis=1)
