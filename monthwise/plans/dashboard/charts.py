@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthwise.operators.align import align_monthly
 from monthwise.operators.filters import SeriesList
 from monthwise.operators.series import rebase_index
-from monthwise.plans.panel import Panel, chosen_window, monthly_prices
+from monthwise.plans.panel import Panel, chosen_window, monthly_prices, window_and_benchmark
 from monthwise.schemas import EQUITIES
 from monthwise.sources.tables import Source
 
@@ -29,7 +29,7 @@ def rate_vs_benchmark(
 
     The index starts at the benchmark's first month in the window. Only months with both have a row.
     """
-    panel = Panel(spark, source, chosen_window(spark, source, start, end), benchmark)
+    panel = Panel(spark, source, *window_and_benchmark(spark, source, start, end, benchmark))
     chart = align_monthly(_indexed(panel.benchmark_rows(), "spx_indexed"), panel.rate_months())
     return chart.select("ym", "unemployment_rate", "spx_indexed")
 

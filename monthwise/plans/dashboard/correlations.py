@@ -11,7 +11,7 @@ from monthwise.functions.statistics import pearson
 from monthwise.operators.align import align_monthly
 from monthwise.operators.filters import SeriesList
 from monthwise.plans.etl.batches import equity_rows, headline_rows, is_headline, sift_responses
-from monthwise.plans.panel import Panel, chosen_window
+from monthwise.plans.panel import Panel, chosen_window, window_and_benchmark
 from monthwise.schemas import DAILY_PRICES, EQUITIES, ETF_UNIVERSE, HEADLINE, SERIES_RESPONSES
 from monthwise.scratch import checkpointed
 from monthwise.sources.prices import month_end_closes, select_quotes
@@ -59,7 +59,7 @@ def correlation_snapshot(
     Both figures are taken over the months that the fund shares with benchmark and rate, so that
     they can be compared. Each needs two pairs, and is null if a side is constant.
     """
-    window = chosen_window(spark, source, start, end, "month_starts")
+    window, benchmark = window_and_benchmark(spark, source, start, end, benchmark, "month_starts")
     return _snapshot(Panel(spark, source, window, benchmark, funds)).drop("n_rows")
 
 

@@ -10,8 +10,7 @@ from monthwise.operators.filters import SeriesList
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import calendar_deltas, momentum, momentum_figures, with_recency
 from monthwise.plans.dashboard.correlations import jobs_corr
-from monthwise.plans.panel import Panel, chosen_window, monthly_prices
-from monthwise.schemas import EQUITIES
+from monthwise.plans.panel import Panel, monthly_prices, window_and_benchmark
 from monthwise.sources.tables import Source
 
 RATE_FIGURES = {"latest_value": "rate_latest", "delta_1m": "rate_mom", "delta_12m": "rate_yoy"}
@@ -32,17 +31,16 @@ def kpi_summary(
 
     A fund has a row if the window holds a rate, and a price of the fund or of the benchmark.
     """
-    panel = Panel(spark, source, chosen_window(spark, source, start, end), benchmark, funds)
+    panel = Panel(spark, source, *window_and_benchmark(spark, source, start, end, benchmark), funds)
     market, has_benchmark = _market_figures(panel)
 
-    months = panel.with_sector_figure(monthly_prices(panel.rows(EQUITIES)), "growth")
+    months = panel.with_sector_figure(monthly_prices(panel.masked_prices()), "growth")
     own_figures = (
         with_recency(months, ["ticker"], "ym", "monthly_return")
-        .groupBy("ticker")
-        .agg(*momentum_figures("monthly_return", "etf"), jobs_corr())
+        .groupBy("ticker", "sector_name")
+        .agg(*momentum_figures("monthly_return", "etf"), jobs_corr(), F.count("ym").alias("months"))
     )
-    every_fund = panel.with_sector_name(panel.funds())
-    shown = every_fund.join(own_figures, "ticker", "left" if has_benchmark else "inner")
+    shown = own_figures if has_benchmark else own_figures.where(F.col("months") > 0)
     shared = (F.lit(market[name]).cast("double").alias(name) for name in MARKET_FIGURES)
     summary = shown.select("ticker", "sector_name", *shared, *FUND_FIGURES)
     return summary.where(F.isnotnull("rate_latest"))

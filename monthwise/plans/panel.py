@@ -5,18 +5,18 @@ fund is handed its sector's history as one packed value, so that windows and agg
 need no further shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cache, cached_property, partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.defaults import BENCHMARK_SPELLINGS
 from monthwise.functions.months import month_key, month_number, months_after
 from monthwise.operators.align import pack_timeline, value_in
-from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
+from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series, within
 from monthwise.operators.lookups import available_universe, map_ticker_to_sector, resolve_symbol
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import per_month, period_return
@@ -45,22 +45,29 @@ class Period(NamedTuple):
 NO_PERIOD = Period(None, None)
 
 
-def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame]) -> DataFrame:
-    """``(table_name, first_month, last_month)`` for each of the tables that has rows."""
-    dates = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "period_date")
+def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame], *more: Column) -> DataFrame:
+    """``(table_name, first_month, last_month)`` for each of the tables that has rows.
+
+    ``more`` are further aggregates over the tables' keys.
+    """
+    keys = union_all(
+        rows.select(F.lit(table.name).alias("table_name"), *table.keys)
         for table, rows in tables.items()
     )
-    return dates.groupBy("table_name").agg(
+    return keys.groupBy("table_name").agg(
         month_key(F.min("period_date")).alias("first_month"),
         month_key(F.max("period_date")).alias("last_month"),
+        *more,
     )
 
 
 def common_window(tables: Mapping[MonthlyTable, DataFrame]) -> Period:
     """From the tables' latest first month to their earliest last month, each as its first day."""
-    bounds = coverage_bounds(tables).collect()
-    if len(bounds) < len(tables):
+    return _overlap(coverage_bounds(tables).collect(), len(tables))
+
+
+def _overlap(bounds: Sequence[Row], n_tables: int) -> Period:
+    if len(bounds) < n_tables:
         return NO_PERIOD
     start, end = max(row.first_month for row in bounds), min(row.last_month for row in bounds)
     return Period(start, end) if start <= end else NO_PERIOD
@@ -80,6 +87,26 @@ def chosen_window(
     return Period(start, end, bounds)
 
 
+def window_and_benchmark(
+    spark: SparkSession,
+    source: Source,
+    start: date | str | None,
+    end: date | str | None,
+    benchmark: str | None,
+    bounds: Bounds = "exact",
+) -> tuple[Period, str | None]:
+    """The ``chosen_window``. If that takes a pass, the pass also finds an unnamed benchmark."""
+    if benchmark or (start and end):
+        return chosen_window(spark, source, start, end, bounds), benchmark
+    *preferred, fallback = BENCHMARK_SPELLINGS
+    stored = (F.when(F.bool_or(F.col("ticker") == name), name) for name in preferred)
+    tables = read_monthly_tables(spark, source)
+    found = coverage_bounds(tables, F.coalesce(*stored).alias("spelling")).collect()
+    default = _overlap(found, len(tables))
+    spelling = next((row.spelling for row in found if row.spelling), fallback)
+    return Period(start or default.start, end or default.end, bounds), spelling
+
+
 def last_months(spark: SparkSession, source: Source, n: int, *tables: MonthlyTable) -> Period:
     """The ``n`` whole months that end with the earliest last month of ``tables``."""
     stored = {table: read_table(spark, source, table) for table in tables}
@@ -164,6 +191,16 @@ class Panel:
             return self._read(table)
         return filter_period(self._read_period(table), *self.period)
 
+    def masked_prices(self) -> DataFrame:
+        """All stored price rows, of which those outside the period keep only their ``ticker``.
+
+        One scan then tells both which tickers are stored and how they did in the period.
+        """
+        inside = F.lit(True) if self.period is None else within("period_date", *self.period)
+        masked = (name for name in EQUITIES.schema.names if name != "ticker")
+        shown = {name: F.when(inside, F.col(name)) for name in masked}
+        return self._read(EQUITIES).withColumns(shown)
+
     def rate_months(self) -> DataFrame:
         """The ``monthly_rate``."""
         return monthly_rate(self.rows(HEADLINE))

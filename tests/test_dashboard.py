@@ -68,6 +68,12 @@ def test_without_benchmark_prices_only_priced_funds_have_figures(spark, awkward_
     assert tuples(summary, "ticker", "spx_1m") == [("A", None)]
 
 
+def test_one_scan_of_the_prices_finds_the_funds_and_their_figures(spark, awkward_dir):
+    assert plan_of(kpi_summary(spark, awkward_dir)).count(f"{EQUITIES.name}.parquet") == 1
+    priced_too_early = kpi_summary(spark, awkward_dir, funds=["ANCIENT", "NO_PRICES"])
+    assert tuples(priced_too_early, "ticker", "etf_1m", "jobs_corr") == [("ANCIENT", None, None)]
+
+
 def test_tile_texts(spark):
     shape = ", ".join(f"{name} double" for name in [*MARKET_FIGURES, *FUND_FIGURES])
     figures = [
