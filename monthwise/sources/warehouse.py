@@ -13,6 +13,7 @@ one writer at a time.
 import logging
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,26 +66,29 @@ class Warehouse(Mapping[str, DataFrame]):
         """The three monthly tables as of now, in one layout."""
         return stack({table: self.read(table) for table in MONTHLY_TABLES})
 
-    def upsert(self, table: Table, batch: DataFrame) -> int:
+    def upsert(self, table: Table, batch: DataFrame, prepared: bool = False) -> int:
         """Commit a batch of all or some columns, and return its number of rows.
 
         Null or repeated keys raise ``BadKeysError`` before anything is written, and a batch that
-        changes no row commits nothing.
+        changes no row commits nothing. A ``prepared`` batch is one that the caller has grouped by
+        complete keys and cached, so neither is done again.
         """
-        with cached(batch):
-            n_rows = check_keys(batch, table.keys)
+        with nullcontext() if prepared else cached(batch):
+            n_rows = batch.count() if prepared else check_keys(batch, table.keys)
             if n_rows:
                 self._apply(table, batch)
         log.info("%s: %d rows upserted", table.name, n_rows)
         return n_rows
 
-    def upsert_all(self, batches: Mapping[Table, DataFrame]) -> dict[str, int]:
+    def upsert_all(
+        self, batches: Mapping[Table, DataFrame], prepared: bool = False
+    ) -> dict[str, int]:
         """Upsert several tables side by side, each in its own commit; return the rows per table."""
         # The threads inherit the caller's job group and scheduler pool.
         inherit = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as threads:
             running = {
-                table.name: threads.submit(inherit(self.upsert), table, batch)
+                table.name: threads.submit(inherit(self.upsert), table, batch, prepared)
                 for table, batch in batches.items()
             }
         return {name: upserted.result() for name, upserted in running.items()}

@@ -99,11 +99,11 @@ def stop_once_at(monkeypatch):
     """Make the next upsert into a table fail, before or after it commits."""
     upsert, pending = Warehouse.upsert, {}
 
-    def interrupted(warehouse, table, batch):
+    def interrupted(warehouse, table, *batch):
         if table.name not in pending:
-            return upsert(warehouse, table, batch)
+            return upsert(warehouse, table, *batch)
         if pending.pop(table.name):
-            upsert(warehouse, table, batch)
+            upsert(warehouse, table, *batch)
         raise InterruptedError("stopped by the test")
 
     monkeypatch.setattr(Warehouse, "upsert", interrupted)
