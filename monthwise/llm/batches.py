@@ -32,6 +32,11 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of consecutive runs of whole numbers, given the runs' lengths."""
+    return np.diff(offsets_of(values)[offsets_of(lengths)])
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers from each start, as many as its length, one range after the other."""
     offsets = offsets_of(lengths)
@@ -120,6 +125,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def cut_at(self, places: np.ndarray) -> np.ndarray:
+        """The offsets of the non-empty pieces into which some ``places`` cut the texts."""
+        is_cut = np.zeros(len(self.data) + 1, bool)
+        is_cut[places] = is_cut[self.offsets] = True
+        return np.flatnonzero(is_cut)
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each non-empty range of bytes, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -123,9 +123,10 @@ def write_packed(
     rows within one partition, and by default the partition's number. Which documents share a
     sequence depends on those runs; the tokens of a document do not.
 
-    Every row ends in the end token, so a null or empty text is that one token. Repeated rows are
-    packed as often as they occur, and a null id stays null. An empty table gives an empty manifest.
-    Other columns are ignored.
+    Every row ends in the end token, so a null or empty text is that one token. A text of any length
+    is encoded whole, even one endless word or run of white space, and continues over as many
+    sequences as it needs. Repeated rows are packed as often as they occur, and a null id stays
+    null. An empty table gives an empty manifest. Other columns are ignored.
     """
     folder_uri = new_output_folder(docs.sparkSession, folder)
 

@@ -18,7 +18,7 @@ from monthwise.errors import StoreError
 from monthwise.llm.files import read_manifest
 from monthwise.llm.packing import Layout, best_fit_decreasing, read_packed, write_packed
 from monthwise.llm.queries import packed_sequences
-from monthwise.llm.vocabulary import SEPARATOR, SPLIT_PATTERN, Vocabulary
+from monthwise.llm.vocabulary import SEPARATOR, SPLIT_PATTERN, WHITE_SPACE, Vocabulary
 from tests.builders import frame
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -72,6 +72,7 @@ def test_the_tree_picks_the_tightest_sequence(case):
 
 def test_encoding_by_fragments_gives_the_ids_of_whole_texts(vocabulary, plain_encoding):
     pieces = [*"a'sé1.😀\n\t\xa0 \x1c<|>", " ", " ", " ", "'ll", SEPARATOR, "<|endoftext|>"]
+    pieces += [*WHITE_SPACE[2::3], *"\x85\u200b\u2014\u180e\u3001«"]
     draw = random.Random(0)
     texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(5000))]
     counts, ids = vocabulary.encoder()(pa.array(texts))
@@ -109,6 +110,13 @@ def test_other_tokenizer_formats(spark, tmp_path, name):
     assert unpacked(read_packed(manifest), 8, other.end_id) == expected
 
 
+def test_endless_runs_of_one_character_come_back_exactly(spark, vocabulary, plain_encoding):
+    texts = [f"a{sign * 2_000_000}z" for sign in " \n7x"]
+    sequences = packed_sequences(spark, {"documents": documents(spark, texts)})
+    found = unpacked(sequences, 2048, vocabulary.end_id)
+    assert [plain_encoding.decode(ids[:-1]) for _, ids in sorted(found)] == texts
+
+
 def test_an_empty_table(spark):
     assert packed_sequences(spark, {"documents": documents(spark, [])}).collect() == []
 

@@ -32,6 +32,7 @@ def ids(rows):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, source):
     clean = {n: prose(n, 100) for n in range(20)} | {20: prose(20, 30_000)}
+    clean[21] = f"{prose(21, 50)}{' ' * 2_000_000}{prose(22, 50)}"
     # Made-up abuse, copies and a leak.
     planted = {30: "you stupid idiot", 31: clean[1], 32: f"{clean[2]} more", 33: prose(500, 90)}
     texts = clean | planted | {40: None, 41: ""}
