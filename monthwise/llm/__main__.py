@@ -16,6 +16,9 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.chat_perspectives,
     queries.warc_round_trip,
+    queries.quality_scores,
+    queries.token_alignments,
+    queries.spelling_groups,
 )
 
 if __name__ == "__main__":

@@ -1,6 +1,7 @@
 """Column expressions shared by the operators that run without Python workers."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

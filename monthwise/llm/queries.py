@@ -12,8 +12,12 @@ from monthwise.llm.pii import find_pii
 from monthwise.llm.pii_candidates import CERTAIN_KINDS
 from monthwise.llm.pii_training import fit_pii_model, synthetic_examples
 from monthwise.llm.quality import fit_line_chain, quality_verdict
+from monthwise.llm.ranking import classify_quality
 from monthwise.llm.repeats import remove_repeats
-from monthwise.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from monthwise.llm.spelling import spelling_variants
+from monthwise.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, settled
+from monthwise.llm.token_alignment import align_tokens, link_counts, link_support
+from monthwise.llm.token_digests import DIGESTS
 from monthwise.llm.toxicity import ToxicityModel, toxicity_features
 from monthwise.llm.toxicity_training import fit_toxicity
 from monthwise.llm.vocabulary import Vocabulary
@@ -24,7 +28,8 @@ from monthwise.sources.tables import Source, read_table
 # Weights at the start, the middle and the end of training. They average 5, 2 and 1: training
 # starts on the main sources and gives the others more room as it goes on.
 CURRICULUM = cyclic_schedule((6, 5.5, 3), (1.5, 1.75, 3), (0.5, 0.75, 2))
-FOLDS = 5
+# The files in TOKENIZER_DIR whose tokens are aligned unless others are named.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,9 +57,9 @@ def personal_data(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth of all ids whose toxicity labels are never learned."""
-    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """Whether a ``doc_id`` is in the one ``fold`` of all ids whose labels are never learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, source: Source) -> ToxicityModel:
@@ -124,3 +129,30 @@ def warc_round_trip(
     """Archive all pages, read the archives back in byte ranges, and index what they hold."""
     archives = write_warc(read_table(spark, source, PAGES), out_dir or fresh_folder(spark, "warc"))
     return index_pages(read_warc(archives))
+
+
+def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's quality from 0 to 1, where 0.7 passes, and whether its label was held out."""
+    held_out = is_held_out(folds=4, fold=2)
+    docs, labels = (read_table(spark, source, table) for table in (DOCUMENTS, LABELS))
+    scored = classify_quality(docs, labels.where(~held_out), pass_mark=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def token_alignments(
+    spark: SparkSession,
+    source: Source,
+    *,
+    tokenizer_a: str | None = None,
+    tokenizer_b: str | None = None,
+) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links are overall."""
+    a, b = map(Vocabulary.load, (tokenizer_a, tokenizer_b), ALIGNED_TOKENIZERS)
+    aligned = settled(align_tokens(read_table(spark, source, DOCUMENTS), a, b, DIGESTS))
+    supported = aligned.withColumn("support", link_support("links", link_counts(aligned)))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "support.*", "groups_sha256")
+
+
+def spelling_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Each word of six letters and five uses or more, with the commoner word that it misspells."""
+    return spelling_variants(read_table(spark, source, DOCUMENTS))

@@ -45,6 +45,17 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def hashed_sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The ``size`` rows whose ``keys`` have the lowest hashes, or all rows if there are no more.
+
+    Rows whose hash is far too high to be among them are dropped where they lie, so that the task
+    which picks the sample gets a small multiple of it, rather than that many from each partition.
+    """
+    draw = F.xxhash64(*keys)
+    likely = (2 * size + 1000) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= likely).orderBy(draw, *keys).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``(doc_id, text, label)`` for at most ``max_examples`` ids, picked by a hash of the id.
 
