@@ -14,6 +14,19 @@ from monthwise.defaults import DELTA_MONTHS, MOMENTUM_HORIZONS
 from monthwise.functions.months import month_key, month_number, shift_months
 from monthwise.functions.statistics import compounded, relative_change
 
+# A column whose table is stored in buckets by it carries this key in its metadata.
+BUCKETED = "bucketed"
+
+
+def by_series(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with each series in one partition, which a table bucketed by ``key`` already has."""
+    return rows if BUCKETED in rows.schema[key].metadata else rows.repartition(key)
+
+
+def date_spans(rows: DataFrame, keys: Sequence[str], day: str = "period_date") -> DataFrame:
+    """Each series' ``first_date`` and ``last_date``."""
+    return rows.groupBy(*keys).agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+
 
 def in_time_order(keys: Sequence[str], day: Column | str) -> WindowSpec:
     """A window over each series, oldest row first."""

@@ -10,7 +10,8 @@ from monthwise.operators.ordering import number_rows
 from monthwise.plans.panel import common_window
 from monthwise.schemas import EQUITIES, ETF_SECTORS, ETF_UNIVERSE
 from monthwise.scratch import checkpointed
-from monthwise.sources.tables import Source, read_monthly_tables, read_table
+from monthwise.sources.coverage import stored_tickers
+from monthwise.sources.tables import Source, read_table
 
 
 def dashboard_controls(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,8 +19,7 @@ def dashboard_controls(spark: SparkSession, source: Source) -> DataFrame:
 
     Raises ``MissingDataError`` if there are no prices, no benchmark or no listed fund with prices.
     """
-    tables = read_monthly_tables(spark, source)
-    prices = tables[EQUITIES]
+    prices = stored_tickers(spark, source)
     benchmark = resolve_symbol(prices, BENCHMARK_SPELLINGS)
     if benchmark is None:
         spellings = " or ".join(BENCHMARK_SPELLINGS)
@@ -33,7 +33,7 @@ def dashboard_controls(spark: SparkSession, source: Source) -> DataFrame:
 
     menu = number_rows(funds, ["list_position", "ticker"], "menu_position")
     is_default = F.col("ticker") == preferred if preferred else F.col("menu_position") == 1
-    window = common_window(tables)
+    window = common_window(spark, source)
     return map_ticker_to_sector(menu, read_table(spark, source, ETF_SECTORS)).select(
         "ticker",
         "menu_position",

@@ -10,7 +10,8 @@ from monthwise.operators.filters import SeriesList
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import calendar_deltas, momentum, momentum_figures, with_recency
 from monthwise.plans.dashboard.correlations import jobs_corr
-from monthwise.plans.panel import Panel, monthly_prices, window_and_benchmark
+from monthwise.plans.panel import Panel, chosen_window, monthly_prices
+from monthwise.schemas import EQUITIES
 from monthwise.sources.tables import Source
 
 RATE_FIGURES = {"latest_value": "rate_latest", "delta_1m": "rate_mom", "delta_12m": "rate_yoy"}
@@ -29,18 +30,21 @@ def kpi_summary(
 ) -> DataFrame:
     """Per fund: the latest rate and its changes, benchmark and fund momentum, and jobs correlation.
 
-    A fund has a row if the window holds a rate, and a price of the fund or of the benchmark.
+    A fund has a row if the window holds a rate, and a price of the fund or of the benchmark. Only
+    the window's prices are read; which funds exist is told by the stored tickers alone.
     """
-    panel = Panel(spark, source, *window_and_benchmark(spark, source, start, end, benchmark), funds)
+    panel = Panel(spark, source, chosen_window(spark, source, start, end), benchmark, funds)
     market, has_benchmark = _market_figures(panel)
 
-    months = panel.with_sector_figure(monthly_prices(panel.masked_prices()), "growth")
+    months = panel.with_sector_figure(monthly_prices(panel.rows(EQUITIES)), "growth")
     own_figures = (
         with_recency(months, ["ticker"], "ym", "monthly_return")
-        .groupBy("ticker", "sector_name")
-        .agg(*momentum_figures("monthly_return", "etf"), jobs_corr(), F.count("ym").alias("months"))
+        .groupBy("ticker")
+        .agg(*momentum_figures("monthly_return", "etf"), jobs_corr())
     )
-    shown = own_figures if has_benchmark else own_figures.where(F.col("months") > 0)
+    if has_benchmark:
+        own_figures = panel.funds().join(own_figures, "ticker", "left")
+    shown = panel.with_sector_name(own_figures)
     shared = (F.lit(market[name]).cast("double").alias(name) for name in MARKET_FIGURES)
     summary = shown.select("ticker", "sector_name", *shared, *FUND_FIGURES)
     return summary.where(F.isnotnull("rate_latest"))

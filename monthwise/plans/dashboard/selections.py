@@ -16,6 +16,7 @@ from monthwise.functions.months import month_key
 from monthwise.operators.filters import filter_series
 from monthwise.operators.reshape import union_all
 from monthwise.operators.series import (
+    by_series,
     deltas_of,
     history_of,
     momentum_figures,
@@ -126,7 +127,7 @@ def _rows_in_window(requests: DataFrame, rows: DataFrame, key: str, day: Column)
 def _request_months(panel: Panel, selections: DataFrame) -> DataFrame:
     """Each distinct request, with the ``months_within`` it of its ``fund`` and its ``sector``."""
     tickers = checkpointed(panel.with_sector_name(selections.select("ticker").distinct()))
-    prices = filter_series(panel.rows(EQUITIES), "ticker", tickers).repartition("ticker")
+    prices = by_series(filter_series(panel.rows(EQUITIES), "ticker", tickers), "ticker")
     # A window may begin or end in mid-month, so rows are added up per day, not per month.
     funds = _packed_days(prices, "ticker", "monthly_return", "fund")
     sectors = _packed_days(panel.rows(SECTORS), "sector_name", "employment_thousands", "sector")

@@ -28,6 +28,7 @@ from monthwise.schemas import (
     MonthlyTable,
 )
 from monthwise.scratch import cached, checkpointed, fresh_folder, staged
+from monthwise.session import side_by_side
 from monthwise.sources.database import Database
 from monthwise.sources.prices import quotes_not_due
 from monthwise.sources.reports import report_counts
@@ -37,6 +38,7 @@ from monthwise.sources.warehouse import Warehouse
 
 # A return is a quotient, so it may differ in its last digits although no price has changed.
 RETURN_TOLERANCE = 1e-9
+NOT_DUE = "quotes_not_due"
 SERIES_KEY = ["table_name", "series_key"]
 
 
@@ -54,21 +56,41 @@ def nightly_refresh(
     series: SeriesList = None,
     tickers: SeriesList = None,
     database: Database | str | None = None,
+    price_buckets: int | None = None,
 ) -> DataFrame:
     """Upsert what the feeds hold, for all or the chosen series, and return the tables stacked.
 
     Any month can be revised, so all history is ingested on every run, but only rows that differ are
     written. Each table commits on its own, in the warehouse or in a ``database``, and a rerun ends
     with the same tables. The ``row_counts`` report has the rows upserted per table, and the quotes
-    left out for being dated on or after the run date.
+    left out for being dated on or after the run date. With ``price_buckets``, the warehouse also
+    keeps the prices in so many buckets, which spares the day's analyses their shuffle.
     """
     store = open_store(spark, warehouse_dir, source, database)
     responses, labels, quotes = _read_feeds(spark, source)
-    with cached(sift_responses(responses, start_year, end_year)) as sifted:
-        report_rejections(sifted, store.root, strict)
-        choice = (headline_series, series, tickers)
-        upserted = store.upsert_all(feed_batches(sifted, labels, quotes, start, run_date, *choice))
-    _report_run(store, upserted, quotes_not_due(quotes, run_date, tickers))
+    sifted = sift_responses(responses, start_year, end_year)
+    choice = (headline_series, series, tickers)
+    batches = feed_batches(sifted, labels, quotes, start, run_date, *choice)
+    prices = batches.pop(EQUITIES)
+
+    def refresh_labour() -> dict[str, int]:
+        with cached(sifted):
+            report_rejections(sifted, store.root, strict)
+            return store.upsert_all(batches)
+
+    def refresh_prices() -> dict[str, int]:
+        n_rows = store.upsert(EQUITIES, prices)
+        if price_buckets:
+            store.bucket(EQUITIES, price_buckets)
+        return {EQUITIES.name: n_rows, NOT_DUE: quotes_not_due(quotes, run_date, tickers)}
+
+    # The feeds are independent, except that a strict run may stop before anything is written.
+    if strict:
+        counts = refresh_labour() | refresh_prices()
+    else:
+        done = side_by_side(spark, {"labour": refresh_labour, "prices": refresh_prices})
+        counts = done["labour"] | done["prices"]
+    report_counts(spark, store.root, ROW_COUNTS, counts)
     return store.read_stacked()
 
 
@@ -172,7 +194,7 @@ def _read_feeds(spark: SparkSession, source: Source) -> list[DataFrame]:
 
 
 def _report_run(store: Warehouse, upserted: dict[str, int], not_due: int) -> None:
-    report_counts(store.spark, store.root, ROW_COUNTS, upserted | {"quotes_not_due": not_due})
+    report_counts(store.spark, store.root, ROW_COUNTS, upserted | {NOT_DUE: not_due})
 
 
 def _listed(spark: SparkSession, table: MonthlyTable, names: SeriesList) -> DataFrame:

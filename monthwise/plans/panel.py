@@ -1,28 +1,37 @@
 """The monthly view of the stored tables that every analysis starts from.
 
-Prices are shuffled once, by ticker. The rate and the benchmark are broadcast to them, and each
-fund is handed its sector's history as one packed value, so that windows and aggregates per fund
-need no further shuffle.
+Prices are shuffled once, by ticker, or not at all if they are stored in buckets. The rate and the
+benchmark are broadcast to them, and each fund is handed its sector's history as one packed value,
+so that windows and aggregates per fund need no further shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import cache, cached_property, partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.defaults import BENCHMARK_SPELLINGS
 from monthwise.functions.months import month_key, month_number, months_after
 from monthwise.operators.align import pack_timeline, value_in
-from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series, within
+from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
 from monthwise.operators.lookups import available_universe, map_ticker_to_sector, resolve_symbol
 from monthwise.operators.reshape import union_all
-from monthwise.operators.series import per_month, period_return
+from monthwise.operators.series import by_series, per_month, period_return
 from monthwise.operators.skew import salted_join
-from monthwise.schemas import EQUITIES, ETF_SECTORS, ETF_UNIVERSE, HEADLINE, SECTORS, MonthlyTable
-from monthwise.sources.tables import Source, read_monthly_tables, read_table
+from monthwise.schemas import (
+    EQUITIES,
+    ETF_SECTORS,
+    ETF_UNIVERSE,
+    HEADLINE,
+    MONTHLY_TABLES,
+    SECTORS,
+    MonthlyTable,
+)
+from monthwise.sources.coverage import date_ranges, stored_tickers
+from monthwise.sources.tables import Source, read_table
 from monthwise.sources.warehouse import Warehouse
 
 SectorFigure = Literal["employment_thousands", "growth"]
@@ -45,31 +54,25 @@ class Period(NamedTuple):
 NO_PERIOD = Period(None, None)
 
 
-def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame], *more: Column) -> DataFrame:
-    """``(table_name, first_month, last_month)`` for each of the tables that has rows.
-
-    ``more`` are further aggregates over the tables' keys.
-    """
+def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame]) -> DataFrame:
+    """``(table_name, first_month, last_month)`` for each of the tables that has rows."""
     keys = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), *table.keys)
+        rows.select(F.lit(table.name).alias("table_name"), "period_date")
         for table, rows in tables.items()
     )
     return keys.groupBy("table_name").agg(
         month_key(F.min("period_date")).alias("first_month"),
         month_key(F.max("period_date")).alias("last_month"),
-        *more,
     )
 
 
-def common_window(tables: Mapping[MonthlyTable, DataFrame]) -> Period:
+def common_window(spark: SparkSession, source: Source) -> Period:
     """From the tables' latest first month to their earliest last month, each as its first day."""
-    return _overlap(coverage_bounds(tables).collect(), len(tables))
-
-
-def _overlap(bounds: Sequence[Row], n_tables: int) -> Period:
-    if len(bounds) < n_tables:
+    ranges = date_ranges(spark, source, MONTHLY_TABLES)
+    if len(ranges) < len(MONTHLY_TABLES):
         return NO_PERIOD
-    start, end = max(row.first_month for row in bounds), min(row.last_month for row in bounds)
+    firsts, lasts = zip(*ranges.values(), strict=True)
+    start, end = max(firsts).replace(day=1), min(lasts).replace(day=1)
     return Period(start, end) if start <= end else NO_PERIOD
 
 
@@ -82,38 +85,17 @@ def chosen_window(
 ) -> Period:
     """The caller's window, with an open end taken from the three tables' ``common_window``."""
     if start is None or end is None:
-        default = common_window(read_monthly_tables(spark, source))
+        default = common_window(spark, source)
         start, end = start or default.start, end or default.end
     return Period(start, end, bounds)
 
 
-def window_and_benchmark(
-    spark: SparkSession,
-    source: Source,
-    start: date | str | None,
-    end: date | str | None,
-    benchmark: str | None,
-    bounds: Bounds = "exact",
-) -> tuple[Period, str | None]:
-    """The ``chosen_window``. If that takes a pass, the pass also finds an unnamed benchmark."""
-    if benchmark or (start and end):
-        return chosen_window(spark, source, start, end, bounds), benchmark
-    *preferred, fallback = BENCHMARK_SPELLINGS
-    stored = (F.when(F.bool_or(F.col("ticker") == name), name) for name in preferred)
-    tables = read_monthly_tables(spark, source)
-    found = coverage_bounds(tables, F.coalesce(*stored).alias("spelling")).collect()
-    default = _overlap(found, len(tables))
-    spelling = next((row.spelling for row in found if row.spelling), fallback)
-    return Period(start or default.start, end or default.end, bounds), spelling
-
-
 def last_months(spark: SparkSession, source: Source, n: int, *tables: MonthlyTable) -> Period:
     """The ``n`` whole months that end with the earliest last month of ``tables``."""
-    stored = {table: read_table(spark, source, table) for table in tables}
-    bounds = coverage_bounds(stored).collect()
-    if len(bounds) < len(tables):
+    ranges = date_ranges(spark, source, tables)
+    if len(ranges) < len(tables):
         return NO_PERIOD
-    last = min(row.last_month for row in bounds)
+    last = min(last for _, last in ranges.values()).replace(day=1)
     return Period(months_after(last, 1 - n), last, "whole_months")
 
 
@@ -124,7 +106,7 @@ def monthly_prices(equities: DataFrame) -> DataFrame:
     the rows go straight to their ticker's partition, where later steps need them.
     """
     return per_month(
-        equities.repartition("ticker"),
+        by_series(equities, "ticker"),
         ["ticker"],
         adj_close=F.max("adj_close"),
         monthly_return=F.avg("monthly_return"),
@@ -143,7 +125,7 @@ def monthly_rate(headline: DataFrame) -> DataFrame:
 
 def monthly_employment(sectors: DataFrame) -> DataFrame:
     """The mean ``employment_thousands`` per ``sector_code`` and ``ym``, partitioned by code."""
-    by_code = sectors.repartition("sector_code")
+    by_code = by_series(sectors, "sector_code")
     return per_month(by_code, ["sector_code"], employment_thousands=F.avg("employment_thousands"))
 
 
@@ -177,13 +159,14 @@ class Panel:
         # Opening a table lists its files, so each is opened once.
         self._read = self._read_period = cache(partial(read_table, spark, source))
         if isinstance(source, Warehouse) and period is not None:
-            self._read_period = cache(partial(source.read, years=period.years()))
+            self._read_period = cache(partial(source.read, partitions=period.years()))
+        self._stored_tickers = cache(partial(stored_tickers, spark, source))
 
     @cached_property
     def benchmark(self) -> str:
         """The benchmark's ticker."""
         *preferred, fallback = BENCHMARK_SPELLINGS
-        return self._benchmark or resolve_symbol(self._read(EQUITIES), preferred) or fallback
+        return self._benchmark or resolve_symbol(self._stored_tickers(), preferred) or fallback
 
     def rows(self, table: MonthlyTable) -> DataFrame:
         """A table's stored rows in the period."""
@@ -191,16 +174,6 @@ class Panel:
             return self._read(table)
         return filter_period(self._read_period(table), *self.period)
 
-    def masked_prices(self) -> DataFrame:
-        """All stored price rows, of which those outside the period keep only their ``ticker``.
-
-        One scan then tells both which tickers are stored and how they did in the period.
-        """
-        inside = F.lit(True) if self.period is None else within("period_date", *self.period)
-        masked = (name for name in EQUITIES.schema.names if name != "ticker")
-        shown = {name: F.when(inside, F.col(name)) for name in masked}
-        return self._read(EQUITIES).withColumns(shown)
-
     def rate_months(self) -> DataFrame:
         """The ``monthly_rate``."""
         return monthly_rate(self.rows(HEADLINE))
@@ -221,7 +194,9 @@ class Panel:
 
     def funds(self) -> DataFrame:
         """The ``ticker`` of every fund that has a stored price, in the period or not."""
-        return available_universe(self._listed, self._read(EQUITIES))
+        if self._funds is not None:
+            return self._listed
+        return available_universe(self._listed, self._stored_tickers())
 
     def of_funds(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``ticker`` is a fund."""
@@ -269,8 +244,7 @@ class Panel:
     def _listed(self) -> DataFrame:
         if self._funds is None:
             return self._read(ETF_UNIVERSE).select("ticker")
-        chosen = filter_series(self._read(EQUITIES), "ticker", self._funds)
-        return chosen.select("ticker").distinct()
+        return filter_series(self._stored_tickers(), "ticker", self._funds).distinct()
 
     @cached_property
     def _chosen_sectors(self) -> SeriesList:

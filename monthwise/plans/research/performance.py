@@ -8,6 +8,7 @@ from monthwise.functions.months import month_number, shift_months
 from monthwise.functions.statistics import compounded, relative_change, share
 from monthwise.operators.align import align_monthly, value_in
 from monthwise.operators.series import (
+    by_series,
     in_time_order,
     latest_value,
     momentum_figures,
@@ -29,7 +30,7 @@ def latest_momentum(spark: SparkSession, source: Source) -> DataFrame:
     Months without a return are skipped, and a horizon is null until there are that many returns.
     """
     months = per_month(
-        read_table(spark, source, EQUITIES).repartition("ticker"),
+        by_series(read_table(spark, source, EQUITIES), "ticker"),
         ["ticker"],
         last_date=F.max("period_date"),
         last_close=latest_value("period_date", "adj_close"),

@@ -27,17 +27,33 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Folders ``<name>=<number>``, by the year of a date ``column`` or by hashing to ``shards``."""
+
+    name: str
+    column: str
+    shards: int | None = None
+
+
+BY_YEAR = Partitioning("year", "period_date")
+
+
 @dataclass(frozen=True)
 class Table:
     """A named table. Without a ``schema``, its columns are taken from its files.
 
-    In a table of ``documents``, each row is a whole response or file that has yet to be parsed.
+    In a table of ``documents``, each row is a whole response or file that has yet to be parsed. In
+    an ``uneven`` one, each file has its own columns. A warehouse stores it by its ``partitioning``,
+    which must follow from the keys.
     """
 
     name: str
     schema: StructType | None
     keys: tuple[str, ...] = ()
     documents: bool = False
+    uneven: bool = False
+    partitioning: Partitioning | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -66,7 +82,7 @@ DAILY_PRICES = Table(
         volume=LONG,
     ),
 )
-PRICE_PANELS = Table("price_panels", None)
+PRICE_PANELS = Table("price_panels", None, uneven=True)
 SERIES_RESPONSES = Table(
     "series_responses",
     columns(response_id=LONG, fetched_at=TIME, body=TEXT),
@@ -85,6 +101,7 @@ EQUITIES = MonthlyTable(
     "equities_monthly",
     columns(period_date=DATE, ticker=TEXT, adj_close=DOUBLE, monthly_return=DOUBLE),
     ("ticker", "period_date"),
+    partitioning=BY_YEAR,
     series="ticker",
     measure="adj_close",
     file_name="equities_monthly.csv",
@@ -102,6 +119,7 @@ SECTORS = MonthlyTable(
     "employment_sector",
     columns(period_date=DATE, sector_code=TEXT, sector_name=TEXT, employment_thousands=DOUBLE),
     ("sector_code", "period_date"),
+    partitioning=BY_YEAR,
     series="sector_code",
     measure="employment_thousands",
     file_name="bls_ces_supersectors.csv",

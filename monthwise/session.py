@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -35,3 +37,19 @@ def build_session(
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which jobs in the original never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run named steps at once, in the caller's job group. All end before a failure is raised."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as threads:
+        running = {name: threads.submit(inherit(step)) for name, step in steps.items()}
+    return {name: step.result() for name, step in running.items()}

@@ -39,6 +39,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The ``qualified_uri`` as Spark's own readers take it, without percent signs."""
+    filesystem, location = _open(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -28,11 +28,14 @@ def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """A table by its declared schema, which spares a pass over the file footers."""
+    """A table by its declared schema, which spares a pass over the file footers.
+
+    An uneven table has the columns of all its files, and nulls where a file lacks one.
+    """
     if isinstance(source, Mapping):
         return source[table.name]
     reader = spark.read if table.schema is None else spark.read.schema(table.schema)
-    rows = reader.parquet(table_path(source, table))
+    rows = reader.parquet(table_path(source, table), mergeSchema=table.uneven or None)
     # Documents compress so well that few splits can hide much parsing. Only a table too small to
     # occupy every core is shuffled for that.
     cores = spark.sparkContext.defaultParallelism
@@ -56,9 +59,16 @@ def stream_table(
     spark: SparkSession, folder: str | os.PathLike, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of the files that its checkpoint has not seen yet."""
+    return stream_files(spark, table_path(folder, table), table, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str | os.PathLike, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files at any path, with the columns of ``table``, as a stream."""
     reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", os.fspath(folder).rstrip("/"))
-    return reader.parquet(f"{literal_folder}/{{{table.name}.parquet}}")
+    literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", os.fspath(path).rstrip("/"))
+    return reader.parquet(re.sub(r"[^/]+\Z", r"{\g<0>}", literal))

@@ -11,14 +11,21 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from monthwise.sources.filesystem import exists, list_names
 
-VERSION_NAME = re.compile(r"([0-9]{8})-[a-z]+")
+VERSION_NAME = re.compile(r"([0-9]{8})-[a-z]+[0-9]*")
+COMMIT_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str) -> str:
-    """Save as ``<folder>/<next number>-<kind>``, and return that path."""
+def next_version(spark: SparkSession, folder: str, kind: str) -> str:
+    """The unused path ``<folder>/<next number>-<kind>``."""
     taken = [int(VERSION_NAME.fullmatch(name)[1]) for name in _version_names(spark, folder)]
-    path = f"{folder}/{max(taken, default=0) + 1:08d}-{kind}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+    return f"{folder}/{max(taken, default=0) + 1:08d}-{kind}"
+
+
+def write_version(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str) -> str:
+    """Save as the folder's ``next_version``, and return that path."""
+    path = next_version(spark, folder, kind)
+    writer.options(**MARK_SUCCESS).save(path)
     return path
 
 
@@ -30,7 +37,7 @@ def all_versions(spark: SparkSession, folder: str) -> list[str]:
 def committed_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of a folder's committed versions, newest first."""
     newest_first = reversed(all_versions(spark, folder))
-    return (path for path in newest_first if exists(spark, f"{path}/_SUCCESS"))
+    return (path for path in newest_first if exists(spark, f"{path}/{COMMIT_MARKER}"))
 
 
 def _version_names(spark: SparkSession, folder: str) -> list[str]:

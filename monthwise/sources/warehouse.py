@@ -2,34 +2,51 @@
 
 Parquet has no transactions, so nothing is rewritten in place. Each upsert commits a new version::
 
-    <root>/equities_monthly/00000001-snapshot/year=2024/   the whole table, by year and series
-    <root>/equities_monthly/00000002-changes/year=2024/    only the rows that one upsert changed
-
-Loading all history again therefore writes only what was revised, and nothing if nothing was. After
-a few changes, the next upsert writes a fresh snapshot, which keeps reads cheap. A table must have
-one writer at a time.
+    <root>/equities_monthly/00000001-snapshot/year=2024/     the whole table, by year and series
+    <root>/equities_monthly/00000002-changes/year=2024/      only the rows that one upsert changed
+    <root>/equities_monthly/00000010-compaction/year=2024/   one year whole, with its changes
+
+An upsert reads only the partitions of its batch, and writes only the rows that differ. Loading all
+history again therefore writes what was revised, and nothing if nothing was. A partition that has
+gathered a few changes is written whole again, which keeps reads cheap; the others stay where they
+are. Rows are never deleted, and a table must have one writer at a time.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import nullcontext
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators.merge import changed_rows, check_keys, upsert
 from monthwise.operators.reshape import stack, union_all
-from monthwise.schemas import ALL_TABLES, MONTHLY_TABLES, MonthlyTable, Table
+from monthwise.operators.series import date_spans
+from monthwise.schemas import ALL_TABLES, EQUITIES, MONTHLY_TABLES, MonthlyTable, Table
 from monthwise.scratch import cached, fresh_folder
+from monthwise.session import side_by_side
+from monthwise.sources.bucketed import read_bucketed, stored_buckets, write_bucketed
+from monthwise.sources.commits import (
+    CHANGES,
+    COMPACTION,
+    SNAPSHOT,
+    Folder,
+    History,
+    Partitions,
+    committed_folders,
+)
 from monthwise.sources.filesystem import ensure_folder
-from monthwise.sources.tables import Source, empty_table, has_table, read_table
+from monthwise.sources.tables import Source, empty_table, has_table, read_table, table_path
 from monthwise.sources.versions import all_versions, committed_versions, write_version
 
 log = logging.getLogger(__name__)
 
-CHANGES_PER_SNAPSHOT = 8
+CHANGES_PER_PARTITION = 8
+# The tables whose series are looked up so often that each commit also writes their directory.
+WITH_DIRECTORY = (EQUITIES,)
+# What is derived from the table as of a commit lies in these subfolders, which Spark's scans skip.
+DIRECTORY, BUCKETS = "_directory", "_buckets"
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -43,6 +60,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = fresh_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
         self.seed = {} if seed is None else seed
+        self._listings: dict[str, list[Folder]] = {}
         ensure_folder(spark, self.root)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -54,18 +72,54 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(ALL_TABLES)
 
-    def read(self, table: Table, years: range | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table as of now. Later upserts do not change the frame.
 
-        With ``years``, only those are read of a monthly table, and no file of another is opened.
+        With ``partitions``, which for a monthly table are years, only their rows are given, and no
+        file of another is opened. A read of most of the table uses its ``bucket`` copy, if any.
         """
-        rows = self._assemble(table, self._live_commits(table), years)
-        return rows if years is None else rows.where(in_range(F.year("period_date"), years))
+        history = self._history(table)
+        if history.commits and 2 * len(history.holding(partitions)) > len(history.live):
+            copy = stored_buckets(self.spark, f"{history.commits[0]}/{BUCKETS}")
+            if copy:
+                return in_partitions(read_bucketed(self.spark, table, *copy), table, partitions)
+        return self._assemble(table, history, partitions)
 
     def read_stacked(self) -> DataFrame:
         """The three monthly tables as of now, in one layout."""
         return stack({table: self.read(table) for table in MONTHLY_TABLES})
 
+    def directory(self, table: MonthlyTable) -> DataFrame:
+        """Each stored series with its ``first_date`` and ``last_date``.
+
+        It is read from beside the newest commit. Commits that lack one, as when a job stopped just
+        after committing, are read themselves, so the answer is never stale.
+        """
+        history, dates = self._history(table), []
+        if not history.commits:
+            return date_spans(self._seeded(table), [table.series])
+        for commit in history.commits:
+            path = next(committed_versions(self.spark, f"{commit}/{DIRECTORY}"), None)
+            if path is None:
+                own = [folder for folder in history.live if folder.commit == commit]
+                dates.append(self._scan(table, own).select(*table.keys))
+                continue
+            schema = f"{table.series} string, first_date date, last_date date"
+            known = self.spark.read.schema(schema).parquet(path)
+            if not dates:
+                return known
+            ends = F.explode(F.array("first_date", "last_date")).alias("period_date")
+            dates.append(known.select(table.series, ends))
+            break
+        return date_spans(union_all(dates), [table.series])
+
+    def parquet_paths(self, table: Table) -> list[str]:
+        """Paths whose files hold exactly the table's keys, some of them twice; none if unknown."""
+        paths = [folder.path for folder in self._history(table).live]
+        if paths or isinstance(self.seed, Mapping) or not has_table(self.spark, self.seed, table):
+            return paths
+        return [table_path(self.seed, table)]
+
     def upsert(self, table: Table, batch: DataFrame, prepared: bool = False) -> int:
         """Commit a batch of all or some columns, and return its number of rows.
 
@@ -84,51 +138,105 @@ class Warehouse(Mapping[str, DataFrame]):
         self, batches: Mapping[Table, DataFrame], prepared: bool = False
     ) -> dict[str, int]:
         """Upsert several tables side by side, each in its own commit; return the rows per table."""
-        # The threads inherit the caller's job group and scheduler pool.
-        inherit = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as threads:
-            running = {
-                table.name: threads.submit(inherit(self.upsert), table, batch, prepared)
-                for table, batch in batches.items()
-            }
-        return {name: upserted.result() for name, upserted in running.items()}
+        upserts = {t.name: partial(self.upsert, t, batch, prepared) for t, batch in batches.items()}
+        return side_by_side(self.spark, upserts)
+
+    def put(self, table: Table, changed: DataFrame) -> None:
+        """Commit whole rows with distinct keys, without comparing them with the stored ones.
+
+        It is for a caller who has read those already. ``changed`` should be cached.
+        """
+        touched = partitions_of(changed, table)
+        if not touched:
+            return
+        history = self._history(table)
+        n_changes = history.n_changes()
+        due = {number for number in touched if n_changes[number] >= CHANGES_PER_PARTITION}
+        if due == touched or not history.commits:
+            self._rewrite(table, history, touched, changed)
+            return
+        self._commit(table, changed, CHANGES)
+        if due:
+            self._rewrite(table, self._history(table), due)
+
+    def compact(self, table: Table) -> None:
+        """Write every partition that has changes whole again, as upserts do when they are due."""
+        history = self._history(table)
+        if history.n_changes():
+            self._rewrite(table, history, set(history.n_changes()))
+
+    def bucket(self, table: MonthlyTable, n_buckets: int) -> None:
+        """Keep a copy of the table as it is now, bucketed and sorted by series.
+
+        Analyses then work per series without a shuffle, so one shuffle here saves one in each of
+        them. A task reads one bucket. The copy serves until an upsert next changes the table.
+        """
+        if not self._history(table).commits:
+            self._commit(table, self._seeded(table), SNAPSHOT)
+        history = self._history(table)
+        folder = f"{history.commits[0]}/{BUCKETS}"
+        copy = stored_buckets(self.spark, folder)
+        if copy is None or copy[1] != n_buckets:
+            write_bucketed(self._assemble(table, history), table, folder, n_buckets)
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Folders that no new reader needs, for the store's own retention rules to expire."""
-        live, written = self._live_commits(table), all_versions(self.spark, self._folder(table))
-        return written[: written.index(live[0])] if live else []
+        """Folders that no new reader needs, for the store's own retention rules to expire.
+
+        Readers list every commit since the last snapshot, so expiring these also keeps that short.
+        """
+        history, written = self._history(table), all_versions(self.spark, self._folder(table))
+        if not history.commits:
+            return []
+        # Even an emptied snapshot stays, as it tells readers to look no further back.
+        needed = {history.commits[-1], *(folder.commit for folder in history.live)}
+        earlier = written[: written.index(history.commits[0])]
+        parts = [folder.path for folder in history.superseded if folder.commit in needed]
+        return sorted([*(path for path in earlier if path not in needed), *parts])
 
     def _apply(self, table: Table, batch: DataFrame) -> None:
-        commits = self._live_commits(table)
-        current = self._assemble(table, commits)
-        if not commits:
-            self._commit(table, upsert(current, batch, table.keys), "snapshot")
+        history = self._history(table)
+        if not history.commits:
+            self._commit(table, upsert(self._seeded(table), batch, table.keys), SNAPSHOT)
             return
-        with cached(changed_rows(current, batch, table.keys)) as changed:
-            if not changed.count():
-                return
-            if len(commits) <= CHANGES_PER_SNAPSHOT:
-                self._commit(table, changed, "changes")
-            else:
-                self._commit(table, upsert(current, changed, table.keys), "snapshot")
-
-    def _assemble(self, table: Table, commits: list[str], years: range | None = None) -> DataFrame:
-        def scan(path: str) -> DataFrame:
-            if not _has_year_folders(table):
-                return self.spark.read.schema(table.schema).parquet(path)
-            rows = self.spark.read.schema(f"{table.schema.toDDL()}, year int").parquet(path)
-            if years is not None:
-                # A commit that was written without year folders has no year, and is read whole.
-                rows = rows.where(in_range(rows.year, years) | rows.year.isNull())
-            return rows.drop("year")
-
-        if not commits:
-            return self._seeded(table)
-        snapshot, *changes = map(scan, commits)
-        if not changes:
-            return snapshot
-        untouched = snapshot.join(union_all(changes), list(table.keys), "left_anti")
-        return untouched.select(snapshot.columns).unionByName(_newest_rows(changes, table))
+        # Files are sorted by their first key, so its range in the batch skips row groups too.
+        lead = F.col(table.keys[0])
+        extent = batch.agg(F.collect_set(_partition_number(table)), F.min(lead), F.max(lead))
+        partitions, lowest, highest = extent.first()
+        rivals = self._assemble(table, history, partitions).where(lead.between(lowest, highest))
+        with cached(changed_rows(rivals, batch, table.keys)) as changed:
+            self.put(table, changed)
+
+    def _rewrite(
+        self,
+        table: Table,
+        history: History,
+        partitions: Collection[int | None],
+        changed: DataFrame | None = None,
+    ) -> None:
+        only = partitions if history.can_rewrite_only(partitions) else None
+        rows = self._assemble(table, history, only)
+        merged = rows if changed is None else upsert(rows, changed, table.keys)
+        self._commit(table, merged, SNAPSHOT if only is None else COMPACTION)
+
+    def _assemble(self, table: Table, history: History, partitions: Partitions = None) -> DataFrame:
+        if not history.commits:
+            return in_partitions(self._seeded(table), table, partitions)
+        folders = history.holding(partitions)
+        rows = self._scan(table, [folder for folder in folders if folder.is_whole])
+        patches = [folder for folder in folders if not folder.is_whole]
+        if patches:
+            changes = self._scan(table, patches)
+            untouched = rows.join(changes, list(table.keys), "left_anti").select(rows.columns)
+            is_layered = len({folder.commit for folder in patches}) > 1
+            rows = untouched.unionByName(_newest_rows(changes, table) if is_layered else changes)
+        if any(folder.partition is None for folder in folders):
+            return in_partitions(rows, table, partitions)
+        return rows
+
+    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, table)
+        return self.spark.read.schema(table.schema).parquet(*(folder.path for folder in folders))
 
     def _seeded(self, table: Table) -> DataFrame:
         """A table before its first commit. Feeds and lists must exist; others may start empty."""
@@ -140,42 +248,58 @@ class Warehouse(Mapping[str, DataFrame]):
             return empty_table(self.spark, table)
         return read_table(self.spark, self.seed, table)
 
-    def _live_commits(self, table: Table) -> list[str]:
-        """The newest committed snapshot and the committed changes after it, oldest first."""
-        live = []
-        for path in committed_versions(self.spark, self._folder(table)):
-            live.insert(0, path)
-            if path.endswith("snapshot"):
-                break
-        return live
+    def _history(self, table: Table) -> History:
+        folders = []
+        for path in reversed(all_versions(self.spark, self._folder(table))):
+            # A commit never changes, so it is listed once.
+            own = self._listings.get(path) or committed_folders(self.spark, table, path)
+            if own:
+                folders += self._listings.setdefault(path, own)
+                if path.endswith(SNAPSHOT):
+                    break
+        return History(folders)
 
     def _commit(self, table: Table, rows: DataFrame, kind: str) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
-        if _has_year_folders(table):
-            dated = typed.withColumn("year", F.year("period_date"))
-            ranged = dated.repartitionByRange("year", table.series)
-            writer = ranged.sortWithinPartitions("year", *table.keys).write.partitionBy("year")
+        if table.partitioning:
+            # Rebalancing splits a large partition over tasks, and unlike ranges needs no sample.
+            name = table.partitioning.name
+            parted = typed.withColumn(name, _partition_number(table)).hint("rebalance", name)
+            writer = parted.sortWithinPartitions(name, *table.keys).write.partitionBy(name)
         else:
             writer = typed.hint("rebalance", *table.keys).sortWithinPartitions(*table.keys).write
-        write_version(self.spark, writer.format("parquet"), self._folder(table), kind)
+        commit = write_version(self.spark, writer.format("parquet"), self._folder(table), kind)
+        if table in WITH_DIRECTORY:
+            listing = self.directory(table).sortWithinPartitions(table.series).write
+            write_version(self.spark, listing.format("parquet"), f"{commit}/{DIRECTORY}", "series")
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
 
-def in_range(year: Column, years: range) -> Column:
-    """Whether a year is one of some consecutive ``years``."""
-    return (year >= years.start) & (year < years.stop)
+def partitions_of(rows: DataFrame, table: Table) -> set[int | None]:
+    """The table's partitions that have any of the rows. The calendar or the shards bound them."""
+    return {number for (number,) in rows.select(_partition_number(table)).distinct().collect()}
+
+
+def in_partitions(rows: DataFrame, table: Table, partitions: Partitions) -> DataFrame:
+    """The rows that belong in some of the table's partitions; all, if it is not partitioned."""
+    if partitions is None or table.partitioning is None:
+        return rows
+    number = _partition_number(table)
+    if isinstance(partitions, range) and partitions.step == 1:
+        return rows.where((number >= partitions.start) & (number < partitions.stop))
+    return rows.where(number.isin(list(partitions)))
 
 
-def _has_year_folders(table: Table) -> bool:
-    return isinstance(table, MonthlyTable) and table.series is not None
+def _partition_number(table: Table) -> Column:
+    by = table.partitioning
+    if by is None:
+        return F.lit(None).cast("int")
+    return F.year(by.column) if by.shards is None else F.crc32(by.column) % by.shards
 
 
-def _newest_rows(changes: list[DataFrame], table: Table) -> DataFrame:
-    """Each key's row from the last of ``changes`` that has it."""
-    if len(changes) == 1:
-        return changes[0]
-    numbered = union_all(rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(changes))
-    newest = F.max_by(F.struct(*table.schema.names), "_commit").alias("row")
-    return numbered.groupBy(*table.keys).agg(newest).select("row.*")
+def _newest_rows(changes: DataFrame, table: Table) -> DataFrame:
+    """Each key's row from the last commit that has it. Paths sort as their commits do."""
+    newest = F.max_by(F.struct(*table.schema.names), "_metadata.file_path").alias("row")
+    return changes.select("*", "_metadata").groupBy(*table.keys).agg(newest).select("row.*")

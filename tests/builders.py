@@ -1,7 +1,8 @@
 """Small tables for tests. All tickers, series, names and figures in the tests are made up."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -69,3 +70,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
     found = [tuple(map(plain, row)) for row in rows.select(*columns or "*").collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[int]:
+    """Deliberately corrupt some files for one block, so that opening any fails; give how many."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    try:
+        yield len(contents)
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -68,8 +68,12 @@ def test_without_benchmark_prices_only_priced_funds_have_figures(spark, awkward_
     assert tuples(summary, "ticker", "spx_1m") == [("A", None)]
 
 
-def test_one_scan_of_the_prices_finds_the_funds_and_their_figures(spark, awkward_dir):
-    assert plan_of(kpi_summary(spark, awkward_dir)).count(f"{EQUITIES.name}.parquet") == 1
+def test_the_window_reaches_the_price_scan_and_a_fund_outside_it_keeps_its_row(spark, awkward_dir):
+    summary = kpi_summary(spark, awkward_dir, start=date(2019, 1, 1), end=date(2019, 12, 31))
+    scans = [line for line in plan_of(summary).splitlines() if f"{EQUITIES.name}.parquet" in line]
+    (of_figures,) = (scan for scan in scans if not scan.endswith("struct<ticker:string>"))
+    assert "GreaterThanOrEqual(period_date,2019-01-01)" in of_figures
+    assert "LessThanOrEqual(period_date,2019-12-31)" in of_figures
     priced_too_early = kpi_summary(spark, awkward_dir, funds=["ANCIENT", "NO_PRICES"])
     assert tuples(priced_too_early, "ticker", "etf_1m", "jobs_corr") == [("ANCIENT", None, None)]
 

@@ -103,7 +103,7 @@ def test_a_read_of_some_dates_opens_only_their_years(spark, tmp_path):
         rows = [(f"{year}-06-30", "AAA", close, None) for year in (2019, 2020, 2021)]
         warehouse.upsert(EQUITIES, frame(spark, EQUITIES, rows))
     others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "year=2020"]
-    assert len(others) == 4
+    assert sum(file.parent.name.startswith("year=") for file in others) == 4
     for file in others:
         file.write_text("deliberately corrupted, so that opening it would fail")
     in_2020 = Panel(spark, warehouse, Period("2020-01-01", "2020-12-31")).rows(EQUITIES)
@@ -117,7 +117,7 @@ def test_a_snapshot_without_year_folders_is_still_read(spark, tmp_path):
 
 
 def test_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(warehouse_module, "CHANGES_PER_PARTITION", 2)
     for version in range(3):
         warehouse.upsert(NOTES, frame(spark, "k long, a long", [(1, version)]))
     assert commits(warehouse)[-1] == "00000004-snapshot"
