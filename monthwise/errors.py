@@ -13,6 +13,10 @@ class BadKeysError(MonthwiseError):
     """A batch has null or repeated keys, so that an upsert would be ambiguous."""
 
 
+class MalformedFileError(MonthwiseError):
+    """A file is damaged in such a way that its records cannot be told apart."""
+
+
 class FailedResponsesError(MonthwiseError):
     """A strict run met labour statistics responses that cannot be ingested."""
 

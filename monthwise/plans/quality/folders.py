@@ -10,7 +10,7 @@ from monthwise.operators.series import in_time_order
 from monthwise.plans.quality.files import SAMPLE_LINES
 from monthwise.schemas import EQUITIES
 from monthwise.scratch import fresh_folder, staged
-from monthwise.sources.csv_folder import csv_lines
+from monthwise.sources.csv_folder import csv_rows
 from monthwise.sources.reports import write_report
 
 
@@ -24,7 +24,8 @@ def profile_csv_folder(
     number of lines and the column names, and ``benchmark_lines`` the benchmark's first eight lines.
     """
     out_dir = out_dir or fresh_folder(spark, "profile")
-    lines = staged(spark, csv_lines(spark, os.fspath(source), EQUITIES))
+    rows = csv_rows(spark, os.fspath(source), EQUITIES)
+    lines = staged(spark, rows.withColumn("place", F.struct("file", "first_line")))
     names = F.array_distinct(F.flatten(F.sort_array(F.collect_set("header"))))
     shape = lines.agg(F.count("*").alias("n_rows"), names.alias("column_names"))
     write_report(shape, out_dir, "shape")

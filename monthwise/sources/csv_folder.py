@@ -15,6 +15,7 @@ from monthwise.operators.reshape import conform_columns
 from monthwise.operators.skew import salted_join
 from monthwise.schemas import MonthlyTable
 from monthwise.scratch import staged
+from monthwise.sources.csv_records import csv_records, has_quoted_breaks
 from monthwise.sources.filesystem import exists
 from monthwise.sources.handoff import split_cells
 from monthwise.sources.tables import empty_table
@@ -66,16 +67,20 @@ def csv_scan(
 ) -> DataFrame:
     """The columns of ``table`` from a CSV file, a folder of parts, or a path's current export.
 
-    Columns are found by name and unreadable cells become null. A missing path gives no rows,
-    unless it is not ``optional``.
+    Columns are found by name and unreadable cells become null. Quoted cells may hold line breaks.
+    A missing column raises ``MissingDataError``. A missing path gives no rows, unless it is not
+    ``optional``.
     """
     current = _current(spark, path)
     if current is None:
         if not optional:
             raise MissingDataError(f"there is no CSV at {path}")
         return empty_table(spark, table)
-    # Another writer's file can be of any size, so it is split at line ends rather than read whole.
+    # Another writer's file can be of any size, so no task reads it whole. As long as each of its
+    # lines is a record, Spark can split it anywhere.
     is_own_export = current.endswith(f"-{EXPORT}")
+    if not is_own_export and has_quoted_breaks(spark, current):
+        return csv_rows(spark, current, table, complete=True).select(table.schema.names)
     # A declared CSV schema binds by position, so the cells are read as text and typed by name.
     cells = spark.read.options(**DIALECT, multiLine=is_own_export, enforceSchema=False).csv(current)
     named = conform_columns(cells, table.schema.names, {table.measure: table.measure_alias})
@@ -95,38 +100,43 @@ def csv_scan_in_order(spark: SparkSession, path: str, table: MonthlyTable) -> Da
     return numbered.select("row_position", *table.schema.names)
 
 
-def csv_lines(spark: SparkSession, path: str, table: MonthlyTable) -> DataFrame:
-    """Every data line at a path, with its ``file``, that file's ``header`` and its ``place``.
+def csv_rows(
+    spark: SparkSession, path: str, table: MonthlyTable, complete: bool = False
+) -> DataFrame:
+    """Every data record at a path, with its ``file``, its ``first_line`` and the file's ``header``.
 
-    Unlike in ``csv_scan``, each file may have its own columns, and those that it lacks are null.
-    Places sort by file name and then by line. Large files are split, so no cell may span lines.
+    Each file may have its own columns. Those of ``table`` that it lacks are null, or raise
+    ``MissingDataError`` if files must be ``complete``. Cells are read as in ``csv_scan``.
     """
     current = _current(spark, path)
     if current is None:
         raise MissingDataError(f"there is no CSV at {path}")
-    file = F.col("_metadata.file_name").alias("file")
-    line = F.monotonically_increasing_id().alias("line")
-    texts = spark.read.text(current, lineSep="\n").select(
-        file,
-        F.struct(file, "_metadata.file_block_start", line).alias("place"),
-        F.regexp_replace("value", r"\r\z", "").alias("text"),
-    )
-    # Line numbers depend on how a scan is split. Writing them fixes them for both readers.
-    texts = staged(spark, texts)
-    headers = texts.groupBy("file").agg(
-        F.min("place").alias("top"), split_cells(F.min_by("text", "place")).alias("header")
-    )
-    lines = (
-        salted_join(texts, staged(spark, headers), ["file"], spread_by=["place"])
-        .where((F.col("place") > F.col("top")) & (F.col("text") != ""))
+    records = staged(spark, csv_records(spark, current))
+    top = F.min(F.struct("first_line", "text")).alias("top")
+    tops = records.groupBy("file").agg(top)
+    headers = staged(spark, tops.withColumn("header", split_cells(F.col("top.text"))))
+
+    def position(name: str) -> Column:
+        found = F.array_position("header", name).cast("int")
+        if name == table.measure and table.measure_alias:
+            return F.when(found > 0, found).otherwise(position(table.measure_alias))
+        return found
+
+    if complete:
+        lacking = F.concat_ws(", ", *(F.when(position(n) == 0, n) for n in table.schema.names))
+        for file, names in headers.where(lacking != "").select("file", lacking).take(1):
+            raise MissingDataError(f"missing columns in {file}: {names}")
+
+    rows = (
+        salted_join(records, headers, ["file"], spread_by=["first_line"])
+        .where(F.col("first_line") > F.col("top.first_line"))
         .withColumn("cells", computed_once(split_cells(F.col("text"))))
     )
-
-    def cell(name: str) -> Column:
-        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-
-    typed = (coerce(cell(f.name), f.dataType.typeName()).alias(f.name) for f in table.schema)
-    return lines.select("file", "header", "place", *typed)
+    typed = (
+        coerce(F.get("cells", position(f.name) - 1), f.dataType.typeName()).alias(f.name)
+        for f in table.schema
+    )
+    return rows.select("file", "first_line", "header", *typed)
 
 
 def _current(spark: SparkSession, path: str) -> str | None:
