@@ -36,6 +36,12 @@ def conform_columns(
     return rows.select(*(_named(source).alias(name) for name, source in found.items()))
 
 
+def price_columns(names: Iterable[str], field: str) -> dict[str, str]:
+    """The names of the form ``<field>_<ticker>``, by their ticker in upper case."""
+    prefix = f"{field}_".lower()
+    return {name[len(prefix) :].upper(): name for name in names if name.lower().startswith(prefix)}
+
+
 def select_price_field(
     panel: DataFrame, field: str = "close", ticker: str | None = None
 ) -> dict[str, Column]:
@@ -44,12 +50,7 @@ def select_price_field(
     A panel of many tickers heads them ``<field>_<ticker>``. A panel of one has a bare ``<field>``
     column, which is named after ``ticker``.
     """
-    prefix = f"{field}_".lower()
-    columns = {
-        name[len(prefix) :].upper(): _named(name)
-        for name in panel.columns
-        if name.lower().startswith(prefix)
-    }
+    columns = {own: _named(name) for own, name in price_columns(panel.columns, field).items()}
     if ticker is not None:
         bare = [name for name in panel.columns if name.lower() == field.lower()]
         columns = {ticker: _named(bare[0])} if bare else columns

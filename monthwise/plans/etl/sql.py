@@ -87,6 +87,31 @@ WITH closes AS (
 {_EQUITY_BATCH}
 SELECT * FROM equity_batch"""
 
+
+def panel_refresh(listed_if: str) -> str:
+    """The account of a refresh from the panels, which list a ticker where a cell meets a test."""
+    return f"""
+WITH batch AS ({INGEST_EQUITIES_WIDE}),
+listed AS (
+    SELECT upper(heading[7:]) AS ticker, count(DISTINCT panel_id) AS n_panels,
+           min(panel_id) AS first_panel_id, max(panel_id) AS last_panel_id
+    FROM price_panels UNPIVOT INCLUDE NULLS (price FOR heading IN (COLUMNS('^close_')))
+    WHERE {listed_if} GROUP BY ALL),
+afterwards AS (
+    SELECT *, 'inserted' AS fate FROM batch ANTI JOIN equities_monthly USING (ticker, period_date)
+    UNION ALL BY NAME
+    SELECT *, 'updated' AS fate FROM batch SEMI JOIN equities_monthly USING (ticker, period_date)
+    UNION ALL BY NAME
+    SELECT * FROM equities_monthly ANTI JOIN batch USING (ticker, period_date))
+SELECT listed.*, count(*) FILTER (fate = 'inserted') AS rows_inserted,
+       count(*) FILTER (fate = 'updated') AS rows_updated,
+       max(period_date) AS latest_date, arg_max(adj_close, period_date) AS latest_close
+FROM listed LEFT JOIN afterwards USING (ticker) GROUP BY ALL"""
+
+
+# For a table whose files all have the same columns.
+REFRESH_FROM_PANEL_FILES = panel_refresh("true")
+
 LOADED_TABLES = f"WITH {_LOADED} SELECT * FROM loaded"
 
 LOAD_EQUITIES = f"""
@@ -120,6 +145,18 @@ WITH {_INGESTED}
 SELECT * FROM ingested
 UNION ALL SELECT * FROM stored ANTI JOIN ingested USING (table_name, series_key, period_date)"""
 
+WATCHLIST_TABLES = f"""
+WITH {_INGESTED},
+chosen AS (
+    FROM ingested
+    WHERE CASE table_name
+          WHEN 'employment_sector' THEN series_key IN (SELECT sector_code FROM sector_labels)
+          WHEN 'equities_monthly'
+          THEN series_key = '^GSPC' OR series_key IN (SELECT ticker FROM etf_universe)
+          ELSE true END)
+SELECT * FROM chosen
+UNION ALL SELECT * FROM stored ANTI JOIN chosen USING (table_name, series_key, period_date)"""
+
 REFRESH_THROUGH_CSV = NIGHTLY_REFRESH
 
 REFRESH_CHANGE_SET = f"""

@@ -48,8 +48,8 @@ def quotes_not_due(
 
 
 def panel_quotes(panel: DataFrame, ticker: str | None = None) -> DataFrame:
-    """The closes of wide panels as long quotes. Without ``panel_id``, all rows are one download."""
-    delivery = F.col("panel_id") if "panel_id" in panel.columns else F.lit(0).cast("long")
+    """The closes of wide panels as long quotes. Rows without ``panel_id`` are download 0."""
+    delivery = F.zeroifnull("panel_id") if "panel_id" in panel.columns else F.lit(0).cast("long")
     numbered = panel.withColumn("download_id", delivery)
     cells = unpivot_panel(numbered, ["download_id", "trade_date"], "close", ticker)
     return cells.withColumnRenamed("price", "close_price")
