@@ -1,11 +1,13 @@
 """What the streams must hold once they have caught up, in DuckDB SQL."""
 
-from monthwise.plans.etl.sql import LOADED_TABLES, NIGHTLY_REFRESH
+from monthwise.plans.etl.sql import LOADED_TABLES, NIGHTLY_REFRESH, WATCHLIST_TABLES
 from monthwise.plans.research.sql import deltas
 from monthwise.plans.sql import CLOSES, OBSERVATIONS, RESPONSES
 
 STREAM_REFRESH_TABLES = NIGHTLY_REFRESH
 
+STREAM_LANDING_TO_DATABASE = WATCHLIST_TABLES
+
 STREAM_LOAD_FILES = LOADED_TABLES
 
 STREAM_DEDUPE_PRICES = """

@@ -32,7 +32,7 @@ from monthwise.schemas import (
     SERIES_RESPONSES,
 )
 from monthwise.sources.database import embedded_database
-from monthwise.sources.responses import series_json_scan
+from monthwise.sources.response_files import series_json_scan
 from monthwise.sources.standard_lists import standard_lists
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import NOON, body, frame, source_of, tuples

@@ -16,7 +16,8 @@ from monthwise.sources import csv_folder
 from monthwise.sources.csv_folder import csv_scan, csv_scan_in_order, csv_sink
 from monthwise.sources.database import Database, embedded_database
 from monthwise.sources.handoff import split_cells
-from monthwise.sources.responses import series_json_scan, valid_observations
+from monthwise.sources.response_files import series_json_scan
+from monthwise.sources.responses import valid_observations
 from tests.builders import body, frame, tuples
 
 CELLS = st.lists(st.text(alphabet='a," é\\', max_size=5), min_size=2, max_size=5)
