@@ -30,3 +30,6 @@ MIN_JOBS_PAIRS = 3
 
 # In a ranking, figures that agree to this many decimals are tied; the rest is floating-point noise.
 TIE_DECIMALS = 12
+
+# A close that is this many times above both its neighbours, or below both, is taken for an error.
+SPIKE_FACTOR = 1.25

@@ -1,19 +1,55 @@
-"""Overlap, conflicts and coverage in the daily price feed."""
+"""Overlap, conflicts, errors and coverage in the daily price feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.defaults import SPIKE_FACTOR
 from monthwise.operators.deliveries import latest_delivery
-from monthwise.operators.series import per_month
+from monthwise.operators.screening import NOT_POSITIVE, SPIKE, with_quarantine_reason
+from monthwise.operators.series import latest_value, per_month
 from monthwise.operators.skew import crowded_keys, with_neighbours
 from monthwise.schemas import DAILY_PRICES
-from monthwise.sources.prices import is_priced
+from monthwise.scratch import fresh_folder, staged
+from monthwise.sources.prices import daily_closes, is_priced
+from monthwise.sources.reports import write_report
 from monthwise.sources.tables import Source, read_table
 
 # 2^14 registers give a standard error of 0.8%, and small counts come out almost exact.
 SKETCH_PRECISION = 14
 
 
+def screen_price_feed(
+    spark: SparkSession,
+    source: Source,
+    *,
+    out_dir: str | None = None,
+    spike_factor: float = SPIKE_FACTOR,
+) -> DataFrame:
+    """Quarantine impossible closes and spikes, and give each month's close with and without them.
+
+    Each day's current close is screened, and no earlier download stands in for one that fails.
+    Those that do are written to the ``quarantined_closes`` report in ``out_dir``, with download and
+    reason. Where ``clean_close`` differs from ``raw_close``, an ingest would store a false return.
+    """
+    closes = daily_closes(read_table(spark, source, DAILY_PRICES))
+    screened = with_quarantine_reason(closes, ["ticker"], "trade_date", "close_price", spike_factor)
+    is_clean = F.isnull("reason")
+    finding = F.struct("trade_date", "download_id", "close_price", "reason")
+    months = screened.groupBy("ticker", F.last_day("trade_date").alias("period_date")).agg(
+        F.count("*").alias("n_closes"),
+        F.count_if(F.col("reason") == NOT_POSITIVE).alias("n_not_positive"),
+        F.count_if(F.col("reason") == SPIKE).alias("n_spikes"),
+        latest_value("trade_date", "close_price").alias("raw_close"),
+        F.max_by("close_price", F.when(is_clean, F.col("trade_date"))).alias("clean_close"),
+        # A month has at most 31 findings, and carrying them along spares a second pass.
+        F.collect_list(F.when(~is_clean, finding)).alias("findings"),
+    )
+    months = staged(spark, months)
+    quarantined = months.select("ticker", F.inline("findings"))
+    write_report(quarantined, out_dir or fresh_folder(spark, "screen"), "quarantined_closes")
+    return months.drop("findings")
+
+
 def download_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per download, its rows read, unpriced, superseded, repeated and still current.
 

@@ -2,6 +2,7 @@
 
 from monthwise.plans.sql import (
     ALL_MONTHS,
+    CLOSES,
     COMMON_WINDOW,
     CSV_LINES,
     OBSERVATIONS,
@@ -235,3 +236,26 @@ SELECT ticker, first_value(ticker) OVER (
 FROM (SELECT ticker, true AS in_feed FROM daily_prices
       UNION ALL SELECT ticker, false FROM equities_monthly)
 GROUP BY ticker QUALIFY ticker <> usual_ticker"""
+
+QUARANTINED_CLOSES = f"""
+WITH {CLOSES},
+positive AS (FROM closes WHERE close_price > 0)
+SELECT ticker, trade_date, download_id, close_price, 'not_positive' AS reason
+FROM closes WHERE close_price <= 0
+UNION ALL
+SELECT c.ticker, c.trade_date, c.download_id, c.close_price, 'spike'
+FROM positive c
+ASOF JOIN positive b ON b.ticker = c.ticker AND b.trade_date < c.trade_date
+ASOF JOIN positive a ON a.ticker = c.ticker AND a.trade_date > c.trade_date
+WHERE c.close_price > 1.25 * greatest(b.close_price, a.close_price)
+   OR least(b.close_price, a.close_price) > 1.25 * c.close_price"""
+
+SCREEN_PRICE_FEED = f"""
+WITH {CLOSES}
+SELECT ticker, last_day(trade_date) AS period_date, count(*) AS n_closes,
+       count(*) FILTER (reason = 'not_positive') AS n_not_positive,
+       count(*) FILTER (reason = 'spike') AS n_spikes,
+       arg_max(close_price, trade_date) AS raw_close,
+       arg_max(close_price, trade_date) FILTER (reason IS NULL) AS clean_close
+FROM closes LEFT JOIN ({QUARANTINED_CLOSES}) USING (ticker, trade_date, close_price)
+GROUP BY ALL"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.months import shift_months
 from monthwise.functions.statistics import relative_change
+from monthwise.operators.seasons import with_seasonal_factor
 from monthwise.operators.series import calendar_deltas, in_time_order, rebase_index
 from monthwise.plans.panel import monthly_employment
 from monthwise.schemas import SECTORS
@@ -52,3 +53,15 @@ def employment_contractions(
         )
         .where(F.col("n_months") >= min_months)
     )
+
+
+def seasonal_adjustment(spark: SparkSession, source: Source) -> DataFrame:
+    """Every series' months without their recurring yearly pattern, so that changes show hiring.
+
+    ``adjusted_thousands`` is the month's mean over its ``seasonal_factor``, also at either end of
+    the series. Both are null for a series too short or patchy to give a factor for every month.
+    """
+    months = monthly_employment(read_table(spark, source, SECTORS))
+    seasonal = with_seasonal_factor(months, ["sector_code"], "employment_thousands")
+    adjusted = F.try_divide("employment_thousands", "seasonal_factor")
+    return seasonal.withColumn("adjusted_thousands", adjusted)

@@ -204,3 +204,20 @@ FROM funds JOIN returns USING (ticker)
 ASOF LEFT JOIN (FROM jobs WHERE growth IS NOT NULL) known
     ON known.sector_name = funds.sector_name AND returns.ym - INTERVAL 2 MONTH >= known.ym
 GROUP BY returns.ym"""
+
+SEASONAL_ADJUSTMENT = f"""
+WITH {ALL_MONTHS},
+ratios AS (
+    SELECT c.sector_code, c.ym,
+           c.level / (sum(CASE WHEN abs(shift) = 6 THEN 0.5 ELSE 1 END * n.level) / 12) AS ratio
+    FROM codes c, range(-6, 7) shifts (shift), codes n
+    WHERE n.sector_code = c.sector_code AND n.ym = c.ym + to_months(shift::INT) AND n.level > 0
+    GROUP BY c.sector_code, c.ym, c.level HAVING count(*) = 13),
+factors AS (
+    SELECT sector_code, season, typical / avg(typical) OVER series AS seasonal_factor
+    FROM (SELECT sector_code, month(ym) AS season, median(ratio) AS typical
+          FROM ratios GROUP BY ALL)
+    WINDOW series AS (PARTITION BY sector_code) QUALIFY count(*) OVER series = 12)
+SELECT sector_code, ym, level AS employment_thousands, seasonal_factor,
+       level / seasonal_factor AS adjusted_thousands
+FROM (SELECT *, month(ym) AS season FROM codes) LEFT JOIN factors USING (sector_code, season)"""
