@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from monthwise.plans.dashboard import charts, controls, correlations, kpis, monthly, selections
-from monthwise.plans.etl import exports, feeds, ingest, loads, patches, refresh, splicing
+from monthwise.plans.etl import exports, feeds, ingest, loads, panels, patches, refresh, splicing
 from monthwise.plans.models import (
     clusters,
     employment_forecast,
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.refresh_watchlist,
         refresh.refresh_change_set,
         refresh.refresh_through_csv,
+        panels.refresh_from_panel_files,
         feeds.series_flatten,
         feeds.daily_price_scan,
         feeds.unpivot_prices,
@@ -76,6 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         price_feed.price_restatements,
         price_feed.approx_feed_coverage,
         price_feed.download_audit,
+        price_feed.screen_price_feed,
         stored.table_overview,
         stored.null_profile,
         stored.series_coverage,
@@ -88,6 +90,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         employment.employment_index,
         employment.employment_deltas,
         employment.employment_contractions,
+        employment.seasonal_adjustment,
         performance.latest_momentum,
         performance.momentum_history,
         performance.momentum_leaders,
@@ -113,6 +116,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         outperformance.outperformance_model,
         unemployment_forecast.unemployment_forecast,
         tables.stream_refresh_tables,
+        tables.stream_landing_to_database,
         tables.stream_load_files,
         latest.stream_month_to_date,
         latest.stream_labour_deltas,
