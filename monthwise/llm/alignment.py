@@ -28,28 +28,43 @@ class Matches(NamedTuple):
 
 
 class PatternIndex:
-    """The q-grams of patterns, given as consecutive runs of code points with their edit budgets.
+    """The q-grams of patterns, given as ranges of code ``points`` with their edit budgets.
 
-    Each budget must leave its pattern at least one q-gram by the lemma.
+    Each budget must leave its pattern at least one q-gram by the lemma. The patterns follow one
+    another, unless their ``starts`` are given. Those that overlap form a *stretch*, whose q-grams
+    are indexed only once.
     """
 
     def __init__(
-        self, points: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int
+        self,
+        points: np.ndarray,
+        lengths: np.ndarray,
+        budgets: np.ndarray,
+        q: int,
+        starts: np.ndarray | None = None,
     ) -> None:
         self.points, self.lengths, self.budgets, self.q = points, lengths, budgets, q
-        self.starts = offsets_of(lengths)[:-1]
+        self.starts = offsets_of(lengths)[:-1] if starts is None else starts
         self.needed = lengths + 1 - q * (budgets + 1)
         # A band is two cells wide and the next begins one cell on, so some band holds each match.
         self.cell_bits = int(budgets.max()).bit_length()
         # So many characters without a hit end every band, and texts are set apart by as many.
         self.reach = int(lengths.max()) + (4 << self.cell_bits)
 
-        n_grams = lengths - q + 1
-        hashes = self._hashes(points)[ranges(self.starts, n_grams)]
-        self.slot_bits = int(np.clip(len(np.unique(hashes)).bit_length() + 5, 10, 24))
+        self.by_start = np.argsort(self.starts, kind="stable")
+        self.sorted_starts = self.starts[self.by_start]
+        self.ends_so_far = np.maximum.accumulate((self.starts + lengths)[self.by_start])
+        heads = np.flatnonzero(self.sorted_starts >= np.append(0, self.ends_so_far[:-1]))
+        self.stretch_needs = np.minimum.reduceat(self.needed[self.by_start], heads)
+        self.stretch_starts = self.sorted_starts[heads]
+        n_grams = np.maximum.reduceat(self.ends_so_far, heads) - self.stretch_starts - q + 1
+
+        hashes = self._hashes(points)[ranges(self.stretch_starts, n_grams)]
+        self.slot_bits = int(np.clip(len(hashes).bit_length() + 5, 10, 24))
         slots = self._slots(hashes)
         order = np.argsort(slots)
-        self.patterns, self.offsets = owners_of(n_grams)[order], ranges(0, n_grams)[order]
+        self.stretches = owners_of(n_grams)[order].astype(np.int32)
+        self.offsets = ranges(0, n_grams)[order].astype(np.int32)
         heads = np.flatnonzero(run_starts(slots[order]))
         self.list_starts = np.concatenate([[0], heads, [len(slots)]])
         self.list_of_slot = np.zeros(1 << self.slot_bits, np.int32)
@@ -61,10 +76,9 @@ class PatternIndex:
         ``text`` must end in ``reach`` times ``NO_CHARACTER``, which is also read before its start.
         """
         found = [np.zeros((4, 0), np.int64)]
-        for patterns, diagonals in self._regions(text):
-            for at in range(0, len(patterns), REGIONS_AT_ONCE):
-                some = slice(at, at + REGIONS_AT_ONCE)
-                found.append(self._align(text, patterns[some], diagonals[some]))
+        regions = np.hstack([np.zeros((2, 0), np.int64), *self._regions(text)])
+        for at in range(0, regions.shape[1], REGIONS_AT_ONCE):
+            found.append(self._align(text, *regions[:, at : at + REGIONS_AT_ONCE]))
         return Matches(*np.concatenate(found, axis=1))
 
     def _hashes(self, points: np.ndarray) -> np.ndarray:
@@ -86,22 +100,32 @@ class PatternIndex:
         places = places[text[places] != NO_CHARACTER]
         first_hit = self.list_starts[hit_lists[places]]
         n_hits = self.list_starts[hit_lists[places] + 1] - first_hit
-        # Each pattern has its own run of cells, ending in an empty one. Narrow numbers sort faster.
-        n_cells = ((len(text) + self.reach) >> self.cell_bits) + 2
-        narrow = np.int32 if n_cells * len(self.lengths) < 1 << 31 else np.int64
-        shifts = (self.patterns * n_cells << self.cell_bits) + self.reach - self.offsets
         for part in bounded_runs(n_hits, HITS_AT_ONCE):
             # Each part reads on to the end of the bands that begin in it.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
             hits = ranges(first_hit[part], n_hits[part])
-            diagonals = np.repeat(places[part], n_hits[part]) + shifts.take(hits)
-            cells = np.sort((diagonals >> self.cell_bits).astype(narrow))
-            ahead = cells[self.needed.min() - 1 :]
-            dense = np.unique(cells[np.flatnonzero(ahead - cells[: len(ahead)] <= 1)])
-            in_band = np.searchsorted(cells, dense + 2) - np.searchsorted(cells, dense)
-            patterns, lowest = np.divmod(dense.astype(np.int64), n_cells)
-            enough = in_band >= self.needed[patterns]
-            yield patterns[enough], (lowest[enough] << self.cell_bits) - self.reach
+            origin = places[part.start]
+            at = np.repeat((places[part] - origin).astype(np.int32), n_hits[part])
+            stretches, offsets = self.stretches.take(hits), self.offsets.take(hits)
+            # A stretch has all the hits of its patterns, so most are ruled out for all at once.
+            coarse = _Bands(stretches, at - offsets, self.stretch_needs, self.cell_bits)
+            if len(coarse.full):
+                kept = coarse.hits_in_full()
+                sources = self.stretch_starts[stretches[kept]] + offsets[kept]
+                yield from self._pattern_bands(origin + at[kept], sources)
+
+    def _pattern_bands(
+        self, places: np.ndarray, sources: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Count hits, given by their places in the text and in ``points``, for each pattern."""
+        first = np.searchsorted(self.ends_so_far, sources + self.q)
+        n_around = np.maximum(np.searchsorted(self.sorted_starts, sources, "right") - first, 0)
+        patterns, hit = self.by_start[ranges(first, n_around)], owners_of(n_around)
+        offsets = sources[hit] - self.starts[patterns]
+        inside = offsets + self.q <= self.lengths[patterns]
+        if inside.any():
+            diagonals = (places[hit] - offsets)[inside]
+            yield _Bands(patterns[inside], diagonals, self.needed, self.cell_bits).corners()
 
     def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distances with free ends in the text, a pattern row at a time for all regions.
@@ -134,3 +158,33 @@ class PatternIndex:
                 patterns, origins = patterns[going], origins[going]
                 cells, seen = cells.compress(going, axis=1), seen.compress(going, axis=1)
         return np.concatenate(found, axis=1)
+
+
+class _Bands:
+    """Hits counted in overlapping bands of diagonals. ``full`` ones have what their owner needs."""
+
+    def __init__(
+        self, owners: np.ndarray, diagonals: np.ndarray, needed: np.ndarray, cell_bits: int
+    ) -> None:
+        cells = diagonals >> cell_bits
+        # Each owner has its own run of cells, ending in an empty one. Narrow numbers sort faster.
+        self._cell_bits, self._lowest = cell_bits, int(cells.min())
+        self._n_cells = int(cells.max()) - self._lowest + 2
+        narrow = np.int32 if self._n_cells * (len(needed) + 1) < 1 << 31 else np.int64
+        self._cells = owners.astype(narrow) * self._n_cells + (cells - self._lowest).astype(narrow)
+        ordered = np.sort(self._cells)
+        ahead = ordered[needed.min() - 1 :]
+        dense = np.unique(ordered[np.flatnonzero(ahead - ordered[: len(ahead)] <= 1)])
+        in_band = np.searchsorted(ordered, dense + 2) - np.searchsorted(ordered, dense)
+        self.full = dense[in_band >= needed[dense // self._n_cells]]
+
+    def hits_in_full(self) -> np.ndarray:
+        """The numbers of the hits in full bands, and of the few whose cells' low bits look so."""
+        is_full = np.zeros(HITS_AT_ONCE, bool)
+        is_full[self.full % HITS_AT_ONCE] = is_full[(self.full + 1) % HITS_AT_ONCE] = True
+        return np.flatnonzero(is_full.take(self._cells % HITS_AT_ONCE))
+
+    def corners(self) -> tuple[np.ndarray, np.ndarray]:
+        """The owner and the lowest diagonal of each full band."""
+        owners, cells = np.divmod(self.full.astype(np.int64), self._n_cells)
+        return owners, (cells + self._lowest) << self._cell_bits

@@ -4,11 +4,15 @@ Case is ignored, and every run of characters other than letters and digits count
 Items are cut into equal passages, and a document is contaminated if any stretch of it is within
 a passage's edit budget. Overlapping excerpts are sought as well, which finds a quotation that
 begins and ends inside passages. The corpus is only scanned: once per block of the benchmark.
+
+Every item is sought unless it is blank. A short one, such as a formula, keeps its signs. An item
+of a few characters will occur in most texts, so leave out those that are no evidence of a leak.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +29,27 @@ SPACE = ord(" ")
 # Beyond these code points lie only ideographs and private signs, none of which has a case.
 FOLDED_POINTS = 0x20000
 TEXTS_AT_ONCE = 4096
+# A task needs about 60 bytes for each character of a block while it builds the index.
+BLOCK_CHARS = 4 << 20
+# Short items are filtered by the longest of these q-grams that they have.
+SHORT_QS = (4, 2, 1)
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak.
 
-    An item is cut into as many equal passages as leaves each ``passage_chars`` characters. An item
-    under ``min_chars`` is no evidence of a leak, and is not looked for. A passage may have
-    ``error_rate`` of its characters edited, but never so many that no ``q`` in a row need survive.
+    An item is cut into as many equal passages as leaves each ``passage_chars`` characters. A
+    passage may have ``error_rate`` of its characters edited, but never so many that no ``q`` in a
+    row need survive. An item that has under ``short_chars`` without its signs is compared with
+    them, and by shorter q-grams.
 
     An excerpt of ``passage_chars`` starts at every ``stride`` characters of an item, with the same
     allowance. By default, any 80 characters that are quoted exactly are therefore found.
     """
 
     passage_chars: int = 80
-    min_chars: int = 24
+    short_chars: int = 24
     error_rate: float = 0.1
     q: int = 8
     stride: int = 16
@@ -48,7 +57,7 @@ class MatchRule:
     def __post_init__(self) -> None:
         if self.stride < 1:
             raise ValueError("stride must be positive")
-        if not 1 <= self.q <= min(self.min_chars, self.passage_chars) or self.error_rate < 0:
+        if not 1 <= self.q <= min(self.short_chars, self.passage_chars) or self.error_rate < 0:
             raise ValueError("q must fit the shortest passage, and error_rate must not be negative")
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
@@ -57,7 +66,10 @@ class MatchRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """One row per document and passage in it, for the occurrence with the fewest ``edits``.
 
@@ -74,7 +86,10 @@ def find_leaks(
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Per document: whether it is ``contaminated``, by how many items, and its ``find_leaks``."""
     docs = one_row_per_id(docs)
@@ -91,7 +106,10 @@ def contamination_report(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with all their columns."""
     docs = one_row_per_id(docs)
@@ -103,22 +121,23 @@ def decontaminate(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = settled(items.where(F.length("text") >= rule.min_chars).distinct())
+    items = settled(items.dropna(subset="text").distinct())
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    folding = _folding_table()
+    foldings = _folding_tables()
 
     def scan(block: int) -> DataFrame:
         own = items.where(block_of_item == block).toArrow()
-        return settled(texts.mapInArrow(lambda rows: _scan(rows, own, rule, folding), LEAKS))
+        return settled(texts.mapInArrow(lambda rows: _scan(rows, own, rule, *foldings), LEAKS))
 
     return reduce(DataFrame.union, map(scan, range(n_blocks)))
 
 
-def _folding_table() -> np.ndarray:
-    """For each code point, that of its lower case if it is a letter or digit, and else a space."""
-    characters = map(chr, range(FOLDED_POINTS))
-    return np.array([ord(c.lower()[0]) if c.isalnum() else SPACE for c in characters], np.uint32)
+def _folding_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Each code point in lower case, with a space for all signs, and for white space alone."""
+    characters = [*map(chr, range(FOLDED_POINTS))]
+    with_signs = np.array([SPACE if c.isspace() else ord(c.lower()[0]) for c in characters], "u4")
+    return np.where([c.isalnum() for c in characters], with_signs, SPACE), with_signs
 
 
 class _Folded:
@@ -139,16 +158,40 @@ class _Folded:
         self.points = points[self.kept]
 
 
-def _patterns(
-    items: pa.Table, rule: MatchRule, folding: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """The code points of all passages and excerpts, their lengths, and the passage of each."""
+def _folded_items(items: pa.Table, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of one item after the other, without outer spaces, and their lengths."""
     points = _Folded(items["text"].combine_chunks(), folding, 1).points
     ends = np.flatnonzero(points == NO_CHARACTER)
     starts = np.append(0, ends + 1)[:-1]
     lengths = ends - starts - (points[ends - 1] == SPACE)
-    lengths[lengths < rule.min_chars] = 0
-    n_parts = np.maximum(lengths // rule.passage_chars, lengths > 0)
+    return points[ranges(starts, lengths)], lengths
+
+
+class _Search(NamedTuple):
+    """The passages and excerpts of some items, the passage of each, and how texts are folded."""
+
+    index: PatternIndex
+    names: pa.RecordBatch
+    folding: np.ndarray
+
+
+def _searches(
+    items: pa.Table, rule: MatchRule, no_signs: np.ndarray, with_signs: np.ndarray
+) -> Iterator[_Search]:
+    """One search for the long items, and one for the short items of each q."""
+    left = _folded_items(items, no_signs)[1] < rule.short_chars
+    if not left.all():
+        yield _search(items.filter(~left), rule, no_signs)
+    lengths = _folded_items(items, with_signs)[1]
+    for q in (min(q, rule.q) for q in SHORT_QS):
+        own, left = left & (lengths >= q), left & (lengths < q)
+        if own.any():
+            yield _search(items.filter(own), replace(rule, q=q), with_signs)
+
+
+def _search(items: pa.Table, rule: MatchRule, folding: np.ndarray) -> _Search:
+    points, lengths = _folded_items(items, folding)
+    n_parts = np.maximum(lengths // rule.passage_chars, 1)
     item, part = owners_of(n_parts), ranges(0, n_parts)
     part_lengths = (lengths[item] + part) // n_parts[item]
     part_starts = offsets_of(part_lengths)[:-1]
@@ -161,7 +204,8 @@ def _patterns(
         "passage": part[home],
         "home": home,
     }
-    return points[ranges(starts, lengths)][ranges(firsts, sizes)], sizes, pa.record_batch(names)
+    index = PatternIndex(points, sizes, rule.budgets(sizes), rule.q, firsts)
+    return _Search(index, pa.record_batch(names), folding)
 
 
 def _excerpt_starts(lengths: np.ndarray, rule: MatchRule) -> np.ndarray:
@@ -173,15 +217,13 @@ def _excerpt_starts(lengths: np.ndarray, rule: MatchRule) -> np.ndarray:
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch], items: pa.Table, rule: MatchRule, folding: np.ndarray
+    batches: Iterator[pa.RecordBatch], items: pa.Table, rule: MatchRule, *foldings: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    points, lengths, names = _patterns(items, rule, folding)
-    if not len(lengths):
-        return
-    index = PatternIndex(points, lengths, rule.budgets(lengths), rule.q)
+    searches = list(_searches(items, rule, *foldings))
     for batch in sliced(batches):
         for at in range(0, len(batch), TEXTS_AT_ONCE):
-            yield _best_matches(batch.slice(at, TEXTS_AT_ONCE), index, names, folding)
+            for search in searches:
+                yield _best_matches(batch.slice(at, TEXTS_AT_ONCE), *search)
 
 
 def _best_matches(

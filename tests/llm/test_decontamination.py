@@ -1,6 +1,7 @@
 """The filter and the banded alignment against the full edit-distance table."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -65,7 +66,7 @@ def test_edited_reformatted_and_partial_leaks(spark, block_chars):
         spark, ITEMS, items
     )
     found = by_id(contamination_report(docs, benchmark, block_chars=block_chars))
-    assert [found[n].n_items for n in range(len(texts))] == [1, 1, 1, 1, 0, 0, 0, 0, 0]
+    assert [found[n].n_items for n in range(len(texts))] == [1, 1, 1, 1, 0, 0, 1, 0, 0]
     assert found[0].leaks == [(1, 0, 2, 2 + len(short), 0)]
     assert found[1].leaks == [(1, 0, 0, len(texts[1]), 0)]
     assert [leak.edits for leak in found[2].leaks] == [3]
@@ -82,6 +83,43 @@ def test_a_quotation_is_found_wherever_it_starts_in_its_item(spark):
     assert all(abs(leak.start - len(lead)) <= 16 for leak in leaks)
 
 
+def test_short_items_are_found_with_their_signs(spark):
+    # Made-up test questions.
+    items = ["f(x) = (x + 1)^2 - 3*x, f(f(2)) = ?", "Who wrote Middlemarch?", "中国最长的河流是哪一条"]
+    items += ["?!" * 60, "7+5", "∎", " \n", ""]
+    texts = [f"{prose(n, 30)} {item} {prose(n, 9)}" for n, item in enumerate(items)]
+    texts += ["WHO  wrote Midlemarch?", "f x x 1 2 3 x f f 2", "7 5"]
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, enumerate(items))).collect()
+    found = {doc: (item, texts[doc][start:end]) for doc, item, _, start, end, _ in leaks}
+    assert found == {n: (n, items[n]) for n in range(6)} | {8: (1, texts[8])}
+
+
+def test_the_query_flags_just_the_texts_within_some_budget(spark):
+    draw, letters = random.Random(0), "abcdefgh"
+    items = ["".join(draw.choices(letters, k=n)) for n in (5, 12, 23, 24, 50, 100, 160, 240)]
+
+    def corrupted(item):
+        signs = list(item[draw.randrange(len(item) // 3) * draw.randrange(2) :][:110])
+        for _ in range(draw.randrange(len(signs) // 4 + 1)):
+            at = draw.randrange(len(signs))
+            signs[at : at + draw.randrange(2)] = draw.choices(letters, k=draw.randrange(2))
+        return "".join([*draw.choices(letters, k=20), *signs, *draw.choices(letters, k=20)])
+
+    def is_leak(item, text):
+        size = len(item) // max(len(item) // 80, 1)
+        sought = [item[at : at + size] for at in range(0, len(item), size)]
+        sought += [item[at:][:80] for at in [*range(0, len(item) - 80, 16), -80]]
+        return any(fewest_edits(own, np.array([*text])) <= len(own) // 10 for own in sought)
+
+    texts = [corrupted(item) for item in items * 12]
+    benchmark = frame(spark, ITEMS, enumerate(items))
+    source = {"documents": documents(spark, texts), "benchmark": benchmark}
+    found = benchmark_leaks(spark, source).selectExpr("doc_id", "explode(leaks.item_id)").distinct()
+    pairs = product(range(len(texts)), range(len(items)))
+    expected = [(doc, item) for doc, item in pairs if is_leak(items[item], texts[doc])]
+    assert 20 < len(expected) < 80 and tuples(found) == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose(1, 14)
     rows = [(1, item), (1, item), (None, item), (2, None), (2, None), (3, "fine")]
