@@ -39,12 +39,13 @@ def rotate_perspectives(
     the participant's own messages, and ``loss_spans``: the code points, end exclusive, of those
     messages' texts and closing markers.
 
-    A dialogue is one segment unless it exceeds ``segment_bytes``. Then it is cut between messages,
-    none of which is lost, and each segment is rendered for those who speak in it.
+    Every participant gets every message. A dialogue of over ``segment_bytes`` is only stored in
+    several rows, cut between messages: joined in order of ``segment``, they are its whole
+    rendering. Spans count from the start of their own row.
 
     Messages are ordered by turn, nulls last, and then by speaker and text. Repeated rows count
     once. A null text is empty, a null speaker is the unknown speaker, and rows without ``conv_id``
-    form one dialogue. A segment of system messages alone is rendered once, with a null perspective
+    form one dialogue. One of system messages alone is rendered once, with a null perspective
     and nothing to learn. Markers inside a text or name are broken by a space, so that nobody can
     forge a message. A message of any length stays whole, and an empty table gives no rows. Other
     columns are ignored.
@@ -59,13 +60,7 @@ def rotate_perspectives(
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("message"),
     )
-    segments = (
-        _with_segments(messages, segment_bytes)
-        .groupBy("dialogue", "segment")
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-    )
-    participants = F.array_remove(F.array_distinct("messages.by"), template.system_speaker)
-    rotated = segments.withColumn("perspective", F.explode_outer(participants))
+    rotated = _segments_per_participant(messages, template.system_speaker, segment_bytes)
     rendered = rotated.withColumn("parts", F.transform("messages", lambda m: _part(m, template)))
     spans = F.col("loss_spans")
     return rendered.withColumn("loss_spans", let(F.col("parts"), _loss_spans)).select(
@@ -83,24 +78,35 @@ def rotate_perspectives(
     )
 
 
-def _with_segments(messages: DataFrame, segment_bytes: int) -> DataFrame:
-    """Number the segments. Only dialogues that need more than one are sorted for that."""
+def _segments_per_participant(messages: DataFrame, system: str, segment_bytes: int) -> DataFrame:
+    """``(dialogue, segment, messages, perspective)``. Only long dialogues are sorted and joined."""
+
+    def gathered(rows: DataFrame, segment: Column) -> DataFrame:
+        in_order = F.sort_array(F.collect_set("message")).alias("messages")
+        return rows.groupBy("dialogue", segment.alias("segment")).agg(in_order)
+
+    def in_one_segment(rows: DataFrame) -> DataFrame:
+        speakers = F.explode_outer(F.array_remove(F.array_distinct("messages.by"), system))
+        return gathered(rows, F.lit(0).cast("long")).withColumn("perspective", speakers)
+
     size = F.octet_length("message.text") + F.octet_length("message.by") + MESSAGE_OVERHEAD
     sizes = messages.groupBy("dialogue").agg(F.sum(size).alias("size"))
     long_ones = settled(sizes.where(F.col("size") > segment_bytes).select("dialogue"))
-    first_segment = {"segment": F.lit(0).cast("long")}
     if long_ones.isEmpty():
-        return messages.withColumns(first_segment)
+        return in_one_segment(messages)
 
     whole, cut = (
         salted_join(messages, long_ones, ["dialogue"], spread_by=["message"], how=how)
         for how in ("left_anti", "left_semi")
     )
     placed = with_total_before(cut.distinct(), ["dialogue"], ["message"], size, "offset")
-    segment = F.call_function("div", F.col("offset"), F.lit(segment_bytes))
-    return whole.withColumns(first_segment).unionByName(
-        placed.select("dialogue", "message", segment.alias("segment"))
-    )
+    number = F.call_function("div", F.col("offset"), F.lit(segment_bytes))
+    segments = settled(gathered(placed, number))
+    speakers = segments.select("dialogue", F.explode("messages.by").alias("perspective"))
+    everyone = speakers.where(F.col("perspective") != system).distinct()
+    # Each segment is a large row, so a few of them are enough for one task.
+    rotated = salted_join(segments, everyone, ["dialogue"], ["segment"], "left", rows_per_salt=8)
+    return in_one_segment(whole).unionByName(rotated)
 
 
 def _part(message: Column, template: ChatTemplate) -> Column:

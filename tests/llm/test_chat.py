@@ -78,6 +78,37 @@ def test_a_huge_dialogue_is_cut_into_bounded_segments_without_loss(spark, unmerg
     assert [row.conv_id for row in rows if row.conv_id] == [1, 2]
 
 
+def plain_rendering(turns, participant):
+    def heading(speaker):
+        known = {participant: "assistant", "system": "system"}
+        return known.get(speaker, f"user name={speaker}")
+
+    return "".join(f"<|im_start|>{heading(by)}\n{text}<|im_end|>\n" for _, _, by, text in turns)
+
+
+def test_every_participant_gets_all_of_a_long_dialogue(spark):
+    # A made-up dialogue of 3 MB, in which one participant speaks only at the end.
+    turns = [(1, 0, "system", "Be kind")]
+    turns += [(1, n, "ab"[n % 2], f"{n} {'é' * 5000}") for n in range(1, 300)]
+    turns += [(1, 300, "late", "Hello")]
+    source = {"conversations": frame(spark, TURNS, turns)}
+    rows = chat_perspectives(spark, source).orderBy("segment").collect()
+    assert len(rows) == 3 * 3
+    for name in ("a", "b", "late"):
+        own = [row for row in rows if row.perspective == name]
+        assert "".join(row.text for row in own) == plain_rendering(turns, name)
+        assert [flag for row in own for flag in row.message_mask] == [t[2] == name for t in turns]
+
+
+def test_the_sample_equals_a_plain_rendering(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn")
+    dialogues = {}
+    for turn in table.select(["conv_id", "turn", "role", "text"]).to_pylist():
+        dialogues.setdefault(turn["conv_id"], []).append(tuple(turn.values()))
+    for row in chat_perspectives(spark, sample_dir).collect():
+        assert row.text == plain_rendering(dialogues[row.conv_id], row.perspective)
+
+
 def test_every_sample_message_is_learned_once_by_its_speaker(spark, sample_dir):
     turns = pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist()
     expected = {}
