@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from monthwise.llm.batches import (
     Texts,
     Words,
-    bounded_runs,
     covered,
     lists,
     marked_runs,
@@ -27,7 +26,6 @@ from monthwise.llm.batches import (
     owners_of,
     ranges,
     run_starts,
-    scramble,
     sliced,
     structs,
 )
@@ -66,8 +64,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, crowd: int = 500) -> Da
     the repeated ranges of word numbers, end exclusive. A removed word takes the white space after
     it along.
 
-    A seed found at more than ``crowd`` places is replaced by hashes of its whole windows, which
-    combine before they are shuffled. That bounds what one task compares, with the same result.
+    The suffixes of a seed with more than ``crowd`` places are sorted and compared by many tasks
+    instead of one. That only places work, and changes no result.
 
     A null text stays null. Rows without a ``doc_id`` are left out, and rows that share one count
     once, as ``one_row_per_id`` chooses. Texts of any length are searched whole, and an empty table
@@ -137,16 +135,12 @@ def _minimisers(batch: pa.RecordBatch, geometry: _Geometry) -> pa.RecordBatch:
 
 
 def _sparse_suffixes(docs: DataFrame, seeds: DataFrame, geometry: _Geometry) -> DataFrame:
-    """The words from each seed on, and those ``before`` it, as far as its windows go.
-
-    A crowded seed instead has a row for each window, with a ``digest`` and no words.
-    """
+    """The words from each seed on, and those ``before`` it, as far as its windows go."""
     suffixes = docs.join(seeds, "doc_id").mapInArrow(
         lambda batches: (part for batch in sliced(batches) for part in _cut_out(batch, geometry)),
-        "doc_id long, start int, seed long, digest long, before string, suffix string",
+        "doc_id long, start int, seed long, crowded boolean, before string, suffix string",
     )
-    digest = F.coalesce("digest", F.xxhash64("before", "suffix"))
-    return settled(suffixes.withColumn("digest", digest))
+    return settled(suffixes.withColumn("digest", F.xxhash64("before", "suffix")))
 
 
 def _cut_out(batch: pa.RecordBatch, geometry: _Geometry) -> Iterator[pa.RecordBatch]:
@@ -167,24 +161,18 @@ def _cut_out(batch: pa.RecordBatch, geometry: _Geometry) -> Iterator[pa.RecordBa
         return pa.array([data[piece] for piece in pieces], pa.binary()).view(pa.string())
 
     middle, end = first + lead, first + windows + (geometry.words - 1)
-    hashes = words.hashes()
-    weights = scramble(np.arange(1, geometry.words + 1, dtype=np.uint64)) | np.uint64(1)
-
-    def records(rows: np.ndarray, shifts: np.ndarray | int, *content: pa.Array) -> pa.RecordBatch:
-        place = [batch["doc_id"].take(owners[rows]), (start[rows] + shifts).astype(np.int32)]
-        names = ["doc_id", "start", "seed", "digest", "before", "suffix"]
-        return pa.record_batch([*place, seed[rows], *content], names)
-
-    for part in bounded_runs(np.where(crowded, windows, 1), SUFFIXES_AT_ONCE):
-        rows = part.start + np.flatnonzero(~crowded[part])
-        texts = between(first[rows], middle[rows]), between(middle[rows], end[rows])
-        yield records(rows, 0, pa.nulls(len(rows), pa.int64()), *texts)
-
-        rows = part.start + np.flatnonzero(crowded[part])
-        rows, shifts = np.repeat(rows, windows[rows]), ranges(0, windows[rows])
-        digests = hashes[(first[rows] + shifts)[:, None] + np.arange(geometry.words)] @ weights
-        no_text = pa.nulls(len(rows), pa.string())
-        yield records(rows, shifts, pa.array(digests.view(np.int64)), no_text, no_text)
+    for at in range(0, len(first), SUFFIXES_AT_ONCE):
+        rows = slice(at, at + SUFFIXES_AT_ONCE)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners[rows]),
+                "start": start[rows],
+                "seed": seed[rows],
+                "crowded": crowded[rows],
+                "before": between(first[rows], middle[rows]),
+                "suffix": between(middle[rows], end[rows]),
+            }
+        )
 
 
 def _matches(suffixes: DataFrame, geometry: _Geometry) -> DataFrame:
@@ -194,16 +182,40 @@ def _matches(suffixes: DataFrame, geometry: _Geometry) -> DataFrame:
     """
     places = [F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n_places")]
     words = (F.any_value(name).alias(name) for name in ("before", "suffix"))
-    distinct = suffixes.where(F.isnotnull("suffix")).groupBy(*IDENTITY).agg(*places, *words)
-    suffix_array = distinct.repartition("seed").sortWithinPartitions("seed", "suffix")
+    distinct = suffixes.groupBy(*IDENTITY, "crowded").agg(*places, *words)
+    by_seed = distinct.where(~F.col("crowded")).repartition("seed")
+    suffix_array = by_seed.sortWithinPartitions("seed", "suffix")
     matched = suffix_array.mapInArrow(
         lambda batches: (_extend(batch, geometry) for batch in _whole_seeds(batches)),
         "seed long, digest long, first struct<doc_id: long, start: int>, repeated long, "
         "preceded long",
     )
-    windows = suffixes.where(F.isnull("suffix")).groupBy(*IDENTITY).agg(*places)
-    counted = windows.select(*IDENTITY, "first", (F.col("n_places") > 1).cast("long"), F.lit(0))
-    return settled(matched.union(counted).where(F.col("repeated") != 0))
+    in_crowds = _crowd_matches(distinct.where("crowded"), geometry)
+    return settled(matched.unionByName(in_crowds).where(F.col("repeated") != 0))
+
+
+def _crowd_matches(distinct: DataFrame, geometry: _Geometry) -> DataFrame:
+    """``_matches`` for the distinct suffixes of seeds that are too common for one task.
+
+    They are extended to the left before the sort instead of after it, once for each window. Equal
+    windows are then neighbours by their words alone, so the array can be cut between any others.
+    """
+    words = F.col("words")
+    spelled = settled(distinct).select(
+        *IDENTITY, "first", "n_places", F.split(F.concat("before", "suffix"), " ").alias("words")
+    )
+    # The space after the last word leaves one more, empty element.
+    shifts = F.sequence(F.lit(0), F.size(words) - 1 - geometry.words)
+    window = F.array_join(F.slice(words, F.col("shift") + 1, geometry.words), " ")
+    extended = spelled.withColumn("shift", F.explode(shifts)).withColumn("words", window)
+    place = F.struct("first.doc_id", (F.col("first.start") + F.col("shift")).alias("start"))
+    runs = extended.groupBy("words").agg(F.min(place).alias("oldest"), F.sum("n_places").alias("n"))
+    found = salted_join(extended, runs.where(F.col("n") > 1), ["words"], spread_by=["first"])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shift"))
+    return found.groupBy(*IDENTITY, "first").agg(
+        F.bit_or(bit).alias("repeated"),
+        F.bit_or(F.when(F.col("oldest") < place, bit).otherwise(0)).alias("preceded"),
+    )
 
 
 def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
