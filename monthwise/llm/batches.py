@@ -131,8 +131,8 @@ class Texts:
         is_cut[places] = is_cut[self.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each non-empty range of bytes, taken eight bytes at a time."""
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+        """A 64-bit hash of each non-empty range of bytes. Each small ``salt`` gives another."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         n_cells = (ends - starts + 7) >> 3
@@ -140,7 +140,7 @@ class Texts:
         left = np.repeat(ends - starts, n_cells) - skipped
         surplus_bits = (np.maximum(8 - left, 0) << 3).astype(np.uint64)
         cells = eights[np.repeat(starts, n_cells) + skipped] << surplus_bits
-        sums = np.cumsum(chain(scramble(cells), left))[offsets_of(n_cells)[1:] - 1]
+        sums = np.cumsum(chain(scramble(cells), left + (salt << 40)))[offsets_of(n_cells)[1:] - 1]
         return np.diff(sums, prepend=np.uint64(0))
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -177,9 +177,9 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, salt: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.texts.hashes(self.starts, self.ends)
+        return self.texts.hashes(self.starts, self.ends, salt)
 
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's number among the distinct words, and those words."""
@@ -191,9 +191,9 @@ class Words:
         """The number of words from each word to the end of its text."""
         return self.firsts[1:][self.owners] - np.arange(len(self))
 
-    def gram_hashes(self, width: int) -> np.ndarray:
+    def gram_hashes(self, width: int, salt: int = 0) -> np.ndarray:
         """A hash of the ``width`` words from each word on, or of as many as its text has left."""
-        single, remaining = self.hashes(), self.remaining()
+        single, remaining = self.hashes(salt), self.remaining()
         weights = scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
         grams = single * weights[0]
         for step in range(1, min(width, len(self))):

@@ -3,7 +3,7 @@
 With all sets in one order, two similar sets must share a token in their short prefixes. If each
 prefix is k - 1 tokens longer, they must share k. Every document picks its own k by the estimated
 cost of its candidates, after Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (2012). A pair
-is verified on its whole sets only if the prefixes share the smaller of its two k.
+is verified, on the words of its texts, only if the prefixes share the smaller of its two k.
 
 Equal sets are joined once. Words are runs of characters other than ASCII white space, with A to Z
 lowered. A document without words has an empty set and links with nothing. Rows without a
@@ -12,16 +12,28 @@ any length count whole, a pair right at the threshold links, and an empty table
 columns never affect a link.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.binding import let
+from monthwise.llm.batches import SLICE_BYTES, bounded_runs
 from monthwise.llm.expressions import running
 from monthwise.llm.grouping import linked_groups
-from monthwise.llm.shingles import BITMAP_LANES, TOKENS_PER_SHARD, Census, frequency_of
+from monthwise.llm.shingles import (
+    BITMAP_LANES,
+    TOKENS_PER_SHARD,
+    Census,
+    exact_overlaps,
+    frequency_of,
+)
 from monthwise.llm.tables import one_row_per_id, settled
 from monthwise.operators.skew import salted_join
 
@@ -44,7 +56,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or min(shingle_words, max_matches) < 1:
             raise ValueError("threshold must lie in (0, 1], and the counts must be positive")
         self.threshold = share = Fraction(threshold).limit_denominator(1_000_000)
-        self.docs = one_row_per_id(docs)
+        self.docs, self.shingle_words = one_row_per_id(docs), shingle_words
         texts = self.docs.select(F.col("doc_id").cast("long"), "text")
         census = Census(texts, shingle_words, tokens_per_shard)
         self.members = _copy_classes(census.sets)
@@ -57,6 +69,7 @@ class JaccardJoin:
         )
         shared = census.shared_tokens(wanted)
         self.sets = settled(_with_prefixes(shared, share, max_matches))
+        self.texts = settled(texts.join(settled(self.sets.select("doc_id")), "doc_id", "left_semi"))
 
     def groups(self, crowd: int = 2000) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` and ``class_id``.
@@ -140,7 +153,7 @@ class JaccardJoin:
             .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
             .where(F.col("n_groups") > 1)
         )
-        sketches = self.sets.select("doc_id", F.size("tokens").alias("n_shared"), "bitmap")
+        sketches = self.sets.select("doc_id", "n_shared", "bitmap")
         contested = salted_join(postings, largest, ["token"], spread_by=["doc_id"])
         mixed = settled(contested.join(sketches, "doc_id"))
         probes = mixed.where(F.col("group") != F.col("largest.group"))
@@ -162,29 +175,37 @@ class JaccardJoin:
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that share enough prefix tokens, and then enough of their whole sets."""
+        """The pairs that share enough prefix tokens, and then enough of their shingles."""
         in_prefixes = F.size(F.array_intersect("left_set.prefix", "right_set.prefix"))
-        promising = self._with_sets(pairs, "matches", "prefix").where(
+        promising = _with_both(pairs, self.sets, "matches", "prefix").where(
             in_prefixes >= F.least("left_set.matches", "right_set.matches")
         )
-        measured = self._with_sets(promising, "size", "tokens").select(
-            "left",
-            "right",
-            F.size(F.array_intersect("left_set.tokens", "right_set.tokens")).alias("overlap"),
-            (F.col("left_set.size") + F.col("right_set.size")).alias("sizes"),
+        measure = partial(_measure, width=self.shingle_words)
+        measured = _with_both(promising, self.texts, "text").mapInArrow(
+            measure, "left long, right long, overlap long, total long"
         )
-        overlap, sizes = F.col("overlap").cast("long"), F.col("sizes")
-        linked = settled(measured).where(self._reaches(overlap, sizes))
-        return linked.select("left", "right", (overlap / (sizes - overlap)).alias("similarity"))
+        overlap, total = F.col("overlap"), F.col("total")
+        linked = settled(measured).where(self._reaches(overlap, overlap + total))
+        return linked.select("left", "right", (overlap / total).alias("similarity"))
 
-    def _with_sets(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        joined = pairs = settled(pairs.select("left", "right"))
-        for side, other in (("left", "right"), ("right", "left")):
-            own = self.sets.select(
-                F.col("doc_id").alias(side), F.struct(*columns).alias(f"{side}_set")
-            )
-            joined = salted_join(joined, own, [side], spread_by=[other], count_in=pairs)
-        return joined
+
+def _with_both(pairs: DataFrame, per_document: DataFrame, *columns: str) -> DataFrame:
+    """``(left, right)``, with some columns of either document as ``left_set`` and ``right_set``."""
+    joined = pairs = settled(pairs.select("left", "right"))
+    for side, other in (("left", "right"), ("right", "left")):
+        own = per_document.select("doc_id", F.struct(*columns)).toDF(side, f"{side}_set")
+        joined = salted_join(joined, own, [side], spread_by=[other], count_in=pairs)
+    return joined
+
+
+def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (batch[side].field("text") for side in ("left_set", "right_set"))
+        n_bytes = sum(pc.binary_length(side).to_numpy().astype(np.int64) for side in (left, right))
+        for rows in bounded_runs(n_bytes, SLICE_BYTES):
+            overlap, total = exact_overlaps(left[rows], right[rows], width)
+            ends = batch[rows].select(["left", "right"])
+            yield ends.append_column("overlap", overlap).append_column("total", total)
 
 
 def _strides(most_postings: int, crowd: int) -> list[int]:
@@ -239,9 +260,10 @@ def cheapest_matches(frequencies: Column, basic: Column, size: Column) -> Column
 
 
 def _with_prefixes(sets: DataFrame, threshold: Fraction, max_matches: int) -> DataFrame:
-    """Add each set's k as ``matches``, and the part of its ``prefix`` that other sets can share."""
+    """Reduce ``tokens`` to their number and a ``prefix`` for k ``matches``, as chosen per set."""
     size = F.col("size")
     basic = (F.size("tokens") - _ceil_times(size, threshold) + 1).cast("int")
     frequencies = F.transform(F.slice("tokens", 1, basic + max_matches - 1), frequency_of)
     chosen = sets.withColumn("matches", cheapest_matches(frequencies, basic, size.cast("int")))
-    return chosen.withColumn("prefix", F.slice("tokens", 1, basic + F.col("matches") - 1))
+    prefix = F.slice("tokens", 1, basic + F.col("matches") - 1)
+    return chosen.withColumns({"prefix": prefix, "n_shared": F.size("tokens")}).drop("tokens")

@@ -1,7 +1,8 @@
 """Documents as sets of hashed word shingles, ordered from the rarest shingle to the commonest.
 
-A shingle's token is 48 bits of its hash. Two texts of 20,000 words have a chance of about one in
-a million that any two of their shingles are confused. Tokens travel in parcels, one for each batch
+Sizes and equal sets are told by 128-bit hashes of the shingles, and links by their words. Only the
+search for candidates uses a shingle's *token*, which is 48 bits of its hash: where two shingles
+share one, a pair can only look more alike than it is. Tokens travel in parcels, one for each batch
 of documents and shard, which spares Spark a row for every word of the corpus.
 """
 
@@ -12,7 +13,6 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from monthwise.llm.batches import (
     run_starts,
     sliced,
     strings,
+    sums_of,
     text_slices,
 )
 from monthwise.llm.tables import settled
@@ -48,23 +49,54 @@ SETS = "doc_id long, size long, tokens array<long>, bitmap array<long>"
 PARCELS = "shard long, doc_ids array<long>, lengths array<int>, tokens binary"
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's set, and the sorted tokens of one set after the other.
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The size and 128-bit fingerprint of each text's set, and the tokens of one after the other.
 
     A to Z are lowered. A text with fewer than ``width`` words has them all as its only shingle.
     """
-    sizes, tokens = [], []
-    for start in range(0, len(texts), TEXTS_AT_ONCE):
-        some = texts.slice(start, TEXTS_AT_ONCE)
-        for rows in text_slices(some):
-            words = Words(Texts(pc.ascii_lower(some[rows])))
-            hashes = (words.gram_hashes(width) >> np.uint64(64 - TOKEN_BITS)).view(np.int64)
-            is_shingle = (words.remaining() >= width) | run_starts(words.owners)
-            entries = np.sort((words.owners << TOKEN_BITS | hashes)[is_shingle])
-            entries = entries[run_starts(entries)]
-            sizes.append(np.bincount(entries >> TOKEN_BITS, minlength=len(words.counts)))
-            tokens.append(entries & ((1 << TOKEN_BITS) - 1))
-    return np.concatenate(sizes), np.concatenate(tokens)
+    runs = (texts.slice(start, TEXTS_AT_ONCE) for start in range(0, len(texts), TEXTS_AT_ONCE))
+    parts = [_sets_of(run[rows], width) for run in runs for rows in text_slices(run)]
+    sizes, fingerprints, tokens = map(np.concatenate, zip(*parts, strict=True))
+    return sizes, fingerprints, tokens
+
+
+def exact_overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each two texts have in common and have in all, going by their words."""
+    words, starts = _shingles(pa.concat_arrays([left, right]), width)
+    codes, remaining = words.encoded()[0], words.remaining()[starts]
+    side, pair = np.divmod(words.owners[starts], len(left))
+    keys = {
+        f"word_{step}": np.where(remaining > step, codes.take(starts + step, mode="clip"), -1)
+        for step in range(width)
+    }
+    shingles = pa.table({**keys, "pair": pair, "side": side}).group_by(["pair", *keys], False)
+    distinct = shingles.aggregate([("side", "min"), ("side", "max")])
+    pair, in_both = distinct["pair"], pc.not_equal(distinct["side_min"], distinct["side_max"])
+    overlap, union = (np.bincount(own, minlength=len(left)) for own in (pair.filter(in_both), pair))
+    return overlap, union
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray]:
+    """The lowered words, and the numbers of those at which a shingle starts."""
+    words = Words(Texts(pc.ascii_lower(texts)))
+    return words, np.flatnonzero((words.remaining() >= width) | run_starts(words.owners))
+
+
+def _sets_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words, starts = _shingles(texts, width)
+    high, low = (words.gram_hashes(width, salt)[starts] for salt in (0, 1))
+    entries = words.owners[starts] << TOKEN_BITS | (high >> 64 - TOKEN_BITS).view(np.int64)
+    order = np.argsort(entries)
+    distinct = order[run_starts(entries[order], low[order])]
+    if not run_starts(entries[distinct]).all():
+        # Shingles of one text that share a token take the tokens after it, so that none is lost.
+        order = np.lexsort((low, entries))
+        distinct = order[run_starts(entries[order], low[order])]
+        steps = np.arange(len(distinct))
+        entries[distinct] = np.maximum.accumulate(entries[distinct] - steps) + steps
+    sizes = np.bincount(words.owners[starts[distinct]], minlength=len(texts))
+    halves = [sums_of(half[distinct].view(np.int64), sizes) for half in (high, low)]
+    return sizes, np.column_stack(halves), entries[distinct] & ((1 << TOKEN_BITS) - 1)
 
 
 def frequency_of(ranked: Column) -> Column:
@@ -126,8 +158,8 @@ def _census_rows(
 ) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "fingerprint", "token", "size"]
     for batch in sliced(batches, BATCH_BYTES):
-        sizes, tokens = shingle_sets(batch["text"], width)
-        prints = [xxhash.xxh3_128_digest(own) for own in np.split(tokens, np.cumsum(sizes)[:-1])]
+        sizes, fingerprints, tokens = shingle_sets(batch["text"], width)
+        prints = [own.tobytes() for own in fingerprints]
         no_token = pa.nulls(len(batch), pa.int64())
         yield pa.record_batch([batch["doc_id"], prints, no_token, sizes], names)
         draws = chain(tokens.view(np.uint64), np.repeat(batch["doc_id"].to_numpy(), sizes))
@@ -147,7 +179,7 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """Send each token to its own shard. A hot one, whose count is known, follows its document."""
     for batch in sliced(batches, BATCH_BYTES):
-        sizes, tokens = shingle_sets(batch["text"], width)
+        sizes, _, tokens = shingle_sets(batch["text"], width)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
         is_hot = pc.is_in(tokens, hot["token"]).to_numpy(zero_copy_only=False)
         yield _pack(np.where(is_hot, doc_ids, tokens) % shards, doc_ids, tokens, TOKEN_BYTES)

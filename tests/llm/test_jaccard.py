@@ -5,13 +5,14 @@ import string
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from monthwise.llm.grouping import linked_groups
 from monthwise.llm.jaccard import JaccardJoin, cheapest_matches
 from monthwise.llm.queries import near_duplicate_groups
-from monthwise.llm.shingles import Census
+from monthwise.llm.shingles import Census, shingle_sets
 from tests.builders import frame, tuples
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes, words_of
 
@@ -85,6 +86,16 @@ def test_odd_texts_and_a_pair_right_at_the_threshold(spark):
     assert [row[2] for row in found] == [0, 1, 2, 3, 4, 4, 6, 7, 8, 8, 10, 11, 11, 13, 13, 15]
 
 
+def test_shingles_that_share_a_token_are_neither_confused_nor_lost(spark):
+    one, other = "678420", "40261754"
+    assert len(set(shingle_sets(pa.array([one, other]), 1)[2])) == 1
+    both = f"{one} {other} {one}"
+    texts = [one, other, f"{one} x", f"{other} x", f"{both} a b", f"{both} a b c"]
+    rows, _ = brute_force(dict(enumerate(texts)), 1, 0.8)
+    assert tuples(JaccardJoin(documents(spark, texts), 1, 0.8).groups()) == rows
+    assert [row[2] for row in rows] == [0, 1, 2, 3, 4, 4]
+
+
 def test_survivors_keep_their_columns_whatever_the_ids(spark):
     rows = [(None, "lost"), (-5, "a b"), (-5, "a b"), (2**62, "A B"), (7, None), (8, None)]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows))
