@@ -1,11 +1,11 @@
 """Scoring texts for abuse with a fuzzy lexicon and the words around each match.
 
 Every distinct word goes through the lexicon's automaton, which also finds misspellings. The window
-around a match then scales its weight: a quoted or reported insult counts for little, and one aimed
+around a match then scales its weight: someone else's insult counts for little, and one aimed
 at the reader for more. A logistic model turns the sum and its density into a score.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Texts, Words, byte_class, offsets_of, text_slices
+from monthwise.llm.batches import Texts, Words, byte_class, run_starts, text_slices
 from monthwise.llm.lexicon import STEM, LexiconAutomaton
 from monthwise.llm.logistic import sigmoid
 
@@ -23,12 +23,18 @@ SEED_TERMS = (
     "asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scumbag stupid"
 ).split()
 SEED_WEIGHT = 0.9
-# Words that address the reader, and words that introduce what someone else said.
+# Words that address the reader, that report speech, and that make a report the writer's own.
 SECOND_PERSON = "you your yours yourself yourselves dich dein deine toi vous eres".split()
 REPORTING = (
-    "said says wrote writes called calls calling quote quoted quoting word words term terms "
-    "slur insult sagte nannte dijo llamó appelé"
+    "said says wrote writes read reads called calls calling shouted yelled replied posted tweeted "
+    "quote quoted quoting sagte schrieb nannte dijo escribió llamó écrit appelé"
 ).split()
+FIRST_PERSON = "i we ich wir yo je".split()
+# An article and one of these nouns name the next word rather than use it.
+ARTICLES = "the das der la el le".split()
+NAMING = "word term slur insult wort begriff palabra término mot terme".split()
+# A pair of single quotes, which unlike apostrophes have no letter on their outer sides.
+SINGLE_QUOTED = r"\B['‘](\b[^\n]*?)['’]\B"
 
 LETTERS = byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 # Signs that stand in for a letter when they have letters on both sides.
@@ -42,11 +48,14 @@ def allowed_edits(term: str) -> int:
 
 @dataclass(frozen=True)
 class ContextWindow:
-    """How many ``words`` around a match are read, and the factor that each finding applies."""
+    """How many ``words`` around a match are read, and the factor that each finding applies.
+
+    Anyone can put quotation marks around an insult, so it takes a source to discount it much.
+    """
 
     words: int = 5
-    quoted: float = 0.25
-    reported: float = 0.4
+    quoted: float = 0.8
+    attributed: float = 0.25
     directed: float = 1.5
 
 
@@ -106,8 +115,9 @@ def design_matrix(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Lower-case runs of letters and digits, in texts whose double quotes are all straight."""
-    straight = pc.replace_substring_regex(pc.utf8_lower(texts), "[«»“”„]", '"')
+    """Lower-case runs of letters and digits, in texts whose quotation marks are all ``"``."""
+    doubled = pc.replace_substring_regex(pc.utf8_lower(texts), SINGLE_QUOTED, r'"\1"')
+    straight = pc.replace_substring_regex(doubled, "[«»“”„]", '"')
     plain = Texts(pc.replace_substring_regex(straight, r"[^\pL\pM\pN\x00-\x7f]", " "))
     in_word = LETTERS.take(plain.data)
     in_word[1:-1] |= MASKS.take(plain.data[1:-1]) & in_word[:-2] & in_word[2:]
@@ -125,11 +135,11 @@ def _judge(texts: pa.Array, model: ToxicityModel, automaton: LexiconAutomaton) -
                 weights[code] = max(weights[code], weight)
 
     hits = np.flatnonzero((weights > 0)[codes])
-    cues = (
-        pc.is_in(vocabulary, pa.array(cue)).to_numpy(zero_copy_only=False)[codes]
-        for cue in (SECOND_PERSON, REPORTING)
-    )
-    scaled = weights[codes[hits]] * _context_factors(words, hits, *cues, model.context)
+
+    def is_one_of(cues: list[str]) -> np.ndarray:
+        return pc.is_in(vocabulary, pa.array(cues)).to_numpy(zero_copy_only=False)[codes]
+
+    scaled = weights[codes[hits]] * _context_factors(words, hits, is_one_of, model.context)
     evidence = np.bincount(words.owners[hits], scaled, len(texts)).astype(float)
     columns = {
         "score": sigmoid((design_matrix(evidence, words.counts) * model.coefficients).sum(axis=1)),
@@ -143,25 +153,43 @@ def _judge(texts: pa.Array, model: ToxicityModel, automaton: LexiconAutomaton) -
 def _context_factors(
     words: Words,
     hits: np.ndarray,
-    addresses: np.ndarray,
-    reports: np.ndarray,
+    is_one_of: Callable[[list[str]], np.ndarray],
     window: ContextWindow,
 ) -> np.ndarray:
-    owners = words.owners[hits]
-    low = np.maximum(hits - window.words, words.firsts[owners])
-    high = np.minimum(hits + window.words + 1, words.firsts[owners + 1])
-    n_addresses, n_reports = offsets_of(addresses), offsets_of(reports)
-    quoted = _in_quotation(words.texts, words.starts[hits])
-    reported = n_reports[hits] > n_reports[low]
-    directed = (n_addresses[high] > n_addresses[low]) & ~quoted & ~reported
-    return window.quoted**quoted * window.reported**reported * window.directed**directed
-
-
-def _in_quotation(texts: Texts, places: np.ndarray) -> np.ndarray:
-    """Whether each byte lies between a pair of quotes of its line, or in a line led by ``>``."""
+    """A match is attributed if it is named, is in a reply line, or follows another's speech verb.
+
+    For a match in quotation marks, the verb may stand just before or just after the quotation.
+    """
+    text_start, text_end = (words.firsts[words.owners[hits] + step] for step in (0, 1))
+
+    def follows(marked: np.ndarray) -> np.ndarray:
+        return np.roll(marked, 1) & ~run_starts(words.owners)
+
+    def any_between(marked: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        bounds = np.clip([low, high], text_start, text_end)
+        return np.less(*np.searchsorted(np.flatnonzero(marked), bounds))
+
+    opens, closes, in_reply = _quotations(words.texts, words.starts[hits])
+    quoted = opens < closes
+    first, after = np.searchsorted(words.starts, [opens, closes])
+    reports = is_one_of(REPORTING) & ~follows(is_one_of(FIRST_PERSON))
+    attributed = (
+        in_reply
+        | follows(is_one_of(NAMING) & follows(is_one_of(ARTICLES)))[first]
+        | any_between(reports, first - window.words, first)
+        | quoted & any_between(reports, after, after + window.words)
+    )
+    addressed = any_between(is_one_of(SECOND_PERSON), hits - window.words, hits + window.words + 1)
+    directed = addressed & ~attributed
+    return window.quoted**quoted * window.attributed**attributed * window.directed**directed
+
+
+def _quotations(texts: Texts, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The quotes of its line around each byte, or twice the byte; and if ``>`` leads the line."""
     breaks = np.union1d(np.flatnonzero(texts.data == ord("\n")) + 1, texts.offsets)
     line = np.searchsorted(breaks, places, "right")
-    marks = np.flatnonzero(texts.data == ord('"'))
+    marks = np.append(np.flatnonzero(texts.data == ord('"')), len(texts.data))
     at_start, here, at_end = np.searchsorted(marks, [breaks[line - 1], places, breaks[line]])
     enclosed = ((here - at_start) % 2 == 1) & (at_end > here)
-    return enclosed | (texts.data[breaks[line - 1]] == ord(">"))
+    opens, closes = np.where(enclosed, [marks[here - 1], marks[here]], places)
+    return opens, closes, texts.data[breaks[line - 1]] == ord(">")

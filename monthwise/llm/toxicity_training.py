@@ -1,12 +1,13 @@
 """Learning a toxicity lexicon, in any language, from documents that are labelled as a whole."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import lists, offsets_of, owners_of, ranges, run_starts, sliced
@@ -20,14 +21,14 @@ STEM_LENGTHS = range(4, 9)
 MIN_WORDS_PER_STEM = 4
 # A candidate must be this many times likelier in toxic documents than words are in general.
 MIN_ODDS_RATIO = 6
+# Its counts must also be this many times likelier under its own share than under the general one.
+MIN_LIKELIHOOD_RATIO = 1000
 # Imaginary clean documents that hold every term, so that weight goes to terms with much support.
 DOUBT = 2
 EM_STEPS = 60
 MIN_WEIGHT = 0.1
 # The number of documents that the default weight of a misspelling counts for.
 MISSPELLING_PRIOR = 3
-# Weights are learned from the commonest matching words, up to this many per allowed term.
-SPELLINGS_PER_TERM = 50
 
 
 def fit_toxicity(
@@ -35,11 +36,10 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Extend a model with what the ``(doc_id, toxic)`` labels of at most ``max_examples`` teach.
 
-    Spark counts words and stems, and proposes the ``max_terms`` that lean most to toxic documents.
+    Spark counts words and stems, and proposes all that lean significantly to toxic documents.
     Those that explain documents which no better term explains are kept. Look-alikes of a term in
     clean documents become innocent. Without labels of both kinds, ``start`` is returned.
     """
@@ -52,9 +52,9 @@ def fit_toxicity(
     if not in_toxic or not in_clean:
         return start
 
-    candidates = _candidate_terms(counts, in_toxic / (in_toxic + in_clean), max_terms)
+    candidates = _candidate_terms(counts, in_toxic / (in_toxic + in_clean))
     model = replace(start, terms={**start.terms, **_explaining_terms(examples, candidates)})
-    model = _weigh_matches(counts, model, start, max_terms)
+    model = _weigh_matches(counts, model, start)
     judged = examples.select("doc_id", "label", toxicity_features("text", model).alias("found"))
     rows = judged.select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
     features = design_matrix(rows["evidence"].to_numpy(), rows["n_words"].to_numpy())
@@ -81,7 +81,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
 
 
-def _candidate_terms(counts: DataFrame, usual_share: float, max_terms: int) -> list[str]:
+def _candidate_terms(counts: DataFrame, usual_share: float) -> list[str]:
     toxic, clean = F.col("toxic"), F.col("clean")
     prefixes = (
         F.when(F.length("word") > length, F.concat(F.left("word", F.lit(length)), F.lit(STEM)))
@@ -102,8 +102,13 @@ def _candidate_terms(counts: DataFrame, usual_share: float, max_terms: int) -> l
     leaning = counts.unionByName(stems).where(
         (toxic > 1) & (toxic * (1 - usual_share) >= MIN_ODDS_RATIO * usual_share * clean)
     )
-    surprise = (toxic - usual_share * (toxic + clean)) / F.sqrt(toxic + clean)
-    return [row.word for row in leaning.orderBy(surprise.desc(), "word").limit(max_terms).collect()]
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (toxic + clean) / share)).otherwise(0)
+
+    log_ratio = surprise(toxic, usual_share) + surprise(clean, 1 - usual_share)
+    significant = leaning.where(log_ratio >= math.log(MIN_LIKELIHOOD_RATIO))
+    return sorted(row.word for row in significant.select("word").collect())
 
 
 def _explaining_terms(examples: DataFrame, candidates: Sequence[str]) -> dict[str, float]:
@@ -148,9 +153,7 @@ def _terms_present(
         yield batch.select(["doc_id", "label"]).append_column("terms", per_document)
 
 
-def _weigh_matches(
-    counts: DataFrame, model: ToxicityModel, start: ToxicityModel, max_terms: int
-) -> ToxicityModel:
+def _weigh_matches(counts: DataFrame, model: ToxicityModel, start: ToxicityModel) -> ToxicityModel:
     """Weigh each term, and its misspellings, by the share of toxic documents among theirs."""
 
     def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +163,9 @@ def _weigh_matches(
             yield batch.filter(pa.array(matched, pa.bool_()))
 
     matched = counts.mapInArrow(matching, counts.schema)
-    commonest = matched.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word")
     automaton, innocent = model.automaton(), set(start.innocent)
     seen = defaultdict(lambda: np.zeros(2))
-    for word, toxic, clean in commonest.take(SPELLINGS_PER_TERM * max_terms):
+    for word, toxic, clean in matched.collect():
         for term, edits in automaton.match(word).items():
             if edits and clean > max(toxic, 1):
                 innocent.add(word)

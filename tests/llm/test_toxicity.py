@@ -1,19 +1,24 @@
 """The automaton against edit distances, and the model against held-out labels."""
 
+import math
+import random
 import zlib
 from functools import cache
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from monthwise.llm.lexicon import LexiconAutomaton
 from monthwise.llm.queries import is_held_out, toxicity_scores
-from monthwise.llm.toxicity import ToxicityModel, drop_toxic, toxicity_features
+from monthwise.llm.toxicity import ToxicityModel, allowed_edits, drop_toxic, toxicity_features
 from monthwise.llm.toxicity_training import fit_toxicity
 from tests.builders import frame, tuples
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 
+LABELS = "doc_id long, toxic int"
+
 
 @cache
 def distance(one, other):
@@ -53,6 +58,54 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert min(found[:4]) >= 0.5 > max(found[4:])
 
 
+def test_only_a_real_source_excuses_an_insult(spark):
+    # Made-up messages.
+    abusive = ["mark my words you idiot", '"you idiot"', "I said you idiot"]
+    abusive += ["he said so and it's true that you're an idiot, isn't it"]
+    harmless = [
+        "The sign read 'you idiot'",
+        "‘You are, if I may be quite frank, an idiot,’ she wrote.",
+        'He shouted: "go away and do not ever come back here you moron"',
+        'The term "imbecile" is dated, as you know.',
+    ]
+    found = scores(spark, abusive + harmless)
+    assert min(found[:4]) >= 0.5 > max(found[4:])
+
+
+def plain_score(text, model):
+    """The score of one line of lower-case words and quotation marks that stand apart."""
+    words, marks, evidence, context = [], [], 0, model.context
+    for token in text.split():
+        (marks if token == '"' else words).append(len(words) if token == '"' else token)
+
+    def reported(low, high):
+        verbs = (at for at in range(max(low, 0), min(high, len(words))) if words[at] == "said")
+        return any(words[:at][-1:] != ["i"] for at in verbs)
+
+    for at, word in enumerate(words):
+        near = [term for term in model.terms if distance(word, term) <= allowed_edits(term)]
+        spans = [(low, high) for low, high in zip(marks[::2], marks[1::2]) if low <= at < high]
+        first = spans[0][0] if spans else at
+        attributed = words[:first][-2:] == ["the", "word"] or reported(first - 5, first)
+        attributed |= any(reported(high, high + 5) for _, high in spans)
+        directed = not attributed and "you" in words[max(at - 5, 0) : at + 6]
+        factor = context.quoted ** len(spans) * context.attributed**attributed
+        weights = (model.terms[t] if t == word else model.misspelled_weight(t) for t in near)
+        evidence += max(weights, default=0) * factor * context.directed**directed
+    features = (1, math.log1p(evidence), math.log1p(100 * evidence / (len(words) + 50)))
+    return 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+
+
+def test_the_query_scores_as_a_plain_reading_does(spark):
+    # Made-up jumbles of insults and cues.
+    draw, tokens = random.Random(0), 'idiot idiott m0ron you said i the word " " a b c d e'.split()
+    texts = [" ".join(draw.choices(tokens, k=draw.randrange(25))) for _ in range(500)]
+    source = {"documents": documents(spark, texts), "labels": frame(spark, LABELS, [])}
+    found = [row.score for row in toxicity_scores(spark, source).orderBy("doc_id").collect()]
+    assert found == pytest.approx([plain_score(text, ToxicityModel()) for text in texts])
+    assert toxicity_scores(spark, source | {"documents": documents(spark, [])}).collect() == []
+
+
 def test_odd_texts_have_a_score_and_no_neighbour_affects_it(spark):
     texts = [None, "", "\n", '"', prose(1, 100_000), "x" * 500_000, "a*", "idiot"]
     found = scores(spark, texts)
@@ -70,14 +123,14 @@ def test_filtering_keeps_repeated_rows_and_all_columns(spark):
 
 
 def test_without_labels_of_both_kinds_the_seed_lexicon_stays(spark):
-    labels = frame(spark, "doc_id long, toxic int", [(0, 0), (0, 0), (1, None), (None, 1), (9, 1)])
+    labels = frame(spark, LABELS, [(0, 0), (0, 0), (1, None), (None, 1), (9, 1)])
     docs = documents(spark, ["fine", "idiot"])
     assert fit_toxicity(docs, labels) == fit_toxicity(docs.limit(0), labels) == ToxicityModel()
 
 
 def test_an_unknown_insult_is_learned_and_its_innocent_look_alike_is_spared(spark):
     texts = [f"{prose(n, 40)} {'grumbox grumbox' if n % 5 == 0 else 'grumbo'}" for n in range(300)]
-    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 5 == 0)) for n in range(300)])
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(300)])
     model = fit_toxicity(documents(spark, texts), labels)
     unseen = [f"{prose(999, 40)} {word} {word}" for word in ("Grumbox", "grumb0x", "grumbo")]
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, True, False]
