@@ -5,6 +5,7 @@ other than ASCII white space. Lines and words are compared by 64-bit hashes with
 """
 
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,20 @@ PRIOR_WEIGHTS = {
 }
 UNTRAINED = LineChain(tuple(PRIOR_WEIGHTS.values()))
 RUNS_PER_SEQUENCE = 4
+# Entries of site menus and typical notices, from which examples of boilerplate are put together.
+MENU_ENTRIES = (
+    "Home, News, About us, Products, Services, Blog, Help, Search, Contact, Sign in, Sitemap, "
+    "Archive, Share, Print, Next page, Back to top"
+).split(", ")
+MENU_SEPARATORS = (" | ", " > ", " / ", " - ", " ")
+NOTICE_LINES = (
+    "Copyright 2019 Example Press. All rights reserved.",
+    "This site uses cookies so that we can offer you the best service that is possible.",
+    "By going on you agree to our terms of use and to our privacy policy.",
+    "The text is available under the terms of an open licence.",
+    "Please enable JavaScript.",
+    "Subscribe to our newsletter",
+)
 
 SYMBOLS = byte_class(b"#*$%&|<>")
 SHOUTING = byte_class(b"!?")
@@ -147,9 +162,10 @@ def fit_line_chain(
 ) -> LineChain:
     """Train on ``(doc_id, quality)`` labels of at most ``max_examples`` documents.
 
-    Each gives one run of up to ``run_lines`` lines from a random place: content if its quality is
-    1, and boilerplate if 0. Runs are spliced into pages, so that the chain also learns how readily
-    labels switch. Without labels of both kinds, the untrained chain is returned.
+    Each gives one run of up to ``run_lines`` lines from a random place. If its quality is 0, they
+    are boilerplate. If it is 1, they are content, except for notices and repeated lines. Runs are
+    spliced into pages together with made-up menus and notices, so that the chain also learns those,
+    and how readily labels switch. Without labels of both kinds, the untrained chain is returned.
     """
 
     def pick_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +185,24 @@ def fit_line_chain(
         return UNTRAINED
     features = pc.list_flatten(table["run"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
     n_lines = pc.list_value_length(table["run"]).to_numpy() // len(PRIOR_WEIGHTS)
-    pages = np.add.reduceat(n_lines, np.arange(0, len(n_lines), RUNS_PER_SEQUENCE))
-    return UNTRAINED.fit(features, np.repeat(table["label"].to_numpy(), n_lines), pages)
+    flags = [[*PRIOR_WEIGHTS].index(name) for name in ("is_duplicate", "is_short_notice")]
+    is_content = np.repeat(table["label"].to_numpy(), n_lines) * ~features[:, flags].any(axis=1)
+    return UNTRAINED.fit(*_spliced_pages(features, is_content, n_lines))
+
+
+def _spliced_pages(
+    features: np.ndarray, labels: np.ndarray, n_lines: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, labels and lengths of pages, each of some runs and one line of furniture."""
+    pages, draw = np.add.reduceat(n_lines, range(0, len(n_lines), RUNS_PER_SEQUENCE)), Random(0)
+
+    def furniture() -> str:
+        menu = draw.choice(MENU_SEPARATORS).join(draw.sample(MENU_ENTRIES, draw.randint(2, 8)))
+        return draw.choice([menu, menu, menu.upper(), draw.choice(NOTICE_LINES)])
+
+    added = _Lines(pa.array([furniture() for _ in pages])).features
+    places = offsets_of(pages)[:-1] + [draw.randint(0, size) for size in pages]
+    return np.insert(features, places, added, axis=0), np.insert(labels, places, 0), pages + 1
 
 
 def quality_verdict(

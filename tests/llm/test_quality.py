@@ -2,6 +2,7 @@
 
 import random
 import re
+import re
 from collections import Counter
 from itertools import product
 
@@ -136,3 +137,39 @@ def test_held_out_accuracy(spark, large_sample_dir):
     judged = rows.select("quality", "verdict.*").toPandas().query("not base_failed")
     assert judged.kept[judged.quality == 1].mean() >= 0.98
     assert judged.kept[judged.quality == 0].mean() <= 0.02
+
+
+def test_the_fitted_chain_labels_the_lines_of_unseen_pages(spark, large_sample_dir):
+    docs, labels = (
+        spark.read.parquet(f"{large_sample_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
+    model = fit_line_chain(docs, labels.where("doc_id % 2 = 0"))
+    good = docs.join(labels.where("doc_id % 2 = 1 AND quality = 1"), "doc_id").orderBy("doc_id")
+    # Made-up furniture, none of which is among the examples that training adds.
+    menus = ["Start | Sport | Wetter | Impressum", "SHOP > SHOES > SALE", "Forum Gallery Downloads"]
+    footer = "© 2031 Some Publisher, licensed under CC BY 4.0."
+    pages = [
+        [menus[number % 3], *row.text.split("\n"), footer]
+        for number, row in enumerate(good.collect())
+    ]
+    verdict = quality_verdict("text", model)["boilerplate_lines"].alias("lines")
+    found = by_id(documents(spark, map("\n".join, pages)).select("doc_id", verdict))
+
+    marked = {"menu": [], "notice": [], "duplicate": [], "prose": []}
+    for number, lines in enumerate(pages):
+        for at, line in ((at, line) for at, line in enumerate(lines) if line.strip()):
+            kinds = {
+                "menu": at == 0,
+                "notice": re.search("(?i)licen[sc]e|rights reserved", line) and len(line) < 80,
+                "duplicate": line in lines[:at],
+                "prose": True,
+            }
+            marked[next(filter(kinds.get, kinds))].append(at in found[number].lines)
+    shares = {kind: np.mean(own) for kind, own in marked.items()}
+    assert shares.pop("prose") <= 0.05
+    assert min(shares.values()) >= 0.9, shares
+
+
+def test_the_report_of_an_empty_table(spark):
+    labels = frame(spark, "doc_id long, quality int", [(0, 1), (1, 0)])
+    assert quality_report(spark, {"documents": documents(spark, []), "labels": labels}).isEmpty()
