@@ -15,6 +15,8 @@ from monthwise.functions.binding import let
 from monthwise.llm.expressions import running
 
 CONTEXT_CHARS = 32
+# Matches of one kind with no more than this between them, such as " or ", are a list.
+LIST_GAP_CHARS = 6
 
 
 def digits_of(value: Column) -> Column:
@@ -62,6 +64,7 @@ class Generator:
 _LOCAL = "[A-Za-z0-9._%+-]"
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| @ )"
 _DOT = r"(?:\.| ?[\[({](?:dot|DOT)[\])}] ?)"
+_GIVES = "[=:]|asswor[dt] ist? "
 # The certain kinds come first.
 GENERATORS = (
     Generator(
@@ -89,24 +92,33 @@ GENERATORS = (
         r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)(?![\w-])",
     ),
     Generator("host", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])", ":"),
-    Generator("birthdate", r"(?<![\w./-])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![\w/-])"),
+    Generator(
+        "birthdate", r"(?<![\w./-])(?:[0-9]{4}|[0-9]{1,2})([./-])[0-9]{1,2}\1[0-9]{2,4}(?![\w/-])"
+    ),
     Generator(
         "secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|A[KS]IA)[\w+/-]{16,}+", "[0-9]|A[KS]IA"
     ),
-    Generator("password", r"""(?<=[=:] ?["']?)[^\s"',;=:]{6,}+""", "[=:]"),
+    Generator("password", rf"""(?<=(?:{_GIVES}) ?["']?)[^\s"',;=:]{{6,}}+""", _GIVES),
 )
 KINDS = tuple(generator.kind for generator in GENERATORS)
 CERTAIN_KINDS = tuple(generator.kind for generator in GENERATORS if generator.certain)
 
 # Words that, shortly before a span, hint at what it is.
 CUES = {
-    "contact": "call|phone|tel|mobile|cell|fax|contact|reach|dial|mail|email|write",
-    "payment": "card|visa|mastercard|amex|iban|account|pay|wire|bank",
+    "contact": (
+        "call|phone|tel|mobile|cell|fax|contact|reach|dial|mail|email|write"
+        "|telephone|telefon|handy|téléphone|portable|teléfono|móvil"
+    ),
+    "payment": "card|visa|mastercard|amex|iban|account|pay|wire|bank|karte|konto|carte|tarjeta",
     "identity": "ssn|social|security|taxpayer",
-    "birth": "born|birth|birthday|dob",
-    "credential": "password|passwd|pwd|passphrase|secret|token|key|apikey|bearer",
+    "birth": "born|birth|birthday|dob|geboren|geburtsdatum|née?|naissance|nacid[ao]|nacimiento",
+    "credential": "password|passwd|pwd|passphrase|passwort|kennwort|passe|contraseña",
+    "access": "secret|token|key|apikey|bearer",
     "network": "ip|ipv6|host|address|client|mac",
-    "catalogue": "order|invoice|isbn|sku|part|serial|tracking|ticket|item|ref|no",
+    "catalogue": (
+        "order|invoice|isbn|sku|part|serial|tracking|ticket|item|ref|no"
+        "|bestellung|rechnung|commande|facture|pedido|factura"
+    ),
     "software": "commit|checksum|sha|sha1|sha256|md5|hash|digest|version|build|revision",
 }
 # Patterns that describe the form of a span.
@@ -147,13 +159,20 @@ def _propose(text: Column, rank: int) -> Column:
         """A match ends where it and everything before it, gaps included, add up to."""
         values, gaps = found["values"], found.gaps
         strides = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
-        spans = F.transform(
-            running(strides, add),
-            lambda end, at: _span(
-                rank, F.get(values, at), end, F.get(gaps, at), F.get(gaps, at + 1)
-            ),
-        )
-        return F.array_compact(spans)
+        heads = F.transform(gaps, lambda gap, at: at * (F.length(gap) > LIST_GAP_CHARS).cast("int"))
+
+        def spans(context: Column) -> Column:
+            """Every member of a list has the words before its first member as its context."""
+
+            def span(end: Column, at: Column) -> Column:
+                before = F.get(context.tails, F.get(context.heads, at))
+                return _span(rank, F.get(values, at), end, before, F.get(gaps, at + 1))
+
+            return F.array_compact(F.transform(running(strides, add), span))
+
+        tails = F.transform(gaps, lambda gap: F.lower(F.right(gap, F.lit(CONTEXT_CHARS))))
+        list_heads = running(heads, F.greatest, "int")
+        return let(F.struct(tails.alias("tails"), list_heads.alias("heads")), spans)
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, generator.pattern))
@@ -170,7 +189,7 @@ def _span(rank: int, value: Column, end: Column, before: Column, after: Column)
         end.alias("end"),
         F.lit(rank).alias("rank"),
         value.alias("value"),
-        F.lower(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS)).alias("before"),
+        before.alias("before"),
         F.substring(after, 1, CONTEXT_CHARS).alias("after"),
     )
     certain = GENERATORS[rank].certain

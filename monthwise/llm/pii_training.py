@@ -32,7 +32,7 @@ RECIPES = (
         "",
     ),
     (True, "||call |phone: |tel. |reach me on ", PHONES, ""),
-    (True, "call |phone: |mobile |fax ", "##########|### ### ####", ""),
+    (True, "call |phone: |mobile |fax ", "##########|### ### ####|0## #######", ""),
     (True, "|SSN |ssn: ", "###-##-####", ""),
     (True, "SSN |social security number ", "#########|### ## ####", ""),
     (True, "card |visa |pay with |account: ", CARDS, ""),
@@ -46,7 +46,13 @@ RECIPES = (
     (True, "born |born on |date of birth: |DOB ", DATES, ""),
     (True, "||key |export ID=", f"AKIA{'^' * 16}|ghp_{'&' * 35}#|sk-#{'&' * 31}", ""),
     (True, 'token = "|api_key=|secret: |Bearer |password=', f"{DIGESTS}|{'&' * 23}#", ""),
-    (True, "password=|password: |pwd = '|passphrase: ", "&&&&&&&&|~~~~~~##!|~~~~~~~~~~", ""),
+    (
+        True,
+        "password=|password: |pwd = '|passphrase: |the password is ",
+        "&&&&&&&&|~~~~~~##!|~~~~~~~~~~|&&&&&&&&&&&&&&",
+        "",
+    ),
+    (False, "key: |secret: |token: ", "~~~~~~~|~~~~~~~~~", ""),
     (
         False,
         "order |invoice no. |tracking |serial: |ticket #|ISBN ",

@@ -54,6 +54,7 @@ def personal_data(spark: SparkSession, source: Source) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listing(F.filter("spans", lambda span: span.certain)), 256).alias("base_sha256"),
         listing(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
