@@ -1,8 +1,10 @@
 """The corpus tables, and the table-level steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.schemas import Table
@@ -15,6 +17,9 @@ PAGES = Table("pages", None)
 CONVERSATIONS = Table("conversations", None)
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, how many writes need that setting, and the value that it had before them.
+_WRITERS: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = Lock()
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -23,13 +28,26 @@ def settled(rows: DataFrame) -> DataFrame:
     Spark would otherwise hold those files until the next garbage collection, so that a job of
     several steps would need the disk of all of them at once.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    with _releasing_shuffles(rows.sparkSession):
+        return staged(rows.sparkSession, rows)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on until the last of the session's concurrent writes has ended."""
+    with _WRITERS_LOCK:
+        n_writers, before = _WRITERS.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
+        _WRITERS[spark] = n_writers + 1, before
+        spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        return staged(spark, rows)
+        yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        with _WRITERS_LOCK:
+            n_writers, before = _WRITERS.pop(spark)
+            if n_writers > 1:
+                _WRITERS[spark] = n_writers - 1, before
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
