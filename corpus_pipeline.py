@@ -48,7 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's tokens into packed matrices, and return their sequences.
 
-    Sorted by ``part`` and ``block``, the sequences follow the order of the mix.
+    Sorted by ``part`` and ``block``, the sequences follow the order of the mix. A repeated row is
+    packed each time, a null id stays null, and a null or empty text is just the end token.
     """
     folder = fresh_folder(spark, "tokens")
     return read_packed(write_packed(docs, folder, Vocabulary.load(), part=_written_order(docs)))
