@@ -94,10 +94,14 @@ def held_out_quality(scored: DataFrame, training_share: float) -> dict[str, floa
 
 
 def _validated_choice(training: DataFrame) -> tuple[list[str], float]:
-    """The candidate that, fitted on the early training months, best predicts the later ones."""
+    """The candidate that, fitted on the early training months, best predicts the later ones.
+
+    That takes two later months. With fewer, the plainest candidate is used.
+    """
     months = sorted(row.ym for row in training.select("ym").distinct().collect())
     n_validation = int(len(months) * VALIDATION_SHARE)
     if n_validation < 2:
+        log.warning("%d training months are too few to choose a model by", len(months))
         return CANDIDATES[0]
     is_early = F.col("ym") < F.lit(months[-n_validation])
     fits = (_fitted_probability(training.where(is_early), *candidate) for candidate in CANDIDATES)

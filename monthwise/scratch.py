@@ -30,8 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output whose place the caller left open."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for output whose place the caller left open.
+
+    All paths of one Spark application lie under ``run-<its id>``, which can be expired as a whole.
+    """
+    run = f"run-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark)}/{run}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
