@@ -13,6 +13,7 @@ from monthwise.schemas import DATE, DOUBLE, LONG, TEXT, Table, columns
 from monthwise.sources.filesystem import exists
 from monthwise.sources.prices import panel_quotes
 from monthwise.sources.tables import empty_table
+from monthwise.sources.uneven import read_uneven
 
 PANEL_KEYS = columns(panel_id=LONG, trade_date=DATE)
 QUOTES = Table(
@@ -26,9 +27,9 @@ ABSENT = -sys.float_info.max
 class PanelFolder:
     """The downloads at a path, whose tickers are found by merging the schemas of all its files.
 
-    Tasks read the footers, so no ticker need be known beforehand. A column must have one type in
-    all files. Files without a ``panel_id`` count as download 0. A missing path raises
-    ``MissingDataError``, and a folder without files or tickers gives no rows.
+    Tasks read the footers, so no ticker need be known beforehand. Files without a ``panel_id``
+    count as download 0. A missing path raises ``MissingDataError``, and a folder without files or
+    tickers gives no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
@@ -37,7 +38,7 @@ class PanelFolder:
             raise MissingDataError(f"there are no price panels at {self.path}")
         self._rows = spark.read.schema(PANEL_KEYS).parquet(self.path)
         if self._rows.inputFiles():
-            self._rows = spark.read.parquet(self.path, mergeSchema=True)
+            self._rows = read_uneven(spark, self.path)
         self._closes = price_columns(self._rows.columns, "close")
 
     def quotes(self) -> DataFrame:

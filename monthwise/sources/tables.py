@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable, Table
 from monthwise.sources.filesystem import exists
+from monthwise.sources.uneven import read_uneven
 
 # A folder in which each table is a file or subfolder ``<name>.parquet``, or DataFrames by table
 # name, for tables that live in a catalog, a database or a warehouse.
@@ -34,8 +35,10 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """
     if isinstance(source, Mapping):
         return source[table.name]
+    if table.uneven:
+        return read_uneven(spark, table_path(source, table))
     reader = spark.read if table.schema is None else spark.read.schema(table.schema)
-    rows = reader.parquet(table_path(source, table), mergeSchema=table.uneven or None)
+    rows = reader.parquet(table_path(source, table))
     # Documents compress so well that few splits can hide much parsing. Only a table too small to
     # occupy every core is shuffled for that.
     cores = spark.sparkContext.defaultParallelism

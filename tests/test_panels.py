@@ -57,6 +57,21 @@ def test_every_ticker_is_accounted_for_and_a_rerun_changes_nothing(spark, source
     ]
 
 
+def test_files_may_differ_in_types_and_in_case(spark, tmp_path):
+    folder = tmp_path / "wide downloads"
+    panels = [
+        {"close_aaa": pa.array([2], pa.float32()), "volume_aaa": [7], "close_bbb": pa.nulls(1)},
+        {"Close_AAA": [3.0], "volume_aaa": [float("nan")], "close_bbb": [5.0]},
+    ]
+    for number, cells in enumerate(panels, 1):
+        keys = {"panel_id": [number], "trade_date": [date(2020, number, 15)]}
+        land(folder, PRICE_PANELS, pa.table(keys | cells))
+    assert tuples(refresh_from_panel_files(spark, folder)) == [
+        ("AAA", 2, 1, 2, 2, 0, "2020-02-29", 3),
+        ("BBB", 2, 1, 2, 1, 0, "2020-02-29", 5),
+    ]
+
+
 def test_an_empty_folder_gives_nothing_and_a_missing_one_is_an_error(spark, tmp_path):
     assert refresh_from_panel_files(spark, {}, panel_dir=str(tmp_path)).collect() == []
     with pytest.raises(MissingDataError):
