@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.defaults import BENCHMARK_SPELLINGS, DEFAULT_FUND
-from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
+from monthwise.operators.filters import Bounds, SeriesList, filter_series
 from monthwise.operators.reshape import stack
 from monthwise.operators.series import latest_value
-from monthwise.plans.panel import Panel, chosen_window, monthly_prices
+from monthwise.plans.panel import Panel, Period, chosen_window, monthly_prices
 from monthwise.schemas import EQUITIES
-from monthwise.sources.tables import Source, read_monthly_tables, read_table
+from monthwise.sources.tables import Source, read_monthly_tables
 
 # The period of the price reports, where the caller names none.
 REPORT_START = date(2000, 1, 1)
@@ -66,7 +66,7 @@ def monthly_equities(
 
     By default the period is widened to whole months, so that its last month keeps its prices.
     """
-    rows = filter_period(read_table(spark, source, EQUITIES), start, end, bounds)
+    rows = Panel(spark, source, Period(start, end, bounds)).rows(EQUITIES)
     months = monthly_prices(filter_series(rows, "ticker", tickers))
     return months.select("ym", "ticker", "adj_close", "monthly_return")
 

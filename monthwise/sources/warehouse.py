@@ -286,10 +286,18 @@ def in_partitions(rows: DataFrame, table: Table, partitions: Partitions) -> Data
     """The rows that belong in some of the table's partitions; all, if it is not partitioned."""
     if partitions is None or table.partitioning is None:
         return rows
-    number = _partition_number(table)
-    if isinstance(partitions, range) and partitions.step == 1:
-        return rows.where((number >= partitions.start) & (number < partitions.stop))
-    return rows.where(number.isin(list(partitions)))
+    if partitions and table.partitioning.shards is None:
+        # Bounds on the bare date reach a Parquet or JDBC scan, which a test of its year would not.
+        first, last = min(partitions), max(partitions)
+        day = F.col(table.partitioning.column)
+        rows = rows.where(day.between(_new_year(first), _new_year(last + 1) - 1))
+        if len(set(partitions)) > last - first:
+            return rows
+    return rows.where(_partition_number(table).isin(list(partitions)))
+
+
+def _new_year(year: int) -> Column:
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
 
 
 def _partition_number(table: Table) -> Column:

@@ -104,6 +104,14 @@ def test_random_upserts_over_years_equal_updating_a_dictionary(spark, prices):
     assert tuples(prices.directory(EQUITIES)) == spans
 
 
+def test_years_reach_the_scan_of_a_table_that_is_still_its_seed(spark, awkward_dir):
+    warehouse = Warehouse(spark, seed=awkward_dir)
+    rows = warehouse.read(EQUITIES, {2018, 2020})
+    assert "LessThanOrEqual(period_date,2020-12-31)" in plan_of(rows)
+    assert {day[:4] for (day,) in tuples(rows, "period_date")} == {"2018", "2020"}
+    assert warehouse.read(EQUITIES, []).isEmpty()
+
+
 def test_the_directory_follows_each_commit_without_a_price_scan(prices):
     set_close(prices, 1.0, 2010, 2012, ticker="OLD")
     set_close(prices, 1.0, 2025)
