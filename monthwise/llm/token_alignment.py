@@ -33,8 +33,10 @@ ALIGNED = (
     "doc_id long, a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>, "
     f"n_groups long, links {LINKS}"
 )
-# A word is encoded once per slice of text, so larger slices trade memory for time.
+# A word is aligned once per slice of text, so larger slices trade memory for time.
 SLICE_BYTES = 3 << 20
+# A task remembers the tokens of earlier words in about this much memory per tokenizer.
+REMEMBERED_BYTES = 24 << 20
 
 
 class Summary(NamedTuple):
@@ -150,19 +152,33 @@ class _Speller:
     def __init__(self, vocabulary: Vocabulary, spellings: pa.Array, adds_space: bool) -> None:
         self._encode, self._adds_space = vocabulary.encoder(), adds_space
         self._spellings, self._sizes = spellings, pc.binary_length(spellings).to_numpy()
+        self._known = self._look_up(pa.array([], pa.string()))
 
     def encode(self, fragments: pa.Array) -> tuple[_Tokens, np.ndarray]:
         """The fragments' tokens, and whether they spell each fragment's own bytes."""
-        given = pc.utf8_slice_codeunits(fragments, 1) if self._adds_space else fragments
-        counts, ids = self._encode(given)
-        spelled = pc.binary_join(lists(counts, self._spellings.take(ids)), b"")
-        is_faithful = pc.equal(spelled, fragments.cast(pa.binary()))
-        return _Tokens(counts, ids.astype(np.int32)), is_faithful.to_numpy(zero_copy_only=False)
+        places = pc.index_in(self._known["fragment"], fragments)
+        is_new = np.ones(len(fragments), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new = self._look_up(fragments.filter(is_new))
+        order = np.argsort(np.append(places.drop_null().to_numpy(), np.flatnonzero(is_new)))
+        found = pa.concat_batches([self._known.filter(places.is_valid()), new]).take(order)
+        is_full = self._known.nbytes > REMEMBERED_BYTES
+        self._known = found if is_full else pa.concat_batches([self._known, new])
+        tokens = _Tokens(found["ids"].value_lengths().to_numpy(), found["ids"].flatten().to_numpy())
+        return tokens, np.asarray(found["is_faithful"])
 
     def ends(self, tokens: _Tokens) -> np.ndarray:
         """Where each token ends in the bytes of them all."""
         return np.cumsum(self._sizes[tokens.ids])
 
+    def _look_up(self, fragments: pa.Array) -> pa.RecordBatch:
+        given = pc.utf8_slice_codeunits(fragments, 1) if self._adds_space else fragments
+        counts, ids = self._encode(given)
+        spelled = pc.binary_join(lists(counts, self._spellings.take(ids)), b"")
+        is_faithful = pc.equal(spelled, fragments.cast(pa.binary()))
+        listed = lists(counts, ids.astype(np.int32))
+        return pa.record_batch({"fragment": fragments, "ids": listed, "is_faithful": is_faithful})
+
 
 def _align_batch(batch: pa.RecordBatch, a: _Speller, b: _Speller) -> pa.RecordBatch:
     """No group crosses from one fragment into the next, so each distinct one is aligned once."""

@@ -13,6 +13,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthwise.llm import token_alignment
 from monthwise.llm.queries import ALIGNED_TOKENIZERS, token_alignments
 from monthwise.llm.token_alignment import align_tokens, group_numbers, link_counts, link_support
 from monthwise.llm.vocabulary import WHITE_SPACE, Vocabulary
@@ -109,7 +110,9 @@ def test_one_endless_chain_of_overlaps_is_one_group():
     assert not a.any() and not b.any()
 
 
-def test_ids_groups_and_links_of_awkward_texts(spark, vocabularies, plain_groups):
+def test_ids_groups_and_links_of_awkward_texts(spark, vocabularies, plain_groups, monkeypatch):
+    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(token_alignment, "REMEMBERED_BYTES", 20_000)
     texts = awkward_texts(3000)
     for doc_id, row in by_id(align_tokens(documents(spark, texts), *vocabularies)).items():
         groups = plain_groups(texts[doc_id])
