@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh or a dashboard page compiles more classes than the 100 that Spark keeps by default,
+    # so each micro-batch or later page would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and cached plans run in copies of the session, which can then share that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
