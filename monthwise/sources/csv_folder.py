@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.errors import MissingDataError
@@ -12,7 +12,6 @@ from monthwise.functions.binding import computed_once
 from monthwise.functions.parsing import coerce
 from monthwise.operators.ordering import number_in_runs
 from monthwise.operators.reshape import conform_columns
-from monthwise.operators.skew import salted_join
 from monthwise.schemas import MonthlyTable
 from monthwise.scratch import staged
 from monthwise.sources.csv_records import csv_records, has_quoted_breaks
@@ -111,10 +110,8 @@ def csv_rows(
     current = _current(spark, path)
     if current is None:
         raise MissingDataError(f"there is no CSV at {path}")
-    records = staged(spark, csv_records(spark, current))
-    top = F.min(F.struct("first_line", "text")).alias("top")
-    tops = records.groupBy("file").agg(top)
-    headers = staged(spark, tops.withColumn("header", split_cells(F.col("top.text"))))
+    records = csv_records(spark, current)
+    headers = staged(spark, _headers_by_split(records))
 
     def position(name: str) -> Column:
         found = F.array_position("header", name).cast("int")
@@ -128,8 +125,8 @@ def csv_rows(
             raise MissingDataError(f"missing columns in {file}: {names}")
 
     rows = (
-        salted_join(records, headers, ["file"], spread_by=["first_line"])
-        .where(F.col("first_line") > F.col("top.first_line"))
+        records.join(headers, ["file", "split"])
+        .where(F.col("first_line") > F.col("header_line"))
         .withColumn("cells", computed_once(split_cells(F.col("text"))))
     )
     typed = (
@@ -139,6 +136,15 @@ def csv_rows(
     return rows.select("file", "first_line", "header", *typed)
 
 
+def _headers_by_split(records: DataFrame) -> DataFrame:
+    """Each file's first record, once for each of its splits, so that no file becomes a hot key."""
+    splits = records.groupBy("file", "split").agg(F.min("first_line").alias("first_line"))
+    tops = splits.withColumn("first_line", F.min("first_line").over(Window.partitionBy("file")))
+    found = staged(records.sparkSession, tops).join(records.drop("split"), ["file", "first_line"])
+    header = split_cells(F.col("text")).alias("header")
+    return found.select("file", "split", F.col("first_line").alias("header_line"), header)
+
+
 def _current(spark: SparkSession, path: str) -> str | None:
     """The newest export at a path, or the path itself if it holds none; ``None`` if missing."""
     current = next(committed_versions(spark, path), None) if all_versions(spark, path) else path

@@ -1,24 +1,35 @@
 """The records of CSV files of any size whose quoted cells may hold line breaks.
 
 Spark's own reader either cuts at every line end, or gives a whole file to one task. Here files are
-split freely and read as lines. Whether a line begins inside quotes follows from the lines before
-it, as a running count: first within each split, for both ways in which the split may begin, and
-then across the splits of a file. No task ever holds more than one split or one record.
+split freely and read as lines, twice. Whether a line begins inside quotes follows from the lines
+before it, as a running count. The first pass finds what each split does to that count, for both
+ways in which the split may begin. Adding those up tells how each really begins, and the second pass
+joins lines to records where they lie. Only the pieces of records that cross a cut are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.errors import MalformedFileError
 from monthwise.scratch import staged
+from monthwise.session import side_session
 
 # Text in which every quoted cell is closed. A quote opens a cell only as its first character, so
 # that a stray one, as in 5" disk, is ordinary text.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 CLOSED_CELLS = rf"\A(?:{_CELL},)*+{_CELL}\z"
-# A pair of states is indexed by the state that it follows from.
-OUTSIDE, INSIDE = 0, 1
-STATES = (OUTSIDE, INSIDE)
+SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+PIECES = "file string, split long, first_line long, line long, is_whole boolean, text string"
+
+# A file, and the byte at which one of its splits begins.
+Split = tuple[str, int]
 
 
 def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
@@ -27,95 +38,126 @@ def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, first_line, text)`` for every record of a CSV file or folder, headers included.
+    """``(file, first_line, split, text)`` for each record of a CSV file or folder, headers too.
 
-    ``first_line`` is 1 plus the line feeds before the record in its file. ``text`` is the record as
-    it was written, without the LF or CRLF that ends it. Blank lines are no records. A file that
-    ends inside a quoted cell has been cut off, and raises ``MalformedFileError``.
+    ``first_line`` is 1 plus the line feeds before the record in its file, and ``split`` the offset
+    of the split in which it begins. ``text`` is the record as it was written, without the LF or
+    CRLF that ends it. Blank lines are no records. A file that ends inside a quoted cell has been
+    cut off, and raises ``MalformedFileError``.
     """
-    # Where a scan is split can vary between jobs. Writing the lines fixes that for all readers.
-    lines = staged(spark, _lines_in_splits(spark, path))
-    splits = staged(spark, _splits_in_files(lines))
-    cut_off = splits.where("is_cut_off").first()
-    if cut_off:
-        raise MalformedFileError(f"{cut_off.file} ends inside a quoted cell")
-
-    state = F.col("state")
-    placed = lines.join(splits, ["file", "split"]).select(
-        "file",
-        F.coalesce(F.col("skipped") + F.col("since")[state], "carried").alias("first_line"),
-        F.struct("split", "line", "text").alias("part"),
-        (F.greatest(F.col("begins")[state], F.col("ends")[state]) == OUTSIDE).alias("is_whole"),
-    )
-    joined = F.array_join(F.sort_array(F.collect_list("part"))["text"], "\n").alias("text")
-    long_ones = placed.where(~F.col("is_whole")).groupBy("file", "first_line").agg(joined)
-    records = placed.where("is_whole").select("file", "first_line", "part.text").union(long_ones)
-    return records.where(~F.col("text").isin("", "\r")).withColumn("text", _without_return("text"))
+    lines = _lines(spark, path)
+    cursors = _first_cursors(lines)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, runs in _by_split(batches):
+            cursor = cursors[split]
+            for run in runs:
+                yield _pieces(run, cursor)
+                cursor = cursor.after(run)
+
+    pieces = staged(spark, lines.mapInArrow(assemble, PIECES))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    parted = pieces.where(~F.col("is_whole")).groupBy("file", "first_line")
+    whole = pieces.where("is_whole").select("file", "first_line", "split", "text")
+    records = whole.union(parted.agg(F.min("split"), F.array_join(in_order, "\n")))
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r")).withColumn("text", bare)
+
+
+class _Cursor(NamedTuple):
+    """A place after ``n_lines``: whether it is ``in_quotes``, and where the last record began."""
+
+    in_quotes: bool = False
+    n_lines: int = 0
+    first_line: int = 0
+
+    def follow(self, run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each of the next lines ends in quotes, and the first line of its record.
+
+        A line keeps the state, flips it, or sets it whatever it was. So the state is that of the
+        last line that set it, flipped as often as since.
+        """
+        opens, stays_open = np.asarray(run["opens"]), np.asarray(run["stays_open"])
+        flipped, numbers = np.cumsum(opens > stays_open) % 2 == 1, np.arange(1, len(run) + 1)
+        last_set = np.maximum.accumulate(numbers * (opens == stays_open))
+        ends_open = np.append(self.in_quotes, opens ^ flipped)[last_set] ^ flipped
+        begins_open = np.append(self.in_quotes, ends_open[:-1])
+        starts = np.where(begins_open, self.first_line, self.n_lines + numbers)
+        return ends_open, np.maximum.accumulate(starts)
+
+    def after(self, run: pa.RecordBatch) -> "_Cursor":
+        """The place after the next lines."""
+        ends_open, first_lines = self.follow(run)
+        return _Cursor(bool(ends_open[-1]), self.n_lines + len(run), int(first_lines[-1]))
 
 
 def _ends_open(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(CLOSED_CELLS)
 
 
-def _without_return(name: str) -> Column:
-    text = F.col(name)
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _lines_in_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its number in its split, and three pairs that depend on how that begins.
-
-    They are the state in which it ``begins`` and ``ends``, and the line ``since`` which its record
-    has been going, which is null if that lies in an earlier split.
-    """
-    text = F.col("value")
-    stays_open = ~text.contains('"') | _ends_open(F.concat(F.lit('"'), text))
-    lines = spark.read.text(path, lineSep="\n").select(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, and whether it ends in quotes if it begins outside them, and if inside."""
+    # Splits would otherwise follow the number of cores, which can change between the two passes.
+    n_splits = spark.conf.get(SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    steady, text = side_session(spark, {SPLIT_COUNT_SETTING: str(n_splits)}), F.col("value")
+    return steady.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        text.alias("text"),
-        F.array(_ends_open(text), stays_open).cast("array<int>").alias("step"),
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("order")
-    numbered = _with_states(lines.withColumn("line", F.row_number().over(in_split)), in_split)
-    starts = (F.when(F.col("begins")[state] == OUTSIDE, F.col("line")) for state in STATES)
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    since = F.array(*(F.max(start).over(so_far) for start in starts)).alias("since")
-    return numbered.select("file", "split", "line", "text", "begins", "ends", since)
-
-
-def _splits_in_files(lines: DataFrame) -> DataFrame:
-    """Per split: its first ``state``, the lines ``skipped``, and the record ``carried`` into it."""
-    last = F.max(F.struct("line", F.col("ends").alias("step"), "since")).alias("last")
-    in_file = Window.partitionBy("file").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    summed = lines.groupBy("file", "split").agg(last).select("file", "split", "last.*")
-    splits = _with_states(summed, in_file).withColumns(
-        {"state": F.col("begins")[OUTSIDE], "skipped": F.zeroifnull(F.sum("line").over(earlier))}
-    )
-    is_last = F.isnull(F.lead("split").over(in_file))
-    return splits.select(
-        "file",
-        "split",
-        "state",
-        "skipped",
-        F.max(F.col("skipped") + F.col("since")[F.col("state")]).over(earlier).alias("carried"),
-        (is_last & (F.col("ends")[OUTSIDE] == INSIDE)).alias("is_cut_off"),
+        _ends_open(text).alias("opens"),
+        (~text.contains('"') | _ends_open(F.concat(F.lit('"'), text))).alias("stays_open"),
+        F.make_valid_utf8(text).alias("text"),
     )
 
 
-def _with_states(rows: DataFrame, ordered: WindowSpec) -> DataFrame:
-    """Add the states in which each row ``begins`` and ``ends``, for both states before the first.
-
-    A row's ``step`` is the state that it leads to from either one. It thus keeps the state, flips
-    it or resets it, and the state at any row is that of the last reset, flipped as often as since.
-    """
-    earlier, step = ordered.rowsBetween(Window.unboundedPreceding, -1), F.col("step")
-    counted = rows.withColumn("flips", F.count_if(step[OUTSIDE] > step[INSIDE]).over(earlier))
-    reset = F.when(step[OUTSIDE] == step[INSIDE], step[OUTSIDE] - F.col("flips"))
-    anchored = counted.withColumn("anchor", F.last(reset, ignorenulls=True).over(earlier))
-    bases = (F.coalesce("anchor", F.lit(state)) for state in STATES)
-    begins = [F.pmod(base + F.col("flips"), 2).cast("int") for base in bases]
-    states = {"begins": F.array(*begins), "ends": F.array(*(step[state] for state in begins))}
-    return anchored.withColumns(states).drop("flips", "anchor")
+def _first_cursors(lines: DataFrame) -> dict[Split, _Cursor]:
+    """How each split begins. It is one entry for each of the splits that Spark lists anyway."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, offset), runs in _by_split(batches):
+            ends = [_Cursor(in_quotes=False), _Cursor(in_quotes=True)]
+            for run in runs:
+                ends = [cursor.after(run) for cursor in ends]
+            numbers = np.array(ends, np.int64).tolist()
+            yield pa.record_batch({"file": [file], "split": [offset], "ends": [numbers]})
+
+    schema = "file string, split long, ends array<array<long>>"
+    surveyed, cursors = lines.drop("text").mapInArrow(survey, schema), {}
+    for file, splits in groupby(sorted(surveyed.collect()), lambda row: row.file):
+        at = _Cursor()
+        for _, offset, ends in splits:
+            cursors[file, offset], own = at, _Cursor(*ends[at.in_quotes])
+            first_line = at.n_lines + own.first_line if own.first_line else at.first_line
+            at = _Cursor(bool(own.in_quotes), at.n_lines + own.n_lines, first_line)
+        if at.in_quotes:
+            raise MalformedFileError(f"{file} ends inside a quoted cell")
+    return cursors
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator]]:
+    """A task's splits, each with its lines in order, in runs of one batch at most."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files, offsets = (pc.run_end_encode(batch[key]) for key in ("file", "split"))
+            ends = np.union1d(files.run_ends, offsets.run_ends)
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    return groupby(runs(), lambda run: (run["file"][0].as_py(), run["split"][0].as_py()))
+
+
+def _pieces(run: pa.RecordBatch, cursor: _Cursor) -> pa.RecordBatch:
+    """The lines of a run, joined as far as they belong to one record."""
+    ends_open, first_lines = cursor.follow(run)
+    heads = np.flatnonzero(np.diff(first_lines, prepend=0))
+    bounds, line = np.append(heads, len(run)).astype(np.int32), cursor.n_lines + heads + 1
+    return pa.record_batch(
+        {
+            "file": run["file"].take(heads),
+            "split": run["split"].take(heads),
+            "first_line": first_lines[heads],
+            "line": line,
+            "is_whole": (line == first_lines[heads]) & ~ends_open[bounds[1:] - 1],
+            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, run["text"]), "\n"),
+        }
+    )
