@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import (
+    SLICE_BYTES,
     Texts,
     lists,
     offsets_of,
@@ -33,8 +34,6 @@ ALIGNED = (
     "doc_id long, a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>, "
     f"n_groups long, links {LINKS}"
 )
-# A word is aligned once per slice of text, so larger slices trade memory for time.
-SLICE_BYTES = 3 << 20
 # A task remembers the tokens of earlier words in about this much memory per tokenizer.
 REMEMBERED_BYTES = 24 << 20
 
