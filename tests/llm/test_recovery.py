@@ -1,11 +1,14 @@
 """Results survive the loss of all shuffle output and cached blocks, before every step."""
 
+from threading import Barrier
+
 import pytest
 
 from monthwise.llm import queries, tables
 from monthwise.scratch import staged
+from monthwise.session import side_by_side
 from tests.builders import frame, tuples
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose
 from tests.test_recovery import lose_executor_data
 
 
@@ -30,3 +33,27 @@ def test_every_step_restarts_from_the_shared_folder(spark, monkeypatch, query, c
     for _ in range(2):
         assert [value for (value,) in tuples(result, column)] == expected
         lose_executor_data(spark)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.quality_scores, queries.token_alignments, queries.spelling_groups]
+)
+def test_a_loss_after_every_step_changes_no_result(spark, monkeypatch, query):
+    def stage_then_lose(session, rows):
+        table = staged(session, rows)
+        lose_executor_data(spark)
+        return table
+
+    labels = frame(spark, "doc_id long, quality int", [(n, n % 2) for n in range(12)])
+    docs = documents(spark, [prose(n % 2, 60) for n in range(12)])
+    source = {"documents": docs, "labels": labels}
+    expected = tuples(query(spark, source))
+    monkeypatch.setattr(tables, "staged", stage_then_lose)
+    assert expected and tuples(query(spark, source)) == expected
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark, monkeypatch):
+    before, both_writing = spark.conf.get(tables.RELEASE_SHUFFLES), Barrier(2, timeout=60)
+    monkeypatch.setattr(tables, "staged", lambda *_: both_writing.wait())
+    side_by_side(spark, dict.fromkeys("ab", lambda: tables.settled(spark.range(1))))
+    assert spark.conf.get(tables.RELEASE_SHUFFLES) == before
