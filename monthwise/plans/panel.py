@@ -5,7 +5,7 @@ benchmark are broadcast to them, and each fund is handed its sector's history as
 so that windows and aggregates per fund need no further shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from datetime import date
 from functools import cache, cached_property, partial
 from typing import Literal, NamedTuple
@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.defaults import BENCHMARK_SPELLINGS
-from monthwise.functions.months import month_key, month_number, months_after
+from monthwise.functions.months import month_number, months_after
 from monthwise.operators.align import pack_timeline, value_in
 from monthwise.operators.filters import Bounds, SeriesList, filter_period, filter_series
 from monthwise.operators.lookups import available_universe, map_ticker_to_sector, resolve_symbol
-from monthwise.operators.reshape import union_all
 from monthwise.operators.series import by_series, per_month, period_return
 from monthwise.operators.skew import salted_join
 from monthwise.schemas import (
@@ -54,25 +53,20 @@ class Period(NamedTuple):
 NO_PERIOD = Period(None, None)
 
 
-def coverage_bounds(tables: Mapping[MonthlyTable, DataFrame]) -> DataFrame:
-    """``(table_name, first_month, last_month)`` for each of the tables that has rows."""
-    keys = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "period_date")
-        for table, rows in tables.items()
-    )
-    return keys.groupBy("table_name").agg(
-        month_key(F.min("period_date")).alias("first_month"),
-        month_key(F.max("period_date")).alias("last_month"),
-    )
+def coverage_bounds(
+    spark: SparkSession, source: Source, tables: Iterable[MonthlyTable] = MONTHLY_TABLES
+) -> dict[str, Period]:
+    """The first and last month of each of the tables that has rows, by the table's name."""
+    ranges = date_ranges(spark, source, tables)
+    return {name: Period(*(day.replace(day=1) for day in ends)) for name, ends in ranges.items()}
 
 
 def common_window(spark: SparkSession, source: Source) -> Period:
     """From the tables' latest first month to their earliest last month, each as its first day."""
-    ranges = date_ranges(spark, source, MONTHLY_TABLES)
-    if len(ranges) < len(MONTHLY_TABLES):
+    bounds = coverage_bounds(spark, source).values()
+    if len(bounds) < len(MONTHLY_TABLES):
         return NO_PERIOD
-    firsts, lasts = zip(*ranges.values(), strict=True)
-    start, end = max(firsts).replace(day=1), min(lasts).replace(day=1)
+    start, end = max(own.start for own in bounds), min(own.end for own in bounds)
     return Period(start, end) if start <= end else NO_PERIOD
 
 
@@ -92,10 +86,10 @@ def chosen_window(
 
 def last_months(spark: SparkSession, source: Source, n: int, *tables: MonthlyTable) -> Period:
     """The ``n`` whole months that end with the earliest last month of ``tables``."""
-    ranges = date_ranges(spark, source, tables)
-    if len(ranges) < len(tables):
+    bounds = coverage_bounds(spark, source, tables).values()
+    if len(bounds) < len(tables):
         return NO_PERIOD
-    last = min(last for _, last in ranges.values()).replace(day=1)
+    last = min(own.end for own in bounds)
     return Period(months_after(last, 1 - n), last, "whole_months")
 
 

@@ -76,11 +76,12 @@ def series_coverage(spark: SparkSession, source: Source) -> DataFrame:
             F.count_distinct(month_key("period_date")).alias("n_months"),
         )
     )
-    three_tables = F.broadcast(coverage_bounds(tables))
-    months_behind = month_number("last_month") - month_number("last_date")
-    return per_series.join(three_tables, "table_name").select(
-        *per_series.columns, months_behind.alias("months_behind")
+    ends = (
+        F.when(F.col("table_name") == name, bounds.end)
+        for name, bounds in coverage_bounds(spark, source).items()
     )
+    months_behind = month_number(F.coalesce(*ends, "last_date")) - month_number("last_date")
+    return per_series.withColumn("months_behind", months_behind)
 
 
 def missing_months(spark: SparkSession, source: Source) -> DataFrame:

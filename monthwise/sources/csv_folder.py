@@ -121,8 +121,9 @@ def csv_rows(
 
     if complete:
         lacking = F.concat_ws(", ", *(F.when(position(n) == 0, n) for n in table.schema.names))
-        for file, names in headers.where(lacking != "").select("file", lacking).take(1):
-            raise MissingDataError(f"missing columns in {file}: {names}")
+        faulty = headers.select("file", lacking.alias("names")).where("names != ''").first()
+        if faulty:
+            raise MissingDataError(f"missing columns in {faulty.file}: {faulty.names}")
 
     rows = (
         records.join(headers, ["file", "split"])

@@ -113,7 +113,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def _first_cursors(lines: DataFrame) -> dict[Split, _Cursor]:
     """How each split begins. It is one entry for each of the splits that Spark lists anyway."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file, offset), runs in _by_split(batches):
             ends = [_Cursor(in_quotes=False), _Cursor(in_quotes=True)]
             for run in runs:
@@ -122,8 +122,8 @@ def _first_cursors(lines: DataFrame) -> dict[Split, _Cursor]:
             yield pa.record_batch({"file": [file], "split": [offset], "ends": [numbers]})
 
     schema = "file string, split long, ends array<array<long>>"
-    surveyed, cursors = lines.drop("text").mapInArrow(survey, schema), {}
-    for file, splits in groupby(sorted(surveyed.collect()), lambda row: row.file):
+    summaries, cursors = lines.drop("text").mapInArrow(summarise, schema), {}
+    for file, splits in groupby(sorted(summaries.collect()), lambda row: row.file):
         at = _Cursor()
         for _, offset, ends in splits:
             cursors[file, offset], own = at, _Cursor(*ends[at.in_quotes])

@@ -104,7 +104,8 @@ def test_an_unreachable_database_is_reported_before_writing(spark):
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert fresh_folder(spark, "trial").startswith(shared)
+    run = f"{shared}/run-{spark.sparkContext.applicationId}/"
+    assert fresh_folder(spark, "trial").startswith(run)
     assert checkpointed(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
 
