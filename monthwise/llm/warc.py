@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from monthwise.llm.bloom import MAX_BROADCAST_ROWS, without_ids
 from monthwise.llm.files import (
     attempt_name,
     commit_manifest,
@@ -47,6 +48,7 @@ def write_warc(
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
     compression_level: int = 3,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Archive ``(page_id, url, html)`` in a new folder, and list the files as ``(path, length)``.
 
@@ -54,6 +56,9 @@ def write_warc(
     least ``min_revisit_bytes``, the one with the lowest id is a response and the others are
     revisits of it, without a payload. The list is also kept, for ``files.read_manifest``.
 
+    Revisits are written from their digests. Responses are written where they lie, but for the few
+    that ``without_ids`` cannot tell from revisits within ``max_broadcast_rows``.
+
     Null html is an empty payload, a missing url is ``about:blank``, and what a URI may not hold is
     percent-encoded. Rows without a ``page_id`` are left out, and rows that share one count once,
     as ``one_row_per_id`` chooses. A page of any size is one record, and an empty table makes no
@@ -78,7 +83,9 @@ def write_warc(
                 length = sum(map(file.write, chain([first], members)))
             yield pa.record_batch({"path": [path], "length": [length]})
 
-    planned = captures.join(_revisits(captures, min_revisit_bytes), "page_id", "left")
+    revisits = _revisits(captures, min_revisit_bytes)
+    responses = without_ids(captures, revisits.select("page_id"), max_broadcast_rows)
+    planned = responses.unionByName(revisits, allowMissingColumns=True)
     return commit_manifest(planned.mapInArrow(write, "path string, length long"), folder)
 
 
@@ -152,30 +159,32 @@ def index_pages(records: DataFrame) -> DataFrame:
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """``(page_id, original)`` of the pages whose payload an earlier page holds."""
-    digests = settled(
-        captures.where(F.octet_length("payload") >= min_bytes).select(
-            "page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest")
-        )
-    )
+    """The pages whose payload an earlier ``original`` holds, with its ``digest`` and ``size``."""
+    size, digest = F.octet_length("payload"), F.unhex(F.sha2("payload", 256))
+    large = captures.where(size >= min_bytes)
+    digests = settled(large.select("page_id", "url", size.alias("size"), digest.alias("digest")))
     originals = (
         digests.groupBy("digest")
         .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
     )
-    copies = salted_join(digests.drop("url"), originals, ["digest"], spread_by=["page_id"])
+    copies = salted_join(digests, originals, ["digest"], spread_by=["page_id"])
     later = copies.where(F.col("page_id") != F.col("original.page_id"))
-    return settled(later.select("page_id", "original"))
+    return settled(later.select(*digests.columns, "original"))
 
 
 def _record(page: dict, date: str) -> tuple[dict[str, str], bytes]:
-    payload, original = page["payload"], page["original"]
+    if original := page["original"]:
+        payload, size, digest = b"", page["size"], page["digest"]
+    else:
+        payload = page["payload"]
+        size, digest = len(payload), hashlib.sha256(payload).digest()
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, date),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
-        "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
+        "WARC-Payload-Digest": f"sha256:{digest.hex()}",
         "WARC-Page-ID": str(page["page_id"]),
         "Content-Type": "application/http; msgtype=response",
     }
@@ -184,7 +193,7 @@ def _record(page: dict, date: str) -> tuple[dict[str, str], bytes]:
         fields["WARC-Refers-To"] = _record_id(original, date)
         fields["WARC-Refers-To-Target-URI"] = _target(original)
         fields["WARC-Refers-To-Date"] = date
-    return fields, HTTP_HEAD % len(payload) + (b"" if original else payload)
+    return fields, HTTP_HEAD % size + payload
 
 
 def _record_id(page: dict, date: str) -> str:

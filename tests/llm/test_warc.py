@@ -9,7 +9,7 @@ import pytest
 
 from monthwise.llm.files import read_manifest
 from monthwise.llm.queries import warc_round_trip
-from monthwise.llm.warc import list_archives, read_warc, write_warc
+from monthwise.llm.warc import index_pages, list_archives, read_warc, write_warc
 from monthwise.llm.warc_format import GZIP_MAGIC, Archive, encode_member
 from tests.builders import frame, tuples
 from tests.llm.corpora import prose, with_clashes
@@ -83,6 +83,19 @@ def test_odd_pages_and_revisits(spark):
     assert warc_round_trip(spark, {"pages": rows.limit(0)}).collect() == []
 
 
+def test_more_revisits_than_can_be_broadcast(spark, tmp_path):
+    texts = [prose(number % 50 if number % 3 else number, 30) for number in range(600)]
+    pages = frame(spark, PAGES, [(number, f"u{number}", text) for number, text in enumerate(texts)])
+    records = read_warc(write_warc(pages, str(tmp_path / "crawl"), max_broadcast_rows=20))
+    originals = [texts.index(text) for text in texts]
+    assert tuples(index_pages(records), "page_id", "refers_to") == [
+        (number, None if first == number else first) for number, first in enumerate(originals)
+    ]
+    stated = records.selectExpr("bigint(headers['warc-page-id'])", "headers['warc-payload-digest']")
+    digests = (f"sha256:{hashlib.sha256(text.encode()).hexdigest()}" for text in texts)
+    assert tuples(stated) == list(enumerate(digests))
+
+
 def test_sample_pages_come_back_and_leftovers_of_lost_tasks_are_ignored(
     spark, sample_dir, tmp_path
 ):
