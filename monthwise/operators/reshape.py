@@ -36,10 +36,15 @@ def conform_columns(
     return rows.select(*(_named(source).alias(name) for name, source in found.items()))
 
 
-def price_columns(names: Iterable[str], field: str) -> dict[str, str]:
-    """The names of the form ``<field>_<ticker>``, by their ticker in upper case."""
+def price_columns(names: Sequence[str], field: str, ticker: str | None = None) -> dict[str, str]:
+    """The names ``<field>_<ticker>`` by ticker in upper case, and a bare ``<field>`` as ``ticker``.
+
+    Both kinds count, as a folder may hold downloads of one ticker beside downloads of many.
+    """
     prefix = f"{field}_".lower()
-    return {name[len(prefix) :].upper(): name for name in names if name.lower().startswith(prefix)}
+    found = {name[len(prefix) :].upper(): name for name in names if name.lower().startswith(prefix)}
+    bare = [name for name in names if name.lower() == field.lower()]
+    return found | {ticker: bare[0]} if bare and ticker is not None else found
 
 
 def select_price_field(
@@ -50,14 +55,15 @@ def select_price_field(
     A panel of many tickers heads them ``<field>_<ticker>``. A panel of one has a bare ``<field>``
     column, which is named after ``ticker``.
     """
-    columns = {own: _named(name) for own, name in price_columns(panel.columns, field).items()}
-    if ticker is not None:
-        bare = [name for name in panel.columns if name.lower() == field.lower()]
-        columns = {ticker: _named(bare[0])} if bare else columns
-    if not columns:
+    names = price_columns(panel.columns, field, ticker)
+    if not names:
         raise MissingDataError(
             f"the panel needs {field}_<ticker> columns, or a {field} column and a ticker for it"
         )
+    columns = {own: _named(name) for own, name in names.items()}
+    headed = price_columns(panel.columns, field).get(ticker)
+    if headed not in (None, names.get(ticker)):
+        columns[ticker] = F.coalesce(columns[ticker], _named(headed))
     return columns
 
 

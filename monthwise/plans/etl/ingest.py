@@ -32,7 +32,6 @@ from monthwise.schemas import (
     DAILY_PRICES,
     EQUITIES,
     HEADLINE,
-    PRICE_PANELS,
     SECTOR_LABELS,
     SECTORS,
     SERIES_RESPONSES,
@@ -40,6 +39,7 @@ from monthwise.schemas import (
 )
 from monthwise.scratch import cached, fresh_folder
 from monthwise.sources.csv_folder import CsvExport, csv_scan, csv_sink
+from monthwise.sources.panel_files import read_panel_cells
 from monthwise.sources.prices import (
     before_run_date,
     is_priced,
@@ -195,7 +195,7 @@ def ingest_equities_wide(
 
     The tickers come from the column names. A panel of a single ``ticker`` has a bare close column.
     """
-    quotes = panel_quotes(read_table(spark, source, PRICE_PANELS), ticker)
+    quotes = panel_quotes(read_panel_cells(spark, source, "close", ticker))
     out_dir = out_dir or fresh_folder(spark, "handoff")
     return read_back(spark, export_equities(quotes, out_dir, start, run_date).export, EQUITIES)
 

@@ -12,7 +12,7 @@ from monthwise.schemas import EQUITIES, PRICE_PANELS
 from monthwise.scratch import cached, staged
 from monthwise.sources.database import Database
 from monthwise.sources.panel_files import PanelFolder
-from monthwise.sources.prices import month_end_closes, select_quotes
+from monthwise.sources.prices import month_end_closes, panel_quotes, select_quotes
 from monthwise.sources.reports import write_report
 from monthwise.sources.stores import open_store
 from monthwise.sources.tables import Source, table_path
@@ -47,7 +47,7 @@ def refresh_from_panel_files(
         ),
     )
     stored_before = filter_series(store.read(EQUITIES), "ticker", tickers)
-    closes = month_end_closes(select_quotes(panels.quotes(), start, run_date))
+    closes = month_end_closes(select_quotes(panel_quotes(panels.cells()), start, run_date))
     with cached(equity_rows(closes)) as batch:
         store.upsert(EQUITIES, batch)
         account = tickers.join(_effects(stored_before, batch), "ticker", "left")

@@ -1,5 +1,7 @@
 """Folder listings through Hadoop, so that any path that Spark can read works here too."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -45,6 +47,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just ``path``, as Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

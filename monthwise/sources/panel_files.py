@@ -1,63 +1,84 @@
 """A folder of wide price downloads, in which each Parquet file has its own tickers' columns."""
 
 import os
-import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from monthwise.errors import MissingDataError
-from monthwise.operators.reshape import price_columns
-from monthwise.schemas import DATE, DOUBLE, LONG, TEXT, Table, columns
-from monthwise.sources.filesystem import exists
-from monthwise.sources.prices import panel_quotes
-from monthwise.sources.tables import empty_table
-from monthwise.sources.uneven import read_uneven
-
-PANEL_KEYS = columns(panel_id=LONG, trade_date=DATE)
-QUOTES = Table(
-    "quotes", columns(download_id=LONG, trade_date=DATE, ticker=TEXT, close_price=DOUBLE)
+from monthwise.operators.reshape import union_all
+from monthwise.schemas import PRICE_PANELS
+from monthwise.sources.filesystem import exists, literal_pattern
+from monthwise.sources.panel_readers import (
+    CELLS,
+    LISTINGS,
+    MergedFiles,
+    SeparateFiles,
+    panel_cells,
 )
-LISTINGS = Table("listings", columns(panel_id=LONG, ticker=TEXT))
-# No close is this number, so it can stand for a column that a file does not have.
-ABSENT = -sys.float_info.max
+from monthwise.sources.tables import Source, empty_table, read_table, table_path
+
+# Up to this many files are read under one schema, which is then at most as many times too wide.
+MERGED_FILES = 16
+# No larger file is read by one task alone.
+WHOLE_FILE_BYTES = 32 << 20
 
 
 class PanelFolder:
-    """The downloads at a path, whose tickers are found by merging the schemas of all its files.
+    """The downloads at a path. Tasks find the tickers, so none need be known beforehand.
+
+    A schema merged from thousands of downloads would give every row a column for every ticker. In a
+    folder of many files, each of up to ``whole_file_bytes`` is therefore read by its own columns,
+    and only the larger ones, which must be split, share a schema. The rows are the same either way.
 
-    Tasks read the footers, so no ticker need be known beforehand. Files without a ``panel_id``
-    count as download 0. A missing path raises ``MissingDataError``, and a folder without files or
-    tickers gives no rows.
+    A missing path raises ``MissingDataError``, and a folder without files or tickers gives no rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
-        self.spark, self.path = spark, os.fspath(path)
-        if not exists(spark, self.path):
-            raise MissingDataError(f"there are no price panels at {self.path}")
-        self._rows = spark.read.schema(PANEL_KEYS).parquet(self.path)
-        if self._rows.inputFiles():
-            self._rows = read_uneven(spark, self.path)
-        self._closes = price_columns(self._rows.columns, "close")
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> None:
+        self.spark, path = spark, os.fspath(path)
+        if not exists(spark, path):
+            raise MissingDataError(f"there are no price panels at {path}")
+        files = spark.read.format("binaryFile").load(path)
+        n_files = files.limit(MERGED_FILES + 1).count()
+        if n_files <= MERGED_FILES:
+            self._readers = [MergedFiles(spark, [path])] if n_files else []
+            return
+        is_small = F.col("length") <= whole_file_bytes
+        self._readers = [SeparateFiles(files.where(is_small))]
+        # These names are part of the listing that Spark holds on the driver in any case.
+        large = [literal_pattern(name) for (name,) in files.where(~is_small)[["path"]].collect()]
+        if large:
+            self._readers.append(MergedFiles(spark, large, basePath=path))
+
+    def cells(self, field: str = "close", ticker: str | None = None) -> DataFrame:
+        """``(panel_id, trade_date, ticker, price)`` for each cell that is neither null nor NaN."""
+        found = (reader.cells(field, ticker) for reader in self._readers)
+        return union_all([empty_table(self.spark, CELLS), *found])
 
-    def quotes(self) -> DataFrame:
-        """The closes in long form, with the panel as ``download_id``."""
-        return panel_quotes(self._rows) if self._closes else empty_table(self.spark, QUOTES)
+    def has_field(self, field: str, ticker: str | None = None) -> bool:
+        """Whether any file has a column of ``field``, filled or not."""
+        return any(reader.has_field(field, ticker) for reader in self._readers)
 
     def listings(self) -> DataFrame:
-        """``(panel_id, ticker)`` once for each close column of a panel, even if it is all null."""
-        if not self._closes:
-            return empty_table(self.spark, LISTINGS)
-        # A column's default is what Spark reads where a file lacks it, but not where it is null.
-        default = {"EXISTS_DEFAULT": f"{ABSENT!r}D"}
-        closes = [StructField(name, DOUBLE, metadata=default) for name in self._closes.values()]
-        rows = self.spark.read.schema(StructType([PANEL_KEYS[0], *closes])).parquet(self.path)
-        cells = rows.toDF("panel_id", *(f"close_{number}" for number in range(len(closes))))
-        tickers = (
-            F.when(~cells[f"close_{number}"].eqNullSafe(ABSENT), ticker)
-            for number, ticker in enumerate(self._closes)
+        """``(panel_id, ticker)`` once for each close column of a panel, even if it is all null.
+
+        Rows without a ``panel_id`` count as panel 0.
+        """
+        found = (reader.listings() for reader in self._readers)
+        return union_all([empty_table(self.spark, LISTINGS), *found]).fillna(0).distinct()
+
+
+def read_panel_cells(
+    spark: SparkSession, source: Source, field: str = "close", ticker: str | None = None
+) -> DataFrame:
+    """One field of a source's wide panels in long form; ``MissingDataError`` if none has it."""
+    if not isinstance(source, str | os.PathLike):
+        return panel_cells(read_table(spark, source, PRICE_PANELS), field, ticker)
+    folder = PanelFolder(spark, table_path(source, PRICE_PANELS))
+    if not folder.has_field(field, ticker):
+        raise MissingDataError(
+            f"the panels need {field}_<ticker> columns, or a {field} column and a ticker for it"
         )
-        panel = F.zeroifnull("panel_id").alias("panel_id")
-        layouts = cells.select(panel, F.array(*tickers).alias("tickers")).distinct()
-        return layouts.select("panel_id", F.explode("tickers").alias("ticker")).dropna().distinct()
+    return folder.cells(field, ticker)

@@ -10,7 +10,6 @@ from monthwise.defaults import FIRST_TRADE_DATE
 from monthwise.functions.parsing import is_finite
 from monthwise.operators.deliveries import latest_delivery, resample_month_end
 from monthwise.operators.filters import SeriesList, filter_series
-from monthwise.operators.reshape import unpivot_panel
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +46,10 @@ def quotes_not_due(
     return n_quotes
 
 
-def panel_quotes(panel: DataFrame, ticker: str | None = None) -> DataFrame:
-    """The closes of wide panels as long quotes. Rows without ``panel_id`` are download 0."""
-    delivery = F.zeroifnull("panel_id") if "panel_id" in panel.columns else F.lit(0).cast("long")
-    numbered = panel.withColumn("download_id", delivery)
-    cells = unpivot_panel(numbered, ["download_id", "trade_date"], "close", ticker)
-    return cells.withColumnRenamed("price", "close_price")
+def panel_quotes(closes: DataFrame) -> DataFrame:
+    """The close cells of wide panels as quotes. Rows without ``panel_id`` are download 0."""
+    delivery = F.zeroifnull("panel_id").alias("download_id")
+    return closes.select(delivery, "trade_date", "ticker", F.col("price").alias("close_price"))
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable, Table
-from monthwise.sources.filesystem import exists
+from monthwise.sources.filesystem import exists, literal_pattern
 from monthwise.sources.uneven import read_uneven
 
 # A folder in which each table is a file or subfolder ``<name>.parquet``, or DataFrames by table
@@ -73,5 +73,5 @@ def stream_files(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.
-    literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", os.fspath(path).rstrip("/"))
+    literal = literal_pattern(os.fspath(path).rstrip("/"))
     return reader.parquet(re.sub(r"[^/]+\Z", r"{\g<0>}", literal))

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 
-def read_uneven(spark: SparkSession, path: str) -> DataFrame:
+def read_uneven(spark: SparkSession, *paths: str, **options: str) -> DataFrame:
     """The rows of all files with the columns of all, and nulls where a file lacks one.
 
     Tasks merge the files' footers. Writers often give one column several types, as when a gap turns
@@ -20,21 +20,21 @@ def read_uneven(spark: SparkSession, path: str) -> DataFrame:
     raises an error only if the column is used.
     """
     try:
-        return spark.read.parquet(path, mergeSchema=True)
+        return spark.read.options(**options).parquet(*paths, mergeSchema=True)
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    return spark.read.schema(_widest_schema(spark, path)).parquet(path)
+    return spark.read.options(**options).schema(_widest_schema(spark, list(paths))).parquet(*paths)
 
 
-def _widest_schema(spark: SparkSession, path: str) -> StructType:
+def _widest_schema(spark: SparkSession, paths: list[str]) -> StructType:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
             fields = pq.read_schema(uri.replace("s3a:", "s3:", 1))
             kinds = [from_arrow_type(field.type, True).simpleString() for field in fields]
             yield pa.record_batch({"name": fields.names, "kind": kinds})
 
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(paths).select("_metadata.file_path")
     described = files.mapInArrow(describe, "name string, kind string")
     # A column of nulls alone may have been written without any type.
     is_agreed = (F.min("kind") == F.max("kind")) & (F.min("kind") != "void")

@@ -1,8 +1,11 @@
 """Wide downloads whose files have different tickers."""
 
+import math
+import random
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from monthwise.errors import MissingDataError
@@ -10,8 +13,18 @@ from monthwise.plans.etl.feeds import unpivot_prices
 from monthwise.plans.etl.ingest import ingest_equities_wide
 from monthwise.plans.etl.panels import refresh_from_panel_files
 from monthwise.schemas import EQUITIES, PRICE_PANELS
+from monthwise.sources import panel_files
+from monthwise.sources.panel_files import PanelFolder
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import land, tuples
+from tests.compare import plan_of
+
+
+@pytest.fixture(autouse=True, params=["merged", "separate"])
+def reading(request, monkeypatch):
+    """Run each test with all files under one schema, and with each file under its own."""
+    monkeypatch.setattr(panel_files, "MERGED_FILES", 100 if request.param == "merged" else 0)
+    return request.param
 
 
 @pytest.fixture
@@ -76,3 +89,45 @@ def test_an_empty_folder_gives_nothing_and_a_missing_one_is_an_error(spark, tmp_
     assert refresh_from_panel_files(spark, {}, panel_dir=str(tmp_path)).collect() == []
     with pytest.raises(MissingDataError):
         refresh_from_panel_files(spark, {}, panel_dir=str(tmp_path / "none"))
+
+
+def test_a_field_that_no_file_has_is_an_error(spark, source):
+    assert tuples(unpivot_prices(spark, source, field="open")) == [(1, "2020-01-15", "AAA", 9)]
+    with pytest.raises(MissingDataError):
+        unpivot_prices(spark, source, field="volume")
+
+
+def test_downloads_of_one_ticker_may_lie_beside_downloads_of_many(spark, tmp_path):
+    for month, cells in enumerate([{"Close": [2.0]}, {"close_one": [3.0], "close_two": [4.0]}], 1):
+        land(tmp_path, PRICE_PANELS, pa.table({"trade_date": [date(2020, month, 15)]} | cells))
+    assert tuples(ingest_equities_wide(spark, tmp_path, ticker="ONE")) == [
+        ("2020-01-31", "ONE", 2, None),
+        ("2020-02-29", "ONE", 3, 0.5),
+        ("2020-02-29", "TWO", 4, None),
+    ]
+
+
+def test_small_and_large_files_give_every_cell_once(spark, tmp_path, reading):
+    draw, cells, listed, sizes = random.Random(0), [], [], []
+    for panel in range(20):
+        days = [date(2020, 1, draw.randint(1, 9)) for _ in range(draw.randrange(6))]
+        prices = {
+            f"T{number}": [draw.choice([None, math.nan, 0, draw.randrange(99) / 4]) for _ in days]
+            for number in draw.sample(range(40), draw.randrange(5))
+        }
+        wide = {f"close_{own}": pa.array(closes, pa.float64()) for own, closes in prices.items()}
+        file = tmp_path / f"panel_id={panel}" / "day [1].parquet"
+        file.parent.mkdir()
+        pq.write_table(pa.table({"trade_date": pa.array(days, pa.date32())} | wide), file, 2)
+        sizes.append(file.stat().st_size)
+        listed += [(panel, ticker) for ticker in prices if days]
+        cells += [
+            (panel, str(day), ticker, price)
+            for ticker, closes in prices.items()
+            for day, price in zip(days, closes, strict=True)
+            if price is not None and not math.isnan(price)
+        ]
+    folder = PanelFolder(spark, tmp_path, whole_file_bytes=sorted(sizes)[14])
+    assert sorted(tuples(folder.cells())) == sorted(cells)
+    assert sorted(tuples(folder.listings())) == sorted(listed)
+    assert ("close_T" in plan_of(PanelFolder(spark, tmp_path).cells())) == (reading == "merged")
