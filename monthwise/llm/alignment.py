@@ -4,6 +4,9 @@ By the q-gram lemma, a pattern of m characters that occurs with at most k edits
 m + 1 - q (k + 1) of its q-grams, and they lie on k + 1 neighbouring diagonals. Counting hits in
 overlapping bands of diagonals therefore loses no occurrence. The filter follows Rasmussen, Stoye
 and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length" (2006).
+
+Long q-grams make few hits but a low bound, which two or three common words already meet. Each band
+that passes is therefore held to the lemma for short q-grams too, before it is aligned.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,9 @@ from monthwise.llm.batches import bounded_runs, offsets_of, owners_of, ranges, r
 HITS_AT_ONCE = 1 << 20
 REGIONS_AT_ONCE = 4096
 NO_CHARACTER = 0xFFFFFFFF
+SHORT_Q, SHORT_HASH_BITS = 3, 11
+# The tables of this many regions' short q-grams fit a processor's cache.
+TABLES_AT_ONCE = 256
 
 
 class Matches(NamedTuple):
@@ -59,7 +65,8 @@ class PatternIndex:
         self.stretch_starts = self.sorted_starts[heads]
         n_grams = np.maximum.reduceat(self.ends_so_far, heads) - self.stretch_starts - q + 1
 
-        hashes = self._hashes(points)[ranges(self.stretch_starts, n_grams)]
+        self.short_grams = _short_grams(points)
+        hashes = _hashes(points, q)[ranges(self.stretch_starts, n_grams)]
         self.slot_bits = int(np.clip(len(hashes).bit_length() + 5, 10, 24))
         slots = self._slots(hashes)
         order = np.argsort(slots)
@@ -77,25 +84,18 @@ class PatternIndex:
         """
         found = [np.zeros((4, 0), np.int64)]
         regions = np.hstack([np.zeros((2, 0), np.int64), *self._regions(text)])
+        if self.q > SHORT_Q:
+            regions = regions[:, self._have_short_grams(text, *regions)]
         for at in range(0, regions.shape[1], REGIONS_AT_ONCE):
             found.append(self._align(text, *regions[:, at : at + REGIONS_AT_ONCE]))
         return Matches(*np.concatenate(found, axis=1))
 
-    def _hashes(self, points: np.ndarray) -> np.ndarray:
-        """A hash of each q-gram. Collisions only add hits, which the alignment then refutes."""
-        n_grams = max(len(points) - self.q + 1, 0)
-        hashes = np.zeros(n_grams, np.uint32)
-        for step in range(self.q):
-            hashes += points[step : step + n_grams]
-            hashes *= np.uint32(0x9E3779B1)
-        return hashes
-
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint32(32 - self.slot_bits)
 
     def _regions(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pattern and the lowest diagonal of each band that has enough hits."""
-        hit_lists = self.list_of_slot.take(self._slots(self._hashes(text)))
+        hit_lists = self.list_of_slot.take(self._slots(_hashes(text, self.q)))
         places = np.flatnonzero(hit_lists)
         places = places[text[places] != NO_CHARACTER]
         first_hit = self.list_starts[hit_lists[places]]
@@ -127,6 +127,29 @@ class PatternIndex:
             diagonals = (places[hit] - offsets)[inside]
             yield _Bands(patterns[inside], diagonals, self.needed, self.cell_bits).corners()
 
+    def _have_short_grams(
+        self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Whether each region lacks no more of its pattern's short q-grams than edits can spoil."""
+        grams, passes = _short_grams(text), np.zeros(len(patterns), bool)
+        by_length = np.argsort(self.lengths[patterns], kind="stable")
+        for at in range(0, len(patterns), TABLES_AT_ONCE):
+            regions = by_length[at : at + TABLES_AT_ONCE]
+            own = patterns[regions]
+            lengths, budgets = self.lengths[own], self.budgets[own]
+            width = (2 << self.cell_bits) + 2 * budgets.max() + lengths.max()
+            origins = diagonals[regions] - budgets
+            near = grams.take(origins[:, None] + np.arange(width), mode="clip")
+            tables = np.arange(len(regions))[:, None] << SHORT_HASH_BITS
+            is_absent = np.ones(len(regions) << SHORT_HASH_BITS, bool)
+            is_absent[tables + near] = False
+
+            steps = np.arange(lengths.max() - SHORT_Q + 1)
+            sought = self.short_grams.take(self.starts[own, None] + steps, mode="clip")
+            lacking = is_absent.take(tables + sought) & (steps + SHORT_Q <= lengths[:, None])
+            passes[regions] = np.count_nonzero(lacking, axis=1) <= SHORT_Q * budgets
+        return passes
+
     def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distances with free ends in the text, a pattern row at a time for all regions.
 
@@ -160,6 +183,20 @@ class PatternIndex:
         return np.concatenate(found, axis=1)
 
 
+def _hashes(points: np.ndarray, q: int) -> np.ndarray:
+    """A hash of each q-gram. Collisions only add hits, which the alignment then refutes."""
+    n_grams = max(len(points) - q + 1, 0)
+    hashes = np.zeros(n_grams, np.uint32)
+    for step in range(q):
+        hashes += points[step : step + n_grams]
+        hashes *= np.uint32(0x9E3779B1)
+    return hashes
+
+
+def _short_grams(points: np.ndarray) -> np.ndarray:
+    return (_hashes(points, SHORT_Q) >> np.uint32(32 - SHORT_HASH_BITS)).astype(np.uint16)
+
+
 class _Bands:
     """Hits counted in overlapping bands of diagonals. ``full`` ones have what their owner needs."""
 
@@ -174,7 +211,8 @@ class _Bands:
         self._cells = owners.astype(narrow) * self._n_cells + (cells - self._lowest).astype(narrow)
         ordered = np.sort(self._cells)
         ahead = ordered[needed.min() - 1 :]
-        dense = np.unique(ordered[np.flatnonzero(ahead - ordered[: len(ahead)] <= 1)])
+        dense = ordered[np.flatnonzero(ahead - ordered[: len(ahead)] <= 1)]
+        dense = dense[run_starts(dense)]
         in_band = np.searchsorted(ordered, dense + 2) - np.searchsorted(ordered, dense)
         self.full = dense[in_band >= needed[dense // self._n_cells]]
 

@@ -46,6 +46,26 @@ def test_no_occurrence_within_the_budget_is_lost(monkeypatch, hits_at_once, q, e
             assert best == min(fewest_edits(pattern, text), budgets[number] + 1)
 
 
+@pytest.mark.parametrize(("removed", "added"), [(1, []), (1, [999]), (0, [999])])
+def test_edits_that_spoil_as_many_short_grams_as_they_can(removed, added):
+    pattern, lengths = list(range(80)), np.array([80])
+    index = PatternIndex(np.array(pattern, np.uint32), lengths, MatchRule().budgets(lengths), 8)
+    for first in range(2, 46):
+        edited = list(pattern)
+        for at in range(first + 28, first - 1, -4):
+            edited[at : at + removed] = added
+        text = np.array([500] * (first - 2) + edited + [NO_CHARACTER] * index.reach, np.uint32)
+        assert index.search(text).edits.min() == fewest_edits(pattern, text) == 8
+
+
+def test_a_shared_phrase_alone_is_not_aligned(monkeypatch):
+    pattern, lengths = np.arange(80, dtype=np.uint32), np.array([80])
+    index = PatternIndex(pattern, lengths, MatchRule().budgets(lengths), 8)
+    monkeypatch.setattr(index, "_align", lambda *_: pytest.fail("the filter let the phrase pass"))
+    text = np.array([*range(100, 200), *pattern[30:55]] + [NO_CHARACTER] * index.reach, np.uint32)
+    assert len(index.search(text).pattern) == 0
+
+
 @pytest.mark.parametrize("block_chars", [300, 1 << 20])
 def test_edited_reformatted_and_partial_leaks(spark, block_chars):
     short, long_item = prose(1, 14), prose(2, 80)
