@@ -15,7 +15,8 @@ are. Rows are never deleted, and a table must have one writer at a time.
 import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import nullcontext
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ from monthwise.sources.versions import all_versions, committed_versions, write_v
 log = logging.getLogger(__name__)
 
 CHANGES_PER_PARTITION = 8
+# A batch of up to this many series names each of them to the scans of the stored rows.
+MAX_NAMED_KEYS = 200
+# Spark lets Parquet test pages against each value of a list only up to this length.
+KEYS_PER_LIST = 10
 # The tables whose series are looked up so often that each commit also writes their directory.
 WITH_DIRECTORY = (EQUITIES,)
 # What is derived from the table as of a commit lies in these subfolders, which Spark's scans skip.
@@ -198,11 +203,8 @@ class Warehouse(Mapping[str, DataFrame]):
         if not history.commits:
             self._commit(table, upsert(self._seeded(table), batch, table.keys), SNAPSHOT)
             return
-        # Files are sorted by their first key, so its range in the batch skips row groups too.
-        lead = F.col(table.keys[0])
-        extent = batch.agg(F.collect_set(_partition_number(table)), F.min(lead), F.max(lead))
-        partitions, lowest, highest = extent.first()
-        rivals = self._assemble(table, history, partitions).where(lead.between(lowest, highest))
+        partitions, is_reached = reach_of(batch, table)
+        rivals = self._assemble(table, history, partitions).where(is_reached)
         with cached(changed_rows(rivals, batch, table.keys)) as changed:
             self.put(table, changed)
 
@@ -282,6 +284,24 @@ def partitions_of(rows: DataFrame, table: Table) -> set[int | None]:
     return {number for (number,) in rows.select(_partition_number(table)).distinct().collect()}
 
 
+def reach_of(batch: DataFrame, table: Table) -> tuple[list[int], Column]:
+    """The partitions of a batch, and a test that every row with one of its first keys passes.
+
+    Files are sorted by their first key, so the test lets a scan skip pages and row groups. It names
+    the keys of a small batch, whose few series may lie anywhere in that order, and gives the range
+    of a larger one.
+    """
+    lead, number = F.col(table.keys[0]), _partition_number(table)
+    extent = [F.collect_set(number), F.min(lead), F.max(lead), F.approx_count_distinct(lead)]
+    partitions, lowest, highest, about = batch.agg(*extent).first()
+    if lowest != highest and about <= MAX_NAMED_KEYS:
+        keys = [key for (key,) in batch.select(lead).distinct().take(MAX_NAMED_KEYS + 1)]
+        if len(keys) <= MAX_NAMED_KEYS:
+            lists = (keys[at : at + KEYS_PER_LIST] for at in range(0, len(keys), KEYS_PER_LIST))
+            return partitions, reduce(or_, map(lead.isin, lists))
+    return partitions, lead.between(lowest, highest)
+
+
 def in_partitions(rows: DataFrame, table: Table, partitions: Partitions) -> DataFrame:
     """The rows that belong in some of the table's partitions; all, if it is not partitioned."""
     if partitions is None or table.partitioning is None:
@@ -310,4 +330,6 @@ def _partition_number(table: Table) -> Column:
 def _newest_rows(changes: DataFrame, table: Table) -> DataFrame:
     """Each key's row from the last commit that has it. Paths sort as their commits do."""
     newest = F.max_by(F.struct(*table.schema.names), "_metadata.file_path").alias("row")
-    return changes.select("*", "_metadata").groupBy(*table.keys).agg(newest).select("row.*")
+    # Keys are taken from the grouping, so that a filter on them still reaches the scan.
+    own = (name if name in table.keys else f"row.{name}" for name in table.schema.names)
+    return changes.select("*", "_metadata").groupBy(*table.keys).agg(newest).select(*own)

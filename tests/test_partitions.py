@@ -1,6 +1,7 @@
 """An upsert opens and rewrites only its own years, and the ticker directory keeps up with it."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from monthwise.plans.dashboard.kpis import kpi_summary
 from monthwise.plans.panel import Panel
 from monthwise.schemas import EQUITIES
 from monthwise.sources import warehouse as warehouse_module
-from monthwise.sources.warehouse import Warehouse
+from monthwise.sources.warehouse import Warehouse, reach_of
 from tests.builders import frame, tuples, unreadable
 from tests.compare import assert_same_rows, plan_of
 
@@ -54,6 +55,37 @@ def test_upserts_and_their_compaction_touch_only_their_own_year(prices):
     assert closes(prices) == [0, 0, 3, 0]
 
 
+def test_a_download_of_scattered_tickers_reads_only_their_pages(spark, tmp_path):
+    def rows(numbers, close):
+        named = ["format_string('T%06d', id) AS ticker", "date'2020-06-30' AS period_date"]
+        return numbers.selectExpr(*named, f"{close}D AS adj_close", "0D AS monthly_return")
+
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.upsert(EQUITIES, rows(spark.range(400_000), 1), prepared=True)
+    batch = rows(spark.range(12).union(spark.range(399_999, 400_001)), 2)
+    years, is_reached = reach_of(batch, EQUITIES)
+    rivals = warehouse.read(EQUITIES, years).where(is_reached)
+    assert len(rivals.collect()) == 13
+    scan = rivals._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+    warehouse.upsert(EQUITIES, batch)
+    assert tuples(warehouse.read(EQUITIES).groupBy("adj_close").count()) == [(1, 399_987), (2, 14)]
+
+
+@pytest.mark.parametrize(("max_named", "pushed"), [(2, "In(ticker"), (1, "LessThanOrEqual(ticker")])
+def test_a_batchs_tickers_reach_every_layer_of_changes(prices, monkeypatch, max_named, pushed):
+    monkeypatch.setattr(warehouse_module, "MAX_NAMED_KEYS", max_named)
+    set_close(prices, 1.0, 2020, ticker="MMM")
+    set_close(prices, 2.0, 2020, ticker="ZZZ")
+    batch = frame(prices.spark, EQUITIES, [("2020-06-30", t, 3.0, None) for t in ("AAA", "ZZZ")])
+    years, is_reached = reach_of(batch, EQUITIES)
+    scans = re.findall("PushedFilters: .*", plan_of(prices.read(EQUITIES, years).where(is_reached)))
+    assert len(scans) == 3 and all(pushed in scan for scan in scans)
+    prices.upsert(EQUITIES, batch)
+    stored = tuples(prices.read(EQUITIES, years), "ticker", "adj_close")
+    assert stored == [("AAA", 3), ("MMM", 1), ("ZZZ", 3)]
+
+
 def test_each_year_is_compacted_when_it_is_due_itself(prices):
     set_close(prices, 1.0, 2021)
     set_close(prices, 2.0, 2021)
