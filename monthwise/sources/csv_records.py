@@ -34,7 +34,7 @@ Split = tuple[str, int]
 
 def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any record at a path goes on past its first line. The scan ends at the first such."""
-    return not spark.read.text(path).where(_ends_open(F.col("value"))).isEmpty()
+    return not spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty()
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +92,8 @@ class _Cursor(NamedTuple):
         return _Cursor(bool(ends_open[-1]), self.n_lines + len(run), int(first_lines[-1]))
 
 
-def _ends_open(text: Column) -> Column:
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted cell open."""
     return text.contains('"') & ~text.rlike(CLOSED_CELLS)
 
 
@@ -104,8 +105,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return steady.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        _ends_open(text).alias("opens"),
-        (~text.contains('"') | _ends_open(F.concat(F.lit('"'), text))).alias("stays_open"),
+        ends_in_quotes(text).alias("opens"),
+        (~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))).alias("stays_open"),
         F.make_valid_utf8(text).alias("text"),
     )
 

@@ -15,9 +15,14 @@ from monthwise.functions.binding import computed_once, let
 from monthwise.functions.parsing import coerce
 from monthwise.operators.reshape import STACKED_TYPES, stacked_names
 from monthwise.schemas import MONTHLY_TABLES, MonthlyTable
+from monthwise.sources.csv_records import ends_in_quotes
 
 # One cell and the comma after it: quoted, with inner quotes doubled, or bare.
 CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One record and its line end. Only quotes that enclose a whole cell can hold a line break, so a
+# line that was cut off inside quotes does not swallow those up to the next quoted cell.
+_ANY_CELL = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z))?+[^,\n]*+'
+RECORD = rf"(?:{_ANY_CELL},)*+{_ANY_CELL}\n?+"
 REJECTIONS = ("bad_header", "bad_keys")
 
 
@@ -42,10 +47,13 @@ def parse_files(files: DataFrame, fields: Sequence[str] = tuple(STACKED_TYPES))
 
     ``table_name`` is null if the file's name selects no table. ``lines`` holds the non-blank lines
     after the header, with the ``fields`` asked for: stacked columns, ``line_no`` or ``line_text``.
-    A cell that is empty, absent or unreadable is null.
+    A cell that is empty, absent or unreadable is null. Lines that a quoted line break joins count
+    as one, under the number of the first.
     """
     first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
-    header = F.when(first_line != "", split_cells(first_line)).otherwise(F.array())
+    first_record = _without_line_end(F.regexp_extract("file_text", RECORD, 0))
+    top = F.when(ends_in_quotes(first_line), first_record).otherwise(first_line)
+    header = let(top, lambda text: F.when(text != "", split_cells(text)).otherwise(F.array()))
     headed = files.withColumn("header", computed_once(header))
     laid_out = headed.withColumn("layout", computed_once(_layout(F.col("header"))))
 
@@ -62,7 +70,7 @@ def parse_files(files: DataFrame, fields: Sequence[str] = tuple(STACKED_TYPES))
         return F.when((index > 0) & (text != ""), let(split_cells(text), line))
 
     content = F.when(F.isnotnull("layout"), F.col("file_text")).otherwise("")
-    texts = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    texts = _record_of_each_line(content)
     return laid_out.select(
         "file_id",
         "layout.table_name",
@@ -107,6 +115,23 @@ def vet_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _record_of_each_line(content: Column) -> Column:
+    """For each line of a file, the record that begins there, or empty text if none does."""
+
+    def with_its_lines(record: Column) -> Column:
+        n_breaks = F.regexp_count(record, F.lit("\n"))
+        return F.array_prepend(F.array_repeat(F.lit(""), n_breaks), record)
+
+    records = F.transform(F.regexp_extract_all(content, F.lit(RECORD), 0), _without_line_end)
+    joined = F.flatten(F.transform(records, with_its_lines))
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(lines, lambda own: F.when(F.exists(own, ends_in_quotes), joined).otherwise(own))
+
+
+def _without_line_end(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r?\n\z", "")
+
+
 def _layout(header: Column) -> Column:
     """The table that a file's name selects, and the index of each field's cell, or -1."""
 

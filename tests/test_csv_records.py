@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.errors import MalformedFileError, MissingDataError
-from monthwise.plans.etl.loads import load_csv_folder
-from monthwise.schemas import EQUITIES, HEADLINE, SECTORS
+from monthwise.plans.etl.loads import load_csv_folder, load_sectors
+from monthwise.schemas import CSV_FILES, EQUITIES, HEADLINE, SECTORS
 from monthwise.session import side_session
 from monthwise.sources.csv_folder import csv_rows, csv_scan
 from monthwise.sources.csv_records import csv_records
-from monthwise.sources.handoff import split_cells
-from tests.builders import tuples
+from monthwise.sources.handoff import parse_files, split_cells
+from tests.builders import NOON, frame, source_of, tuples
 from tests.compare import plan_of
 
 
@@ -95,3 +95,33 @@ def test_a_file_whose_lines_are_records_is_not_shuffled(spark, tmp_path):
     (tmp_path / "plain.csv").write_text('period_date,value,note\n2020-01-01,4,"a, ""b"""\n')
     rows = csv_scan(spark, str(tmp_path), HEADLINE)
     assert "FileScan csv" in plan_of(rows) and "Exchange" not in plan_of(rows)
+
+
+def landed_lines(spark, *texts):
+    files = frame(spark, CSV_FILES, [(n, SECTORS.file_name, NOON, t) for n, t in enumerate(texts)])
+    parsed = parse_files(files, ["line_no", "line_text"])
+    return parsed.select("file_id", "header", F.inline("lines")).orderBy("file_id", "line_no")
+
+
+def test_a_file_landed_as_one_cell_gives_the_same_records(spark):
+    texts = [awkward_file(seed) for seed in range(5)]
+    lines = landed_lines(spark, *texts).withColumn("line_text", split_cells(F.col("line_text")))
+    expected = [
+        (file_id, header, *record)
+        for file_id, ((_, header), *records) in enumerate(map(plain_records, texts))
+        for record in records
+    ]
+    assert list(map(tuple, lines.collect())) == expected
+
+
+def test_a_landed_line_cut_off_inside_quotes_swallows_no_other(spark):
+    lines = ['2020-01-01,K,"Mining, an', "2020-02-01,K,Mining,2", '2020-03-01,K,"Mining, oil",3']
+    found = landed_lines(spark, "\n".join([",".join(SECTORS.schema.names), *lines]))
+    assert tuples(found, "line_no", "line_text") == list(enumerate(lines, 2))
+
+
+def test_a_landed_name_with_a_line_break_is_loaded_whole(spark):
+    text = ",".join(SECTORS.schema.names) + '\r\n2020-01-01,K,"Mining,\r\nand ""oil""",1.5\r\n'
+    source = source_of(spark, {CSV_FILES: [(1, SECTORS.file_name, NOON, text)]})
+    loaded = tuples(load_sectors(spark, source), *SECTORS.schema.names)
+    assert loaded == [("2020-01-01", "K", 'Mining,\r\nand "oil"', 1.5)]
