@@ -1,49 +1,107 @@
-"""A monthly table bucketed and sorted by series, so that work per series needs no shuffle."""
+"""A monthly table bucketed and sorted by series, so that work per series needs no shuffle.
+
+A copy holds the table as of one commit, at ``<folder>/<commit>/00000001-buckets<n>``. It stays of
+use after later upserts: their few rows are sent to the buckets, and the many stay where they lie.
+"""
 
 import hashlib
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from monthwise.operators.series import BUCKETED
 from monthwise.schemas import MonthlyTable
 from monthwise.sources.filesystem import qualified_path
-from monthwise.sources.versions import MARK_SUCCESS, committed_versions, next_version
+from monthwise.sources.versions import (
+    MARK_SUCCESS,
+    all_versions,
+    committed_versions,
+    next_version,
+    version_name,
+)
 
 KIND = "buckets"
 
 
-def write_bucketed(rows: DataFrame, table: MonthlyTable, folder: str, n_buckets: int) -> None:
-    """Write the next version in ``folder``, with one sorted file per bucket."""
+class BucketedCopy(NamedTuple):
+    """The files at ``path`` hold a table in ``n_buckets``, as of the commit named ``as_of``."""
+
+    path: str
+    n_buckets: int
+    as_of: str
+
+    def lacks(self, commit: str) -> bool:
+        """Whether a commit was made after the copy."""
+        return version_name(commit) > self.as_of
+
+
+def write_bucketed(
+    rows: DataFrame, table: MonthlyTable, folder: str, commit: str, n_buckets: int
+) -> None:
+    """Write a copy of the ``rows`` as of a ``commit``, with one sorted file per bucket."""
     if n_buckets < 1:
         raise ValueError("there must be at least one bucket")
-    spark = rows.sparkSession
-    path = qualified_path(spark, next_version(spark, folder, f"{KIND}{n_buckets}"))
+    spark, own = rows.sparkSession, f"{folder}/{version_name(commit)}"
+    path = qualified_path(spark, next_version(spark, own, f"{KIND}{n_buckets}"))
     writer = rows.repartition(n_buckets, table.series).write.bucketBy(n_buckets, table.series)
     name = _catalog_name(table, path)
     writer.sortBy(*table.keys).saveAsTable(name, "parquet", path=path, **MARK_SUCCESS)
 
 
-def stored_buckets(spark: SparkSession, folder: str) -> tuple[str, int] | None:
-    """The path of the newest version in ``folder``, and its number of buckets."""
-    path = next(committed_versions(spark, folder), None)
-    return path and (qualified_path(spark, path), int(path.rpartition(KIND)[2]))
+def newest_copy(spark: SparkSession, folder: str) -> BucketedCopy | None:
+    """The last copy in ``folder`` that was written to its end."""
+    for own in reversed(all_versions(spark, folder)):
+        if path := next(committed_versions(spark, own), None):
+            return BucketedCopy(path, int(path.rpartition(KIND)[2]), version_name(own))
+    return None
+
 
+def superseded_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the copies before the ``newest_copy``, so never one that is being written."""
+    copy = newest_copy(spark, folder)
+    if copy is None:
+        return []
+    own = f"{folder}/{copy.as_of}"
+    of_earlier_commits = [path for path in all_versions(spark, folder) if path < own]
+    return of_earlier_commits + [path for path in all_versions(spark, own) if path < copy.path]
 
-def read_bucketed(spark: SparkSession, table: MonthlyTable, path: str, n_buckets: int) -> DataFrame:
-    """The rows of ``stored_buckets``.
+
+def read_bucketed(
+    spark: SparkSession, table: MonthlyTable, copy: BucketedCopy, later: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a copy, brought up to date by a scan of the ``later`` commits' files.
 
     Spark learns of buckets only through its catalog. The files are declared there if need be, so a
     session with just an in-memory catalog can use what an earlier one wrote.
     """
+    path = qualified_path(spark, copy.path)
     name = _catalog_name(table, path)
     if not spark.catalog.tableExists(name):
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({table.series}) SORTED BY ({', '.join(table.keys)}) "
-            f"INTO {n_buckets} BUCKETS LOCATION '{location}'"
+            f"INTO {copy.n_buckets} BUCKETS LOCATION '{location}'"
         )
-    return spark.table(name).withMetadata(table.series, {BUCKETED: True})
+    rows = _marked(spark.table(name), table)
+    return rows if later is None else _overlaid(rows, later, table, copy.n_buckets)
+
+
+def _marked(rows: DataFrame, table: MonthlyTable) -> DataFrame:
+    return rows.withMetadata(table.series, {BUCKETED: True})
+
+
+def _overlaid(rows: DataFrame, later: DataFrame, table: MonthlyTable, n_buckets: int) -> DataFrame:
+    """Each key's newest row. A union of two sides that are hashed alike keeps their partitions."""
+    # Paths sort as their commits do.
+    revisions = later.select("*", F.col("_metadata.file_path").alias("_written"))
+    both = rows.withColumn("_written", F.lit("")).unionByName(
+        _marked(revisions.repartition(n_buckets, table.series), table)
+    )
+    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_written"))
+    ranked = both.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(rows.columns)
 
 
 def _catalog_name(table: MonthlyTable, path: str) -> str:

@@ -61,6 +61,10 @@ class History:
             return self.live
         return [own for own in self.live if own.partition is None or own.partition in partitions]
 
+    def is_most(self, folders: Collection[Folder]) -> bool:
+        """Whether some of the live folders hold over half of the table's partitions whole."""
+        return 2 * sum(own.is_whole for own in folders) > sum(own.is_whole for own in self.live)
+
     def n_changes(self) -> Counter[int | None]:
         """How many upserts have changed each partition since it was last written whole."""
         return Counter(folder.partition for folder in self.live if not folder.is_whole)

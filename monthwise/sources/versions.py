@@ -40,5 +40,10 @@ def committed_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     return (path for path in newest_first if exists(spark, f"{path}/{COMMIT_MARKER}"))
 
 
+def version_name(path: str) -> str:
+    """The ``<number>-<kind>`` of a version's path. Names sort as their versions were written."""
+    return path.rpartition("/")[2]
+
+
 def _version_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if VERSION_NAME.fullmatch(name)]

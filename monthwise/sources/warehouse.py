@@ -27,7 +27,7 @@ from monthwise.operators.series import date_spans
 from monthwise.schemas import ALL_TABLES, EQUITIES, MONTHLY_TABLES, MonthlyTable, Table
 from monthwise.scratch import cached, fresh_folder
 from monthwise.session import side_by_side
-from monthwise.sources.bucketed import read_bucketed, stored_buckets, write_bucketed
+from monthwise.sources.bucketed import newest_copy, read_bucketed, superseded_copies, write_bucketed
 from monthwise.sources.commits import (
     CHANGES,
     COMPACTION,
@@ -44,13 +44,15 @@ from monthwise.sources.versions import all_versions, committed_versions, write_v
 log = logging.getLogger(__name__)
 
 CHANGES_PER_PARTITION = 8
+# A bucketed copy is renewed once later commits hold this share of its rows.
+MAX_LAG = 0.1
 # A batch of up to this many series names each of them to the scans of the stored rows.
 MAX_NAMED_KEYS = 200
 # Spark lets Parquet test pages against each value of a list only up to this length.
 KEYS_PER_LIST = 10
 # The tables whose series are looked up so often that each commit also writes their directory.
 WITH_DIRECTORY = (EQUITIES,)
-# What is derived from the table as of a commit lies in these subfolders, which Spark's scans skip.
+# Spark's scans skip these subfolders: that of a commit's directory, and that of a table's copies.
 DIRECTORY, BUCKETS = "_directory", "_buckets"
 
 
@@ -84,10 +86,14 @@ class Warehouse(Mapping[str, DataFrame]):
         file of another is opened. A read of most of the table uses its ``bucket`` copy, if any.
         """
         history = self._history(table)
-        if history.commits and 2 * len(history.holding(partitions)) > len(history.live):
-            copy = stored_buckets(self.spark, f"{history.commits[0]}/{BUCKETS}")
-            if copy:
-                return in_partitions(read_bucketed(self.spark, table, *copy), table, partitions)
+        wanted = history.holding(partitions)
+        copy = newest_copy(self.spark, self._copies(table)) if history.is_most(wanted) else None
+        if copy:
+            later = [folder for folder in wanted if copy.lacks(folder.commit)]
+            if not history.is_most(later):
+                revisions = self._scan(table, later) if later else None
+                rows = read_bucketed(self.spark, table, copy, revisions)
+                return in_partitions(rows, table, partitions)
         return self._assemble(table, history, partitions)
 
     def read_stacked(self) -> DataFrame:
@@ -164,25 +170,30 @@ class Warehouse(Mapping[str, DataFrame]):
         if due:
             self._rewrite(table, self._history(table), due)
 
-    def compact(self, table: Table) -> None:
-        """Write every partition that has changes whole again, as upserts do when they are due."""
+    def compact(self, table: Table) -> int:
+        """Write the partitions with changes whole again, as upserts do when due, and count them."""
         history = self._history(table)
-        if history.n_changes():
-            self._rewrite(table, history, set(history.n_changes()))
+        changed = set(history.n_changes())
+        if changed:
+            self._rewrite(table, history, changed)
+        return len(changed)
 
-    def bucket(self, table: MonthlyTable, n_buckets: int) -> None:
-        """Keep a copy of the table as it is now, bucketed and sorted by series.
+    def bucket(self, table: MonthlyTable, n_buckets: int, max_lag: float = MAX_LAG) -> None:
+        """Make sure of a copy of the table that is bucketed and sorted by series.
 
         Analyses then work per series without a shuffle, so one shuffle here saves one in each of
-        them. A task reads one bucket. The copy serves until an upsert next changes the table.
+        them. A task reads one bucket. Only the rows of later commits are still shuffled, so the
+        copy is written again only once they number more than ``max_lag`` times its own.
         """
         if not self._history(table).commits:
             self._commit(table, self._seeded(table), SNAPSHOT)
-        history = self._history(table)
-        folder = f"{history.commits[0]}/{BUCKETS}"
-        copy = stored_buckets(self.spark, folder)
-        if copy is None or copy[1] != n_buckets:
-            write_bucketed(self._assemble(table, history), table, folder, n_buckets)
+        history, folder = self._history(table), self._copies(table)
+        copy = newest_copy(self.spark, folder)
+        if copy and copy.n_buckets == n_buckets:
+            later = self._scan(table, [own for own in history.live if copy.lacks(own.commit)])
+            if later.count() <= max_lag * read_bucketed(self.spark, table, copy).count():
+                return
+        write_bucketed(self._assemble(table, history), table, folder, history.commits[0], n_buckets)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that no new reader needs, for the store's own retention rules to expire.
@@ -196,7 +207,8 @@ class Warehouse(Mapping[str, DataFrame]):
         needed = {history.commits[-1], *(folder.commit for folder in history.live)}
         earlier = written[: written.index(history.commits[0])]
         parts = [folder.path for folder in history.superseded if folder.commit in needed]
-        return sorted([*(path for path in earlier if path not in needed), *parts])
+        copies = superseded_copies(self.spark, self._copies(table))
+        return sorted([*(path for path in earlier if path not in needed), *parts, *copies])
 
     def _apply(self, table: Table, batch: DataFrame) -> None:
         history = self._history(table)
@@ -278,6 +290,9 @@ class Warehouse(Mapping[str, DataFrame]):
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def _copies(self, table: Table) -> str:
+        return f"{self._folder(table)}/{BUCKETS}"
+
 
 def partitions_of(rows: DataFrame, table: Table) -> set[int | None]:
     """The table's partitions that have any of the rows. The calendar or the shards bound them."""

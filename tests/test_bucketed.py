@@ -1,6 +1,9 @@
 """Over bucketed prices, the analyses give the same results and never shuffle a price."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.plans.dashboard import sql
 from monthwise.plans.dashboard.charts import sector_vs_etf
@@ -12,9 +15,10 @@ from monthwise.plans.etl.sql import NIGHTLY_REFRESH
 from monthwise.plans.research.performance import latest_momentum
 from monthwise.plans.research.sql import LATEST_MOMENTUM
 from monthwise.schemas import EQUITIES
+from monthwise.session import side_session
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import frame, tuples
-from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql, shuffled_rows
 
 PRICE_COLUMNS = {"adj_close", "monthly_return", "period_date", "ym"}
 
@@ -61,7 +65,7 @@ def test_one_ticker_reads_one_bucket_and_one_year_its_own_folder(spark, bucketed
     assert all("year=2019" in file for file in bucketed.read(EQUITIES, [2019]).inputFiles())
 
 
-def test_the_copy_outlives_the_catalog_but_not_the_next_change(spark, awkward_dir, tmp_path):
+def test_the_copy_outlives_the_catalog_and_never_hides_a_change(spark, awkward_dir, tmp_path):
     root = tmp_path / "it's a warehouse"
     tables = nightly_refresh(spark, awkward_dir, warehouse_dir=root, price_buckets=2)
     assert_same_rows(tables, run_sql(awkward_dir, NIGHTLY_REFRESH))
@@ -71,7 +75,86 @@ def test_the_copy_outlives_the_catalog_but_not_the_next_change(spark, awkward_di
     warehouse.bucket(EQUITIES, 2)
     assert price_shuffles(latest_momentum(spark, warehouse)) == 0
     assert_same_rows(warehouse.read_stacked(), run_sql(awkward_dir, NIGHTLY_REFRESH))
-    assert len(list(root.glob("*/*/_buckets/*/*.parquet"))) == 2
+    assert len(list(root.glob("*/_buckets/*/*/*.parquet"))) == 2
 
     warehouse.upsert(EQUITIES, frame(spark, EQUITIES, [("2020-01-31", "NEW", 7.0, None)]))
     assert ("NEW", 7) in tuples(latest_momentum(spark, warehouse), "ticker", "latest_close")
+
+
+def ten_years(spark):
+    """A seed of 120 month ends for each of 20 tickers."""
+    prices = spark.range(2400).selectExpr(
+        "last_day(add_months(DATE '2010-01-01', int(id % 120))) AS period_date",
+        "concat('T', id DIV 120) AS ticker",
+        "double(id + 1) AS adj_close",
+        "double(NULL) AS monthly_return",
+    )
+    return {EQUITIES.name: prices}
+
+
+def revise(warehouse, *rows):
+    warehouse.upsert(EQUITIES, frame(warehouse.spark, EQUITIES, rows))
+
+
+def copies_in(root):
+    return sorted(str(path) for path in Path(root).glob("*/_buckets/*/*"))
+
+
+@pytest.fixture(scope="module")
+def revised(spark, tmp_path_factory):
+    """Two warehouses with the same upserts, of which only the first was bucketed before them."""
+    twins = [Warehouse(spark, tmp_path_factory.mktemp("twin"), ten_years(spark)) for _ in range(2)]
+    twins[0].bucket(EQUITIES, 3)
+    for own in twins:
+        revise(own, ("2018-12-31", "T1", 5.0, 0.5))
+        own.compact(EQUITIES)
+        revise(own, ("2019-12-31", "T1", 9.0, 0.5), ("2020-01-31", "NEW", 7.0, None))
+        revise(own, ("2019-12-31", "T1", 8.0, None), ("2018-12-31", "T2", 6.0, None))
+    return twins
+
+
+@pytest.mark.parametrize("keeps_partitions", ["true", "false"])
+def test_later_commits_are_laid_over_the_copy(spark, revised, keeps_partitions):
+    session = side_session(spark, {"spark.sql.unionOutputPartitioning": keeps_partitions})
+    lagging, plain = Warehouse(session, revised[0].root), revised[1]
+    for years in (None, range(2012, 2019)):
+        rows = lagging.read(EQUITIES, years)
+        assert any("_buckets" in file for file in rows.inputFiles())
+        assert_same_rows(rows, plain.read(EQUITIES, years))
+    assert_same_rows(latest_momentum(session, lagging), latest_momentum(spark, plain))
+    for is_chosen in (F.col("ticker") == ticker for ticker in ("T1", "T7", "NEW")):
+        assert_same_rows(*(own.read(EQUITIES).where(is_chosen) for own in (lagging, plain)))
+
+
+def test_only_the_rows_of_later_commits_are_shuffled(spark, revised):
+    session = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    result = latest_momentum(session, Warehouse(session, revised[0].root))
+    assert len(result.collect()) == 21
+    assert shuffled_rows(result) == [240 + 4]
+
+
+def test_the_copy_is_renewed_only_once_it_lags_far(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, ten_years(spark))
+    warehouse.bucket(EQUITIES, 2)
+    (first,) = copies_in(tmp_path)
+    revise(warehouse, ("2019-12-31", "T1", 9.0, None))
+    warehouse.bucket(EQUITIES, 2)
+    assert copies_in(tmp_path) == [first] and warehouse.superseded_folders(EQUITIES) == []
+
+    warehouse.upsert(EQUITIES, warehouse.read(EQUITIES).withColumn("adj_close", F.lit(1.0)))
+    warehouse.compact(EQUITIES)
+    assert not any("_buckets" in file for file in warehouse.read(EQUITIES).inputFiles())
+    warehouse.bucket(EQUITIES, 2)
+    assert price_shuffles(latest_momentum(spark, warehouse)) == 0
+    assert tuples(warehouse.read(EQUITIES).groupBy("adj_close").count()) == [(1, 2400)]
+    expired = [path for path in warehouse.superseded_folders(EQUITIES) if "_buckets" in path]
+    assert expired == [str(Path(first).parent)]
+
+
+def test_an_unfinished_copy_is_neither_read_nor_offered_for_expiry(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, ten_years(spark))
+    warehouse.bucket(EQUITIES, 2)
+    revise(warehouse, ("2020-01-31", "T1", 9.0, None))
+    (tmp_path / EQUITIES.name / "_buckets/00000002-changes/00000001-buckets2").mkdir(parents=True)
+    assert warehouse.read(EQUITIES).count() == 2401
+    assert warehouse.superseded_folders(EQUITIES) == []
