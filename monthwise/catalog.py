@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from monthwise.plans.dashboard import charts, controls, correlations, kpis, monthly, selections
-from monthwise.plans.etl import exports, feeds, ingest, loads, panels, patches, refresh, splicing
+from monthwise.plans.etl import (
+    exports,
+    feeds,
+    ingest,
+    loads,
+    panels,
+    patches,
+    refresh,
+    splicing,
+    upkeep,
+)
 from monthwise.plans.models import (
     clusters,
     employment_forecast,
@@ -48,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         patches.register_ticker_months,
         exports.sorted_csv_export,
         exports.database_round_trip,
+        upkeep.maintain_warehouse,
         controls.dashboard_controls,
         correlations.correlation_snapshot,
         correlations.jobs_return_correlation,

@@ -1,11 +1,14 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from monthwise import cli
 from monthwise.catalog import JOBS
 from monthwise.cli import build_parser, main
-from tests.builders import tuples
+from monthwise.schemas import EQUITIES
+from monthwise.sources.warehouse import Warehouse
+from tests.builders import frame, tuples, unreadable
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +45,28 @@ def test_a_known_failure_is_one_line_and_a_status(empty_dir, capsys):
 
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(awkward_dir, tmp_path):
     assert main(["table_overview", awkward_dir, "--warehouse-dir", f"{tmp_path}/typo"]) == 1
+
+
+def test_upkeep_compacts_once_and_lists_only_what_no_read_needs(spark, empty_dir, tmp_path):
+    root, rows = tmp_path / "warehouse", [(f"{y}-01-31", "A", 1.0, None) for y in (2019, 2020)]
+    warehouse = Warehouse(spark, root)
+    warehouse.upsert(EQUITIES, frame(spark, EQUITIES, rows))
+    warehouse.bucket(EQUITIES, 2)
+    rows[1] = ("2020-01-31", "A", 2.0, 1.0)
+    warehouse.upsert(EQUITIES, frame(spark, EQUITIES, rows))
+
+    def maintain(output):
+        options = ["--warehouse-dir", str(root), "--price-buckets", "2", "--output", str(output)]
+        assert main(["maintain_warehouse", empty_dir, *options]) == 0
+        report = {row.table_name: row for row in spark.read.parquet(str(output)).collect()}
+        return report[EQUITIES.name], set(root.rglob("*.parquet"))
+
+    (first, files), (second, later_files) = maintain(tmp_path / "a"), maintain(tmp_path / "b")
+    assert (first.partitions_compacted, second.partitions_compacted, files) == (1, 0, later_files)
+    names = ("00000001-snapshot/year=2020", "00000002-changes", "_buckets/00000001-snapshot")
+    assert first.superseded_folders == [f"{root}/{EQUITIES.name}/{name}" for name in names]
+    expired = (file for path in first.superseded_folders for file in Path(path).rglob("*.parquet"))
+    with unreadable(expired):
+        assert tuples(warehouse.read(EQUITIES)) == rows
+        assert tuples(warehouse.read(EQUITIES, [2020])) == rows[1:]
+    assert main(["maintain_warehouse", empty_dir]) == 1
