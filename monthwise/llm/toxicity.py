@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Texts, Words, byte_class, run_starts, text_slices
+from monthwise.llm.batches import Texts, Words, byte_class, lists, run_starts, text_slices
 from monthwise.llm.lexicon import STEM, LexiconAutomaton
 from monthwise.llm.logistic import sigmoid
 
@@ -35,6 +35,10 @@ ARTICLES = "the das der la el le".split()
 NAMING = "word term slur insult wort begriff palabra término mot terme".split()
 # A pair of single quotes, which unlike apostrophes have no letter on their outer sides.
 SINGLE_QUOTED = r"\B['‘](\b[^\n]*?)['’]\B"
+# What a window can find. A match's *context* is a number with one bit for each of them.
+FINDINGS = ("quoted", "attributed", "directed")
+N_CONTEXTS = 1 << len(FINDINGS)
+FEATURES = "score double, evidence double, n_matches long, n_words long, by_context array<double>"
 
 LETTERS = byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 # Signs that stand in for a letter when they have letters on both sides.
@@ -58,10 +62,16 @@ class ContextWindow:
     attributed: float = 0.25
     directed: float = 1.5
 
+    def evidence(self, by_context: np.ndarray) -> np.ndarray:
+        """The scaled sum of each row, which holds the weight of a text's matches per context."""
+        is_found = np.arange(N_CONTEXTS)[:, None] >> np.arange(len(FINDINGS)) & 1
+        factors = np.array([getattr(self, finding) for finding in FINDINGS]) ** is_found
+        return (by_context * factors.prod(axis=1)).sum(axis=1)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for terms, for their ``misspellings``, and for the features of a text.
+    """Weights for terms, their ``misspellings`` and ``context``, and for the features of a text.
 
     ``innocent`` words are never read as misspellings. ``toxicity_training`` learns all of these.
     """
@@ -86,11 +96,12 @@ class ToxicityModel:
 def toxicity_features(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of the text's ``score``, the ``evidence`` for it, ``n_matches`` and ``n_words``.
 
-    The score lies between 0 and 1 and depends on the text alone. A null text scores as an empty
-    one, and so does a text of any length without a match.
+    ``by_context`` has the weights of the matches in each context, before they are scaled. The score
+    lies between 0 and 1 and depends on the text alone. A null text scores as an empty one, and so
+    does a text of any length without a match.
     """
 
-    @F.arrow_udf("score double, evidence double, n_matches long, n_words long")
+    @F.arrow_udf(FEATURES)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = model.automaton()
         for texts in batches:
@@ -139,18 +150,21 @@ def _judge(texts: pa.Array, model: ToxicityModel, automaton: LexiconAutomaton) -
     def is_one_of(cues: list[str]) -> np.ndarray:
         return pc.is_in(vocabulary, pa.array(cues)).to_numpy(zero_copy_only=False)[codes]
 
-    scaled = weights[codes[hits]] * _context_factors(words, hits, is_one_of, model.context)
-    evidence = np.bincount(words.owners[hits], scaled, len(texts)).astype(float)
+    by_context = np.zeros((len(texts), N_CONTEXTS))
+    contexts = _contexts(words, hits, is_one_of, model.context)
+    np.add.at(by_context, (words.owners[hits], contexts), weights[codes[hits]])
+    evidence = model.context.evidence(by_context)
     columns = {
         "score": sigmoid((design_matrix(evidence, words.counts) * model.coefficients).sum(axis=1)),
         "evidence": evidence,
         "n_matches": np.bincount(words.owners[hits], minlength=len(texts)),
         "n_words": words.counts,
+        "by_context": lists(np.full(len(texts), N_CONTEXTS), by_context.ravel()),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def _context_factors(
+def _contexts(
     words: Words,
     hits: np.ndarray,
     is_one_of: Callable[[list[str]], np.ndarray],
@@ -181,7 +195,7 @@ def _context_factors(
     )
     addressed = any_between(is_one_of(SECOND_PERSON), hits - window.words, hits + window.words + 1)
     directed = addressed & ~attributed
-    return window.quoted**quoted * window.attributed**attributed * window.directed**directed
+    return quoted + 2 * attributed + 4 * directed
 
 
 def _quotations(texts: Texts, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

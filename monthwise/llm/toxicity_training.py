@@ -14,7 +14,15 @@ from monthwise.llm.batches import lists, offsets_of, owners_of, ranges, run_star
 from monthwise.llm.lexicon import STEM, LexiconAutomaton
 from monthwise.llm.logistic import fit_logistic
 from monthwise.llm.tables import labelled_sample, settled
-from monthwise.llm.toxicity import ToxicityModel, design_matrix, plain_words, toxicity_features
+from monthwise.llm.toxicity import (
+    FINDINGS,
+    N_CONTEXTS,
+    ContextWindow,
+    ToxicityModel,
+    design_matrix,
+    plain_words,
+    toxicity_features,
+)
 
 BATCH_BYTES = 4 << 20
 STEM_LENGTHS = range(4, 9)
@@ -29,6 +37,10 @@ EM_STEPS = 60
 MIN_WEIGHT = 0.1
 # The number of documents that the default weight of a misspelling counts for.
 MISSPELLING_PRIOR = 3
+# The logarithm of a context factor is believed to lie about this far from where it starts.
+CONTEXT_SPREAD = 0.5
+CONTEXT_SWEEPS = 8
+CONTEXT_STEPS = (1, 0.5, 0.8, 1.25, 2)
 
 
 def fit_toxicity(
@@ -41,7 +53,8 @@ def fit_toxicity(
 
     Spark counts words and stems, and proposes all that lean significantly to toxic documents.
     Those that explain documents which no better term explains are kept. Look-alikes of a term in
-    clean documents become innocent. Without labels of both kinds, ``start`` is returned.
+    clean documents become innocent. The factors of the context window are fitted last; one whose
+    finding no example shows stays as it is. Without labels of both kinds, ``start`` is returned.
     """
     examples = labelled_sample(docs, labels, "toxic", max_examples)
     partial = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
@@ -57,9 +70,40 @@ def fit_toxicity(
     model = _weigh_matches(counts, model, start)
     judged = examples.select("doc_id", "label", toxicity_features("text", model).alias("found"))
     rows = judged.select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
-    features = design_matrix(rows["evidence"].to_numpy(), rows["n_words"].to_numpy())
-    fitted = fit_logistic(features, rows["label"].to_numpy(), np.array(start.coefficients), 0.5)
-    return replace(model, coefficients=tuple(fitted.tolist()))
+    return _fit_scores(rows, model)
+
+
+def _fit_scores(rows: pa.Table, start: ToxicityModel) -> ToxicityModel:
+    """Lower the logistic loss by the coefficients and by each context factor in turn."""
+    by_context = rows["by_context"].combine_chunks().flatten().to_numpy().reshape(-1, N_CONTEXTS)
+    labels, n_words = rows["label"].to_numpy(), rows["n_words"].to_numpy()
+
+    def features(context: ContextWindow) -> np.ndarray:
+        return design_matrix(context.evidence(by_context), n_words)
+
+    def coefficients_for(context: ContextWindow) -> np.ndarray:
+        return fit_logistic(features(context), labels, np.array(start.coefficients), 0.5)
+
+    def improved(context: ContextWindow, finding: str, weights: np.ndarray) -> ContextWindow:
+        def loss(trial: ContextWindow) -> float:
+            margins = features(trial) @ weights
+            drift = math.log(getattr(trial, finding) / getattr(start.context, finding))
+            misfit = np.sum(np.logaddexp(0, margins) - labels * margins)
+            return misfit + (drift / CONTEXT_SPREAD) ** 2 / 2
+
+        factor = getattr(context, finding)
+        trials = (replace(context, **{finding: factor * step}) for step in CONTEXT_STEPS)
+        return min(trials, key=loss) if factor else context
+
+    context, weights = start.context, coefficients_for(start.context)
+    for _ in range(CONTEXT_SWEEPS):
+        before = context
+        for finding in FINDINGS:
+            context = improved(context, finding, weights)
+        if context == before:
+            break
+        weights = coefficients_for(context)
+    return replace(start, context=context, coefficients=tuple(weights.tolist()))
 
 
 def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

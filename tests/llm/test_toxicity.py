@@ -136,6 +136,21 @@ def test_an_unknown_insult_is_learned_and_its_innocent_look_alike_is_spared(spar
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, True, False]
 
 
+# Made-up endings, which the untrained window puts in the wrong order.
+@pytest.mark.parametrize(
+    ("harmless", "abusive"), [("he said idiot " * 5, "idiot"), ('"idiot"', "he said idiot")]
+)
+def test_the_labels_decide_what_each_context_counts_for(spark, harmless, abusive):
+    endings = [""] * 18 + [harmless, abusive]
+    texts = [f"he said {prose(n, 30)} {endings[n % 20]}" for n in range(800)]
+    labels = frame(spark, LABELS, [(n, int(n % 20 == 19)) for n in range(800)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = [f"{prose(999, 30)} {ending}" for ending in (harmless, abusive)]
+    before, after = scores(spark, unseen), scores(spark, unseen, model)
+    assert before[0] > before[1] and after[0] < 0.5 <= after[1]
+    assert model.context.directed == ToxicityModel().context.directed
+
+
 def test_held_out_accuracy(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     rows = toxicity_scores(spark, large_sample_dir).join(labels, "doc_id").toPandas()
