@@ -5,11 +5,13 @@ m + 1 - q (k + 1) of its q-grams, and they lie on k + 1 neighbouring diagonals.
 overlapping bands of diagonals therefore loses no occurrence. The filter follows Rasmussen, Stoye
 and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length" (2006).
 
-Long q-grams make few hits but a low bound, which two or three common words already meet. Each band
-that passes is therefore held to the lemma for short q-grams too, before it is aligned.
+The lemma is applied twice. First, only a pattern's m // q disjoint q-grams are indexed: an edit
+spoils at most one of them, so all but k must hit a band, and a text meets a fraction of the hits.
+Two common words can meet that bound, so each band that passes is then held to the lemma for all
+its short q-grams, before it is aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +39,8 @@ class PatternIndex:
     """The q-grams of patterns, given as ranges of code ``points`` with their edit budgets.
 
     Each budget must leave its pattern at least one q-gram by the lemma. The patterns follow one
-    another, unless their ``starts`` are given. Those that overlap form a *stretch*, whose q-grams
-    are indexed only once.
+    another, unless their ``starts`` are given. Those that overlap, and start a multiple of q apart,
+    form a *stretch*, whose q-grams are indexed only once.
     """
 
     def __init__(
@@ -51,27 +53,30 @@ class PatternIndex:
     ) -> None:
         self.points, self.lengths, self.budgets, self.q = points, lengths, budgets, q
         self.starts = offsets_of(lengths)[:-1] if starts is None else starts
-        self.needed = lengths + 1 - q * (budgets + 1)
+        self.needed = lengths // q - budgets
         # A band is two cells wide and the next begins one cell on, so some band holds each match.
         self.cell_bits = int(budgets.max()).bit_length()
         # So many characters without a hit end every band, and texts are set apart by as many.
         self.reach = int(lengths.max()) + (4 << self.cell_bits)
 
-        self.by_start = np.argsort(self.starts, kind="stable")
-        self.sorted_starts = self.starts[self.by_start]
-        self.ends_so_far = np.maximum.accumulate((self.starts + lengths)[self.by_start])
+        # Each remainder of q has its own range of places, so that only patterns in step overlap.
+        self.places = self.starts + self.starts % q * len(points)
+        self.by_start = np.argsort(self.places, kind="stable")
+        self.sorted_starts = self.places[self.by_start]
+        self.ends_so_far = np.maximum.accumulate((self.places + lengths)[self.by_start])
         heads = np.flatnonzero(self.sorted_starts >= np.append(0, self.ends_so_far[:-1]))
         self.stretch_needs = np.minimum.reduceat(self.needed[self.by_start], heads)
         self.stretch_starts = self.sorted_starts[heads]
-        n_grams = np.maximum.reduceat(self.ends_so_far, heads) - self.stretch_starts - q + 1
+        n_grams = (np.maximum.reduceat(self.ends_so_far, heads) - self.stretch_starts) // q
+        stretches, offsets = owners_of(n_grams), ranges(0, n_grams) * q
 
         self.short_grams = _short_grams(points)
-        hashes = _hashes(points, q)[ranges(self.stretch_starts, n_grams)]
+        hashes = _hashes(points, q)[self.stretch_starts[stretches] % len(points) + offsets]
         self.slot_bits = int(np.clip(len(hashes).bit_length() + 5, 10, 24))
         slots = self._slots(hashes)
         order = np.argsort(slots)
-        self.stretches = owners_of(n_grams)[order].astype(np.int32)
-        self.offsets = ranges(0, n_grams)[order].astype(np.int32)
+        self.stretches = stretches[order].astype(np.int32)
+        self.offsets = offsets[order].astype(np.int32)
         heads = np.flatnonzero(run_starts(slots[order]))
         self.list_starts = np.concatenate([[0], heads, [len(slots)]])
         self.list_of_slot = np.zeros(1 << self.slot_bits, np.int32)
@@ -82,13 +87,38 @@ class PatternIndex:
 
         ``text`` must end in ``reach`` times ``NO_CHARACTER``, which is also read before its start.
         """
-        found = [np.zeros((4, 0), np.int64)]
         regions = np.hstack([np.zeros((2, 0), np.int64), *self._regions(text)])
+        tried, twins = self._distinct_regions(text, *regions)
         if self.q > SHORT_Q:
-            regions = regions[:, self._have_short_grams(text, *regions)]
-        for at in range(0, regions.shape[1], REGIONS_AT_ONCE):
-            found.append(self._align(text, *regions[:, at : at + REGIONS_AT_ONCE]))
-        return Matches(*np.concatenate(found, axis=1))
+            tried = tried[self._have_short_grams(text, *regions[:, tried])]
+        found = np.full((3, len(twins)), -1)
+        for at in range(0, len(tried), REGIONS_AT_ONCE):
+            own = tried[at : at + REGIONS_AT_ONCE]
+            found[:, own] = self._align(text, *regions[:, own])
+        (patterns, diagonals), (start, end, edits) = regions, found[:, twins]
+        matches = np.stack([patterns, diagonals + start, diagonals + end, edits])
+        return Matches(*matches[:, edits >= 0])
+
+    def _distinct_regions(
+        self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The regions that differ from all before them in pattern or text, and each one's twin.
+
+        A periodic pattern, such as a row of zeros, hits every band of a like text. Those bands
+        repeat as well, and are verified only once.
+        """
+        margin, padded = int(self.budgets.max()), np.append(text[-self.reach :], text)
+
+        def read_pattern(pattern: int) -> Hashable:
+            own = self.points[self.starts[pattern] :][: self.lengths[pattern]]
+            return self.budgets[pattern], own.tobytes()
+
+        def read_text(diagonal: int) -> Hashable:
+            return padded[self.reach + diagonal - margin :][: self.reach].tobytes()
+
+        kinds = _kinds(patterns, read_pattern) << 32 | _kinds(diagonals, read_text)
+        _, firsts, which = np.unique(kinds, return_index=True, return_inverse=True)
+        return firsts, firsts[which]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint32(32 - self.slot_bits)
@@ -121,7 +151,7 @@ class PatternIndex:
         first = np.searchsorted(self.ends_so_far, sources + self.q)
         n_around = np.maximum(np.searchsorted(self.sorted_starts, sources, "right") - first, 0)
         patterns, hit = self.by_start[ranges(first, n_around)], owners_of(n_around)
-        offsets = sources[hit] - self.starts[patterns]
+        offsets = sources[hit] - self.places[patterns]
         inside = offsets + self.q <= self.lengths[patterns]
         if inside.any():
             diagonals = (places[hit] - offsets)[inside]
@@ -153,13 +183,14 @@ class PatternIndex:
     def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distances with free ends in the text, a pattern row at a time for all regions.
 
+        Each region gets a start and an end, counted from its diagonal, and its edits, or else -1.
         A cell holds its edits times the band's width, plus the diagonal on which its path began.
         """
         margin = int(self.budgets[patterns].max())
         width = (2 << self.cell_bits) + 2 * margin
         lanes = np.arange(width, dtype=np.int32)[:, None]
         origins, cells = diagonals - margin, np.repeat(lanes, len(patterns), axis=1)
-        found, row = [np.zeros((4, 0), np.int64)], 0
+        found, regions, row = np.full((3, len(patterns)), -1), np.arange(len(patterns)), 0
         seen = text.take(origins + lanes, mode="wrap")
         while len(patterns):
             stepped = cells + (seen != self.points[self.starts[patterns] + row]) * np.int32(width)
@@ -174,13 +205,20 @@ class PatternIndex:
             within = edits <= self.budgets[patterns]
             done = within & (self.lengths[patterns] == row)
             if done.any():
-                ends = origins + row + cells.argmin(axis=0)
-                found.append(np.stack([patterns, origins + first_lane, ends, edits])[:, done])
+                ends = row + cells.argmin(axis=0) - margin
+                found[:, regions[done]] = np.stack([first_lane - margin, ends, edits])[:, done]
             going = within & ~done
             if not going.all():
-                patterns, origins = patterns[going], origins[going]
+                patterns, origins, regions = patterns[going], origins[going], regions[going]
                 cells, seen = cells.compress(going, axis=1), seen.compress(going, axis=1)
-        return np.concatenate(found, axis=1)
+        return found
+
+
+def _kinds(values: np.ndarray, read: Callable[[int], Hashable]) -> np.ndarray:
+    """A number for each value, which is the same wherever ``read`` gives the same."""
+    (distinct, which), seen = np.unique(values, return_inverse=True), {}
+    numbers = [seen.setdefault(read(value), len(seen)) for value in distinct.tolist()]
+    return np.array(numbers, np.int64)[which]
 
 
 def _hashes(points: np.ndarray, q: int) -> np.ndarray:

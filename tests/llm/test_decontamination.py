@@ -163,3 +163,33 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
     assert planted
     flagged = benchmark_leaks(spark, sample_dir).where("contaminated")
     assert tuples(flagged, "doc_id") == sorted(planted)
+
+
+def test_the_repeating_bands_of_a_periodic_text_are_aligned_once(monkeypatch):
+    pattern, lengths = [1, 2, 3, 4, 5] * 16, np.full(30, 80)
+    index = PatternIndex(np.array(pattern * 30, "u4"), lengths, MatchRule().budgets(lengths), 8)
+    align, aligned = index._align, []
+
+    def counting(text, patterns, diagonals):
+        aligned.append(len(patterns))
+        return align(text, patterns, diagonals)
+
+    monkeypatch.setattr(index, "_align", counting)
+    text = np.array([9] * 7 + pattern * 100 + [NO_CHARACTER] * index.reach, np.uint32)
+    found = index.search(text)
+    assert len(found.pattern) > 10_000 and sum(aligned) < 50
+    assert set(found.pattern[(found.start == 7) & (found.edits == 0)]) == set(range(30))
+    for start, end in set(zip(found.start[found.edits == 0], found.end[found.edits == 0])):
+        assert text[start:end].tolist() == pattern
+
+
+@pytest.mark.parametrize(("removed", "added"), [(1, []), (1, [999]), (0, [999])])
+def test_overlapping_patterns_that_keep_only_two_of_their_long_grams(removed, added):
+    points, starts, lengths = np.arange(200, dtype="u4"), np.arange(0, 120, 5), np.full(24, 80)
+    index, draw = PatternIndex(points, lengths, np.full(24, 8), 8, starts), random.Random(1)
+    for number, start in enumerate(starts):
+        edited = points[start : start + 80].tolist()
+        for gram in sorted(draw.sample(range(10), 8), reverse=True):
+            edited[8 * gram + 4 : 8 * gram + 4 + removed] = added
+        found = index.search(np.array([500] * number + edited + [NO_CHARACTER] * index.reach, "u4"))
+        assert found.edits[found.pattern == number].min() == 8
