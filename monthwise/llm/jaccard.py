@@ -29,6 +29,7 @@ from monthwise.llm.expressions import running
 from monthwise.llm.grouping import linked_groups
 from monthwise.llm.shingles import (
     BITMAP_LANES,
+    FAN_OUT,
     TOKENS_PER_SHARD,
     Census,
     exact_overlaps,
@@ -41,8 +42,8 @@ from monthwise.operators.skew import salted_join
 class JaccardJoin:
     """The documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Making it indexes the corpus. ``max_matches``, the highest k, and ``tokens_per_shard``, which
-    bounds a task's memory, never change a result.
+    Making it indexes the corpus. ``max_matches``, the highest k, ``tokens_per_shard``, which bounds
+    a task's memory, and ``fan_out``, the most parcels of tokens per batch, never change a result.
     """
 
     def __init__(
@@ -52,13 +53,14 @@ class JaccardJoin:
         threshold: float = 0.8,
         max_matches: int = 16,
         tokens_per_shard: int = TOKENS_PER_SHARD,
+        fan_out: int = FAN_OUT,
     ) -> None:
         if not 0 < threshold <= 1 or min(shingle_words, max_matches) < 1:
             raise ValueError("threshold must lie in (0, 1], and the counts must be positive")
         self.threshold = share = Fraction(threshold).limit_denominator(1_000_000)
         self.docs, self.shingle_words = one_row_per_id(docs), shingle_words
         texts = self.docs.select(F.col("doc_id").cast("long"), "text")
-        census = Census(texts, shingle_words, tokens_per_shard)
+        census = Census(texts, shingle_words, tokens_per_shard, fan_out)
         self.members = _copy_classes(census.sets)
 
         # A token that no other document has comes first in its set, and matches nothing. Most

@@ -4,16 +4,21 @@ Sizes and equal sets are told by 128-bit hashes of the shingles, and links by th
 search for candidates uses a shingle's *token*, which is 48 bits of its hash: where two shingles
 share one, a pair can only look more alike than it is. Tokens travel in parcels, one for each batch
 of documents and shard, which spares Spark a row for every word of the corpus.
+
+Among millions of shards, a batch would have just a token or two for each. A sender therefore makes
+one parcel per *district* of shards, and a relay in that district repacks what many have sent it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import (
@@ -32,10 +37,14 @@ from monthwise.llm.tables import settled
 
 TOKEN_BYTES = 6
 TOKEN_BITS = 8 * TOKEN_BYTES
+RANKED_BYTES = TOKEN_BYTES + 1
 # A token and the number of its text share 64 bits while they are sorted.
 TEXTS_AT_ONCE = 1 << (63 - TOKEN_BITS)
 BATCH_BYTES = 8 << 20
 TOKENS_PER_SHARD = 2_000_000
+# No batch is cut into more parcels than about this. One relay then serves 16 million shards.
+FAN_OUT = 4096
+MAX_TASKS = 1 << 20
 RANKS_PER_DOUBLING = 4
 # A token is hot if it would take this share of a shard by itself. Only the commonest are broadcast
 # and salted. Each of the others is counted in full by its own shard.
@@ -46,7 +55,10 @@ DRAWS_PER_HOT_TOKEN = 16
 # A set's bitmap is this many 64-bit lanes, in which each of its shared tokens flips one bit.
 BITMAP_LANES = 8
 SETS = "doc_id long, size long, tokens array<long>, bitmap array<long>"
-PARCELS = "shard long, doc_ids array<long>, lengths array<int>, tokens binary"
+PARCELS = "shard int, doc_ids array<long>, lengths array<int>, tokens binary"
+
+# The shard for which each token is bound, given the ids of their documents and the tokens.
+Destination = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,10 +120,14 @@ class Census:
     """A pass over ``(doc_id, text)`` that finds ``sets``, with ``size`` and ``fingerprint``.
 
     It also finds the ``hot`` tokens, however thinly they are spread over the input. Which tokens
-    those are decides only where work is done, never a result.
+    those are decides only where work is done, never a result, and the same holds for ``fan_out``.
     """
 
-    def __init__(self, docs: DataFrame, width: int, tokens_per_shard: int) -> None:
+    def __init__(
+        self, docs: DataFrame, width: int, tokens_per_shard: int, fan_out: int = FAN_OUT
+    ) -> None:
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
         self.docs, self.width = docs, width
         hot_from = max(int(tokens_per_shard * HOT_SHARE), 2)
         one_in = max(hot_from // DRAWS_PER_HOT_TOKEN, 1)
@@ -125,6 +141,9 @@ class Census:
         self.sets = rows.where(F.col("doc_id").isNotNull()).drop("token")
         total = self.sets.agg(F.sum("size")).first()[0] or 0
         self.shards = _prime_from(total // tokens_per_shard)
+        self.districts = _district_sizes(self.shards, fan_out)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = min(self.shards, total // TOKENS_PER_SHARD + cores, MAX_TASKS)
         self.hot = (
             rows.where(F.col("doc_id").isNull())
             .groupBy("token")
@@ -137,8 +156,9 @@ class Census:
 
     def parcels(self) -> DataFrame:
         """The tokens of all documents, addressed to the shards that count them."""
-        width, hot, shards = self.width, self.hot, self.shards
-        return self.docs.mapInArrow(lambda rows: _send(rows, width, hot, shards), PARCELS)
+        bound_for = partial(_counting_shard, hot=self.hot["token"], shards=self.shards)
+        send = partial(_send, width=self.width, bound_for=bound_for, district=self.districts[0])
+        return self._relayed(self.docs.mapInArrow(send, PARCELS), bound_for, TOKEN_BYTES)
 
     def shared_tokens(self, wanted: DataFrame) -> DataFrame:
         """Add to ``(doc_id, size, min_shared)`` the ``tokens`` that some other document has too.
@@ -147,10 +167,24 @@ class Census:
         of its frequency in all documents above its own bits, and they are sorted, rarest first.
         Two such lists differ in at least as many tokens as their ``bitmap`` does in bits.
         """
-        hot, shards, sent = self.hot, self.shards, self.parcels().groupBy("shard")
-        returned = sent.applyInArrow(lambda parcels: _rank_tokens(parcels, hot, shards), PARCELS)
-        homes = wanted.withColumn("shard", F.pmod("doc_id", F.lit(shards))).groupBy("shard")
-        return returned.groupBy("shard").cogroup(homes).applyInArrow(_gather, SETS)
+        home = partial(_home_shard, shards=self.shards)
+        ranked = self._per_shard(self.parcels(), _rank_tokens, self.hot, home, self.districts[0])
+        returned = self._by_shard(self._relayed(ranked, home, RANKED_BYTES))
+        homes = wanted.withColumn("shard", F.pmod("doc_id", F.lit(self.shards)).cast("int"))
+        return returned.cogroup(self._by_shard(homes)).applyInArrow(_gather, SETS)
+
+    def _relayed(self, parcels: DataFrame, bound_for: Destination, token_bytes: int) -> DataFrame:
+        """Pass parcels for the largest districts on, until each is for a single shard."""
+        for district in self.districts[1:]:
+            parcels = self._per_shard(parcels, _relay, bound_for, district, token_bytes)
+        return parcels
+
+    def _per_shard(self, parcels: DataFrame, step: Callable, *settings: object) -> DataFrame:
+        return self._by_shard(parcels).applyInArrow(lambda own: step(own, *settings), PARCELS)
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        """Shards are dealt to tasks in turn, so a task's share does not grow with the corpus."""
+        return rows.repartitionById(self.n_tasks, "shard").groupBy("shard")
 
 
 def _census_rows(
@@ -174,18 +208,47 @@ def _prime_from(least: int) -> int:
     return next(n for n in numbers if all(n % divisor for divisor in range(2, isqrt(n) + 1)))
 
 
+def _district_sizes(shards: int, fan_out: int) -> list[int]:
+    """How many shards share a parcel on each leg of its way. On the last leg it is one."""
+    size = -(-shards // fan_out)
+    return [size] if size == 1 else [size, *_district_sizes(size, fan_out)]
+
+
+def _counting_shard(
+    doc_ids: np.ndarray, tokens: np.ndarray, hot: pa.ChunkedArray, shards: int
+) -> np.ndarray:
+    """Each token has its own shard. A hot one, whose count is known, follows its document."""
+    is_hot = pc.is_in(tokens, hot).to_numpy(zero_copy_only=False)
+    return np.where(is_hot, doc_ids, tokens) % shards
+
+
+def _home_shard(doc_ids: np.ndarray, tokens: np.ndarray, shards: int) -> np.ndarray:
+    return doc_ids % shards
+
+
+def _next_stop(shard: np.ndarray, district: int, sender: int) -> np.ndarray:
+    """The sender's relay in each shard's district. A retried task chooses the same one."""
+    return shard if district == 1 else shard - shard % district + sender % district
+
+
 def _send(
-    batches: Iterator[pa.RecordBatch], width: int, hot: pa.Table, shards: int
+    batches: Iterator[pa.RecordBatch], width: int, bound_for: Destination, district: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each token to its own shard. A hot one, whose count is known, follows its document."""
+    sender = TaskContext.get().partitionId()
     for batch in sliced(batches, BATCH_BYTES):
         sizes, _, tokens = shingle_sets(batch["text"], width)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
-        is_hot = pc.is_in(tokens, hot["token"]).to_numpy(zero_copy_only=False)
-        yield _pack(np.where(is_hot, doc_ids, tokens) % shards, doc_ids, tokens, TOKEN_BYTES)
+        stops = _next_stop(bound_for(doc_ids, tokens), district, sender)
+        yield _pack(stops, doc_ids, tokens, TOKEN_BYTES)
+
+
+def _relay(parcels: pa.Table, bound_for: Destination, district: int, token_bytes: int) -> pa.Table:
+    doc_ids, tokens = _unpack(parcels, token_bytes)
+    stops = _next_stop(bound_for(doc_ids, tokens), district, parcels["shard"][0].as_py())
+    return pa.table(_pack(stops, doc_ids, tokens, token_bytes))
 
 
-def _rank_tokens(parcels: pa.Table, hot: pa.Table, shards: int) -> pa.Table:
+def _rank_tokens(parcels: pa.Table, hot: pa.Table, home: Destination, district: int) -> pa.Table:
     """Count a shard's tokens, and return those of several documents to each one's home shard."""
     doc_ids, tokens = _unpack(parcels, TOKEN_BYTES)
     distinct, which, frequency = np.unique(tokens, return_inverse=True, return_counts=True)
@@ -194,11 +257,12 @@ def _rank_tokens(parcels: pa.Table, hot: pa.Table, shards: int) -> pa.Table:
     rank = (RANKS_PER_DOUBLING * np.log2(frequency)).astype(np.uint8)[which]
     shared = np.flatnonzero(rank)
     ranked = rank[shared].astype(np.int64) << TOKEN_BITS | tokens[shared]
-    return pa.table(_pack(doc_ids[shared] % shards, doc_ids[shared], ranked, TOKEN_BYTES + 1))
+    stops = _next_stop(home(doc_ids[shared], ranked), district, parcels["shard"][0].as_py())
+    return pa.table(_pack(stops, doc_ids[shared], ranked, RANKED_BYTES))
 
 
 def _gather(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
-    doc_ids, tokens = _unpack(parcels, TOKEN_BYTES + 1)
+    doc_ids, tokens = _unpack(parcels, RANKED_BYTES)
     owners = pc.index_in(doc_ids, wanted["doc_id"]).fill_null(len(wanted)).to_numpy()
     n_shared = np.bincount(owners, minlength=len(wanted) + 1)[:-1]
     enough = n_shared >= wanted["min_shared"].to_numpy()
@@ -230,7 +294,7 @@ def _pack(
     n_runs = np.diff(heads, append=len(runs))
     return pa.record_batch(
         {
-            "shard": shard[runs[heads]],
+            "shard": shard[runs[heads]].astype(np.int32),
             "doc_ids": lists(n_runs, doc_ids[runs]),
             "lengths": lists(n_runs, np.diff(runs, append=len(shard)).astype(np.int32)),
             "tokens": packed.view(pa.binary()),

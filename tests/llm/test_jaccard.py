@@ -13,7 +13,9 @@ from monthwise.llm.grouping import linked_groups
 from monthwise.llm.jaccard import JaccardJoin, cheapest_matches
 from monthwise.llm.queries import near_duplicate_groups
 from monthwise.llm.shingles import Census, shingle_sets
+from monthwise.session import side_session
 from tests.builders import frame, tuples
+from tests.compare import shuffled_rows
 from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -130,6 +132,29 @@ def test_a_word_in_a_third_of_all_documents_overfills_no_shard(spark, n_docs, to
     assert max(sizes) <= 2 * tokens_per_shard
 
 
+def test_relays_deliver_the_same_tokens_in_fewer_rows(spark):
+    session = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    docs = session.range(3000, numPartitions=12).selectExpr(
+        "id - 1000 AS doc_id", "concat('own', id, ' pair', id DIV 2, ' few', id % 499, ' all') text"
+    )
+
+    def routed(fan_out):
+        census = Census(docs, 1, tokens_per_shard=200, fan_out=fan_out)
+        # Only the word in every document is hot, so that the others go by way of their own shards.
+        census.hot = census.hot[:1]
+        wanted = census.sets.select("doc_id", "size", F.lit(1).alias("min_shared"))
+        shared = census.shared_tokens(wanted)
+        rows, (n_wanted, *n_parcels) = sorted(shared.collect()), shuffled_rows(shared)
+        assert n_wanted == 3000
+        return census.districts, rows, n_parcels
+
+    (one_leg, direct, direct_rows), (legs, relayed, relayed_rows) = routed(100), routed(4)
+    assert (one_leg, legs) == ([1], [16, 4, 1])
+    assert relayed == direct and [len(row.tokens) for row in direct] == [3] * 3000
+    assert (len(direct_rows), len(relayed_rows)) == (2, 6)
+    assert max(relayed_rows) <= 4 * 64 < max(direct_rows) / 10
+
+
 def test_a_prefix_grows_until_its_next_token_is_too_common(spark):
     frequencies = ([5, 5, 5, 5, 5, 5], [5, 5, 5, 5, 900, 900], [2, 2, 2, 900])
     chosen = (cheapest_matches(F.lit(own), basic=F.lit(3), size=F.lit(100)) for own in frequencies)
