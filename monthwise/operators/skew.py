@@ -1,5 +1,6 @@
 """Joins and ordered windows that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,16 +13,45 @@ ROWS_PER_SALT = 10_000
 # More salts than a cluster has tasks would only multiply the copies.
 MAX_SALTS = 20_000
 ROWS_PER_TASK = 1_000_000
+# Parquet stores a quote or a monthly figure in 3 to 12 bytes. Grouping it takes some hundreds.
+FILE_BYTES_PER_TASK = 2 << 20
+# Beyond this, a shuffle's blocks would be too small, so tasks grow instead and spill if need be.
+MAX_TASKS = 20_000
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` into the session's full number of shuffle partitions.
+def tasks_needed(rows: DataFrame) -> int:
+    """Enough tasks to group the rows in bounded memory, going by the size of their files.
+
+    Nothing is read for this. Rows that come from no file, as from a database, count for nothing.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(n) for n in range(leaves.size()))
+    tables = (own for own in inputs if own.nodeName() == "LogicalRelation")
+    sizes = (int(table.stats().sizeInBytes()) for table in tables)
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    n_bytes = sum(size for size in sizes if size != unknown)
+    return min(math.ceil(n_bytes / FILE_BYTES_PER_TASK), MAX_TASKS)
+
+
+def portioned(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys``, so that a larger table gets more tasks rather than larger ones.
+
+    Use it before a grouping with nearly as many groups as rows. Spark sizes tasks by compressed
+    bytes, and would give each millions of groups to hold. Small tables are still left to it.
+    """
+    spark, n_tasks = rows.sparkSession, tasks_needed(rows)
+    if n_tasks <= min(spark.sparkContext.defaultParallelism, _shuffle_partitions(rows)):
+        return rows.repartition(*keys)
+    return rows.repartition(n_tasks, *keys)
+
+
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+    """Partition by ``keys`` into the session's full number of shuffle partitions, or ``at_least``.
 
     Use it before a step that does much work per byte. Adaptive execution sizes partitions by
     bytes, and would merge them into too few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(_shuffle_partitions(rows), at_least), *keys)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
@@ -70,6 +100,17 @@ def crowded_keys(
     return rows.sparkSession.createDataFrame(found) if len(found) else None
 
 
+def portioned_deliveries(
+    rows: DataFrame, keys: Sequence[str], delivery: str, crowded: DataFrame | None
+) -> DataFrame:
+    """The rows ``portioned`` for a grouping by key and delivery, and then by key alone.
+
+    One shuffle serves both. If there are ``crowded_keys``, a key's deliveries are dealt over all
+    tasks instead, and the second grouping combines them there before they meet.
+    """
+    return portioned(rows, *keys) if crowded is None else portioned(rows, *keys, delivery)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -123,3 +164,7 @@ def with_neighbours(
         F.coalesce(inside["previous"], "_before").alias("previous"),
         F.coalesce(inside["next"], "_after").alias("next"),
     )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

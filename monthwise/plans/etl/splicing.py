@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.operators.skew import salted_join, spread
+from monthwise.operators.skew import portioned, salted_join, spread, tasks_needed
 from monthwise.schemas import DAILY_PRICES
 from monthwise.scratch import checkpointed
-from monthwise.sources.prices import is_priced
+from monthwise.sources.prices import by_ticker_day, is_priced
 from monthwise.sources.tables import Source, read_table
 
 DOWNLOAD = ["ticker", "download_id"]
@@ -23,12 +23,14 @@ def spliced_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     quotes = read_table(spark, source, DAILY_PRICES).where(is_priced() & (F.col("close_price") > 0))
     closes = (
-        quotes.join(_links_of_the_chain(quotes), DOWNLOAD, "left_semi")
+        portioned(quotes, *DOWNLOAD)
         .groupBy(*DOWNLOAD, "trade_date")
         .agg(F.max("close_price").alias("close_price"))
+        .join(_links_of_the_chain(quotes), DOWNLOAD, "left_semi")
     )
+    by_ticker = spread(closes, "ticker", at_least=tasks_needed(quotes))
     schema = "ticker string, trade_date date, download_id long, factor double, adj_close double"
-    return spread(closes, "ticker").groupBy("ticker").applyInArrow(_splice, schema)
+    return by_ticker.groupBy("ticker").applyInArrow(_splice, schema)
 
 
 def _links_of_the_chain(quotes: DataFrame) -> DataFrame:
@@ -38,8 +40,11 @@ def _links_of_the_chain(quotes: DataFrame) -> DataFrame:
     most twice its days, so the calendar bounds what one task has to chain.
     """
     holders = checkpointed(
-        quotes.groupBy("ticker", "trade_date")
+        by_ticker_day(quotes)
+        .groupBy("ticker", "trade_date")
         .agg(F.max("download_id").alias("holder"))
+        .select("ticker", "holder")
+        .distinct()
         .groupBy("ticker")
         .agg(F.collect_set("holder").alias("holders"))
     )

@@ -10,6 +10,7 @@ from monthwise.defaults import FIRST_TRADE_DATE
 from monthwise.functions.parsing import is_finite
 from monthwise.operators.deliveries import latest_delivery, resample_month_end
 from monthwise.operators.filters import SeriesList, filter_series
+from monthwise.operators.skew import crowded_keys, portioned_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,12 @@ def panel_quotes(closes: DataFrame) -> DataFrame:
     return closes.select(delivery, "trade_date", "ticker", F.col("price").alias("close_price"))
 
 
+def by_ticker_day(quotes: DataFrame) -> DataFrame:
+    """The quotes in tasks of bounded size, to be grouped by ticker and day, and by download too."""
+    day = ["ticker", "trade_date"]
+    return portioned_deliveries(quotes, day, "download_id", crowded_keys(quotes, day))
+
+
 def daily_closes(quotes: DataFrame) -> DataFrame:
     """The current ``close_price`` per ticker and trade date, with its ``download_id``."""
     keys = ["ticker", "trade_date"]
