@@ -7,10 +7,10 @@ from monthwise.defaults import SPIKE_FACTOR
 from monthwise.operators.deliveries import latest_delivery
 from monthwise.operators.screening import NOT_POSITIVE, SPIKE, with_quarantine_reason
 from monthwise.operators.series import latest_value, per_month
-from monthwise.operators.skew import crowded_keys, with_neighbours
+from monthwise.operators.skew import crowded_keys, portioned_deliveries, with_neighbours
 from monthwise.schemas import DAILY_PRICES
 from monthwise.scratch import fresh_folder, staged
-from monthwise.sources.prices import daily_closes, is_priced
+from monthwise.sources.prices import by_ticker_day, daily_closes, is_priced
 from monthwise.sources.reports import write_report
 from monthwise.sources.tables import Source, read_table
 
@@ -62,7 +62,7 @@ def download_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("rows_read"), F.count_if(is_priced()).alias("priced")
     )
     day = ["ticker", "trade_date"]
-    copies = quotes.where(is_priced()).groupBy(*day, "download_id").count()
+    copies = by_ticker_day(quotes.where(is_priced())).groupBy(*day, "download_id").count()
     winners = (
         latest_delivery(copies, day, "download_id", "count")
         .groupBy("download_id")
@@ -86,7 +86,7 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """
     close = F.when(is_priced(), F.col("close_price"))
     days = (
-        read_table(spark, source, DAILY_PRICES)
+        by_ticker_day(read_table(spark, source, DAILY_PRICES))
         .groupBy("ticker", "trade_date")
         .agg(
             F.count("*").alias("n_rows"),
@@ -110,11 +110,16 @@ def price_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """
     day = ["ticker", "trade_date"]
     quotes = read_table(spark, source, DAILY_PRICES).where(is_priced() & (F.col("close_price") > 0))
-    closes = quotes.groupBy(*day, "download_id").agg(F.max("close_price").alias("close_price"))
+    crowded = crowded_keys(quotes, day)
+    closes = (
+        portioned_deliveries(quotes, day, "download_id", crowded)
+        .groupBy(*day, "download_id")
+        .agg(F.max("close_price").alias("close_price"))
+    )
     new, old = F.col("close_price"), F.col("previous.close_price")
     # One download has one close per ticker and day, so the calendar bounds the exact median.
     return (
-        with_neighbours(closes, day, "download_id", "close_price", crowded_keys(quotes, day))
+        with_neighbours(closes, day, "download_id", "close_price", crowded)
         .where(old.isNotNull())
         .groupBy("ticker", "download_id")
         .agg(

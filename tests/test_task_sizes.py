@@ -7,13 +7,15 @@ import pytest
 
 from monthwise.operators import skew
 from monthwise.plans.etl.splicing import spliced_price_history
+from monthwise.plans.quality import price_feed
+from monthwise.plans.quality import sql as quality_sql
 from monthwise.schemas import DAILY_PRICES
 from monthwise.scratch import checkpointed
 from monthwise.sources import prices
 from monthwise.sources.tables import read_table
 from tests.awkward import write_awkward_tables
 from tests.builders import NOON, land
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 BYTES_PER_TASK = 512
 
@@ -72,3 +74,10 @@ def test_splicing_takes_the_feed_in_portions(spark, folder, request):
     # Finding each day's download, finding each download's closes, and chaining them.
     assert tasks.count(portions(folder, DAILY_PRICES)) == 3
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", ["download_audit", "duplicate_keys", "price_restatements"])
+def test_audits_take_the_feed_in_portions(spark, folder, small_tasks, name):
+    rows, tasks = run_counting_tasks(spark, getattr(price_feed, name), folder)
+    assert portions(folder, DAILY_PRICES) in tasks
+    assert_same_rows(rows, run_sql(folder, getattr(quality_sql, name.upper())))
