@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monthwise.defaults import DELTA_MONTHS, MOMENTUM_HORIZONS
 from monthwise.functions.months import month_key, month_number, shift_months
 from monthwise.functions.statistics import compounded, relative_change
+from monthwise.operators.skew import portioned
 
 # A column whose table is stored in buckets by it carries this key in its metadata.
 BUCKETED = "bucketed"
@@ -20,7 +21,7 @@ BUCKETED = "bucketed"
 
 def by_series(rows: DataFrame, key: str) -> DataFrame:
     """The rows with each series in one partition, which a table bucketed by ``key`` already has."""
-    return rows if BUCKETED in rows.schema[key].metadata else rows.repartition(key)
+    return rows if BUCKETED in rows.schema[key].metadata else portioned(rows, key)
 
 
 def date_spans(rows: DataFrame, keys: Sequence[str], day: str = "period_date") -> DataFrame:

@@ -9,7 +9,9 @@ from monthwise.operators import skew
 from monthwise.plans.etl.splicing import spliced_price_history
 from monthwise.plans.quality import price_feed
 from monthwise.plans.quality import sql as quality_sql
-from monthwise.schemas import DAILY_PRICES
+from monthwise.plans.research.jobs_and_markets import market_and_jobs_breadth
+from monthwise.plans.research.sql import MARKET_AND_JOBS_BREADTH
+from monthwise.schemas import DAILY_PRICES, EQUITIES, SECTORS
 from monthwise.scratch import checkpointed
 from monthwise.sources import prices
 from monthwise.sources.tables import read_table
@@ -81,3 +83,9 @@ def test_audits_take_the_feed_in_portions(spark, folder, small_tasks, name):
     rows, tasks = run_counting_tasks(spark, getattr(price_feed, name), folder)
     assert portions(folder, DAILY_PRICES) in tasks
     assert_same_rows(rows, run_sql(folder, getattr(quality_sql, name.upper())))
+
+
+def test_breadth_takes_prices_and_employment_in_portions(spark, folder, small_tasks):
+    rows, tasks = run_counting_tasks(spark, market_and_jobs_breadth, folder)
+    assert portions(folder, EQUITIES) + portions(folder, SECTORS) in tasks
+    assert_same_rows(rows, run_sql(folder, MARKET_AND_JOBS_BREADTH))
