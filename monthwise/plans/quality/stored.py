@@ -13,6 +13,7 @@ from monthwise.operators.series import (
     period_return,
     tail_per_series,
 )
+from monthwise.operators.skew import portioned
 from monthwise.plans.panel import Panel, coverage_bounds
 from monthwise.schemas import (
     DAILY_PRICES,
@@ -66,8 +67,7 @@ def series_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = read_monthly_tables(spark, source)
     per_series = (
-        stack(tables)
-        .repartition(*SERIES)
+        portioned(stack(tables), *SERIES)
         .groupBy(*SERIES)
         .agg(
             F.min("period_date").alias("first_date"),

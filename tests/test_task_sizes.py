@@ -9,9 +9,10 @@ from monthwise.operators import skew
 from monthwise.plans.etl.splicing import spliced_price_history
 from monthwise.plans.quality import price_feed
 from monthwise.plans.quality import sql as quality_sql
+from monthwise.plans.quality.stored import series_coverage
 from monthwise.plans.research.jobs_and_markets import market_and_jobs_breadth
 from monthwise.plans.research.sql import MARKET_AND_JOBS_BREADTH
-from monthwise.schemas import DAILY_PRICES, EQUITIES, SECTORS
+from monthwise.schemas import DAILY_PRICES, EQUITIES, MONTHLY_TABLES, SECTORS
 from monthwise.scratch import checkpointed
 from monthwise.sources import prices
 from monthwise.sources.tables import read_table
@@ -89,3 +90,9 @@ def test_breadth_takes_prices_and_employment_in_portions(spark, folder, small_ta
     rows, tasks = run_counting_tasks(spark, market_and_jobs_breadth, folder)
     assert portions(folder, EQUITIES) + portions(folder, SECTORS) in tasks
     assert_same_rows(rows, run_sql(folder, MARKET_AND_JOBS_BREADTH))
+
+
+def test_coverage_takes_the_monthly_tables_in_portions(spark, folder, small_tasks):
+    rows, tasks = run_counting_tasks(spark, series_coverage, folder)
+    assert portions(folder, *MONTHLY_TABLES) in tasks
+    assert_same_rows(rows, run_sql(folder, quality_sql.SERIES_COVERAGE))
