@@ -135,3 +135,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monitoring.stream_response_health,
     )
 }
+
+# These do nothing without a warehouse, so a command that names none is a mistake.
+WAREHOUSE_JOBS = frozenset({upkeep.maintain_warehouse})

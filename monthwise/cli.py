@@ -11,7 +11,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from monthwise.catalog import JOBS
+from monthwise.catalog import JOBS, WAREHOUSE_JOBS
 from monthwise.errors import MonthwiseError, StoreError
 from monthwise.session import build_session
 from monthwise.sources.filesystem import exists
@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
             if not exists(spark, folder):
                 raise StoreError(f"there is no warehouse at {folder}")
             source = Warehouse(spark, folder, seed=source)
+        elif job in WAREHOUSE_JOBS:
+            raise StoreError("only a warehouse can be maintained: name its folder")
         result = job(spark, source, **options)
     except MonthwiseError as error:
         print(f"monthwise: {error}", file=sys.stderr)
