release_day_reaction: drop unneeded rows before they are shuffled

Symptom: On 0.10 GB of input the job wrote 482 MB of shuffle and read all of it back.
Evidence: Every month of every response crossed two shuffles (99 and 162 MB), though a day's news needs two months, and every quote crossed three (72, 43 and 53 MB), though only steps that end on a release day count.
Fix: Each task keeps only the latest odd and even month per series and fetch day, and quotes are first filtered to the days that the benchmark's release-day steps span. The new broadcasts hold only dates, so the calendar bounds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1907 -> 1208 s, shuffle 5.80 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 7536 -> 5246 s, shuffle 36.08 -> 16.68 GB, spill 4.09 -> 0.68 GB, read 5.51 -> 5.51 GB, longest task 82 -> 70 s, peak JVM execution memory of a task 885 -> 923 MB; with hot keys, at 1 GB of input CPU 1328 -> 1060 s, shuffle 5.45 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -12,6 +12,7 @@ from monthwise.operators.reshape import union_all
 from monthwise.operators.series import history_of, in_time_order
 from monthwise.plans.etl.feeds import daily_returns
 from monthwise.schemas import (
+    DAILY_PRICES,
     ETF_SECTORS,
     ETF_UNIVERSE,
     SECTOR_LABELS,
@@ -40,12 +41,18 @@ def release_day_reaction(
     listed = read_table(spark, source, ETF_UNIVERSE).select("ticker")
     funds = map_ticker_to_sector(listed, read_table(spark, source, ETF_SECTORS))
 
-    step, returns = ["trade_date", "previous_date"], daily_returns(spark, source)
-    market = filter_series(returns, "ticker", [benchmark])
-    # One ticker has one row per date, so the calendar bounds this broadcast.
-    paired = returns.join(
-        F.broadcast(market.select(*step, F.col("daily_return").alias("market"))), step
+    # All three broadcasts list dates, or one ticker's row per date, so the calendar bounds them.
+    step, release_days = ["trade_date", "previous_date"], news.select("trade_date").distinct()
+    market = (
+        filter_series(daily_returns(spark, source), "ticker", [benchmark])
+        .select(*step, F.col("daily_return").alias("market"))
+        .where(F.isnotnull("market"))
+        .join(F.broadcast(release_days), "trade_date", "left_semi")
     )
+    quotes = read_table(spark, source, DAILY_PRICES).join(
+        F.broadcast(_days_spanned(market)), "trade_date", "left_semi"
+    )
+    paired = daily_returns(spark, {DAILY_PRICES.name: quotes}).join(F.broadcast(market), step)
     excess = paired.select(
         "ticker", "trade_date", (F.col("daily_return") - F.col("market")).alias("excess")
     )
@@ -69,10 +76,15 @@ def release_news(responses: DataFrame) -> DataFrame:
     The news is that month's growth on the one before, both as they were fetched on that day.
     """
     fetch = [F.col("series_id").alias("sector_code"), F.col("fetched_at").cast("date").alias("day")]
+    # Of two months in a row, one is odd and one even. So a day's latest odd and latest even month
+    # hold all that the news needs, and each task can drop the other months before the shuffle.
+    figure = F.struct(F.col("period_date").alias("ym"), F.col("obs_value").alias("level"))
+    odd, even = (F.max(F.when(F.month("period_date") % 2 == n, figure)) for n in (1, 0))
     days = (
         valid_observations(responses, ["fetched_at"])
-        .groupBy(*fetch, F.col("period_date").alias("ym"))
-        .agg(F.max("obs_value").alias("level"))
+        .groupBy(*fetch)
+        .agg(odd.alias("odd"), even.alias("even"))
+        .select("sector_code", "day", F.inline(F.array("odd", "even")))
         .groupBy("sector_code", "day")
         .agg(F.max("ym").alias("newest"), history_of("level").alias("levels"))
     )
@@ -85,3 +97,11 @@ def release_news(responses: DataFrame) -> DataFrame:
         .where(F.col("is_release") & F.isnotnull("news"))
         .select("sector_code", "day", "news")
     )
+
+
+def _days_spanned(steps: DataFrame) -> DataFrame:
+    """Every ``trade_date`` whose quotes tell whether a ticker made one of the steps.
+
+    The days inside a step count too, as a ticker with a price there made a shorter one.
+    """
+    return steps.select(F.explode(F.sequence("previous_date", "trade_date")).alias("trade_date"))

@@ -10,9 +10,10 @@ from monthwise.functions.months import months_after
 from monthwise.plans.etl.splicing import spliced_price_history
 from monthwise.plans.models.regression import fund_factor_regression
 from monthwise.plans.research.jobs_and_markets import jobs_rotation_backtest
-from monthwise.plans.research.releases import release_day_reaction
-from tests.builders import NOON, body, frame, source_of, tuples
-from tests.compare import assert_same_rows, assert_scalable
+from monthwise.plans.research.releases import release_day_reaction, release_news
+from monthwise.session import side_session
+from tests.builders import NOON, body, frame, land, source_of, tuples
+from tests.compare import assert_same_rows, assert_scalable, plan_of, shuffled_rows
 
 
 def quote_rows(quotes):
@@ -89,6 +90,82 @@ def test_only_first_publications_with_matching_returns_count(spark):
     assert tuples(found) == [("AAA", "Manufacturing", 3, 0.2, -1), ("ZZZ", "Tools", 0, None, None)]
 
 
+def test_news_needs_the_month_just_before_from_any_response_of_the_day(spark):
+    november, december, january = ("2019", "M11"), ("2019", "M12"), ("2020", "M01")
+    fetches = [
+        (NOON, "new year", {january: "110", november: "1"}),
+        (NOON, "new year", {december: "100", january: "105"}),
+        (NOON, "new year", {december: "90", ("2020", "M02"): "-"}),
+        (NOON, "gap", {january: "110", november: "100", ("2019", "M10"): "100"}),
+        (NOON, "zero", {january: "110", december: "0"}),
+        (NOON, "alone", {january: "110"}),
+        (NOON, None, {january: "110", december: "100"}),
+        (None, "undated", {january: "120", december: "100"}),
+        (NOON, "undated", {january: "130", december: "100"}),
+    ]
+    rows = [
+        (7, at, body((code, [(*month, value) for month, value in levels.items()])))
+        for at, code, levels in fetches
+    ]
+    responses = frame(spark, schemas.SERIES_RESPONSES, [*rows, *rows, (8, NOON, None)])
+    assert tuples(release_news(responses)) == [
+        ("new year", "2024-07-01", 0.1),
+        ("undated", None, 0.2),
+    ]
+
+
+def test_a_fund_must_make_the_same_step_as_the_benchmark(spark):
+    closes = {
+        "^GSPC": {None: 1, 1: 5, 3: 5, 7: 5, 8: 5},
+        "SAME": {None: 1, 1: 1, 3: 100, 5: None, 7: 110},
+        "SHORTER": {3: 100, 5: 100, 7: 110},
+        "LONGER": {1: 100, 7: 110},
+        "UNDATED": {None: 100, 7: 110},
+        None: {3: 100, 7: 110},
+    }
+    quotes = [
+        (1, day and date(2020, 9, day), ticker, close)
+        for ticker, own in closes.items()
+        for day, close in own.items()
+    ]
+    figures = body(("Manufacturing", [("2020", "M07", "100"), ("2020", "M08", "110")]))
+    tables = {
+        schemas.SERIES_RESPONSES: [(1, datetime(2020, 9, 7), figures)],
+        schemas.DAILY_PRICES: quote_rows(quotes * 2),
+        schemas.ETF_UNIVERSE: [(ticker, 1) for ticker in closes],
+    }
+    found = release_day_reaction(spark, source_of(spark, tables))
+    assert tuples(found, "ticker", "n_releases", "mean_abs_excess") == [
+        (None, 0, None),
+        ("LONGER", 0, None),
+        ("SAME", 1, 0.1),
+        ("SHORTER", 0, None),
+        ("UNDATED", 0, None),
+        ("^GSPC", 1, 0),
+    ]
+
+
+def test_old_months_and_quotes_far_from_a_release_are_not_shuffled(spark, tmp_path):
+    months = [(str(year), f"M{n:02d}", "100") for year in range(2000, 2020) for n in range(1, 13)]
+    days, funds = [date(2020, 1, 1) + timedelta(n) for n in range(30)], list("ABCDEFGHIJ")
+    tables = {
+        schemas.SERIES_ARCHIVE: [],
+        schemas.SERIES_RESPONSES: [(1, datetime(2020, 1, 10), body(("K", months)))],
+        schemas.DAILY_PRICES: quote_rows((1, d, t, 5) for d in days for t in [*funds, "^GSPC"]),
+        schemas.SECTOR_LABELS: [("K", "Manufacturing")],
+        schemas.ETF_UNIVERSE: [(ticker, 1) for ticker in funds],
+        schemas.ETF_SECTORS: [],
+    }
+    for table, rows in tables.items():
+        land(tmp_path, table, rows)
+    session = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = release_day_reaction(session, tmp_path)
+    assert [row.n_releases for row in found.collect()] == [1] * len(funds)
+    assert max(shuffled_rows(found)) <= len(days)
+    scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
+    assert [sum(name in scan for scan in scans) for name in ("body#", "trade_date#")] == [2, 2]
+
+
 def test_the_backtest_carries_the_last_known_growth_over_a_gap(spark):
     levels = {"Up": {1: 100, 2: 110, 6: 1}, "Down": {1: 100, 2: 90}}
     returns = {"U": 0.3, "D": 0.1, "N": 9}
