multiline_csv_scan: stop rereading CSV lines and staged records

Symptom: Returning 1,380,443 records took 24,924,407 rows read, in 18 stages.
Evidence: Every file was read twice, even when it was a single split (6,939,986 lines each time). The staged records were then scanned in full six times, to find 25 headers and to join the same 550 pieces three times over.
Fix: The first pass opens only files that are cut into several splits. Pieces are staged in a folder per kind, so headers and parted records are found without reading the rest, and parted records are joined once.
Effect: at 1 GB of input CPU 993 -> 696 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 1.36 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4437 -> 3906 s, shuffle 2.17 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 13.61 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 952 -> 743 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 1.33 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -139,11 +139,11 @@ def csv_rows(
 
 def _headers_by_split(records: DataFrame) -> DataFrame:
     """Each file's first record, once for each of its splits, so that no file becomes a hot key."""
-    splits = records.groupBy("file", "split").agg(F.min("first_line").alias("first_line"))
-    tops = splits.withColumn("first_line", F.min("first_line").over(Window.partitionBy("file")))
-    found = staged(records.sparkSession, tops).join(records.drop("split"), ["file", "first_line"])
-    header = split_cells(F.col("text")).alias("header")
-    return found.select("file", "split", F.col("first_line").alias("header_line"), header)
+    record = F.struct("first_line", "text")
+    splits = records.where("may_lead").groupBy("file", "split").agg(F.min(record).alias("top"))
+    tops = splits.withColumn("top", F.min("top").over(Window.partitionBy("file")))
+    header = split_cells(F.col("top.text")).alias("header")
+    return tops.select("file", "split", F.col("top.first_line").alias("header_line"), header)
 
 
 def _current(spark: SparkSession, path: str) -> str | None:

@@ -1,10 +1,11 @@
 """The records of CSV files of any size whose quoted cells may hold line breaks.
 
 Spark's own reader either cuts at every line end, or gives a whole file to one task. Here files are
-split freely and read as lines, twice. Whether a line begins inside quotes follows from the lines
-before it, as a running count. The first pass finds what each split does to that count, for both
-ways in which the split may begin. Adding those up tells how each really begins, and the second pass
-joins lines to records where they lie. Only the pieces of records that cross a cut are shuffled.
+split freely and read as lines. Whether a line begins inside quotes follows from the lines before
+it, as a running count. A first pass, over only the files that are cut, finds what each split does
+to that count, for both ways in which the split may begin. Adding those up tells how each really
+begins, and the second pass joins lines to records where they lie. Only the pieces of records that
+cross a cut are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,15 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.errors import MalformedFileError
-from monthwise.scratch import staged
+from monthwise.scratch import fresh_folder, staged
 from monthwise.session import side_session
 
 # Text in which every quoted cell is closed. A quote opens a cell only as its first character, so
 # that a stray one, as in 5" disk, is ordinary text.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 CLOSED_CELLS = rf"\A(?:{_CELL},)*+{_CELL}\z"
+BLANK_LINES = ("", "\r")
 SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
-PIECES = "file string, split long, first_line long, line long, is_whole boolean, text string"
+PIECES = "file string, split long, first_line long, line long, text string, kind long"
+# A piece is the first whole record of a run of lines, a later one, or only a part of a record.
+FIRST, LATER, PART = range(3)
+# With more open writers allowed than there are kinds, a task need not sort its pieces by kind.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # A file, and the byte at which one of its splits begins.
 Split = tuple[str, int]
@@ -38,31 +44,39 @@ def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, first_line, split, text)`` for each record of a CSV file or folder, headers too.
+    """``(file, first_line, split, text, may_lead)`` for each record at a path, headers too.
 
     ``first_line`` is 1 plus the line feeds before the record in its file, and ``split`` the offset
     of the split in which it begins. ``text`` is the record as it was written, without the LF or
     CRLF that ends it. Blank lines are no records. A file that ends inside a quoted cell has been
-    cut off, and raises ``MalformedFileError``.
+    cut off, and raises ``MalformedFileError``. Each split's first record is among the few that
+    ``may_lead``, which can be read without the others.
     """
     lines = _lines(spark, path)
-    cursors = _first_cursors(lines)
+    cursors = _first_cursors(lines.where("is_cut"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, runs in _by_split(batches):
-            cursor = cursors[split]
+        for (file, offset), runs in _by_split(batches):
+            cursor = cursors[file, offset] if offset else _Cursor()
             for run in runs:
                 yield _pieces(run, cursor)
                 cursor = cursor.after(run)
 
-    pieces = staged(spark, lines.mapInArrow(assemble, PIECES))
+    pieces = _staged_by_kind(spark, lines.mapInArrow(assemble, PIECES))
+    kind, text = F.col("kind"), F.col("text")
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    parted = pieces.where(~F.col("is_whole")).groupBy("file", "first_line")
-    whole = pieces.where("is_whole").select("file", "first_line", "split", "text")
-    records = whole.union(parted.agg(F.min("split"), F.array_join(in_order, "\n")))
-    text = F.col("text")
+    parted = pieces.where(kind == PART).groupBy("file", "first_line")
+    joined = staged(
+        spark, parted.agg(F.min("split").alias("split"), F.array_join(in_order, "\n").alias("text"))
+    )
+    cut_off = joined.where(ends_in_quotes(text)).select("file").orderBy("file").first()
+    if cut_off:
+        raise MalformedFileError(f"{cut_off.file} ends inside a quoted cell")
+
+    whole = pieces.where(kind != PART).select(*joined.columns, (kind == FIRST).alias("may_lead"))
+    records = whole.union(joined.withColumn("may_lead", F.lit(True)))
     bare = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
-    return records.where(~text.isin("", "\r")).withColumn("text", bare)
+    return records.where(~text.isin(*BLANK_LINES)).withColumn("text", bare)
 
 
 class _Cursor(NamedTuple):
@@ -98,19 +112,41 @@ def ends_in_quotes(text: Column) -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends in quotes if it begins outside them, and if inside."""
-    # Splits would otherwise follow the number of cores, which can change between the two passes.
-    n_splits = spark.conf.get(SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
-    steady, text = side_session(spark, {SPLIT_COUNT_SETTING: str(n_splits)}), F.col("value")
-    return steady.read.text(path, lineSep="\n").select(
+    """Each line, and whether it ends in quotes if it begins outside them, and if inside.
+
+    A filter on whether its file ``is_cut`` into several splits opens no other file.
+    """
+    steady = side_session(spark, {SPLIT_COUNT_SETTING: "1", **UNSORTED_WRITES})
+    files, text = steady.read.text(path, lineSep="\n"), F.col("value")
+    # Splits would otherwise follow the files read and the cores, which differ between the passes.
+    split_bytes = _split_bytes(spark, files)
+    steady.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    return files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
+        (F.col("_metadata.file_size") > split_bytes).alias("is_cut"),
         ends_in_quotes(text).alias("opens"),
         (~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))).alias("stays_open"),
         F.make_valid_utf8(text).alias("text"),
     )
 
 
+def _split_bytes(spark: SparkSession, files: DataFrame) -> int:
+    """The size of split that Spark would choose for all the files: a core's share, in bounds."""
+    n_splits = spark.conf.get(SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    open_cost, most = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()
+    n_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    share = (n_bytes + open_cost * len(files._jdf.inputFiles())) // int(n_splits)
+    return min(most, max(open_cost, share))
+
+
+def _staged_by_kind(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """The pieces in a shared folder per kind, so that each step reads only those it needs."""
+    folder = fresh_folder(spark, "pieces")
+    pieces.write.partitionBy("kind").parquet(folder)
+    return spark.read.schema(pieces.schema).parquet(folder)
+
+
 def _first_cursors(lines: DataFrame) -> dict[Split, _Cursor]:
     """How each split begins. It is one entry for each of the splits that Spark lists anyway."""
 
@@ -152,13 +188,18 @@ def _pieces(run: pa.RecordBatch, cursor: _Cursor) -> pa.RecordBatch:
     ends_open, first_lines = cursor.follow(run)
     heads = np.flatnonzero(np.diff(first_lines, prepend=0))
     bounds, line = np.append(heads, len(run)).astype(np.int32), cursor.n_lines + heads + 1
+    text = pc.binary_join(pa.ListArray.from_arrays(bounds, run["text"]), "\n")
+    is_whole = (line == first_lines[heads]) & ~ends_open[bounds[1:] - 1]
+    is_blank = np.asarray(pc.is_in(text, pa.array(BLANK_LINES)))
+    kind = np.where(is_whole, LATER, PART)
+    kind[np.flatnonzero(is_whole & ~is_blank)[:1]] = FIRST
     return pa.record_batch(
         {
             "file": run["file"].take(heads),
             "split": run["split"].take(heads),
             "first_line": first_lines[heads],
             "line": line,
-            "is_whole": (line == first_lines[heads]) & ~ends_open[bounds[1:] - 1],
-            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, run["text"]), "\n"),
+            "text": text,
+            "kind": kind,
         }
     )

@@ -4,6 +4,8 @@ import csv
 import io
 import random
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from monthwise.plans.etl.loads import load_csv_folder, load_sectors
 from monthwise.schemas import CSV_FILES, EQUITIES, HEADLINE, SECTORS
 from monthwise.session import side_session
 from monthwise.sources.csv_folder import csv_rows, csv_scan
-from monthwise.sources.csv_records import csv_records
+from monthwise.sources.csv_records import LATER, csv_records
 from monthwise.sources.handoff import parse_files, split_cells
-from tests.builders import NOON, frame, source_of, tuples
+from tests.builders import NOON, frame, source_of, tuples, unreadable
 from tests.compare import plan_of
 
 
@@ -56,6 +58,63 @@ def test_records_are_the_same_wherever_files_are_split(spark, tmp_path, split_by
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [11, 90, 1 << 20])
+def test_odd_files_keep_their_headers_and_rows_wherever_they_are_split(
+    spark, tmp_path, split_bytes
+):
+    header = ",".join(SECTORS.schema.names)
+    # Made-up files, with repeated rows, empty cells, and blank lines before and after a header.
+    texts = {
+        "breaks.csv": f"{header}\n" + '2020-01-01,K,"Mining\n",1\n' * 12,
+        "unquoted.csv": f"{header}\r\n" + ",,,\r\n\r\n2020-01-01,K,Mining,1\r\n" * 6,
+        "late.csv": "\r\n\n" * 50 + f'{header},"a\nnote"\n\n2020-01-01,,"",1,x\n' + "\n" * 100,
+        "header.csv": header,
+        "blank.csv": "\n" * 30,
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = side_session(
+        in_splits_of(spark, split_bytes), {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    )
+    rows = csv_rows(session, str(tmp_path), SECTORS, complete=True)
+    name = F.substring_index("file", "/", -1)
+    assert tuples(rows, name, "first_line", "sector_code", "sector_name") == [
+        (name, first_line, cells[1] or None, cells[2] or None)
+        for name, text in sorted(texts.items())
+        for first_line, cells in plain_records(text)[1:]
+    ]
+
+
+def write_notes(path, n_records):
+    return path.write_text("period_date,value,note\n" + '2020-01-01,4,"two\nlines"\n' * n_records)
+
+
+def test_only_files_that_are_cut_are_read_twice(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    large = write_notes(tmp_path / "large.csv", 12_000)
+    small = sum(write_notes(tmp_path / f"{n}.csv", 9_000) for n in range(10))
+    session = in_splits_of(spark, 250_000)
+    session.read.text(str(tmp_path))
+    before = bytes_read()
+    records = csv_records(session, str(tmp_path))
+    assert bytes_read() - before < 2 * large + 1.5 * small
+    assert records.count() == 12_001 + 10 * 9_001
+
+
+def test_first_records_are_found_without_reading_the_others(spark, tmp_path):
+    write_notes(tmp_path / "long.csv", 500)
+    records = csv_records(in_splits_of(spark, 3000), str(tmp_path))
+    firsts = set(tuples(records.groupBy("split").min("first_line")))
+    files = (Path(urlparse(uri).path) for uri in records.inputFiles())
+    with unreadable(file for file in files if file.parent.name == f"kind={LATER}") as n:
+        leading = set(tuples(records.where("may_lead"), "split", "first_line"))
+    assert n and firsts <= leading and len(leading) <= 2 * len(firsts)
+
+
 def test_a_load_takes_names_with_line_breaks_and_counts_what_it_drops(spark, tmp_path):
     rows = [
         (str(date(2020, 1, 1) + timedelta(n)), f"K{n % 3}", f'\nMining, "{n}"\r\nand more\n', n / 4)
@@ -91,6 +150,13 @@ def test_a_file_cut_off_inside_quotes_is_refused(spark, tmp_path):
         csv_scan(spark, str(tmp_path), HEADLINE)
 
 
+def test_a_file_of_many_splits_is_refused_too_if_it_is_cut_off(spark, tmp_path):
+    write_notes(tmp_path / "sound.csv", 1)
+    (tmp_path / "cut.csv").write_text('period_date,value,note\n2020-01-01,4,"' + "open\n" * 50)
+    with pytest.raises(MalformedFileError, match="cut.csv"):
+        csv_records(in_splits_of(spark, 60), str(tmp_path))
+
+
 def test_a_file_whose_lines_are_records_is_not_shuffled(spark, tmp_path):
     (tmp_path / "plain.csv").write_text('period_date,value,note\n2020-01-01,4,"a, ""b"""\n')
     rows = csv_scan(spark, str(tmp_path), HEADLINE)
