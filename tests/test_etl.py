@@ -26,6 +26,7 @@ from monthwise.schemas import (
     CSV_FILES,
     DAILY_PRICES,
     EQUITIES,
+    HEADLINE,
     PRICE_PANELS,
     SECTOR_LABELS,
     SECTORS,
@@ -35,7 +36,7 @@ from monthwise.sources.database import embedded_database
 from monthwise.sources.response_files import series_json_scan
 from monthwise.sources.standard_lists import standard_lists
 from monthwise.sources.warehouse import Warehouse
-from tests.builders import NOON, body, frame, source_of, tuples
+from tests.builders import NOON, body, frame, source_of, tuples, unreadable
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 THIS_YEAR = date.today().year
@@ -145,6 +146,55 @@ def test_a_load_reports_rejected_files(spark, awkward_dir, tmp_path):
     assert tuples(rejected, "file_id", "outcome") == [(13, "bad_keys"), (14, "bad_header")]
 
 
+def price_file(file_id, *lines):
+    return file_id, EQUITIES.file_name, NOON, "\n".join([",".join(EQUITIES.schema.names), *lines])
+
+
+def test_a_load_opens_no_year_and_no_table_that_its_files_leave_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    prices = [(f"{year}-01-31", "A", 1.0, None) for year in (2019, 2020, 2021)]
+    warehouse.upsert(EQUITIES, frame(spark, EQUITIES, prices))
+    warehouse.upsert(SECTORS, frame(spark, SECTORS, [("2021-01-01", "K", "Tools", 1.0)]))
+    files = [price_file(1, "2019-01-31,A,2,", "2021-01-31,A,1,", "2021-02-28,A,3,")]
+    others = [*tmp_path.glob("*/*/year=2020/*.parquet"), *tmp_path.glob("emp*/*/*/*.parquet")]
+    with unreadable(others) as n_files:
+        account = load_all_tables(
+            spark, source_of(spark, {CSV_FILES: files}), warehouse_dir=tmp_path
+        )
+    assert n_files == 2
+    assert tuples(account, "rows_inserted", "rows_updated") == [(1, 2)]
+
+
+def test_a_load_counts_odd_files_without_a_pass_per_table(spark, tmp_path, monkeypatch):
+    # Made-up files: one that lands twice, and ones with no text, no line, no name and no key.
+    twice = price_file(1, "2020-01-31,A,2,", "2020-02-29,A,3,", "2020-03-31,A,,")
+    files = [
+        twice,
+        twice,
+        price_file(2, "2020-02-29,A,4,", "1900-01-31,B,1,"),
+        (3, SECTORS.file_name, NOON, None),
+        price_file(4),
+        (5, None, NOON, "text"),
+        price_file(6, "2020-01-31,,1,"),
+    ]
+    stored = [("2020-01-31", "A", 1.0, None), ("2020-02-29", None, 1.0, None)] * 2
+    source = source_of(spark, {CSV_FILES: files, EQUITIES: stored})
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("counted again"))
+        account = load_all_tables(spark, source, warehouse_dir=tmp_path)
+    assert tuples(account.drop("target_table")) == [
+        (1, "loaded", 3, 1, 1, 1),
+        (2, "loaded", 2, 0, 1, 1),
+        (3, "bad_header", 0, 0, 0, 0),
+        (4, "no_rows", 0, 0, 0, 0),
+        (5, "skipped", 0, 0, 0, 0),
+        (6, "bad_keys", 1, 0, 0, 0),
+    ]
+    upserted = dict(tuples(spark.read.parquet(f"{tmp_path}/reports/row_counts/*")))
+    assert upserted == {EQUITIES.name: 3, HEADLINE.name: 0, SECTORS.name: 0}
+    assert {path.name for path in tmp_path.iterdir()} == {EQUITIES.name, "reports"}
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [(nightly_refresh, sql.NIGHTLY_REFRESH), (load_all_tables, sql.LOADED_TABLES)],
