@@ -36,7 +36,7 @@ from monthwise.sources.database import embedded_database
 from monthwise.sources.response_files import series_json_scan
 from monthwise.sources.standard_lists import standard_lists
 from monthwise.sources.warehouse import Warehouse
-from tests.builders import NOON, body, frame, source_of, tuples, unreadable
+from tests.builders import NOON, body, frame, land, source_of, tuples, unreadable
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 THIS_YEAR = date.today().year
@@ -165,6 +165,19 @@ def test_a_load_opens_no_year_and_no_table_that_its_files_leave_alone(spark, tmp
     assert tuples(account, "rows_inserted", "rows_updated") == [(1, 2)]
 
 
+@pytest.mark.parametrize("years", [["2020", "2021"], ["0001", "2020", "9999"]], ids="-".join)
+def test_a_load_finds_stored_keys_at_both_ends_of_its_years(spark, tmp_path, years):
+    days = [f"{year}-{day}" for year in years for day in ("01-01", "12-31")]
+    source, warehouse = tmp_path / "source", tmp_path / "warehouse"
+    land(source, EQUITIES, [(day, "A", 1.0, None) for day in [*days, *days, "2019-12-31"]])
+    lines = (f"{day},{ticker},2," for day in days for ticker in "AB")
+    land(source, CSV_FILES, [price_file(1, *lines)])
+    for n_inserted in (len(days), 0):
+        account = load_all_tables(spark, source, warehouse_dir=warehouse)
+        counts = tuples(account, "rows_inserted", "rows_updated")
+        assert counts == [(n_inserted, 2 * len(days) - n_inserted)]
+
+
 def test_a_load_counts_odd_files_without_a_pass_per_table(spark, tmp_path, monkeypatch):
     # Made-up files: one that lands twice, and ones with no text, no line, no name and no key.
     twice = price_file(1, "2020-01-31,A,2,", "2020-02-29,A,3,", "2020-03-31,A,,")
